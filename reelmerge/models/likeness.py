@@ -53,9 +53,10 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _fit_centres(points: DataFrame, count: int) -> list[list[float]]:
-    films = points.count()
-    if films == 0:
-        return []
+    point = F.array(*PROFILE)
+    films, distinct_points = points.agg(F.count("*"), F.approx_count_distinct(point)).first()
+    if distinct_points <= count:
+        return sorted(row.point for row in points.select(point.alias("point")).distinct().collect())[:count]
     # Seeding draws from each partition in order, so the layout must depend on the data alone.
     partitions = max(MIN_PARTITIONS, math.ceil(films / FILMS_PER_PARTITION))
     laid_out = points.repartition(partitions, *KEY).sortWithinPartitions(*KEY)

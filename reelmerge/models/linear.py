@@ -16,7 +16,7 @@ from reelmerge.sources import folders
 # Named numeric columns without nulls.
 Features = Mapping[str, Column]
 
-INTERCEPT = "intercept"
+INTERCEPT, LABEL = "intercept", "label"
 WEIGHTS = schema_of(term=STRING, weight=DOUBLE)
 # Tasks finish in any order, which shows in the last digits of a sum. Dropping them makes a fit repeatable.
 WEIGHT_DECIMALS = 8
@@ -45,35 +45,42 @@ class LinearModel:
 
 
 def fit_regression(train: DataFrame, features: Features, label: Column) -> LinearModel | None:
-    """Least squares with a light ridge penalty, in one pass; None if there is nothing to learn from."""
+    """Least squares with a light ridge penalty; None if there is nothing to learn from."""
     examples = _examples(train, features, label)
-    rows, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if rows == 0:
-        return None
-    if low == high:
-        return LinearModel({INTERCEPT: low})
-    return _fit(examples, features, "gaussian", penalty=1 / rows)
+    rows, mean_label, varying = _describe(examples)
+    if LABEL not in varying or len(varying) == 1:
+        return LinearModel({INTERCEPT: mean_label}) if rows else None
+    return _fit(examples, varying, "gaussian", penalty=1 / rows)
 
 
 def fit_classifier(train: DataFrame, features: Features, label: Column) -> LinearModel:
-    """Logistic regression. Without examples of both outcomes it gives their smoothed share."""
+    """Logistic regression. With nothing to tell the outcomes apart, it gives their smoothed share."""
     examples = _examples(train, features, label).persist()
     try:
-        rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, rows):
+        rows, share, varying = _describe(examples)
+        if LABEL not in varying or len(varying) == 1:
+            positives = rows * (share or 0)
             return LinearModel({INTERCEPT: math.log((positives + 1) / (rows - positives + 1))})
-        return _fit(examples, features, "binomial", penalty=0.1 / rows)
+        return _fit(examples, varying, "binomial", penalty=0.1 / rows)
     finally:
         examples.unpersist()
 
 
 def _examples(train: DataFrame, features: Features, label: Column) -> DataFrame:
-    columns = [feature.cast("double").alias(name) for name, feature in features.items()]
-    table = train.select(*columns, label.cast("double").alias("label"))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(table).select("features", "label")
+    return train.select(*[value.cast("double").alias(name) for name, value in {**features, LABEL: label}.items()])
 
 
-def _fit(examples: DataFrame, features: Features, family: str, penalty: float) -> LinearModel:
-    fitted = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-4).fit(examples)
-    weights = {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients))}
+def _describe(examples: DataFrame) -> tuple[int, float | None, list[str]]:
+    """The number of examples, their mean label, and the columns that are not constant."""
+    varies = F.array(*[F.min(name) < F.max(name) for name in examples.columns])
+    rows, mean_label, flags = examples.agg(F.count("*"), F.avg(LABEL), varies).first()
+    return rows, mean_label, [name for name, flag in zip(examples.columns, flags) if flag]
+
+
+def _fit(examples: DataFrame, varying: list[str], family: str, penalty: float) -> LinearModel:
+    # A constant feature would make Spark give up the exact solver for one that depends on row order.
+    terms = [name for name in varying if name != LABEL]
+    vectors = VectorAssembler(inputCols=terms, outputCol="features").transform(examples)
+    fitted = GeneralizedLinearRegression(family=family, labelCol=LABEL, regParam=penalty, tol=1e-4).fit(vectors)
+    weights = {INTERCEPT: fitted.intercept, **dict(zip(terms, fitted.coefficients))}
     return LinearModel({name: round(float(weight), WEIGHT_DECIMALS) for name, weight in weights.items()})

@@ -34,9 +34,9 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], k: int, cu
     partitions = max(1, min(shuffle_partitions, points.count() // MIN_PARTITION_ROWS))
     id_type = points.schema["id"].dataType
     schema = StructType([StructField("id", id_type), StructField("neighbour", id_type), StructField("distance", DOUBLE)])
-    order = ["z", *coordinates, "id"]
+    order = ["_place", *coordinates, "id"]
     candidates = union_all(
-        points.select("id", *coordinates, _z_order(coordinates, curve / curves).alias("z"))
+        points.select("id", *coordinates, _z_order(coordinates, curve / curves).alias("_place"))
         .repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(_search_along_curve(coordinates, k, reach), schema)

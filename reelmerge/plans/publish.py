@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.operators.frames import local_table
 from reelmerge.plans.unify import merge_feeds, rejection_reason, resolve_domestic_gross, unify
-from reelmerge.schemas import FILMS, INT, LONG, STRING, schema_of
+from reelmerge.schemas import FEEDS, FILMS, INT, LONG, STRING, schema_of
 from reelmerge.sources import folders, published
 from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.files import MissingFeedError, read_provider_files
@@ -25,10 +25,11 @@ def refresh_from_files(spark: SparkSession, input_dir: str, output_dir: str, **r
 
     Raises:
         MissingFeedError: if a feed is absent. The output is not touched.
-        ValueError: if replacing the output would destroy the input.
+        ValueError: if replacing the output would destroy an input file.
     """
-    if folders.contains(spark, output_dir, input_dir):
-        raise ValueError(f"the input {input_dir} lies inside the output {output_dir}, which is replaced")
+    for feed in FEEDS.values():
+        if folders.contains(spark, output_dir, f"{input_dir}/{feed.path}"):
+            raise ValueError(f"{input_dir}/{feed.path} lies inside the output {output_dir} and would be replaced")
     published.write_table(unify(read_provider_files(spark, input_dir, **reader_options)), output_dir)
     log.info("published the films of %s at %s", input_dir, output_dir)
 
