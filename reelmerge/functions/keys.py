@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from reelmerge.schemas import FIRST_FILM_YEAR
 
-# What a title loses: padding up to U+0020 at either end, and anything that is not a Unicode
-# letter, a Unicode number or ASCII white space.
-_NOT_PART_OF_KEY = r"\A[\x00-\x20]+|[\x00-\x20]+\z|[^\p{L}\p{N}\s]"
-# White space other than one plain space, so that most titles need no rewriting.
-_IRREGULAR_SPACE = r"\s{2,}|[\t\n\x0B\f\r]"
+# What a title loses at either end: all characters up to U+0020.
+_PADDING = "".join(map(chr, range(0x21)))
+# What it loses anywhere: all but Unicode letters, Unicode numbers and ASCII white space. The
+# lookahead changes nothing, but spares most characters the Unicode lookups.
+_PUNCTUATION = r"(?![a-z0-9 ])[^\p{L}\p{N}\s]"
 
 
 def normalize_title(title: Column) -> Column:
@@ -17,8 +17,8 @@ def normalize_title(title: Column) -> Column:
 
     Trimming comes before deleting, so ``"Up !"`` gives ``"up "``, and ``"!!!"`` the empty string.
     """
-    stripped = F.regexp_replace(F.lower(title), _NOT_PART_OF_KEY, "")
-    key = F.regexp_replace(stripped, _IRREGULAR_SPACE, " ")
+    stripped = F.regexp_replace(F.btrim(F.lower(title), F.lit(_PADDING)), _PUNCTUATION, "")
+    key = F.regexp_replace(stripped, r"\s+", " ")
     # In this shape Catalyst turns a null test on the key into one on the raw title, which reaches
     # the scan. Otherwise every such filter would run the regular expressions a second time.
     return F.when(title.isNotNull(), F.coalesce(key, F.lit("")))

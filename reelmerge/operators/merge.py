@@ -17,45 +17,34 @@ from pyspark.sql import functions as F
 from reelmerge.operators.frames import local_table, union_all
 
 ROWS_PER_CELL = 10_000
-PROBE_FRACTION = 0.01
 MAX_CELLS = 65_536
 # Bounds the broadcast list of hot keys. Lighter keys take the ordinary join, which is just as exact.
 MAX_HOT_KEYS = 10_000
 
 
-def outer_merge(
-    tables: Sequence[DataFrame],
-    keys: Sequence[str],
-    rows_per_cell: int = ROWS_PER_CELL,
-    probe_fraction: float = PROBE_FRACTION,
-) -> DataFrame:
+def outer_merge(tables: Sequence[DataFrame], keys: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:
     """Every combination of the tables' rows that share a key, with nulls for tables that lack it.
 
     A row with a null in its key matches nothing and stays alone. Nothing is de-duplicated. Apart
-    from the keys, the tables must not share column names.
-
-    Calling this runs one small job, which looks for hot keys in ``probe_fraction`` of the rows.
-    The probe only decides where rows are joined; it has no influence on the result.
+    from the keys, the tables must not share column names. ``hot_keys`` comes from
+    ``find_hot_keys``; it decides where rows are joined, and has no influence on the result.
     """
     columns = [name for table in tables for name in table.columns if name not in keys]
-    hot_keys = find_hot_keys(tables, keys, rows_per_cell, probe_fraction)
     placed = [_place_in_cells(table, index, keys, hot_keys) for index, table in enumerate(tables)]
     # A cell that was dealt no row holds nothing but copies, which have their partners elsewhere.
     return _join_in_pairs(placed, [*keys, "_cell"]).where("_has_original").select(*keys, *columns)
 
 
 def find_hot_keys(
-    tables: Sequence[DataFrame], keys: Sequence[str], rows_per_cell: int, probe_fraction: float
+    probes: Sequence[DataFrame], keys: Sequence[str], probe_fraction: float, rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame | None:
-    """Keys whose merged rows would overfill a cell, or None if there are none.
+    """Keys whose merged rows would overfill a cell, or None if there are none. This runs a job.
 
-    ``_cells`` says how many cells a key needs, and ``_dealer`` which table holds most of its rows.
+    ``probes`` holds the keys of a random ``probe_fraction`` of each table's rows. ``_cells`` says
+    how many cells a key needs, and ``_dealer`` which table holds most of its rows.
     """
-    probe = union_all(
-        table.sample(probe_fraction, seed=index).select(*keys, F.lit(index).alias("_table"))
-        for index, table in enumerate(tables)
-    )
-    seen = [f"_seen_{index}" for index in range(len(tables))]
+    probe = union_all(table.select(*keys, F.lit(index).alias("_table")) for index, table in enumerate(probes))
+    seen = [f"_seen_{index}" for index in range(len(probes))]
     counts = (
         probe.where(_is_complete(keys))
         .groupBy(*keys)
@@ -89,7 +78,7 @@ def _place_in_cells(table: DataFrame, index: int, keys: Sequence[str], hot_keys:
     # Rows without a complete key match nothing, so any cell will do.
     own_cell = F.when(_is_complete(keys), F.lit(0)).otherwise(salt)
     if hot_keys is None:
-        return table.withColumns({"_cell": own_cell, "_has_original": F.lit(True)})
+        return table.select("*", own_cell.alias("_cell"), F.lit(True).alias("_has_original"))
 
     deals = F.col("_dealer") == index
     cells = (
@@ -97,10 +86,8 @@ def _place_in_cells(table: DataFrame, index: int, keys: Sequence[str], hot_keys:
         .when(deals, F.array(F.pmod(salt, F.col("_cells"))))
         .otherwise(F.sequence(F.lit(0), F.col("_cells") - 1))
     )
-    return (
-        table.join(F.broadcast(hot_keys), list(keys), "left")
-        .select(*table.columns, cells.alias("_cell"), F.coalesce(deals, F.lit(True)).alias("_has_original"))
-        .withColumn("_cell", F.explode("_cell"))
+    return table.join(F.broadcast(hot_keys), list(keys), "left").select(
+        *table.columns, F.explode(cells).alias("_cell"), F.coalesce(deals, F.lit(True)).alias("_has_original")
     )
 
 
