@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.functions.keys import film_key
 from reelmerge.operators.graph import connected_components, follow_to_end
+from reelmerge.operators.lookup import look_up
 from reelmerge.plans.films import greatest_measures
 from reelmerge.schemas import FIRST_FILM_YEAR, KEY, MEASURES
 
@@ -23,8 +24,11 @@ def identity_clusters(title_changes: DataFrame) -> DataFrame:
     """One identity, the smallest key, for all keys that any chain of changes connects."""
     nodes = connected_components(_links(title_changes).select(F.col("old").alias("a"), F.col("new").alias("b")))
     sizes = nodes.groupBy("root").agg(F.count("*").alias("cluster_size"))
-    return nodes.join(sizes, "root").select(
-        "node.*", F.col("root.unified_title").alias("cluster_title"), F.col("root.year").alias("cluster_year"), "cluster_size"
+    return look_up(nodes, sizes, ["root"]).select(
+        "node.*",
+        F.col("root.unified_title").alias("cluster_title"),
+        F.col("root.year").alias("cluster_year"),
+        "cluster_size",
     )
 
 

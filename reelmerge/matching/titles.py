@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions.text import relaxed_title
+from reelmerge.operators.lookup import look_up
 from reelmerge.operators.similarity import similar_pairs
 from reelmerge.operators.spelling import nearest_spellings
 from reelmerge.plans.films import listings, only_feed
@@ -41,7 +42,8 @@ def relaxed_groups(keys: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("group_size"), preferred.alias("preferred_title"))
         .where(F.col("group_size") > 1)
     )
-    return keys.join(groups, ["year", "relaxed_title"]).select(*KEY, "relaxed_title", "group_size", "preferred_title")
+    grouped = look_up(keys, groups, ["year", "relaxed_title"])
+    return grouped.select(*KEY, "relaxed_title", "group_size", "preferred_title")
 
 
 def misspellings(keys: DataFrame) -> DataFrame:

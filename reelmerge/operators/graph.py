@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmerge.operators.frames import union_all
+from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
 
@@ -85,4 +86,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return look_up(edges, smallest, ["high"]).select(moved.alias("high"), F.col("smallest").alias("low")).distinct()

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmerge.operators.lookup import look_up
+
 # A slice spans 0.4% of its values' magnitude, so 64-bit numbers fall into fewer than 23,000 slices.
 SLICES_PER_LOG_UNIT = 256
 
@@ -61,7 +63,7 @@ def with_descending_rank(df: DataFrame, groups: Sequence[str], value: str, name:
     """Add one plus the number of the group's rows with a greater value. The value must not be null."""
     rank = F.col("rows_total") - F.col("rows_below") - F.col("rows") + 1
     ranks = value_positions(df, groups, [value]).select(*groups, value, rank.alias(name))
-    return df.join(ranks, [*groups, value]).select(*df.columns, name)
+    return look_up(df, ranks, [*groups, value]).select(*df.columns, name)
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -82,7 +84,7 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, percents
     wanted = _slice_totals(sliced, groups, ["rows"]).where(F.array_contains(F.array(*holds), True)).drop("rows")
     found = [F.min(F.when(reaches(F.col("_position"), p), F.col(value))).alias(name) for name, p in percents.items()]
     return (
-        tally(sliced.join(wanted, in_slice), [*wanted.columns, value])
+        tally(look_up(sliced, wanted, in_slice), [*wanted.columns, value])
         .withColumn("_position", below + _running_sum("rows", in_slice, [value]))
         .groupBy(*groups)
         .agg(*found)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions.text import jaccard, trigrams
+from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
 SMALL_BUCKET = 32
@@ -27,7 +28,7 @@ def similar_pairs(
     signed = texts.where(F.length("text") >= 3).select("text", _band_hashes(bands, hashes_per_band).alias("buckets"))
     members = materialize(signed, "signatures").select("text", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialize(members.join(sizes, "bucket"), "buckets")
+    shared = materialize(look_up(members, sizes, ["bucket"]), "buckets")
     is_small = F.col("size") <= small_bucket
     blocks = shared.where(is_small).select("text", "bucket").union(_split_by_rare_trigrams(shared.where(~is_small), threshold))
 
@@ -81,7 +82,7 @@ def _split_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
     rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("texts", "gram"))
     may_differ = F.col("grams") - F.floor(F.col("grams") * threshold)
     return (
-        grams.join(frequencies, ["bucket", "gram"])
+        look_up(grams, frequencies, ["bucket", "gram"])
         .withColumn("rarity", rarity)
         .where((F.col("rarity") <= may_differ + 1) & (F.col("texts") > 1))
         .select("text", F.xxhash64("bucket", "gram").alias("bucket"))

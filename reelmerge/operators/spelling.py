@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmerge.operators.frames import union_all
+from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
 MAX_EDITS = 2
@@ -100,7 +101,8 @@ def _with_block_sizes(rows: DataFrame, groups: Sequence[str], small_block: int)
     block = [*groups, "block"]
     smaller_side = F.least(F.count_if("is_target"), F.count_if(~F.col("is_target")))
     sizes = rows.groupBy(*block).agg(smaller_side.alias("smaller_side")).where(F.col("smaller_side") > 0)
-    return rows.join(sizes, block).withColumn("crowded", (F.col("smaller_side") > small_block) & ~F.col("exhausted"))
+    crowded = (F.col("smaller_side") > small_block) & ~F.col("exhausted")
+    return look_up(rows, sizes, block).withColumn("crowded", crowded)
 
 
 def _pairs(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:

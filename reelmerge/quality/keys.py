@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmerge.functions.keys import extract_year, has_complete_key, has_valid_key, has_valid_year, normalize_title
 from reelmerge.functions.measures import exact, ratio
-from reelmerge.operators.frames import union_all, union_tagged
+from reelmerge.operators.frames import union_tagged
+from reelmerge.operators.lookup import look_up
 from reelmerge.plans.films import film_keys, is_in_feed, listings, only_feed
 from reelmerge.plans.unify import conform, conform_feeds, has_valid_budget
-from reelmerge.schemas import FEEDS, FINANCIALS, KEY
+from reelmerge.schemas import FEEDS, FINANCIALS, KEY, Feed
 from reelmerge.sources.tables import Feeds
 
 
@@ -40,23 +41,18 @@ def year_spellings(feeds: Feeds) -> DataFrame:
 def duplicate_keys(feeds: Feeds) -> DataFrame:
     """Keys that a feed lists more than once, with their numbers of spellings and of distinct values."""
 
-    def rows(name: str) -> DataFrame:
-        feed = FEEDS[name]
-        conformed = conform(feeds[name], feed, [F.col(feed.title_column).alias("raw_title")])
-        # As text, all feeds' values fit one column. Adding zero turns -0.0 into 0.0.
-        version = F.struct(*[F.col(measure) + 0 for measure in feed.measures]).cast("string")
-        return conformed.select(F.lit(name).alias("feed"), *KEY, "raw_title", version.alias("version"))
+    def with_raw_title(feed: Feed) -> DataFrame:
+        return conform(feeds[feed.name], feed, [F.col(feed.title_column).alias("raw_title")])
 
+    listing = ["feed", *KEY]
+    rows = union_tagged({name: with_raw_title(FEEDS[name]) for name in feeds}, "feed").where(has_complete_key())
+    version = F.struct(*[measure for name in feeds for measure in FEEDS[name].measures])
+    # Counting distinct values copies each row, so the many keys that occur once are taken out first.
+    repeated = rows.groupBy(*listing).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
     return (
-        union_all(map(rows, feeds))
-        .where(has_complete_key())
-        .groupBy("feed", *KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("raw_title").alias("spellings"),
-            F.count_distinct("version").alias("versions"),
-        )
-        .where(F.col("row_count") > 1)
+        look_up(rows, repeated, listing)
+        .groupBy(*listing, "row_count")
+        .agg(F.count_distinct("raw_title").alias("spellings"), F.count_distinct(version).alias("versions"))
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from reelmerge.functions.measures import exact, exact_or_zero
 from reelmerge.functions.times import DAY, periods_since_epoch
 from reelmerge.operators.frames import union_all
+from reelmerge.operators.lookup import look_up
 from reelmerge.operators.sequences import with_last_before
 from reelmerge.plans.unify import conform
 from reelmerge.plans.updates import UPDATE_ORDER, audience_grosses, latest, statement, usable_box_updates
@@ -51,7 +52,7 @@ def _since_first_change(logged: DataFrame, first_changes: DataFrame, series: Seq
     """The updates from ``changed_from`` on, each once and marked ``affected``, after each market's last earlier one."""
     affected = F.col("sent_at") >= F.col("changed_from")
     return (
-        logged.join(first_changes, list(series))
+        look_up(logged, first_changes, series)
         .groupBy(*KEY, "market", F.when(affected, F.col("update_id")).alias("affected_id"))
         .agg(latest("gross").alias("update"))
         .select(
@@ -116,10 +117,9 @@ def alert_on_break_even(box_updates: DataFrame, financials: DataFrame, folder: s
             .where(F.col("alerted_at").isNull() | (F.col("alerted_at") >= F.col("changed_from")))
         )
         updates = _since_first_change(log.read(), changes, KEY).withColumns(own_market)
+        filled = with_last_before(updates, KEY, UPDATE_ORDER, {f"earlier_{market}": market for market in MARKETS})
         first_cover = (
-            with_last_before(updates, KEY, UPDATE_ORDER, {f"earlier_{market}": market for market in MARKETS})
-            .withColumn("worldwide", worldwide)
-            .join(costs, list(KEY))
+            look_up(filled.withColumn("worldwide", worldwide), costs, KEY)
             .groupBy(*KEY, "cost")
             .agg(F.min(F.when(covers_cost, statement("worldwide"))).alias("update"))
             .select(*KEY, "cost", "update.update_id", "update.sent_at", F.col("update.value").alias("worldwide"))
@@ -145,11 +145,8 @@ def _with_confirmation(reports: DataFrame, figures: DataFrame) -> DataFrame:
         )
     )
     confirmed = (instant <= F.col("confirmed_until")) | (instant >= F.col("confirmed_from"))
-    return (
-        reports.withColumn("day", day)
-        .join(bounds, [*KEY, "day"], "left")
-        .select(*UNCONFIRMED.names, confirmed.eqNullSafe(True).alias("confirmed"))
-    )
+    bounded = look_up(reports.withColumn("day", day), bounds, [*KEY, "day"], "left")
+    return bounded.select(*UNCONFIRMED.names, confirmed.eqNullSafe(True).alias("confirmed"))
 
 
 def unconfirmed_table(spark: SparkSession, folder: str) -> LiveTable:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelmerge.functions.keys import film_key, has_valid_key
 from reelmerge.functions.times import HOUR, delay_micros, periods_since_epoch
 from reelmerge.operators.frames import union_tagged
+from reelmerge.operators.lookup import look_up
 from reelmerge.schemas import KEY, LONG, STRING, TIMESTAMP, schema_of
 from reelmerge.streaming.store import BatchLog, LiveTable, for_each_batch
 
@@ -39,8 +40,7 @@ def track_hourly_health(sources: Mapping[str, DataFrame], folder: str) -> DataSt
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = log.append(batch, batch_id).select(*hour).distinct()
         hours = (
-            log.read_span(touched, "hour")
-            .join(touched, hour, "semi")
+            look_up(log.read_span(touched, "hour"), touched, hour, "semi")
             .distinct()
             .groupBy(*hour)
             .agg(

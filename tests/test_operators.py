@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from reelmerge.operators.contract import ContractError, enforce_contract
 from reelmerge.operators.frames import local_table
 from reelmerge.operators.graph import connected_components, follow_to_end
-from reelmerge.operators.merge import outer_merge, resolve_by_priority
+from reelmerge.operators.lookup import look_up
+from reelmerge.operators.merge import find_hot_keys, outer_merge, resolve_by_priority
 from reelmerge.operators.neighbours import nearest_neighbours
 from reelmerge.operators.ranking import exact_percentiles, top_per_group, with_descending_rank
 from reelmerge.operators.sequences import with_last_before
@@ -35,6 +36,11 @@ def test_only_null_falls_through_to_the_next_source(spark):
     assert rows_of(resolve_by_priority(table, "best", ["first", "second"])) == [(0,), (-1,), (5,), (None,)]
 
 
+def merge_after_probe(tables, rows_per_cell, probe_fraction):
+    probes = [table.sample(probe_fraction, seed) for seed, table in enumerate(tables)]
+    return outer_merge(tables, ["key"], find_hot_keys(probes, ["key"], probe_fraction, rows_per_cell))
+
+
 @pytest.mark.parametrize(("rows_per_cell", "probe_fraction"), [(10_000, 0.01), (3, 1.0), (5, 0.3)])
 def test_merge_gives_every_combination_however_keys_are_split(spark, rows_per_cell, probe_fraction):
     generator = random.Random(2)
@@ -50,19 +56,44 @@ def test_merge_gives_every_combination_however_keys_are_split(spark, rows_per_ce
         expected += [(None, *[value if index == own else None for own in range(3)]) for key, value in rows if key is None]
 
     frames = [local_table(spark, rows, schema_of(key=STRING, **{f"v{index}": INT})) for index, rows in enumerate(tables)]
-    assert_same_rows(outer_merge(frames, ["key"], rows_per_cell, probe_fraction), expected)
+    assert_same_rows(merge_after_probe(frames, rows_per_cell, probe_fraction), expected)
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_merge_spreads_copies_of_one_row_over_tasks(spark, many_partitions, hot_key):
     copies = spark.range(0, 64_000, 1, 32).select(F.lit(hot_key).cast("string").alias("key"), F.lit(1).alias("left"))
     other = local_table(spark, [("hot", 2)], schema_of(key=STRING, right=INT))
-    merged = outer_merge([copies, other], ["key"], rows_per_cell=1_000).where(F.col("left") == 1)
+    merged = merge_after_probe([copies, other], 1_000, 0.01).where(F.col("left") == 1)
     per_task = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 64_000
     assert max(per_task) < 64_000 / 3
 
 
+def test_looking_up_an_aggregate_splits_a_hot_key(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        }
+    )
+    rows = spark.range(0, 60_000, 1, 20).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1))
+    joined = look_up(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])
+    totals = joined.groupBy("key").agg(F.sum(F.col("id") - F.col("first")).alias("total")).where("total > 0")
+    assert "skew=true" in final_plan(totals)
+    assert_same_rows(totals, [(-1, sum(number - 1 for number in range(60_000) if number % 3))])
+
+
+def test_looking_up_leaves_null_keys_unmatched_and_refuses_other_types(spark):
+    rows = local_table(spark, [(1,), (1,), (2,), (None,)], schema_of(key=INT))
+    names = local_table(spark, [(1, "one"), (None, "none")], schema_of(key=INT, name=STRING))
+    assert_same_rows(look_up(rows, names, ["key"], "left"), [(1, "one"), (1, "one"), (2, None), (None, None)])
+    with pytest.raises(TypeError, match="key"):
+        look_up(rows, names.withColumn("key", F.col("key").cast("bigint")), ["key"])
+
+
 @pytest.fixture
 def amounts() -> list[tuple[int, int]]:
     generator = random.Random(3)
