@@ -1,6 +1,7 @@
-"""Command line for schedulers: refresh the published table, or run any job and store its result."""
+"""Command line for schedulers: refresh the published table, land a delivery, or run any job."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -14,10 +15,11 @@ from reelmerge.plans.publish import refresh_from_files
 from reelmerge.quality import jobs as quality
 from reelmerge.reports import jobs as reports
 from reelmerge.session import start_session
+from reelmerge.sources.landing import land_delivery
 from reelmerge.streaming import jobs as streaming
 
 
-def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``jobs`` modules, by name."""
     return {
         name: job
@@ -34,20 +36,44 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     refresh = commands.add_parser("refresh", help="unify the five provider files and replace the published table")
     refresh.add_argument("--input", required=True, help="folder with the provider files")
     refresh.add_argument("--output", required=True, help="folder of the table; all that it holds is replaced")
+    refresh.add_argument("--strict", action="store_true", help="fail on a malformed record instead of reading nulls")
+    refresh.set_defaults(action=_refresh)
 
-    jobs = commands.add_parser("run", help="run one job on a data folder").add_subparsers(dest="job", required=True, metavar="JOB")
+    land = commands.add_parser("land", help="store the provider files as a raw daily delivery in a data folder")
+    land.add_argument("--input", required=True, help="folder with the provider files")
+    land.add_argument("--date", required=True, type=datetime.date.fromisoformat, help="date of the delivery")
+    land.add_argument("--data", required=True, help="folder with the Parquet tables")
+    land.set_defaults(action=_land)
+
+    jobs = commands.add_parser("run", help="run one job on a data folder").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        options = jobs.add_parser(name, help=job.__doc__.replace("%", "%%"))
+        options = jobs.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"))
         options.add_argument("--data", required=True, help="folder with the Parquet tables")
-        options.add_argument("--output", required=True, help="new folder for the result, as Parquet")
+        options.add_argument("--output", help="new folder for the result, as Parquet; without it, a few rows are shown")
+        if "folder" in inspect.signature(job).parameters:
+            options.add_argument("--folder", help="where the job keeps its tables from one run to the next")
+        options.set_defaults(action=_run_job, job=job, folder=None)
     return parser.parse_args(argv)
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.command == "refresh":
-        refresh_from_files(spark, arguments.input, arguments.output)
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    refresh_from_files(spark, arguments.input, arguments.output, mode="FAILFAST" if arguments.strict else "PERMISSIVE")
+
+
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    land_delivery(spark, arguments.input, arguments.date, arguments.data)
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = arguments.job(spark, arguments.data, **({"folder": arguments.folder} if arguments.folder else {}))
+    if arguments.output:
+        result.write.parquet(arguments.output)
     else:
-        all_jobs()[arguments.job](spark, arguments.data).write.parquet(arguments.output)
+        result.show(truncate=False)
+
+
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    arguments.action(spark, arguments)
 
 
 def main() -> None:

@@ -1,10 +1,11 @@
 """Jobs that build, publish and maintain the film table from the tables of a data folder.
 
-A job that stores something writes to a new folder in the cluster's shared folder and returns what
-it reads back. To choose the place yourself, call the function that the job calls.
+A job that stores something keeps it under ``folder`` and returns what it reads back. Pass the same
+folder on every run to maintain one table; without it, a job starts afresh in the shared folder.
 """
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from reelmerge.operators import contract
 from reelmerge.operators.frames import local_table
 from reelmerge.plans import guarded, history, publish, unify, upserts
 from reelmerge.plans.films import film_rows
-from reelmerge.sources import published
+from reelmerge.sources import folders, published
 from reelmerge.sources.deliveries import Deliveries, parse_audience_files, parse_csv_feed
 from reelmerge.sources.tables import read_feeds, read_table
 from reelmerge.workspace import new_folder
@@ -106,26 +107,38 @@ def cluster_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.cluster_by_year(build_unified(spark, data_dir))
 
 
-def _publish(films: DataFrame) -> str:
-    path = new_folder(films.sparkSession, "films")
-    published.write_table(films, path)
+def _film_table(spark: SparkSession, folder: str | None) -> str:
+    return f"{folder or new_folder(spark, 'published')}/films"
+
+
+def _started_table(spark: SparkSession, folder: str | None, first_films: Callable[[], DataFrame]) -> str:
+    """The path of the folder's film table. ``first_films`` are published there unless a table is already."""
+    path = _film_table(spark, folder)
+    if not folders.is_finished(spark, path):
+        published.write_table(first_films(), path)
     return path
 
 
-def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_partitioned(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the unified film table with one folder per year."""
-    return published.read_table(spark, _publish(build_unified(spark, data_dir)))
+    path = _film_table(spark, folder)
+    published.write_table(build_unified(spark, data_dir), path)
+    return published.read_table(spark, path)
 
 
-def read_published_years(spark: SparkSession, data_dir: str, first: int = 2015, last: int = 2024) -> DataFrame:
-    """Publish the unified film table and serve a range of years from their folders alone."""
-    return published.read_table(spark, _publish(build_unified(spark, data_dir)), range(first, last + 1))
+def read_published_years(
+    spark: SparkSession, data_dir: str, folder: str | None = None, first: int = 2015, last: int = 2024
+) -> DataFrame:
+    """Serve a range of years from their folders alone, publishing the film table first if there is none."""
+    path = _started_table(spark, folder, lambda: build_unified(spark, data_dir))
+    return published.read_table(spark, path, range(first, last + 1))
 
 
-def quarantine_rejected_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_films(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the film table and keep the rows that the quality rules drop, each with its reason."""
-    folder = new_folder(spark, "quarantined-films")
-    return publish.publish_with_quarantine(read_feeds(spark, data_dir), f"{folder}/films", f"{folder}/quarantine")
+    folder = folder or new_folder(spark, "published")
+    feeds = read_feeds(spark, data_dir)
+    return publish.publish_with_quarantine(feeds, _film_table(spark, folder), f"{folder}/rejected_films")
 
 
 def load_critics_provider(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,40 +160,52 @@ def load_box_office_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify.merge_feeds(feeds, by=["delivery_date"])
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The scheduled run: a complete delivery replaces the film table, an incomplete one changes nothing."""
-    path = new_folder(spark, "films")
-    if not publish.run_deliveries(Deliveries.read(spark, data_dir), path):
-        return local_table(spark, [], schemas.FILMS)
-    return published.read_table(spark, path)
+    path = _film_table(spark, folder)
+    publish.run_deliveries(Deliveries.read(spark, data_dir), path)
+    return published.read_table(spark, path) if folders.exists(spark, path) else local_table(spark, [], schemas.FILMS)
 
 
-def guarded_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validate the deliveries, hold the faulty ones, and publish the latest sound one."""
-    folder = new_folder(spark, "guarded")
-    guarded.publish_guarded(Deliveries.read(spark, data_dir), folder)
-    return guarded.read_current(spark, folder)
+    path = f"{folder or new_folder(spark, 'published')}/guarded"
+    guarded.publish_guarded(Deliveries.read(spark, data_dir), path)
+    return guarded.read_current(spark, path)
 
 
-def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the table from the previous complete delivery to the latest, rewriting only changed years."""
+def refresh_changed_years(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the film table up to the latest complete delivery, rewriting only the years that changed.
+
+    If there is no table yet, it starts as the complete delivery before that one.
+    """
     deliveries = Deliveries.read(spark, data_dir)
-    no_films = local_table(spark, [], schemas.FILMS)
-    tables = [publish.unify_delivery(deliveries, date) for date in deliveries.complete_dates()[-2:]]
-    previous, latest = [no_films, no_films, *tables][-2:]
-    return publish.refresh_changed_years(latest, _publish(previous))
+    previous, latest = [None, None, *deliveries.complete_dates()][-2:]
+    if latest is None:
+        return local_table(spark, [], publish.YEAR_CHANGES)
+    path = _started_table(
+        spark,
+        folder,
+        lambda: publish.unify_delivery(deliveries, previous) if previous else local_table(spark, [], schemas.FILMS),
+    )
+    return publish.refresh_changed_years(publish.unify_delivery(deliveries, latest), path)
+
+
+def _started_film_rows(spark: SparkSession, data_dir: str, folder: str | None) -> str:
+    folder = f"{folder or new_folder(spark, 'published')}/updated"
+    return _started_table(spark, folder, lambda: one_row_per_film(spark, data_dir))
 
 
-def upsert_box_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the film rows, then merge the box-office provider's corrections and withdrawals into them."""
-    path = _publish(one_row_per_film(spark, data_dir))
+def upsert_box_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the box-office provider's corrections and withdrawals into a table that starts as the film rows."""
+    path = _started_film_rows(spark, data_dir, folder)
     upserts.upsert_box_updates(read_table(spark, data_dir, "box_updates"), path)
     return published.read_table(spark, path)
 
 
-def upsert_audience_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the film rows, then merge the audience provider's partial updates into them."""
-    path = _publish(one_row_per_film(spark, data_dir))
+def upsert_audience_updates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the audience provider's partial updates into a table that starts as the film rows."""
+    path = _started_film_rows(spark, data_dir, folder)
     updates, box_domestic = (read_table(spark, data_dir, name) for name in ("audience_updates", "box_domestic"))
     upserts.upsert_audience_updates(updates, box_domestic, path)
     return published.read_table(spark, path)
@@ -191,8 +216,8 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.delivery_diff(Deliveries.read(spark, data_dir))
 
 
-def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def film_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every version of each film's record, with the dates between which it was valid."""
-    path = new_folder(spark, "history")
+    path = f"{folder or new_folder(spark, 'published')}/history"
     history.load_history(Deliveries.read(spark, data_dir), path)
     return history.read_history(spark, path)

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions.casts import strict_amount
-from reelmerge.functions.keys import extract_year
-from reelmerge.schemas import CSV_FEEDS, FIRST_FILM_YEAR, STRING
+from reelmerge.functions.keys import extract_year, has_valid_key
+from reelmerge.functions.measures import ratio
+from reelmerge.operators.frames import union_tagged
+from reelmerge.plans.unify import conform
+from reelmerge.schemas import CSV_FEEDS, FEEDS, FIRST_FILM_YEAR, STRING
 from reelmerge.sources import folders
-from reelmerge.sources.deliveries import data_lines, is_blank_json, with_audience_records, with_csv_fields
+from reelmerge.sources.deliveries import Deliveries, data_lines, is_blank_json, with_audience_records, with_csv_fields
 
 # A whole field in double quotes, within which a backslash escapes the next character.
 _QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"'
@@ -96,3 +99,45 @@ def header_drift(csv_lines: DataFrame) -> DataFrame:
         F.col("header").eqNullSafe(declared).alias("matches_schema"),
         (~last_seen.eqNullSafe(F.col("previous_date"))).alias("is_new"),
     )
+
+
+def delivery_volumes(deliveries: Deliveries, tolerance_percent: int = 10) -> DataFrame:
+    """Per delivery and feed, the records read, against the last delivery in which the feed had any.
+
+    A feed is suspect if it has no records or their number moved by more than the tolerance. Few
+    ``keyed_records`` or many ``empty_records`` mean that the provider's columns have shifted.
+    """
+
+    def flags(name: str, raw: DataFrame) -> DataFrame:
+        is_empty = F.coalesce(*FEEDS[name].measures).isNull()
+        conformed = conform(raw, FEEDS[name], ["delivery_date"])
+        return conformed.select("delivery_date", has_valid_key().alias("is_keyed"), is_empty.alias("is_empty"))
+
+    def counts(name: str) -> Column:
+        in_feed = F.col("feed") == name
+        return F.struct(
+            F.lit(name).alias("feed"),
+            F.count_if(in_feed).alias("records"),
+            F.count_if(in_feed & F.col("is_keyed")).alias("keyed_records"),
+            F.count_if(in_feed & F.col("is_empty")).alias("empty_records"),
+        )
+
+    earlier = Window.partitionBy("feed").orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
+    records, previous = F.col("records"), F.col("previous_records")
+    has_moved = F.abs(records - previous) * 100 > previous * tolerance_percent
+    return (
+        union_tagged({name: flags(name, raw) for name, raw in deliveries.feeds().items()}, "feed")
+        .groupBy("delivery_date")
+        .agg(F.array(*map(counts, FEEDS)).alias("feeds"))
+        .select("delivery_date", F.inline("feeds"))
+        .select(
+            "feed",
+            "delivery_date",
+            records,
+            "keyed_records",
+            "empty_records",
+            F.last(F.nullifzero(records), ignorenulls=True).over(earlier).alias("previous_records"),
+        )
+        .withColumn("change", ratio(records - previous, previous))
+        .withColumn("is_suspect", (records == 0) | has_moved.eqNullSafe(True))
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmerge.plans.jobs import build_unified, one_row_per_film
 from reelmerge.quality import files, keys, sketches, values
 from reelmerge.schemas import FEEDS
+from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.tables import read_feeds, read_table
 from reelmerge.workspace import new_folder
 
@@ -24,9 +25,10 @@ def lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.critic_casts(read_table(spark, data_dir, "critics"))
 
 
-def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Set aside the raw CSV lines with too few or too many fields or a bad number, for return to the provider."""
-    return files.quarantine_lines(read_table(spark, data_dir, "csv_lines"), new_folder(spark, "quarantined-lines"))
+    path = f"{folder or new_folder(spark, 'quarantine')}/malformed_lines"
+    return files.quarantine_lines(read_table(spark, data_dir, "csv_lines"), path)
 
 
 def audit_audience_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,11 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_drift(read_table(spark, data_dir, "csv_lines"))
 
 
+def delivery_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's records per delivery, flagging a feed that is missing or has suddenly shrunk or grown."""
+    return files.delivery_volumes(Deliveries.read(spark, data_dir))
+
+
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, variety, skew and length of every column of the raw feeds."""
     return values.profile_columns(read_feeds(spark, data_dir))

@@ -37,10 +37,14 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a ``replacing_writer`` wrote the folder to the end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def finished_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Those ``column=value`` folders that a ``replacing_writer`` wrote to the end."""
-    values = partition_values(spark, path, column)
-    return [value for value in values if exists(spark, f"{path}/{column}={value}/_SUCCESS")]
+    """The values of those ``column=value`` folders that are finished."""
+    return [value for value in partition_values(spark, path, column) if is_finished(spark, f"{path}/{column}={value}")]
 
 
 def replacing_writer(df: DataFrame) -> DataFrameWriter:

@@ -15,8 +15,14 @@ Feeds = dict[str, DataFrame]
 ANY_FILE_AGE = "36500d"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table in its declared schema. Any column may be stored as a folder name."""
+    table = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return table if table.columns == TABLES[name].names else table.select(*TABLES[name].names)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, names: Iterable[str] = FEEDS) -> Feeds:
@@ -28,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     if folders.is_file(spark, path):
         # A stream needs a folder or a pattern, so a table of one file is named by a pattern.
         path = f"{glob.escape(data_dir)}/{{{name}.parquet}}"

@@ -14,6 +14,11 @@ def title_key(title: str | None) -> str | None:
     return re.sub(f"[{ASCII_SPACE}]+", " ", "".join(kept))
 
 
+def first_int(text: str | None) -> int | None:
+    digits = re.search("[0-9]+", text or "")
+    return int(digits[0]) if digits and int(digits[0]) < 2**31 else None
+
+
 def relaxed_title(title: str, year: int) -> str:
     bare = "".join(char for char in unicodedata.normalize("NFD", title) if unicodedata.category(char)[0] != "M")
     words = [word for word in bare.split(" ") if word]

@@ -1,5 +1,6 @@
 """From provider files to the published table."""
 
+import datetime
 import json
 from pathlib import Path
 
@@ -7,11 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelmerge import cli
+from reelmerge.plans import guarded
 from reelmerge.plans.publish import refresh_from_files
 from reelmerge.plans.unify import conform, merge_feeds
 from reelmerge.schemas import AUDIENCE, BOX_DOMESTIC, BOX_OFFICE_FEEDS, CRITICS, FILMS
 from reelmerge.sources import published
 from reelmerge.sources.files import MissingFeedError, read_provider_files, scan_csv, scan_json
+from reelmerge.sources.landing import land_delivery
+from reelmerge.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
 
 # Three well-known films as each provider lists them. The two domestic grosses differ for the first.
@@ -113,3 +117,47 @@ def test_command_line_job(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
     with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
         cli.run(spark, arguments)
+
+
+def test_landing_numbers_the_lines_of_files_that_many_tasks_read(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+    source = tmp_path / "day one"
+    (source / "critics.csv").mkdir(parents=True)
+    files = {
+        "critics.csv/a b%.csv": [f"a{number}" * (number % 7) for number in range(500)],
+        "critics.csv/b.csv": ["b", "\N{SNOWMAN}" * 2000, "last"],
+        "financials.csv": ["header only"],
+    }
+    for name, lines in files.items():
+        (source / name).write_text("".join(f"{line}\r\n" for line in lines), encoding="utf-8")
+    for _ in range(2):
+        land_delivery(spark, str(source), datetime.date(2026, 3, 2), str(tmp_path / "data"))
+
+    landed = {}
+    for file_id, line_no, date, feed, line in sorted(rows_of(read_table(spark, str(tmp_path / "data"), "csv_lines"))):
+        landed.setdefault((file_id, feed), []).append(line)
+        assert (line_no, date) == (len(landed[file_id, feed]), datetime.date(2026, 3, 2))
+    assert sorted(landed.values()) == sorted(files.values())
+    assert sorted(feed for _, feed in landed) == ["critics", "critics", "financials"]
+    assert read_table(spark, str(tmp_path / "data"), "audience_files").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        land_delivery(spark, str(tmp_path / "nowhere"), datetime.date(2026, 3, 2), str(tmp_path / "data"))
+
+
+def test_a_schedule_of_landing_and_guarded_publishing(spark, tmp_path):
+    data, folder = str(tmp_path / "data"), str(tmp_path / "published")
+    days = {
+        "2026-03-02": write_input(tmp_path / "first day", films=2),
+        "2026-03-03": write_input(tmp_path / "no budgets", without="financials.csv"),
+        "2026-03-04": write_input(tmp_path / "empty audience"),
+        "2026-03-05": write_input(tmp_path / "all well"),
+    }
+    (tmp_path / "empty audience" / AUDIENCE.path).write_text("")
+    for (date, input_dir), films in zip(days.items(), (2, 2, 2, 3)):
+        cli.run(spark, cli.parse(["land", "--input", input_dir, "--date", date, "--data", data]))
+        cli.run(spark, cli.parse(["run", "guarded_publish", "--data", data, "--folder", folder]))
+        assert_same_rows(guarded.read_current(spark, f"{folder}/guarded").drop("delivery_date"), UNIFIED[:films])
+    assert_same_rows(
+        guarded.read_held(spark, f"{folder}/guarded"),
+        [(datetime.date(2026, 3, 3), "missing feeds: financials"), (datetime.date(2026, 3, 4), "faulty audience files: 1")],
+    )

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from reelmerge.operators.contract import ContractError
 from reelmerge.operators.frames import local_table
-from reelmerge.plans import guarded, history, publish, upserts
+from reelmerge.plans import guarded, history, jobs, publish, upserts
 from reelmerge.plans.unify import unify
 from reelmerge.schemas import CSV_FEEDS, FILMS
 from reelmerge.sources import published
 from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.files import MissingFeedError
 from reelmerge.specs import sql_spec
-from tests.support import assert_matches_sql, assert_same_rows, at, feeds_of, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, at, feeds_of, rows_of, table, write_data
 
 
 def day(number: int) -> datetime.date:
@@ -194,3 +194,22 @@ def test_history_is_the_same_when_loaded_day_by_day(spark, awkward_dir, tmp_path
     for days in ([2], [2], [3, 4], [4], [3, 5, 6], [8, 9], [2, 9]):
         history.load_history(deliveries.on(*map(day, days)), str(tmp_path))
     assert_matches_sql(history.read_history(spark, str(tmp_path)), sql_spec("film_versions"), awkward_dir)
+
+
+def test_jobs_carry_on_with_the_table_in_their_folder(spark, tmp_path):
+    def data(name: str, **tables) -> str:
+        return write_data(tmp_path / name, tables)
+
+    folder = str(tmp_path / "published")
+    first = data("first", box_domestic=[("a", "2020", 1)], box_updates=[(1, at(2), at(2), "domestic", "set", "b", "2020", 2)])
+    later = data("later", box_updates=[(2, at(3), at(3), "international", "set", "a", "2020", 3)])
+    jobs.upsert_box_updates(spark, first, folder)
+    assert_same_rows(
+        jobs.upsert_box_updates(spark, later, folder),
+        [film("a", 2020, domestic_gross=1, international_gross=3), film("b", 2020, domestic_gross=2)],
+    )
+    # None of these finds a film or a delivery in the later data, and none may empty the table for that.
+    jobs.write_partitioned(spark, first, folder)
+    assert jobs.refresh_changed_years(spark, later, folder).isEmpty()
+    for job in (jobs.daily_refresh, jobs.read_published_years):
+        assert_same_rows(job(spark, later, folder), [film("a", 2020, domestic_gross=1)])
