@@ -20,7 +20,7 @@ from reelmerge.operators.sequences import with_last_before
 from reelmerge.plans.unify import conform
 from reelmerge.plans.updates import UPDATE_ORDER, audience_grosses, latest, statement, usable_box_updates
 from reelmerge.schemas import FINANCIALS, INT, KEY, LONG, MARKETS, STRING, TIMESTAMP, schema_of
-from reelmerge.streaming.store import BatchLog, LiveTable, for_each_batch
+from reelmerge.streaming.store import BatchLog, LiveTable, SequenceLog, for_each_batch
 from reelmerge.workspace import checkpoint
 
 GROSS_DROPS = schema_of(
@@ -39,8 +39,8 @@ BREAK_EVENS = schema_of(
 UNCONFIRMED = schema_of(update_id=LONG, unified_title=STRING, year=INT, sent_at=TIMESTAMP, audience_gross=LONG)
 
 
-def _log_of(updates: DataFrame, folder: str) -> BatchLog:
-    return BatchLog(updates.sparkSession, f"{folder}/log", updates.schema)
+def _box_office_log(updates: DataFrame, folder: str) -> SequenceLog:
+    return SequenceLog(updates.sparkSession, f"{folder}/log", updates.schema, [*KEY, "market"], UPDATE_ORDER)
 
 
 def _first_changes(arrived: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -72,13 +72,14 @@ def gross_drop_table(spark: SparkSession, folder: str) -> LiveTable:
 def alert_on_gross_drops(box_updates: DataFrame, folder: str, below_percent: int = 90) -> DataStreamWriter:
     """Keep an alert for every running total that is below ``below_percent`` of the positive total before it."""
     figures = usable_box_updates(box_updates).where(F.col("gross").isNotNull())
-    log, alerts = _log_of(figures, folder), gross_drop_table(box_updates.sparkSession, folder)
+    log, alerts = _box_office_log(figures, folder), gross_drop_table(box_updates.sparkSession, folder)
     series = [*KEY, "market"]
     is_drop = (F.col("previous_gross") > 0) & (exact("gross") * 100 < exact("previous_gross") * below_percent)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        changes = _first_changes(log.append(batch, batch_id), series)
-        updates = _since_first_change(log.read(), changes, series).withColumn("figure", F.struct("update_id", "gross"))
+        arrived = log.append(batch, batch_id)
+        updates = _since_first_change(log.read_around(arrived), _first_changes(arrived, series), series)
+        updates = updates.withColumn("figure", F.struct("update_id", "gross"))
         judged = (
             with_last_before(updates, series, UPDATE_ORDER, {"previous": "figure"})
             .where("affected")
@@ -102,21 +103,22 @@ def break_even_table(spark: SparkSession, folder: str) -> LiveTable:
 def alert_on_break_even(box_updates: DataFrame, financials: DataFrame, folder: str) -> DataStreamWriter:
     """Keep, for each film, the first update after which its two markets together cover its costs."""
     usable = usable_box_updates(box_updates)
-    log, alerts = _log_of(usable, folder), break_even_table(box_updates.sparkSession, folder)
+    log, alerts = _box_office_log(usable, folder), break_even_table(box_updates.sparkSession, folder)
     costs = checkpoint(film_costs(financials))
     own_market = {market: F.when(F.col("market") == market, F.struct("gross")) for market in MARKETS}
     worldwide = sum(exact_or_zero(F.coalesce(market, f"earlier_{market}").gross) for market in MARKETS)
     covers_cost = F.col("affected") & (F.col("worldwide") >= F.col("cost"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        arrived = log.append(batch, batch_id)
         # An alert from before the batch's first change stands, and ends the search for that film.
         alerted = alerts.read(before=batch_id).select(*KEY, F.col("sent_at").alias("alerted_at"))
         changes = (
-            _first_changes(log.append(batch, batch_id), KEY)
+            _first_changes(arrived, KEY)
             .join(alerted, list(KEY), "left")
             .where(F.col("alerted_at").isNull() | (F.col("alerted_at") >= F.col("changed_from")))
         )
-        updates = _since_first_change(log.read(), changes, KEY).withColumns(own_market)
+        updates = _since_first_change(log.read_around(arrived), changes, KEY).withColumns(own_market)
         filled = with_last_before(updates, KEY, UPDATE_ORDER, {f"earlier_{market}": market for market in MARKETS})
         first_cover = (
             look_up(filled.withColumn("worldwide", worldwide), costs, KEY)
@@ -159,7 +161,8 @@ def alert_on_unconfirmed_grosses(audience_updates: DataFrame, box_updates: DataF
     updates = union_all([audience_grosses(audience_updates), figures.select(*KEY, "sent_at")]).withColumn(
         "day", periods_since_epoch("sent_at", DAY)
     )
-    log, alerts = _log_of(updates, folder), unconfirmed_table(box_updates.sparkSession, folder)
+    spark = box_updates.sparkSession
+    log, alerts = BatchLog(spark, f"{folder}/log", updates.schema), unconfirmed_table(spark, folder)
     is_report = F.col("audience_gross").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:

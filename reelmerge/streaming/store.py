@@ -16,6 +16,8 @@ from reelmerge.operators.frames import local_table
 from reelmerge.schemas import BOOLEAN, LONG
 from reelmerge.sources import folders
 
+BATCHES_PER_SUMMARY = 16
+
 
 def for_each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
@@ -27,8 +29,10 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def _finished(spark: SparkSession, path: str, kind: str, before: int | None) -> list[int]:
-    batches = sorted(map(int, folders.finished_partitions(spark, path, kind)))
-    return [batch for batch in batches if before is None or batch < before]
+    stored = sorted(map(int, folders.partition_values(spark, path, kind)))
+    batches = [batch for batch in stored if before is None or batch < before]
+    # Batches run one after another, so only the last can be unfinished.
+    return batches if batches and folders.is_finished(spark, f"{path}/{kind}={batches[-1]}") else batches[:-1]
 
 
 def _read(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -49,10 +53,13 @@ class BatchLog:
         folders.replacing_writer(rows.select(*self.schema.names)).parquet(folder)
         return _read(self.spark, [folder], self.schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
-        batches = _finished(self.spark, self.path, "batch", before)
-        return _read(self.spark, [f"{self.path}/batch={batch}" for batch in batches], self.schema)
+    def batches(self, before: int | None = None) -> list[int]:
+        return _finished(self.spark, self.path, "batch", before)
+
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of all batches, or of those from ``since`` up to but excluding ``before``."""
+        paths = [f"{self.path}/batch={batch}" for batch in self.batches(before) if batch >= since]
+        return _read(self.spark, paths, self.schema)
 
     def read_span(self, rows: DataFrame, column: str, margin: int = 0, before: int | None = None) -> DataFrame:
         """The logged rows whose ``column`` is within the range that it has in ``rows``, give or take ``margin``.
@@ -63,6 +70,46 @@ class BatchLog:
         return self.read(before).where(F.col(column).between(F.lit(low), F.lit(high)))
 
 
+class SequenceLog:
+    """An append-only table of events that take effect per key in ``order``, which starts with a timestamp.
+
+    A late event must be judged against the one before it, which can be of any age. Every few
+    batches a summary of each key's last event is stored, and stands in for all batches up to it.
+    How much a batch reads thus depends on how late it is, not on how long the stream has run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[str]):
+        self._events = BatchLog(spark, f"{path}/events", schema)
+        self._summaries = BatchLog(spark, f"{path}/summaries", schema)
+        self._keys, self._order = keys, order
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's events and return them as stored."""
+        stored = self._events.append(rows, batch_id)
+        if (batch_id + 1) % BATCHES_PER_SUMMARY == 0:
+            events = self._from_summary(max(self._summaries.batches(before=batch_id), default=None))
+            rest = [name for name in stored.columns if name not in (*self._keys, *self._order)]
+            last = events.groupBy(*self._keys).agg(F.max(F.struct(*self._order, *rest)).alias("event"))
+            self._summaries.append(last.select(*self._keys, "event.*"), batch_id)
+        return stored
+
+    def read_around(self, arrived: DataFrame) -> DataFrame:
+        """At least the events from the earliest of ``arrived`` on, and each key's last one before that."""
+        instant = F.unix_micros(self._order[0])
+        summaries = self._summaries.batches()
+        earliest = arrived.agg(F.min(instant)).first()[0] if summaries else None
+        for batch in reversed(summaries):
+            if self._summary(batch).where(instant >= F.lit(earliest)).isEmpty():
+                return self._from_summary(batch)
+        return self._events.read()
+
+    def _summary(self, batch: int) -> DataFrame:
+        return self._summaries.read(since=batch, before=batch + 1)
+
+    def _from_summary(self, batch: int | None) -> DataFrame:
+        return self._events.read() if batch is None else self._summary(batch).union(self._events.read(since=batch + 1))
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table with one row per key, kept up to date by upserts.
