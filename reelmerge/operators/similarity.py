@@ -1,20 +1,28 @@
 """Pairs of texts with nearly the same trigrams, found without comparing every text with every other.
 
 MinHash bands put similar texts into common buckets. Small buckets are compared directly. A crowded
-bucket, typically of texts that share a stock phrase, goes through an exact prefix filter instead.
-Every candidate is then checked against the true similarity.
+bucket, typically of texts that share a stock phrase, is split by its rare trigrams, which loses no
+pair, until its parts are small or hold only texts that differ in next to nothing. Every candidate
+is then checked against the true similarity.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions.text import jaccard, trigrams
+from reelmerge.operators.frames import union_all
 from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
-SMALL_BUCKET = 32
+# Up to this many texts, comparing their bits is cheaper than splitting their bucket.
+SMALL_BUCKET = 2_048
+# A longer text sets most of its 128 bits, so that they rule out little. It counts as many texts.
+SHORT_TEXT, LONG_TEXT_WEIGHT = 100, 64
+BITS = ("low_bits", "high_bits")
+# A trigram is rare in a bucket if at most this share of its texts hold it.
+RARE_SHARE = 1 / 8
 
 
 def similar_pairs(
@@ -25,32 +33,39 @@ def similar_pairs(
     A pair of similarity s is found with probability 1 - (1 - s ** hashes_per_band) ** bands. With
     the defaults that is 98.8% at 0.8, and 99.9% at 0.85.
     """
-    signed = texts.where(F.length("text") >= 3).select("text", _band_hashes(bands, hashes_per_band).alias("buckets"))
-    members = materialize(signed, "signatures").select("text", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialize(look_up(members, sizes, ["bucket"]), "buckets")
-    is_small = F.col("size") <= small_bucket
-    blocks = shared.where(is_small).select("text", "bucket").union(_split_by_rare_trigrams(shared.where(~is_small), threshold))
-
-    first, second = (blocks.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
-    similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
+    signed = texts.where(F.length("text") >= 3).select("text", _signature(bands, hashes_per_band).alias("signature"))
+    members = materialize(signed, "signatures").select(
+        "text",
+        *[f"signature.{name}" for name in BITS],
+        F.explode("signature.buckets").alias("bucket"),
+        F.lit(True).alias("can_be_shorter"),
+        F.lit(True).alias("can_split"),
+    )
+    settled = []
+    while True:
+        crowding = Observation()
+        members = _in_shared_buckets(members, small_bucket).observe(crowding, F.count_if("crowded").alias("rows"))
+        members = materialize(members, "buckets")
+        settled.append(members.where(~F.col("crowded")))
+        if crowding.get["rows"] == 0:
+            break
+        members = materialize(_split_by_rare_trigrams(members.where("crowded"), threshold), "split-buckets")
+
     return (
-        first.join(second, "bucket")
-        .where(F.col("text_a") < F.col("text_b"))
-        .select("text_a", "text_b")
-        .distinct()
-        # As a generator's output, the similarity is not pushed back below the distinct.
-        .withColumn("similarity", F.explode(F.array(similarity)))
+        _candidates(union_all(settled), threshold)
+        .select("*", trigrams(F.col("text_a")).alias("grams_a"), trigrams(F.col("text_b")).alias("grams_b"))
+        # As a generator's output, the similarity is not pushed back into the join.
+        .select("text_a", "text_b", F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _band_hashes(bands: int, hashes_per_band: int) -> Column:
-    """An array with one bucket number per band, from the MinHash signature of ``text``."""
+def _signature(bands: int, hashes_per_band: int) -> Column:
+    """For ``text``, one of ``buckets`` per MinHash band, and 128 bits of which each trigram sets one."""
     seeds = np.random.default_rng(0).integers(1 << 63, size=(bands, hashes_per_band, 2), dtype=np.uint64) * 2 + 1
 
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<buckets: array<bigint>, low_bits: bigint, high_bits: bigint>")
+    def signature(texts: pa.Array) -> pa.Array:
         values = texts.to_pylist()
         points = np.frombuffer("".join(values).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
         counts = np.array([len(value) - 2 for value in values], dtype=np.int64)
@@ -64,26 +79,74 @@ def _band_hashes(bands: int, hashes_per_band: int) -> Column:
             for permute, fold in band_seeds:
                 buckets[:, band] += np.minimum.reduceat(grams * permute, starts) * fold
         offsets = np.arange(len(values) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
+        bucket_lists = pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
+        is_high, bit = grams >> 63, grams >> 57 & 63
+        bits = [np.bitwise_or.reduceat(in_half << bit, starts).view(np.int64) for in_half in (1 - is_high, is_high)]
+        return pa.StructArray.from_arrays([bucket_lists, *map(pa.array, bits)], ["buckets", *BITS])
 
-    return band_hashes("text")
+    return signature("text")
+
+
+def _in_shared_buckets(members: DataFrame, small_bucket: int) -> DataFrame:
+    """The members of buckets that can yield a pair, with the bucket's ``size`` and whether it is ``crowded``."""
+    weight = F.when(F.length("text") > SHORT_TEXT, LONG_TEXT_WEIGHT).otherwise(1)
+    sizes = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.sum(F.when(F.col("can_be_shorter"), weight)).alias("shorter_sides"))
+        .where((F.col("size") > 1) & (F.col("shorter_sides") > 0))
+    )
+    crowded = F.col("can_split") & (F.col("shorter_sides") > small_bucket)
+    # Spark takes exploded rows to be as few as their source, and would broadcast them.
+    return look_up(members.hint("merge"), sizes, ["bucket"]).withColumn("crowded", crowded).drop("shorter_sides")
 
 
 def _split_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
     """Smaller buckets that keep every pair which reaches the threshold.
 
-    Order a bucket's trigrams from rare to common. Two texts that are similar enough must share one
-    of the first few trigrams of each, and a stock phrase comes last.
+    Order a bucket's trigrams from rare to common. Two texts that are similar enough share one of
+    the first few of each, and of even fewer for the one with fewer trigrams (Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", 2008). Each rare one among those names a new
+    bucket. The others would split nothing, and share one bucket that is final.
     """
-    grams = members.select("bucket", "text", trigrams(F.col("text")).alias("grams")).select(
-        "bucket", "text", F.array_size("grams").alias("grams"), F.explode("grams").alias("gram")
+    grams = members.withColumn("grams", trigrams(F.col("text"))).select(
+        *members.columns, F.array_size("grams").alias("gram_count"), F.explode("grams").alias("gram")
     )
     frequencies = grams.groupBy("bucket", "gram").agg(F.count("*").alias("texts"))
     rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("texts", "gram"))
-    may_differ = F.col("grams") - F.floor(F.col("grams") * threshold)
+    is_rare = F.col("texts") <= F.col("size") * RARE_SHARE
+
+    def leads(shared: float) -> Column:
+        """Whether a trigram can be the first that a text shares, if it shares that part of them all."""
+        return F.col("rarity") <= F.col("gram_count") - F.ceil(F.col("gram_count") * shared - 1e-9) + 1
+
     return (
-        look_up(grams, frequencies, ["bucket", "gram"])
+        look_up(grams.hint("merge"), frequencies, ["bucket", "gram"])
         .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= may_differ + 1) & (F.col("texts") > 1))
-        .select("text", F.xxhash64("bucket", "gram").alias("bucket"))
+        .where(leads(threshold) & (F.col("texts") > 1))
+        .groupBy("text", *BITS, "bucket", F.when(is_rare, F.col("gram")).alias("rare_gram"))
+        .agg(F.bool_or(F.col("can_be_shorter") & leads(2 * threshold / (1 + threshold))).alias("can_be_shorter"))
+        .select(
+            "text",
+            *BITS,
+            F.xxhash64("bucket", F.coalesce("rare_gram", F.lit(""))).alias("bucket"),
+            "can_be_shorter",
+            F.col("rare_gram").isNotNull().alias("can_split"),
+        )
+    )
+
+
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs within the buckets whose bits do not rule them out."""
+    members = members.select("bucket", "text", *BITS, "can_be_shorter", F.length("text").alias("length"))
+    first, second = members.where("can_be_shorter").alias("first"), members.alias("second")
+    # Each differing bit stands for a trigram that only one of the two holds.
+    differing_bits = sum(F.bit_count(F.col(f"first.{name}").bitwiseXOR(F.col(f"second.{name}"))) for name in BITS)
+    is_close = differing_bits <= (F.col("first.length") + F.col("second.length")) * ((1 - threshold) / (1 + threshold))
+    is_new = ~F.col("second.can_be_shorter") | (F.col("first.text") < F.col("second.text"))
+    texts = "first.text", "second.text"
+    return (
+        first.join(second, "bucket")
+        .where(is_close & is_new)
+        .select(F.least(*texts).alias("text_a"), F.greatest(*texts).alias("text_b"))
+        .distinct()
     )

@@ -102,7 +102,8 @@ def _with_block_sizes(rows: DataFrame, groups: Sequence[str], small_block: int)
     smaller_side = F.least(F.count_if("is_target"), F.count_if(~F.col("is_target")))
     sizes = rows.groupBy(*block).agg(smaller_side.alias("smaller_side")).where(F.col("smaller_side") > 0)
     crowded = (F.col("smaller_side") > small_block) & ~F.col("exhausted")
-    return look_up(rows, sizes, block).withColumn("crowded", crowded)
+    # Spark takes exploded rows to be as few as their source, and would broadcast them.
+    return look_up(rows.hint("merge"), sizes, block).withColumn("crowded", crowded)
 
 
 def _pairs(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:

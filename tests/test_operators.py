@@ -209,6 +209,16 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, small_bucket):
     assert len(set(found)) == len(found) >= 0.95 * len(expected) > 300
 
 
+def test_splitting_crowded_buckets_loses_no_pair(spark):
+    generator = random.Random(11)
+    numbers = {str(generator.randrange(10**digits)) for digits in (2, 4, 5, 6) for _ in range(300)}
+    texts = {f"untitled feature {number}{ending}" for number in numbers for ending in ("", "0", " cut")[: 1 + int(number) % 3]}
+    table = local_table(spark, zip(texts), schema_of(text=STRING))
+    # With one hash in each of many bands, every similar pair shares a bucket, and the buckets are huge.
+    found = similar_pairs(table, 0.8, bands=10, hashes_per_band=1, small_bucket=2)
+    assert_same_rows(found, [(*pair, similarity) for pair, similarity in brute_force.similar_pairs(texts, 0.8).items()])
+
+
 @pytest.mark.parametrize("count", [0, 1, 4, 9_000])
 def test_neighbours_are_distinct_and_nearly_always_the_nearest(spark, settings, count):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000})
