@@ -1,6 +1,6 @@
 """Repair the film table by linking keys that only one feed lists to the film they were meant for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmerge.functions.keys import has_valid_key
@@ -39,10 +39,12 @@ def _candidates(keys: DataFrame) -> DataFrame:
         "vacancies",
     )
     near_years = F.sequence(F.col("year").cast("bigint") - 1, F.col("year").cast("bigint") + 1)
-    orphans = (
-        keys.where(F.col("feed_count") == 1)
-        .select(film.alias("orphan"), F.col("feed_mask").alias("feed_bit"), "words", F.explode(near_years).alias("year"))
-        .withColumn("text", text)
+    orphans = keys.where(F.col("feed_count") == 1).select(
+        film.alias("orphan"),
+        F.col("feed_mask").alias("feed_bit"),
+        "words",
+        text.alias("text"),
+        F.explode(near_years).alias("year"),
     )
     group = ["feed_bit", "year"]
     respelt = orphans.join(nearest_spellings(orphans, vacancies, group), [*group, "text"])
@@ -54,24 +56,23 @@ def _candidates(keys: DataFrame) -> DataFrame:
     return wanted.join(vacancies, [*group, "text"]).select("orphan", "target")
 
 
+def _precedence(film: Column) -> Column:
+    """Links only lead to a key that more feeds list, or else to a shorter or earlier one, so they form no cycle."""
+    title = film.unified_title
+    return F.struct(film.standing.alias("standing"), F.length(title).alias("length"), film.alias("film"))
+
+
 def suggest_links(feeds: Feeds, model: LinearModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """For each key that only one feed lists, the likeliest counterpart, if the model is sure enough."""
     words = significant_words(F.col("unified_title"), F.col("year"))
     keys = materialize(film_keys(feeds).withColumn("words", words), "keys").where(F.array_size("words") > 0)
-    # Links only lead to a key that more feeds list, or else to a shorter or earlier one, so they form no cycle.
-    orphan, target = (
-        F.struct(F.col(end).standing, F.length(F.col(end).unified_title), F.col(end).unified_title, F.col(end).year).cast(
-            "struct<standing:int,length:int,title:string,year:int>"
-        )
-        for end in ("orphan", "target")
-    )
-    pairs = _candidates(keys).where(target < orphan).withColumns(
-        {
-            "left_title": F.col("orphan.unified_title"),
-            "left_year": F.col("orphan.year").cast("string"),
-            "right_title": F.col("target.unified_title"),
-            "right_year": F.col("target.year").cast("string"),
-        }
+    is_upward = _precedence(F.col("target")) < _precedence(F.col("orphan"))
+    pairs = _candidates(keys).where(is_upward).select(
+        "*",
+        F.col("orphan.unified_title").alias("left_title"),
+        F.col("orphan.year").cast("string").alias("left_year"),
+        F.col("target.unified_title").alias("right_title"),
+        F.col("target.year").cast("string").alias("right_year"),
     )
     scored = matcher.compare(pairs).select("orphan", "target", matcher.match_probability(model).alias("probability"))
     return (

@@ -16,7 +16,8 @@ from reelmerge.workspace import checkpoint, materialize
 def years_off_by_one(keys: DataFrame) -> DataFrame:
     """Titles listed in two successive years by different feeds, with the year that more feeds give."""
     # A title's window has one row per year.
-    following = F.lead(F.struct("year", "feed_mask", "feed_count")).over(Window.partitionBy("unified_title").orderBy("year"))
+    by_title = Window.partitionBy("unified_title").orderBy("year")
+    following = F.lead(F.struct("year", "feed_mask", "feed_count")).over(by_title)
     later = F.col("later")
     return (
         keys.where(F.col("unified_title") != "")
@@ -35,7 +36,8 @@ def years_off_by_one(keys: DataFrame) -> DataFrame:
 def relaxed_groups(keys: DataFrame) -> DataFrame:
     """Keys of one year that differ only in accents, filler words, spacing or an appended year."""
     relaxed = relaxed_title(F.col("unified_title"), F.col("year"))
-    keys = checkpoint(keys.select(*KEY, "feed_count", relaxed.alias("relaxed_title"))).where(F.col("relaxed_title") != "")
+    keys = checkpoint(keys.select(*KEY, "feed_count", relaxed.alias("relaxed_title")))
+    keys = keys.where(F.col("relaxed_title") != "")
     preferred = F.min(F.struct(-F.col("feed_count"), "unified_title")).unified_title
     groups = (
         keys.groupBy("year", "relaxed_title")

@@ -89,15 +89,16 @@ def implausible_films(films: DataFrame) -> DataFrame:
 
     worst = F.col("worst")
     unexpected = [
-        F.when((worst["index"] == index) & (worst.surprise > 0), finding(worst.surprise, name, unscaled(name, worst.expected)))
+        F.when(worst["index"] == index, finding(worst.surprise, name, unscaled(name, worst.expected)))
         for index, name in enumerate(MEASURES)
     ]
     impossible = [
-        F.when((F.col(name) != 0) & scaled[name].isNull(), finding(F.lit(IMPOSSIBLE), name, F.lit(None))) for name in MEASURES
+        F.when((F.col(name) != 0) & scaled[name].isNull(), finding(F.lit(IMPOSSIBLE), name, F.lit(None)))
+        for name in MEASURES
     ]
     judged = checkpoint(
         films.withColumn("worst", model.most_surprising())
-        .select(*KEY, F.greatest(*unexpected, *impossible).alias("finding"))
+        .select(*KEY, F.greatest(F.when(worst.surprise > 0, F.coalesce(*unexpected)), *impossible).alias("finding"))
         .select(*KEY, "finding.*")
         .fillna(0.0, ["surprise"])
         .withColumn("is_implausible", F.col("surprise") >= IMPLAUSIBLE)

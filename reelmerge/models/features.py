@@ -65,9 +65,9 @@ def film_features(measures: Iterable[str], leading: Iterable[str] = ()) -> Featu
 
 def profiles(films: DataFrame) -> DataFrame:
     """The films with a budget, takings and both scores, with those four as ``PROFILE`` columns."""
-    return films.where(
-        (F.col("production_budget") > 0) & (worldwide() > 0) & critic_pct_in_range() & score_in_range("audience_avg_score")
-    ).select(
+    has_money = (F.col("production_budget") > 0) & (worldwide() > 0)
+    has_scores = critic_pct_in_range() & score_in_range("audience_avg_score")
+    return films.where(has_money & has_scores).select(
         *KEY,
         F.log("production_budget").alias("log_budget"),
         F.log(worldwide().cast("double")).alias("log_worldwide"),
@@ -85,4 +85,5 @@ def standardized(points: DataFrame, columns: Iterable[str]) -> DataFrame:
         # Twelve digits hide the order in which tasks were summed, so that a run can be repeated exactly.
         return (F.col(name) - float(f"{mean:.12g}")) / float(f"{deviation:.12g}") if varies else F.lit(0.0)
 
-    return points.withColumns({name: standard(name, *found) for name, found in points.agg(*moments).first().asDict().items()})
+    found = points.agg(*moments).first().asDict()
+    return points.withColumns({name: standard(name, *figures) for name, figures in found.items()})

@@ -36,13 +36,12 @@ def _estimate_amount(films: DataFrame, features: Features, amount: str) -> Colum
 
 def predict_takings(films: DataFrame) -> DataFrame:
     """Worldwide takings of each film with a budget, predicted from its year, costs and critics' verdicts."""
-    films = checkpoint(
-        films.where(F.col("production_budget") > 0).select(
-            *KEY, *KNOWN_AT_RELEASE, worldwide().alias("worldwide"), _split(worldwide() > 0, "unlabelled").alias("split")
-        )
-    )
+    films = films.where(F.col("production_budget") > 0)
+    split = _split(worldwide() > 0, "unlabelled")
+    films = checkpoint(films.select(*KEY, *KNOWN_AT_RELEASE, worldwide().alias("worldwide"), split.alias("split")))
     features = film_features(KNOWN_AT_RELEASE, leading=["marketing_spend"])
-    return films.select(*KEY, "split", "worldwide", _estimate_amount(films, features, "worldwide").alias("predicted_gross"))
+    prediction = _estimate_amount(films, features, "worldwide")
+    return films.select(*KEY, "split", "worldwide", prediction.alias("predicted_gross"))
 
 
 def impute_budgets(films: DataFrame) -> DataFrame:
@@ -51,10 +50,9 @@ def impute_budgets(films: DataFrame) -> DataFrame:
     films = checkpoint(films.withColumn("split", _split(budget > 0, "missing")))
     others = [name for name in MEASURES if name != "production_budget"]
     features = film_features(others, leading=["marketing_spend", "domestic_gross"])
-    estimated = films.select(*KEY, "split", budget, _estimate_amount(films, features, "production_budget").alias("estimated_budget"))
-    return estimated.withColumn(
-        "filled_budget", F.when(F.col("split") == "missing", F.col("estimated_budget")).otherwise(budget.cast("double"))
-    )
+    estimate = _estimate_amount(films, features, "production_budget")
+    filled = F.when(F.col("split") == "missing", F.col("estimated_budget")).otherwise(budget.cast("double"))
+    return films.select(*KEY, "split", budget, estimate.alias("estimated_budget")).withColumn("filled_budget", filled)
 
 
 def break_even_chances(films: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ a side with one row per node, so adaptive execution can split the rows of a much
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelmerge.operators.frames import union_all
 from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
@@ -51,16 +50,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star with its root in the middle.
     """
-    links = materialize(links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links")
-    edges = links.where(F.col("high") != F.col("low"))
+    links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links = materialize(links.distinct(), "links")
+    is_loop = F.col("high") == F.col("low")
+    edges = links.where(~is_loop)
     while True:
         unsettled = Observation()
-        lowest = materialize(_lowest_neighbours(edges).observe(unsettled, F.count_if("unsettled").alias("nodes")), "lowest")
+        lowest = _lowest_neighbours(edges).observe(unsettled, F.count_if("unsettled").alias("nodes"))
+        lowest = materialize(lowest, "lowest")
         if unsettled.get["nodes"] == 0:
             break
         edges = materialize(_small_star(_large_star(edges, lowest)), "edges")
-    members = [lowest.select("node", "root"), links.where("high = low").select(F.col("low").alias("node"), F.col("low").alias("root"))]
-    return union_all(members).groupBy("node").agg(F.min("root").alias("root"))
+    looped = links.where(is_loop).select(F.col("low").alias("node"), F.col("low").alias("root"))
+    return lowest.select("node", "root").union(looped).groupBy("node").agg(F.min("root").alias("root"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -13,10 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from reelmerge.operators.frames import union_all
-from reelmerge.schemas import DOUBLE
+from reelmerge.schemas import DOUBLE, schema_of
 
 # Coordinates are expected to be standardised; beyond this size they share the curve's outer cells.
 EXTENT = 16.0
@@ -24,7 +23,9 @@ EXTENT = 16.0
 MIN_PARTITION_ROWS = 4_096
 
 
-def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], k: int, curves: int = 3, reach: int = 128) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, coordinates: Sequence[str], k: int, curves: int = 3, reach: int = 128
+) -> DataFrame:
     """For each ``id``, ``k`` other ids as ``neighbour``, with their exact ``distance`` and ``position`` from 1.
 
     ``points`` is read several times, so it should be stored or checkpointed. ``reach`` is the least
@@ -33,7 +34,7 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], k: int, cu
     shuffle_partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(1, min(shuffle_partitions, points.count() // MIN_PARTITION_ROWS))
     id_type = points.schema["id"].dataType
-    schema = StructType([StructField("id", id_type), StructField("neighbour", id_type), StructField("distance", DOUBLE)])
+    schema = schema_of(id=id_type, neighbour=id_type, distance=DOUBLE)
     order = ["_place", *coordinates, "id"]
     candidates = union_all(
         points.select("id", *coordinates, _z_order(coordinates, curve / curves).alias("_place"))

@@ -50,8 +50,11 @@ def cumulate(df: DataFrame, groups: Sequence[str], order: Sequence[str], amounts
     """
     sliced = df.withColumn("_slice", _magnitude_slice(order[0]))
     in_slice = [*groups, "_slice"]
-    below = {f"{name}_below": F.col(f"{name}_below") + _running_sum(name, in_slice, order) - F.col(name) for name in amounts}
-    return sliced.join(_slice_totals(sliced, groups, amounts).drop(*amounts), in_slice).withColumns(below).drop("_slice")
+    below = {
+        f"{name}_below": F.col(f"{name}_below") + _running_sum(name, in_slice, order) - F.col(name) for name in amounts
+    }
+    totals = _slice_totals(sliced, groups, amounts).drop(*amounts)
+    return sliced.join(totals, in_slice).withColumns(below).drop("_slice")
 
 
 def value_positions(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

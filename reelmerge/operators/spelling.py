@@ -66,7 +66,9 @@ def _cut_out_segments(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 
     def cuts(shifts: Sequence[int]) -> Column:
         places = [(segment, shift) for segment in range(SEGMENTS) for shift in shifts]
-        return F.array(*[F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift")) for segment, shift in places])
+        return F.array(
+            *[F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift")) for segment, shift in places]
+        )
 
     width, segment, shift = F.col("width"), F.col("segment"), F.col("shift")
     start = (segment * width / SEGMENTS).cast("int")

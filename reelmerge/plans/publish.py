@@ -75,7 +75,8 @@ def publish_with_quarantine(feeds: Feeds, output_dir: str, quarantine_dir: str)
 
     Both outputs come from one merge, and both are replaced.
     """
-    judged = checkpoint(resolve_domestic_gross(merge_feeds(feeds)).select(*FILMS.names, rejection_reason().alias("reason")))
+    resolved = resolve_domestic_gross(merge_feeds(feeds))
+    judged = checkpoint(resolved.select(*FILMS.names, rejection_reason().alias("reason")))
     published.write_table(judged.where(F.col("reason").isNull()), output_dir)
     folders.replacing_writer(judged.where(F.col("reason").isNotNull())).parquet(quarantine_dir)
     return judged.sparkSession.read.schema(judged.schema).parquet(quarantine_dir)

@@ -45,7 +45,9 @@ def malformed_lines(csv_lines: DataFrame) -> DataFrame:
 
 
 def _feeds_with_amount_at(index: int) -> list[str]:
-    return [name for name, feed in CSV_FEEDS.items() if index < len(feed.schema) and feed.schema[index].dataType != STRING]
+    return [
+        name for name, feed in CSV_FEEDS.items() if index < len(feed.schema) and feed.schema[index].dataType != STRING
+    ]
 
 
 def quarantine_lines(csv_lines: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -70,7 +72,9 @@ def audit_audience_files(audience_files: DataFrame) -> DataFrame:
         .when(is_one_value, "ok")
         .otherwise("extra_content")
     )
-    keyed = F.filter("records", lambda record: record.title.isNotNull() & (extract_year(record.year) >= FIRST_FILM_YEAR))
+    keyed = F.filter(
+        "records", lambda record: record.title.isNotNull() & (extract_year(record.year) >= FIRST_FILM_YEAR)
+    )
     return with_audience_records(audience_files).select(
         "file_id",
         "delivery_date",

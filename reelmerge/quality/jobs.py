@@ -6,7 +6,7 @@ from reelmerge.plans.jobs import build_unified, one_row_per_film
 from reelmerge.quality import files, keys, sketches, values
 from reelmerge.schemas import FEEDS
 from reelmerge.sources.deliveries import Deliveries
-from reelmerge.sources.tables import read_feeds, read_table
+from reelmerge.sources.tables import read_feeds, read_table, read_updates
 from reelmerge.workspace import new_folder
 
 
@@ -112,5 +112,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         name: table.withColumnsRenamed({FEEDS[name].title_column: "title", FEEDS[name].year_column: "year"})
         for name, table in read_feeds(spark, data_dir).items()
     }
-    updates = {name: read_table(spark, data_dir, name) for name in ("audience_updates", "box_updates")}
-    return sketches.hot_keys(feeds | updates)
+    return sketches.hot_keys(feeds | read_updates(spark, data_dir))

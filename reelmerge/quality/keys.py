@@ -133,7 +133,11 @@ def unmatched_keys(feeds: Feeds) -> DataFrame:
         listings(feeds)
         .where(has_valid_key())
         .groupBy(*KEY)
-        .agg(F.bit_or("feed_bit").alias("feed_mask"), F.count("*").alias("row_count"), F.min("raw_title").alias("raw_title"))
+        .agg(
+            F.bit_or("feed_bit").alias("feed_mask"),
+            F.count("*").alias("row_count"),
+            F.min("raw_title").alias("raw_title"),
+        )
     )
     # A title's window has one row per year, however many feed rows carry it.
     feeds_with_title = F.bit_or("feed_mask").over(Window.partitionBy("unified_title"))

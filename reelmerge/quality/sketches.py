@@ -32,7 +32,10 @@ def distinct_films(feeds: Feeds) -> DataFrame:
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
         .withColumn("feed", F.explode(F.array("feed", F.lit("all"))))
         .groupBy("feed", "year")
-        .agg(F.sum("row_count").alias("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_films"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_films"),
+        )
     )
 
 
@@ -40,7 +43,9 @@ def feed_overlap(feeds: Feeds) -> DataFrame:
     """For each pair of feeds, the estimated films in either and in both."""
     size = DISTINCT_SKETCH_LOG_SIZE
     films = listings(feeds).where(has_valid_key()).select("feed", F.xxhash64(*KEY).alias("film"))
-    sketches = films.agg(*[F.theta_sketch_agg(F.when(F.col("feed") == name, F.col("film")), size).alias(name) for name in feeds])
+    sketches = films.agg(
+        *[F.theta_sketch_agg(F.when(F.col("feed") == name, F.col("film")), size).alias(name) for name in feeds]
+    )
 
     def pair(first: str, second: str) -> Column:
         either = F.theta_sketch_estimate(F.theta_union(first, second, size))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reelmerge.functions.keys import has_valid_key
 from reelmerge.functions.measures import critic_pct_in_range, exact, ratio, score_in_range
@@ -19,7 +20,9 @@ def critic_casts(critics: DataFrame) -> DataFrame:
     def shown(raw: str) -> str:
         return f"{raw}_raw" if raw in CRITICS.measures else raw
 
-    lost = [(F.col(shown(raw)).isNotNull() & F.col(name).isNull()).cast("int") for name, raw in CRITICS.measures.items()]
+    lost = [
+        (F.col(shown(raw)).isNotNull() & F.col(name).isNull()).cast("int") for name, raw in CRITICS.measures.items()
+    ]
     raw_columns = [F.col(raw).alias(shown(raw)) for raw in CRITICS.schema.names]
     return critics.select(*raw_columns, *measure_columns(CRITICS)).withColumn("failed_casts", sum(lost))
 
@@ -29,18 +32,19 @@ def profile_columns(feeds: Feeds) -> DataFrame:
     columns = [(name, field) for name in feeds for field in FEEDS[name].schema]
     slots = {"text": STRING, "whole": LONG, "real": DOUBLE}
 
-    def cell(index: int, value: Column, kind: object) -> Column:
-        values = [(value if kind == slot else F.lit(None).cast(slot)).alias(name) for name, slot in slots.items()]
+    def cell(index: int, field: StructField) -> Column:
+        """A column's value in the slot of its type, so that all columns can be counted in one shuffle."""
+        values = [
+            (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
+            for slot, kind in slots.items()
+        ]
         return F.struct(F.lit(index).alias("column_id"), *values)
 
-    cells = union_all(
-        table.select(
-            F.inline(
-                F.array(*[cell(i, F.col(field.name), field.dataType) for i, (feed, field) in enumerate(columns) if feed == name])
-            )
-        )
-        for name, table in feeds.items()
-    )
+    def cells_of(feed: str) -> DataFrame:
+        own = [cell(index, field) for index, (name, field) in enumerate(columns) if name == feed]
+        return feeds[feed].select(F.inline(F.array(*own)))
+
+    cells = union_all(map(cells_of, feeds))
     has_value = F.col("text").isNotNull() | F.col("whole").isNotNull() | F.col("real").isNotNull()
     counts = {
         "row_count": F.sum("count"),
@@ -97,8 +101,8 @@ def gross_conflicts(feeds: Feeds, tolerance_percent: int = 1) -> DataFrame:
 
 def unit_errors(films: DataFrame, factor: int = 100) -> DataFrame:
     """Positive amounts that are more than ``factor`` times above or below their year's median."""
-    amounts = checkpoint(films.select(*KEY, *MONEY_MEASURES)).unpivot(list(KEY), list(MONEY_MEASURES), "measure", "amount")
-    amounts = amounts.where(F.col("amount") > 0)
+    money = checkpoint(films.select(*KEY, *MONEY_MEASURES))
+    amounts = money.unpivot(list(KEY), list(MONEY_MEASURES), "measure", "amount").where(F.col("amount") > 0)
     medians = exact_percentiles(amounts, ["year", "measure"], "amount", {"year_median": 50})
     amount, median = exact("amount"), exact("year_median")
     direction = F.when(amount > median * factor, "high").when(amount * factor < median, "low")

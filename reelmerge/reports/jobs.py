@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmerge.plans.jobs import one_row_per_film
 from reelmerge.reports import reception, takings, timelines
-from reelmerge.sources.tables import read_table
+from reelmerge.sources.tables import read_table, read_updates
 
 
 def yearly_box_office_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def score_gross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_as_of_audience_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source priority at each point in time: every audience gross with the box-office figure then in force."""
-    return timelines.grosses_as_of(read_table(spark, data_dir, "audience_updates"), read_table(spark, data_dir, "box_updates"))
+    return timelines.grosses_as_of(**read_updates(spark, data_dir))
 
 
 def daily_gross_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +69,4 @@ def weekly_box_office_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how late and how often twice each provider's updates arrive."""
-    return timelines.delay_report({name: read_table(spark, data_dir, name) for name in ("audience_updates", "box_updates")})
+    return timelines.delay_report(read_updates(spark, data_dir))

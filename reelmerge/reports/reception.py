@@ -33,7 +33,8 @@ def audience_gap(films: DataFrame) -> DataFrame:
 def weighted_ranking(films: DataFrame, size: int = 250, prior_ratings: int = 1000) -> DataFrame:
     """The best-liked films, each score pulled towards the overall mean as if by ``prior_ratings`` more ratings."""
     score, ratings = F.col("audience_avg_score"), F.col("total_audience_ratings").cast("double")
-    rated = films.where(score_in_range("audience_avg_score") & (ratings > 0)).select(*KEY, score, "total_audience_ratings")
+    is_rated = score_in_range("audience_avg_score") & (ratings > 0)
+    rated = films.where(is_rated).select(*KEY, score, "total_audience_ratings")
     mean = rated.agg(F.avg(score)).scalar()
     weighted = (ratings * score + mean * prior_ratings) / (ratings + prior_ratings)
     best = rated.withColumn("weighted_score", weighted).orderBy(F.desc("weighted_score"), *KEY).limit(size)
@@ -54,7 +55,9 @@ def takings_correlation(films: DataFrame) -> DataFrame:
     def factor(name: str) -> Column:
         # Doubles cannot tell very large amounts apart, so the amount itself breaks their ties.
         tiebreak = F.col(name) if name in MONEY_MEASURES else F.lit(0).cast("bigint")
-        return F.struct(F.lit(name).alias("driver"), F.col(name).cast("double").alias("value"), tiebreak.alias("tiebreak"))
+        return F.struct(
+            F.lit(name).alias("driver"), F.col(name).cast("double").alias("value"), tiebreak.alias("tiebreak")
+        )
 
     earners = films.select(decade().alias("decade"), worldwide().alias("worldwide"), *TAKINGS_FACTORS)
     pairs = (

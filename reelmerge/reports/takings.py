@@ -25,7 +25,8 @@ def _with_takings(films: DataFrame) -> DataFrame:
 
 def yearly_summary(films: DataFrame) -> DataFrame:
     """Films, money and mean scores per release year, with domestic growth over the calendar year before."""
-    ratings = F.when(score_in_range("audience_avg_score") & (F.col("total_audience_ratings") > 0), F.col("total_audience_ratings"))
+    is_rated = score_in_range("audience_avg_score") & (F.col("total_audience_ratings") > 0)
+    ratings = F.when(is_rated, F.col("total_audience_ratings"))
     years = films.groupBy("year").agg(
         F.count("*").alias("films"),
         F.sum(exact("domestic_gross")).alias("domestic_total"),
@@ -91,8 +92,8 @@ def budget_rollup(films: DataFrame) -> DataFrame:
 
 def concentration(films: DataFrame) -> DataFrame:
     """Per year, how unevenly the takings are shared: Gini index, top tenth's share, and films needed for half."""
-    values = tally(_with_takings(films), ["year", "worldwide"]).withColumn("takings", F.col("worldwide") * F.col("rows"))
     value, ties, below, films_in_year = (F.col(name) for name in ("worldwide", "rows", "rows_below", "rows_total"))
+    values = tally(_with_takings(films), ["year", "worldwide"]).withColumn("takings", value * ties)
     above = films_in_year - below - ties
     takings_above = F.col("takings_total") - F.col("takings_below") - F.col("takings")
 

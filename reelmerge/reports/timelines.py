@@ -27,9 +27,8 @@ def grosses_as_of(audience_updates: DataFrame, box_updates: DataFrame) -> DataFr
         .select(*KEY, "sent_at", "update_id", F.struct("update_id", "gross").alias("figure"))
     )
     # A figure that is sent at the same instant as a report sorts before it, and so applies to it.
-    timeline = union_all(
-        [figures.withColumn("is_report", F.lit(False)), audience_grosses(audience_updates).withColumn("is_report", F.lit(True))]
-    ).distinct()
+    reports = audience_grosses(audience_updates).withColumn("is_report", F.lit(True))
+    timeline = union_all([figures.withColumn("is_report", F.lit(False)), reports]).distinct()
     return (
         with_last_before(timeline, KEY, ["sent_at", "is_report", "update_id"], {"in_force": "figure"})
         .where("is_report")

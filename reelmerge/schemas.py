@@ -112,6 +112,7 @@ FEEDS = {feed.name: feed for feed in (CRITICS, AUDIENCE, BOX_DOMESTIC, BOX_INTER
 CSV_FEEDS = {name: feed for name, feed in FEEDS.items() if feed.format == "csv"}
 BOX_OFFICE_FEEDS = (BOX_DOMESTIC.name, BOX_INTERNATIONAL.name, FINANCIALS.name)
 
+UPDATE_TABLES = ("audience_updates", "box_updates")
 _UPDATE_HEADER = {"update_id": LONG, "sent_at": TIMESTAMP, "received_at": TIMESTAMP}
 
 # The Parquet tables of a data folder, by name.

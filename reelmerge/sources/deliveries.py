@@ -26,7 +26,8 @@ def data_lines(csv_lines: DataFrame) -> DataFrame:
 
 def with_csv_fields(lines: DataFrame, names: list[str]) -> DataFrame:
     """Split ``line_text`` into text columns by position. Missing and empty fields are null."""
-    fields = F.from_csv("line_text", ", ".join(f"{name} string" for name in names), {"maxColumns": str(_MAX_CSV_FIELDS)})
+    schema = ", ".join(f"{name} string" for name in names)
+    fields = F.from_csv("line_text", schema, {"maxColumns": str(_MAX_CSV_FIELDS)})
     # A generator keeps later filters and projections from each parsing the line again.
     return lines.select("*", F.inline(F.array(fields)))
 
@@ -94,10 +95,9 @@ class Deliveries:
 
     def feeds(self) -> Feeds:
         """The five raw feeds, each with a ``delivery_date`` column."""
-        return {
-            name: parse_csv_feed(self.csv_lines, feed) if name in CSV_FEEDS else parse_audience_files(self.audience_files)
-            for name, feed in FEEDS.items()
-        }
+        parsed = {name: parse_csv_feed(self.csv_lines, feed) for name, feed in CSV_FEEDS.items()}
+        parsed[AUDIENCE.name] = parse_audience_files(self.audience_files)
+        return {name: parsed[name] for name in FEEDS}
 
     def missing_feeds(self) -> dict[datetime.date, list[str]]:
         """For every delivery date, in order, the feeds that did not arrive. No text is read for this."""

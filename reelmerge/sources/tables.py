@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmerge.schemas import FEEDS, TABLES
+from reelmerge.schemas import FEEDS, TABLES, UPDATE_TABLES
 from reelmerge.sources import folders
 
 # Raw feeds by name, each in its declared schema.
@@ -29,6 +29,11 @@ def read_feeds(spark: SparkSession, data_dir: str, names: Iterable[str] = FEEDS)
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def read_updates(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both providers' update tables, by name."""
+    return {name: read_table(spark, data_dir, name) for name in UPDATE_TABLES}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream that picks up each file once, however old it is when it lands."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", ANY_FILE_AGE)

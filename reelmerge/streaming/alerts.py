@@ -93,7 +93,8 @@ def alert_on_gross_drops(box_updates: DataFrame, folder: str, below_percent: int
 def film_costs(financials: DataFrame) -> DataFrame:
     """Each film's greatest positive budget plus marketing; missing or negative marketing counts as zero."""
     cost = exact("production_budget") + exact(F.greatest("marketing_spend", F.lit(0)))
-    return conform(financials, FINANCIALS).where(F.col("production_budget") > 0).groupBy(*KEY).agg(F.max(cost).alias("cost"))
+    budgeted = conform(financials, FINANCIALS).where(F.col("production_budget") > 0)
+    return budgeted.groupBy(*KEY).agg(F.max(cost).alias("cost"))
 
 
 def break_even_table(spark: SparkSession, folder: str) -> LiveTable:

@@ -4,6 +4,8 @@ Both are streaming aggregations. Their state is the latest update per film and s
 that a late update has to be compared with, and a hit film is reduced before the shuffle.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,7 +24,7 @@ RESOLVED = schema_of(
 
 
 def _upsert_changed_films(films: DataFrame, table: LiveTable, folder: str, remove: Column) -> DataStreamWriter:
-    return for_each_batch(films, folder, lambda batch, batch_id: table.upsert(batch, batch_id, remove)).outputMode("update")
+    return for_each_batch(films, folder, partial(table.upsert, remove=remove)).outputMode("update")
 
 
 def box_office_table(spark: SparkSession, folder: str) -> LiveTable:
@@ -51,7 +53,8 @@ def track_domestic_gross(audience_updates: DataFrame, box_updates: DataFrame, fo
         "audience_updates": audience_grosses(audience_updates).withColumnRenamed("audience_gross", "gross"),
     }
     offers = [
-        F.when(F.col(source)["value"].isNotNull(), F.col(source).withField("source", F.lit(source))) for source in by_priority
+        F.when(F.col(source)["value"].isNotNull(), F.col(source).withField("source", F.lit(source)))
+        for source in by_priority
     ]
     winner = F.coalesce(*offers)
     films = (
@@ -66,4 +69,5 @@ def track_domestic_gross(audience_updates: DataFrame, box_updates: DataFrame, fo
             winner.sent_at.alias("sent_at"),
         )
     )
-    return _upsert_changed_films(films, resolved_table(box_updates.sparkSession, folder), folder, F.col("domestic_gross").isNull())
+    has_no_gross = F.col("domestic_gross").isNull()
+    return _upsert_changed_films(films, resolved_table(box_updates.sparkSession, folder), folder, has_no_gross)

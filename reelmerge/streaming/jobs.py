@@ -6,6 +6,7 @@ Each one processes all files that have arrived and returns its stored table. Pas
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmerge.schemas import UPDATE_TABLES
 from reelmerge.sources.tables import read_table, stream_table
 from reelmerge.streaming import alerts, grosses, health, ingest
 from reelmerge.streaming.store import drain
@@ -13,7 +14,7 @@ from reelmerge.workspace import new_folder
 
 
 def _update_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: stream_table(spark, data_dir, name) for name in ("audience_updates", "box_updates")}
+    return {name: stream_table(spark, data_dir, name) for name in UPDATE_TABLES}
 
 
 def stream_ingest_audience_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -145,14 +145,17 @@ class LiveTable:
         if not later:
             return table
         schema = StructType([*self.schema, StructField("_removed", BOOLEAN), StructField("_batch", LONG)])
-        newest = _read(self.spark, later, schema).groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row"))
+        changes = _read(self.spark, later, schema)
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row"))
         return self._apply(table, newest.select("row.*"))
 
     def _current_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The last snapshot, if any, and the changes since."""
-        snapshots = _finished(self.spark, self.path, "snapshot", before)[-1:]
-        later = [batch for batch in _finished(self.spark, self.path, "changes", before) if batch > max(snapshots, default=-1)]
-        return [f"{self.path}/snapshot={batch}" for batch in snapshots], [f"{self.path}/changes={batch}" for batch in later]
+        last = max(_finished(self.spark, self.path, "snapshot", before), default=None)
+        if last is None:
+            return [], []
+        later = [batch for batch in _finished(self.spark, self.path, "changes", before) if batch > last]
+        return [f"{self.path}/snapshot={last}"], [f"{self.path}/changes={batch}" for batch in later]
 
     def _apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = table.join(changes, list(self.keys), "anti").select(*self.schema.names)

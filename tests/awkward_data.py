@@ -16,10 +16,39 @@ TITLES = [
     "Amélie", "Ame\N{COMBINING ACUTE ACCENT}lie", "七人の侍", "𠮷野家", "ｚ", "8½", "Night-Owl", "Two\nLines", 'Say "No", \\',
     "", "!!!", "! !", None, "Long " * 300,
 ]
-YEARS = ["2001", "(2001)", "2002", "FY2003", "2005", "2015-07-16", "1888", "1887", "16/07/2010", "TBA", None, str(MAX_INT)]
+YEARS = [
+    "2001",
+    "(2001)",
+    "2002",
+    "FY2003",
+    "2005",
+    "2015-07-16",
+    "1888",
+    "1887",
+    "16/07/2010",
+    "TBA",
+    None,
+    str(MAX_INT),
+]
 AMOUNTS = [None, None, 0, -5, 1, 100, 101, 999_999, 1_000_000, 20_000_000, 100_000_000, MAX, MAX - 1, MIN]
 SCORES = [None, NAN, INFINITY, -0.0, 0.0, 4.45, 7.25, 8.0, 10.0, 10.5, -1.0]
-WHOLE_TEXTS = [None, "", "0", "55", " 87 ", "87.9", "-87.9", ".5", "100", "101", "1e2", "87%", "1,200", str(MAX_INT), "-2147483648"]
+WHOLE_TEXTS = [
+    None,
+    "",
+    "0",
+    "55",
+    " 87 ",
+    "87.9",
+    "-87.9",
+    ".5",
+    "100",
+    "101",
+    "1e2",
+    "87%",
+    "1,200",
+    str(MAX_INT),
+    "-2147483648",
+]
 REAL_TEXTS = [None, "", "7.5", " 8 ", "8,2", "1e1", "-0.0", "0", "NaN", "Infinity", "11", "tbd"]
 
 
@@ -29,8 +58,25 @@ def _rows(count: int, *pools: list) -> list[tuple]:
 
 
 def _updates(count: int, *pools: list) -> list[tuple]:
-    times = [None, at(2), at(2, 23, 59), at(3), at(3, microsecond=1), at(4, 12), at(8, 23), at(9), at(10, 5), at(17), at(30)]
-    films = [("Red Ring", "2001")] * 4 + [("red ring!", "(2001)"), ("Amélie", "2002"), ("", "2005"), ("Newcomer", "1999")]
+    times = [
+        None,
+        at(2),
+        at(2, 23, 59),
+        at(3),
+        at(3, microsecond=1),
+        at(4, 12),
+        at(8, 23),
+        at(9),
+        at(10, 5),
+        at(17),
+        at(30),
+    ]
+    films = [("Red Ring", "2001")] * 4 + [
+        ("red ring!", "(2001)"),
+        ("Amélie", "2002"),
+        ("", "2005"),
+        ("Newcomer", "1999"),
+    ]
     films += [("Night-Owl", "2001"), (None, "2001"), ("Red Ring", "1887"), ("Red Ring", None)]
     rows = []
     for update_id in _random.sample(range(-5, 10 * count), count):
@@ -49,7 +95,18 @@ def _box_updates() -> list[tuple]:
 
 
 def _csv_lines() -> list[tuple]:
-    titles = ["Red Ring", "Amélie", '"Ring, The"', '"The \\"Red\\" Ring"', '"\\", or"', "Ring, The", "", '""', "#1", "6\" Nails"]
+    titles = [
+        "Red Ring",
+        "Amélie",
+        '"Ring, The"',
+        '"The \\"Red\\" Ring"',
+        '"\\", or"',
+        "Ring, The",
+        "",
+        '""',
+        "#1",
+        "6\" Nails",
+    ]
     years = ["2001", "2001", "2002", "1887", "TBA", ""]
     numbers = ["5", "+7", "-3", "", '"12"', " 12", "12.50", "$12", '"1,000"', str(MAX), str(MAX + 1), "１２", "NaN"]
     widths = {"critics": 5, "box_domestic": 3, "box_international": 3, "financials": 4, "posters": 2}
@@ -61,7 +118,9 @@ def _csv_lines() -> list[tuple]:
             if (feed, day) == ("financials", 4):
                 continue
             records = [
-                ",".join([_random.choice(titles), _random.choice(years), *_random.choices(numbers, k=width + spare - 2)])
+                ",".join(
+                    [_random.choice(titles), _random.choice(years), *_random.choices(numbers, k=width + spare - 2)]
+                )
                 for spare in _random.choices([0, 0, 0, 0, -1, 1], k=6)
             ]
             comes_and_goes = [] if day == 5 else [f"Visitor,{1950 + (day == 9)}"]
@@ -82,7 +141,20 @@ def _audience_files() -> list[tuple]:
     ]
     array, one = json.dumps(records, indent=2), json.dumps(records[0])
     sound = [array, one, " [ ]\n"]
-    broken = ["", " \n", array[:-1], array[:90], f"{one}\n{one}", f"{array} x", "[]]", "[],0]", f"[{one}, 3]", f"[{one}, null]", "7", "null"]
+    broken = [
+        "",
+        " \n",
+        array[:-1],
+        array[:90],
+        f"{one}\n{one}",
+        f"{array} x",
+        "[]]",
+        "[],0]",
+        f"[{one}, 3]",
+        f"[{one}, null]",
+        "7",
+        "null",
+    ]
     bodies = {2: sound, 3: sound[:1], 4: sound, 5: sound[1:], 6: sound + broken, 8: sound, 9: broken}
     files = [(datetime.date(2026, 3, day), body) for day, texts in bodies.items() for body in texts]
     return [(file_id, *file) for file_id, file in enumerate(files)]
@@ -111,5 +183,7 @@ TABLES = {
     "audience_updates": _updates(120, SCORES, AMOUNTS, AMOUNTS),
     "box_updates": _box_updates(),
     "title_changes": _title_changes(),
-    "match_labels": [(pair_id, *row) for pair_id, row in enumerate(_rows(60, TITLES, YEARS, TITLES, YEARS, [True, False, None]))],
+    "match_labels": [
+        (pair_id, *row) for pair_id, row in enumerate(_rows(60, TITLES, YEARS, TITLES, YEARS, [True, False, None]))
+    ],
 }

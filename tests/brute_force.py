@@ -10,7 +10,9 @@ PADDING = "".join(map(chr, range(0x21)))
 def title_key(title: str | None) -> str | None:
     if title is None:
         return None
-    kept = [char for char in title.lower().strip(PADDING) if char in ASCII_SPACE or unicodedata.category(char)[0] in "LN"]
+    kept = [
+        char for char in title.lower().strip(PADDING) if char in ASCII_SPACE or unicodedata.category(char)[0] in "LN"
+    ]
     return re.sub(f"[{ASCII_SPACE}]+", " ", "".join(kept))
 
 

@@ -87,11 +87,13 @@ def _doubles_by_rest(rows: Iterable[tuple]) -> dict[tuple, list[list[float]]]:
 def assert_same_rows(actual: DataFrame | pa.Table | Rows, expected: DataFrame | pa.Table | Rows) -> None:
     """The same rows equally often, in any order, with doubles equal to nine digits."""
     found, wanted = (
-        rows_of(side) if isinstance(side, (DataFrame, pa.Table)) else list(map(tuple, side)) for side in (actual, expected)
+        rows_of(side) if isinstance(side, (DataFrame, pa.Table)) else list(map(tuple, side))
+        for side in (actual, expected)
     )
     found_parts, wanted_parts = Counter(map(_exact_part, found)), Counter(map(_exact_part, wanted))
     unexpected, missing = list(found_parts - wanted_parts), list(wanted_parts - found_parts)
-    assert not unexpected and not missing, f"{len(unexpected)} unexpected: {unexpected[:3]}; {len(missing)} missing: {missing[:3]}"
+    report = f"{len(unexpected)} unexpected: {unexpected[:3]}; {len(missing)} missing: {missing[:3]}"
+    assert not unexpected and not missing, report
     wanted_doubles = _doubles_by_rest(wanted)
     for rest, doubles in _doubles_by_rest(found).items():
         for left, right in zip(sorted(doubles), sorted(wanted_doubles[rest])):
@@ -102,7 +104,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as DuckDB gives."""
 
     def columns(arrow: pa.Table) -> list[tuple[str, str]]:
-        return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in arrow.schema]
+        return [
+            (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
+            for field in arrow.schema
+        ]
 
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert columns(actual) == columns(expected)

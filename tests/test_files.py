@@ -48,8 +48,12 @@ def write_input(folder: Path, films: int = 3, without: str = "") -> str:
 def test_each_provider_by_itself(spark, tmp_path):
     feeds = read_provider_files(spark, write_input(tmp_path))
     assert_same_rows(conform(feeds["critics"], CRITICS), [row[:5] for row in UNIFIED])
-    assert_same_rows(conform(feeds["audience"], AUDIENCE), [row[:2] + own for row, own in zip(UNIFIED, AUDIENCE_VALUES)])
-    assert_same_rows(merge_feeds({name: feeds[name] for name in BOX_OFFICE_FEEDS}), [row[:2] + row[7:] for row in UNIFIED])
+    assert_same_rows(
+        conform(feeds["audience"], AUDIENCE), [row[:2] + own for row, own in zip(UNIFIED, AUDIENCE_VALUES)]
+    )
+    assert_same_rows(
+        merge_feeds({name: feeds[name] for name in BOX_OFFICE_FEEDS}), [row[:2] + row[7:] for row in UNIFIED]
+    )
 
 
 def test_refresh_publishes_one_folder_per_year_and_replaces_all(spark, settings, tmp_path):
@@ -92,12 +96,20 @@ def test_csv_is_read_by_position_and_tolerantly(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("\n".join(lines))
     assert_same_rows(
         scan_csv(spark, str(tmp_path), BOX_DOMESTIC.schema),
-        [("a", "2001", 5), ("short", "2001", None), ("long", "2001", 6), ('b, "c"', None, None), ("padded", " 2001 ", None)],
+        [
+            ("a", "2001", 5),
+            ("short", "2001", None),
+            ("long", "2001", 6),
+            ('b, "c"', None, None),
+            ("padded", " 2001 ", None),
+        ],
     )
 
 
 def test_json_is_read_by_name_and_tolerantly(spark, tmp_path):
-    (tmp_path / "array.json").write_text('[\n{"year": 2001, "title": "a", "spare": 1},\n{"Title": "b", "audience_count": "3"}]')
+    (tmp_path / "array.json").write_text(
+        '[\n{"year": 2001, "title": "a", "spare": 1},\n{"Title": "b", "audience_count": "3"}]'
+    )
     (tmp_path / "lines.json").write_text('{"title": "first"}\n{"title": "lost"}')
     (tmp_path / "cut.json").write_text('[{"title": "lost"}, {"ti')
     found = scan_json(spark, str(tmp_path), AUDIENCE.schema).select("title", "year", "audience_count")
@@ -159,5 +171,8 @@ def test_a_schedule_of_landing_and_guarded_publishing(spark, tmp_path):
         assert_same_rows(guarded.read_current(spark, f"{folder}/guarded").drop("delivery_date"), UNIFIED[:films])
     assert_same_rows(
         guarded.read_held(spark, f"{folder}/guarded"),
-        [(datetime.date(2026, 3, 3), "missing feeds: financials"), (datetime.date(2026, 3, 4), "faulty audience files: 1")],
+        [
+            (datetime.date(2026, 3, 3), "missing feeds: financials"),
+            (datetime.date(2026, 3, 4), "faulty audience files: 1"),
+        ],
     )

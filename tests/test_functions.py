@@ -22,7 +22,9 @@ def apply(request, spark, settings):
     settings({"spark.sql.ansi.enabled": request.param})
 
     def run(expression, texts) -> dict:
-        return dict(local_table(spark, zip(texts), schema_of(text=STRING)).select("text", expression(F.col("text"))).collect())
+        return dict(
+            local_table(spark, zip(texts), schema_of(text=STRING)).select("text", expression(F.col("text"))).collect()
+        )
 
     return run
 
@@ -54,7 +56,9 @@ def test_title_keys(apply):
 
 def test_title_keys_of_random_text(apply):
     generator = random.Random(1)
-    texts = {"".join(generator.choices("aZ7É𠮷 \t\n\x0b\x00\x1f\xa0\x85 !_-", k=generator.randrange(9))) for _ in range(3000)}
+    texts = {
+        "".join(generator.choices("aZ7É𠮷 \t\n\x0b\x00\x1f\xa0\x85 !_-", k=generator.randrange(9))) for _ in range(3000)
+    }
     assert apply(normalize_title, texts) == {text: brute_force.title_key(text) for text in texts}
 
 
@@ -101,12 +105,30 @@ def test_lenient_casts(apply):
 
 
 def test_strict_amounts(apply):
-    expected = {"+7": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, " 7": None, "7\n": None, "7.0": None}
+    expected = {
+        "+7": 7,
+        "-9223372036854775808": -(2**63),
+        "9223372036854775808": None,
+        " 7": None,
+        "7\n": None,
+        "7.0": None,
+    }
     assert apply(strict_amount, expected) == expected
 
 
 def test_relaxed_titles(apply):
-    texts = ["the amélie 2001", "2001 2001", "2001", "a 2001 odyssey", " up  and away ", "ring 2002", "한글 ガ", "ǖ and æ", "the", ""]
+    texts = [
+        "the amélie 2001",
+        "2001 2001",
+        "2001",
+        "a 2001 odyssey",
+        " up  and away ",
+        "ring 2002",
+        "한글 ガ",
+        "ǖ and æ",
+        "the",
+        "",
+    ]
     found = apply(lambda text: relaxed_title(text, F.lit(2001)), [*texts, None])
     assert found == {text: brute_force.relaxed_title(text, 2001) for text in texts} | {None: None}
 
@@ -120,4 +142,8 @@ def test_days_and_weeks_are_in_utc(spark, settings):
     before_epoch = datetime.datetime(1969, 12, 31, 23, 59, tzinfo=datetime.timezone.utc)
     instants = local_table(spark, [(at(8, 23, 59),), (at(9),), (before_epoch,)], schema_of(instant=TIMESTAMP))
     found = instants.select(utc_date("instant").cast("string"), utc_week_start("instant").cast("string")).collect()
-    assert list(map(tuple, found)) == [("2026-03-08", "2026-03-02"), ("2026-03-09", "2026-03-09"), ("1969-12-31", "1969-12-29")]
+    assert list(map(tuple, found)) == [
+        ("2026-03-08", "2026-03-02"),
+        ("2026-03-09", "2026-03-09"),
+        ("1969-12-31", "1969-12-29"),
+    ]

@@ -74,7 +74,9 @@ def test_neither_held_out_labels_nor_row_order_inform_a_model(films, model, labe
 
 def test_only_missing_budgets_are_filled_in(spark):
     rows = [(title, 2001, *[None] * 7, budget) for title, budget in (("a", 1000), ("b", 0), ("c", None))]
-    filled = forecasts.impute_budgets(local_table(spark, rows, FILMS)).select("split", "production_budget", "filled_budget")
+    filled = forecasts.impute_budgets(local_table(spark, rows, FILMS)).select(
+        "split", "production_budget", "filled_budget"
+    )
     assert_same_rows(filled, [("train", 1000, 1000.0), ("missing", 0, 1000.0), ("missing", None, 1000.0)])
     untrained = forecasts.impute_budgets(local_table(spark, rows[1:], FILMS))
     assert rows_of(untrained.select("estimated_budget").distinct()) == [(None,)]
@@ -82,16 +84,24 @@ def test_only_missing_budgets_are_filled_in(spark):
 
 def test_regression_equals_numpy(films, points):
     used = points[points.marketing_spend > 0]
-    terms = np.column_stack([np.ones(len(used)), used.budget, np.log(used.marketing_spend), used.critic_score_pct, used.audience_avg_score])
+    terms = np.column_stack(
+        [np.ones(len(used)), used.budget, np.log(used.marketing_spend), used.critic_score_pct, used.audience_avg_score]
+    )
     coefficients, (residual,), *_ = np.linalg.lstsq(terms, used.takings)
     r_squared = float(1 - residual / len(used) / used.takings.var(ddof=0))
-    expected = [(term, value, len(used), r_squared) for term, value in zip(["intercept", *explain.TERMS], coefficients.tolist())]
+    expected = [
+        (term, value, len(used), r_squared) for term, value in zip(["intercept", *explain.TERMS], coefficients.tolist())
+    ]
     assert_same_rows(explain.takings_regression(films), expected)
 
 
 @pytest.mark.parametrize(
     "change",
-    [{"marketing_spend": "production_budget * 3"}, {"critic_score_pct": "50"}, {"domestic_gross": "7", "international_gross": "0"}],
+    [
+        {"marketing_spend": "production_budget * 3"},
+        {"critic_score_pct": "50"},
+        {"domestic_gross": "7", "international_gross": "0"},
+    ],
     ids=["collinear", "constant_term", "constant_takings"],
 )
 def test_regression_without_a_unique_fit_is_null(films, change):
@@ -124,7 +134,12 @@ def test_comparables_are_the_nearest_films(films, points):
 def test_planted_errors_are_found(spark, films):
     # One ordinary film, then made-up copies of it with one value spoilt.
     ordinary = dict(zip(FILMS.names[1:], (2010, 60, 6.5, 40, 6.5, 3_000, 8_000_000, 9_000_000, 6_000_000, 3_000_000)))
-    spoilt = {"production_budget": 6_000, "international_gross": 9_000_000_000, "marketing_spend": -1, "audience_avg_score": 65.0}
+    spoilt = {
+        "production_budget": 6_000,
+        "international_gross": 9_000_000_000,
+        "marketing_spend": -1,
+        "audience_avg_score": 65.0,
+    }
     planted = [("*ordinary", *ordinary.values()), ("*nothing known", 2010)]
     planted += [(f"*{name}", *(ordinary | {name: value}).values()) for name, value in spoilt.items()]
     result = anomalies.implausible_films(films.union(local_table(spark, planted, FILMS))).toPandas()

@@ -53,9 +53,13 @@ def test_merge_gives_every_combination_however_keys_are_split(spark, rows_per_ce
         values = [[value for other, value in rows if other == key] or [None] for rows in tables]
         expected += [(key, *combination) for combination in itertools.product(*values)]
     for index, rows in enumerate(tables):
-        expected += [(None, *[value if index == own else None for own in range(3)]) for key, value in rows if key is None]
+        expected += [
+            (None, *[value if index == own else None for own in range(3)]) for key, value in rows if key is None
+        ]
 
-    frames = [local_table(spark, rows, schema_of(key=STRING, **{f"v{index}": INT})) for index, rows in enumerate(tables)]
+    frames = [
+        local_table(spark, rows, schema_of(key=STRING, **{f"v{index}": INT})) for index, rows in enumerate(tables)
+    ]
     assert_same_rows(merge_after_probe(frames, rows_per_cell, probe_fraction), expected)
 
 
@@ -102,15 +106,22 @@ def amounts() -> list[tuple[int, int]]:
 
 
 def test_ranks_share_places_between_ties(spark, amounts):
-    ranked = with_descending_rank(local_table(spark, amounts, schema_of(group=INT, amount=LONG)), ["group"], "amount", "rank")
-    assert_same_rows(ranked, [(*row, 1 + sum(g == row[0] and other > row[1] for g, other in amounts)) for row in amounts])
+    ranked = with_descending_rank(
+        local_table(spark, amounts, schema_of(group=INT, amount=LONG)), ["group"], "amount", "rank"
+    )
+    assert_same_rows(
+        ranked, [(*row, 1 + sum(g == row[0] and other > row[1] for g, other in amounts)) for row in amounts]
+    )
 
 
 def test_percentiles_are_exact(spark, amounts):
     percents = {"p1": 1, "p50": 50, "p51": 51, "p95": 95, "p100": 100}
     table = local_table(spark, [*amounts, (1, None), (4, None)], schema_of(group=INT, amount=LONG))
     groups = {group: sorted(amount for own, amount in amounts if own == group) for group in (1, 2, 3)}
-    expected = [(group, *[values[-(-len(values) * p // 100) - 1] for p in percents.values()]) for group, values in groups.items()]
+    expected = [
+        (group, *[values[-(-len(values) * p // 100) - 1] for p in percents.values()])
+        for group, values in groups.items()
+    ]
     assert_same_rows(exact_percentiles(table, ["group"], "amount", percents), expected)
 
 
@@ -123,7 +134,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 def test_look_back_crosses_slices(spark, many_partitions):
     generator = random.Random(4)
     rows = [
-        (generator.choice("ahhhhhhz"), time, time if generator.random() < 0.7 else None, time if time in (3, 200) else None)
+        (
+            generator.choice("ahhhhhhz"),
+            time,
+            time if generator.random() < 0.7 else None,
+            time if time in (3, 200) else None,
+        )
         for time in range(400)
     ]
     expected, last = [], {}
@@ -131,7 +147,9 @@ def test_look_back_crosses_slices(spark, many_partitions):
         expected.append((key, time, *values, *last.get(key, (None, None))))
         last[key] = [old if new is None else new for old, new in zip(expected[-1][-2:], values)]
 
-    events = local_table(spark, generator.sample(rows, len(rows)), schema_of(key=STRING, time=INT, common=INT, rare=INT))
+    events = local_table(
+        spark, generator.sample(rows, len(rows)), schema_of(key=STRING, time=INT, common=INT, rare=INT)
+    )
     found = with_last_before(events, ["key"], ["time"], {"last_common": "common", "last_rare": "rare"})
     assert_same_rows(found, expected)
 
@@ -192,7 +210,9 @@ def test_nearest_spellings_misses_nothing(spark, small_block):
         for group, text in probes
     }
     schema = schema_of(group=INT, text=STRING)
-    found = nearest_spellings(local_table(spark, probes, schema), local_table(spark, targets, schema), ["group"], small_block)
+    found = nearest_spellings(
+        local_table(spark, probes, schema), local_table(spark, targets, schema), ["group"], small_block
+    )
     assert_same_rows(found, [(*probe, *match) for probe, match in nearest.items() if match])
 
 
@@ -203,7 +223,9 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, small_bucket):
     texts = {f"the long and winding tale of {name}{ending}" for name in names for ending in ("", " 2", " part iii")}
     texts |= {"aaa", "aaaa", "ab", ""}
     expected = brute_force.similar_pairs(texts, 0.8)
-    pairs = similar_pairs(local_table(spark, zip([*texts, None]), schema_of(text=STRING)), 0.8, small_bucket=small_bucket)
+    pairs = similar_pairs(
+        local_table(spark, zip([*texts, None]), schema_of(text=STRING)), 0.8, small_bucket=small_bucket
+    )
     found = rows_of(pairs)
     assert all(expected[first, second] == pytest.approx(similarity) for first, second, similarity in found)
     assert len(set(found)) == len(found) >= 0.95 * len(expected) > 300
@@ -212,7 +234,11 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, small_bucket):
 def test_splitting_crowded_buckets_loses_no_pair(spark):
     generator = random.Random(11)
     numbers = {str(generator.randrange(10**digits)) for digits in (2, 4, 5, 6) for _ in range(300)}
-    texts = {f"untitled feature {number}{ending}" for number in numbers for ending in ("", "0", " cut")[: 1 + int(number) % 3]}
+    texts = {
+        f"untitled feature {number}{ending}"
+        for number in numbers
+        for ending in ("", "0", " cut")[: 1 + int(number) % 3]
+    }
     table = local_table(spark, zip(texts), schema_of(text=STRING))
     # With one hash in each of many bands, every similar pair shares a bucket, and the buckets are huge.
     found = similar_pairs(table, 0.8, bands=10, hashes_per_band=1, small_bucket=2)
@@ -226,13 +252,18 @@ def test_neighbours_are_distinct_and_nearly_always_the_nearest(spark, settings,
     points[: count // 3] = 0.5
     points[-1:] = 1e3
     axes = ["w", "x", "y", "z"]
-    table = local_table(spark, [(index, *point) for index, point in enumerate(points)], schema_of(id=INT, **dict.fromkeys(axes, DOUBLE)))
+    table = local_table(
+        spark, [(index, *point) for index, point in enumerate(points)], schema_of(id=INT, **dict.fromkeys(axes, DOUBLE))
+    )
     found = sorted(rows_of(nearest_neighbours(table, axes, k=5)))
 
     k = min(5, max(count - 1, 0))
     assert [row[:2] for row in found] == [(index, position + 1) for index in range(count) for position in range(k)]
     assert set(Counter((own, other) for own, _, other, _ in found).values()) <= {1}
-    assert all(own != other and math.isclose(math.dist(points[own], points[other]), distance) for own, _, other, distance in found)
+    assert all(
+        own != other and math.isclose(math.dist(points[own], points[other]), distance)
+        for own, _, other, distance in found
+    )
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     true_reach = [np.partition(np.linalg.norm(points - point, axis=1), k)[k] for point in points]
     assert sum(distance <= true_reach[own] + 1e-9 for own, _, _, distance in found) >= 0.95 * len(found)

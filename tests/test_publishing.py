@@ -37,7 +37,9 @@ def deliveries_of(spark, days: dict[int, dict[str, list[str] | None]]) -> Delive
         for feed in CSV_FEEDS:
             if feeds.get(feed, []) is not None:
                 file_id = len(lines)
-                lines += [(file_id, n, day(number), feed, line) for n, line in enumerate(["header", *feeds.get(feed, [])], 1)]
+                lines += [
+                    (file_id, n, day(number), feed, line) for n, line in enumerate(["header", *feeds.get(feed, [])], 1)
+                ]
         files += [(number * 100 + n, day(number), body) for n, body in enumerate(feeds.get("audience", ["[]"]))]
     return Deliveries(table(spark, "csv_lines", lines), table(spark, "audience_files", files))
 
@@ -45,7 +47,8 @@ def deliveries_of(spark, days: dict[int, dict[str, list[str] | None]]) -> Delive
 def test_a_large_year_is_shared_by_writers_and_a_small_one_is_not(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"})
     films = spark.range(0, 100_000, 1, 16).select(
-        F.sha1(F.col("id").cast("string")).alias("unified_title"), F.when(F.col("id") < 10, 1990).otherwise(2025).alias("year")
+        F.sha1(F.col("id").cast("string")).alias("unified_title"),
+        F.when(F.col("id") < 10, 1990).otherwise(2025).alias("year"),
     )
     published.write_table(films.unionByName(local_table(spark, [], FILMS), allowMissingColumns=True), str(tmp_path))
     files = files_by_year(tmp_path)
@@ -95,10 +98,17 @@ def test_daily_runs_replace_the_table_unless_a_feed_is_missing(spark, tmp_path):
 
 def test_quarantine_and_table_are_both_replaced(spark, tmp_path):
     output, quarantine = str(tmp_path / "films"), str(tmp_path / "quarantine")
-    publish.publish_with_quarantine(feeds_of(spark, box_domestic=[("stale", "1990", 1), ("stale", "16", 1)]), output, quarantine)
-    feeds = feeds_of(spark, box_domestic=[("a", "2001", 1), ("b", None, 2)], financials=[("a", "2001", -1, 0), ("a", "2001", 5, 0)])
+    publish.publish_with_quarantine(
+        feeds_of(spark, box_domestic=[("stale", "1990", 1), ("stale", "16", 1)]), output, quarantine
+    )
+    feeds = feeds_of(
+        spark, box_domestic=[("a", "2001", 1), ("b", None, 2)], financials=[("a", "2001", -1, 0), ("a", "2001", 5, 0)]
+    )
     rejected = publish.publish_with_quarantine(feeds, output, quarantine)
-    assert_same_rows(rejected.select("unified_title", "domestic_gross", "reason"), [("a", 1, "negative_budget"), ("b", 2, "year_missing")])
+    assert_same_rows(
+        rejected.select("unified_title", "domestic_gross", "reason"),
+        [("a", 1, "negative_budget"), ("b", 2, "year_missing")],
+    )
     assert_same_rows(published.read_table(spark, output), unify(feeds))
 
 
@@ -118,7 +128,11 @@ def test_guarded_publishing_keeps_the_last_good_table(spark, tmp_path):
         guarded.publish_guarded(deliveries.on(*map(day, range(2, 6))), path)
     assert_same_rows(
         guarded.read_held(spark, path),
-        [(day(3), "missing feeds: financials"), (day(4), "faulty audience files: 1"), (day(5), "no film passes the quality rules")],
+        [
+            (day(3), "missing feeds: financials"),
+            (day(4), "faulty audience files: 1"),
+            (day(5), "no film passes the quality rules"),
+        ],
     )
     # What a run leaves behind when it is stopped while writing.
     stopped = tmp_path / "films" / f"delivery_date={day(6)}" / "year=1999"
@@ -141,7 +155,13 @@ def test_only_changed_years_are_written(spark, settings, tmp_path):
     changes = publish.refresh_changed_years(local_table(spark, new, FILMS), str(tmp_path))
     assert_same_rows(
         changes,
-        [(2001, "kept", 2, 2), (2002, "rewritten", 3, 3), (2003, "removed", 1, 0), (2004, "added", 0, 1), (2005, "removed", 1, 0)],
+        [
+            (2001, "kept", 2, 2),
+            (2002, "rewritten", 3, 3),
+            (2003, "removed", 1, 0),
+            (2004, "added", 0, 1),
+            (2005, "removed", 1, 0),
+        ],
     )
     after = files_by_year(tmp_path)
     assert sorted(after) == ["year=2001", "year=2002", "year=2004"] and after["year=2001"] == before["year=2001"]
@@ -152,7 +172,11 @@ def test_only_changed_years_are_written(spark, settings, tmp_path):
 
 
 def test_box_updates_touch_only_their_years_and_can_be_applied_twice(spark, tmp_path):
-    start = [film("a", 2001, domestic_gross=9, international_gross=9), film("b", 2001), film("c", 2002, domestic_gross=1)]
+    start = [
+        film("a", 2001, domestic_gross=9, international_gross=9),
+        film("b", 2001),
+        film("c", 2002, domestic_gross=1),
+    ]
     published.write_table(local_table(spark, start, FILMS), str(tmp_path))
     before = files_by_year(tmp_path)
     updates = [
@@ -201,7 +225,9 @@ def test_jobs_carry_on_with_the_table_in_their_folder(spark, tmp_path):
         return write_data(tmp_path / name, tables)
 
     folder = str(tmp_path / "published")
-    first = data("first", box_domestic=[("a", "2020", 1)], box_updates=[(1, at(2), at(2), "domestic", "set", "b", "2020", 2)])
+    first = data(
+        "first", box_domestic=[("a", "2020", 1)], box_updates=[(1, at(2), at(2), "domestic", "set", "b", "2020", 2)]
+    )
     later = data("later", box_updates=[(2, at(3), at(3), "international", "set", "a", "2020", 3)])
     jobs.upsert_box_updates(spark, first, folder)
     assert_same_rows(

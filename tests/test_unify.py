@@ -53,7 +53,12 @@ def test_quality_rules(spark):
     feeds = feeds_of(
         spark,
         box_domestic=[("year", year, 1) for year in (None, "1887", "1888", "9999")] + [("negative", "2001", 1)],
-        financials=[("negative", "2001", -1, 1), ("zero", "2001", 0, -1), ("mixed", "2001", None, 2), ("mixed", "2001", -1, 9)],
+        financials=[
+            ("negative", "2001", -1, 1),
+            ("zero", "2001", 0, -1),
+            ("mixed", "2001", None, 2),
+            ("mixed", "2001", -1, 9),
+        ],
     )
     expected = [("year", 1888, None), ("year", 9999, None), ("zero", 2001, -1), ("mixed", 2001, 2)]
     for build in (unify, film_rows):

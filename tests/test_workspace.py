@@ -10,7 +10,9 @@ from reelmerge import workspace
 def session(master: str, setting: str | None) -> SimpleNamespace:
     """A stand-in for a session that has no checkpoint folder yet."""
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={workspace.SHARED_FOLDER_SETTING: setting})
 
 
