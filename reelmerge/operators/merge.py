@@ -52,7 +52,9 @@ def find_hot_keys(
     )
     # One sighting is no evidence of repeats; each further one stands for 1 / probe_fraction rows.
     estimates = [F.greatest(F.col(name) - 1, F.lit(0)) / probe_fraction + 1 for name in seen]
-    cells = F.least(math.prod(estimates) / rows_per_cell, F.greatest(*estimates, F.lit(1)), F.lit(MAX_CELLS))
+    # Every cell costs a copy of the other tables' rows, which only pays if it is dealt a good many.
+    worthwhile = F.greatest(*estimates, F.lit(1)) / math.sqrt(rows_per_cell)
+    cells = F.least(math.prod(estimates) / rows_per_cell, worthwhile, F.lit(MAX_CELLS))
     hot = (
         counts.select(
             *keys,

@@ -73,6 +73,11 @@ def test_merge_spreads_copies_of_one_row_over_tasks(spark, many_partitions, hot_
     assert max(per_task) < 64_000 / 3
 
 
+def test_a_key_that_is_hot_in_two_tables_is_copied_far_less_often_than_it_multiplies(spark):
+    probes = [spark.range(rows).select(F.lit("hot").alias("key")) for rows in (2_000, 20_000)]
+    assert_same_rows(find_hot_keys(probes, ["key"], 1.0, rows_per_cell=10_000), [("hot", 200, 1)])
+
+
 def test_looking_up_an_aggregate_splits_a_hot_key(spark, settings):
     settings(
         {
