@@ -20,7 +20,8 @@ from reelmerge.workspace import materialize
 def land_delivery(spark: SparkSession, input_dir: str, date: datetime.date, data_dir: str) -> None:
     """Store the provider files under ``input_dir`` as the delivery of ``date``, replacing an earlier attempt.
 
-    A feed that is absent gives no rows, which makes the delivery incomplete.
+    A feed that is absent gives no rows, which makes the delivery incomplete. A stream that has read
+    the earlier attempt takes the new one for more files.
 
     Raises:
         FileNotFoundError: if there is no ``input_dir``. Nothing is written.

@@ -114,8 +114,8 @@ class SequenceLog:
 class LiveTable:
     """A table with one row per key, kept up to date by upserts.
 
-    A batch stores its changes in ``changes=<batch>``. After ``changes_per_snapshot`` of those, it
-    stores the whole table in ``snapshot=<batch>`` instead, and all earlier folders can be expired.
+    A batch stores its changes in ``changes=<batch>``. After ``changes_per_snapshot`` of those, the
+    next also stores the whole table in ``snapshot=<batch>``, so that readers need no earlier folder.
     """
 
     spark: SparkSession
@@ -132,22 +132,18 @@ class LiveTable:
             F.lit(batch_id).cast("bigint").alias("_batch"),
         )
         snapshot, later = self._current_folders(batch_id)
-        if snapshot and len(later) < self.changes_per_snapshot:
-            folders.replacing_writer(changes).parquet(f"{self.path}/changes={batch_id}")
-        else:
-            table = self._apply(self.read(batch_id), changes) if snapshot else changes.where(~F.col("_removed"))
-            folders.replacing_writer(table.select(*self.schema.names)).parquet(f"{self.path}/snapshot={batch_id}")
+        changes_path, snapshot_path = (f"{self.path}/{kind}={batch_id}" for kind in ("changes", "snapshot"))
+        if not snapshot:
+            folders.replacing_writer(self._kept(changes)).parquet(snapshot_path)
+            return
+        # Only this write computes ``rows``: a stateful stream must not be evaluated twice.
+        folders.replacing_writer(changes).parquet(changes_path)
+        if len(later) >= self.changes_per_snapshot:
+            folders.replacing_writer(self._combine(snapshot, [*later, changes_path])).parquet(snapshot_path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
-        snapshot, later = self._current_folders(before)
-        table = _read(self.spark, snapshot, self.schema)
-        if not later:
-            return table
-        schema = StructType([*self.schema, StructField("_removed", BOOLEAN), StructField("_batch", LONG)])
-        changes = _read(self.spark, later, schema)
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row"))
-        return self._apply(table, newest.select("row.*"))
+        return self._combine(*self._current_folders(before))
 
     def _current_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The last snapshot, if any, and the changes since."""
@@ -157,6 +153,15 @@ class LiveTable:
         later = [batch for batch in _finished(self.spark, self.path, "changes", before) if batch > last]
         return [f"{self.path}/snapshot={last}"], [f"{self.path}/changes={batch}" for batch in later]
 
-    def _apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+    def _combine(self, snapshot: Sequence[str], later: Sequence[str]) -> DataFrame:
+        table = _read(self.spark, snapshot, self.schema)
+        if not later:
+            return table
+        schema = StructType([*self.schema, StructField("_removed", BOOLEAN), StructField("_batch", LONG)])
+        changes = _read(self.spark, later, schema)
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row")).select("row.*")
         untouched = table.join(changes, list(self.keys), "anti").select(*self.schema.names)
-        return untouched.union(changes.where(~F.col("_removed")).select(*self.schema.names))
+        return untouched.union(self._kept(newest))
+
+    def _kept(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col("_removed")).select(*self.schema.names)
