@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmerge.functions.keys import has_valid_year
-from reelmerge.operators.frames import local_table, union_tagged
+from reelmerge.operators.frames import local_table
 from reelmerge.plans.publish import unify_delivery
-from reelmerge.plans.unify import conform_feeds, has_valid_budget
+from reelmerge.plans.unify import conform, has_valid_budget
 from reelmerge.quality.files import audit_audience_files
-from reelmerge.schemas import DATE, FILMS, FINANCIALS, KEY, STRING, schema_of
+from reelmerge.schemas import DATE, FILMS, FINANCIALS, STRING, schema_of
 from reelmerge.sources import folders, published
-from reelmerge.sources.deliveries import Deliveries
+from reelmerge.sources.deliveries import Deliveries, parse_csv_feed
 
 log = logging.getLogger(__name__)
 
@@ -35,26 +35,22 @@ def validate(deliveries: Deliveries) -> dict[datetime.date, str | None]:
     complete = deliveries.on(*[date for date, missing in calendar.items() if not missing])
     faulty = audit_audience_files(complete.audience_files).where(F.col("status") != "ok")
     faulty_files = dict(faulty.groupBy("delivery_date").count().collect())
-    fruitful = _dates_with_films(complete)
 
     def reason(date: datetime.date) -> str | None:
         if calendar[date]:
             return f"missing feeds: {', '.join(calendar[date])}"
         if date in faulty_files:
             return f"faulty audience files: {faulty_files[date]}"
-        return None if date in fruitful else "no film passes the quality rules"
+        return None if _yields_a_film(deliveries, date) else "no film passes the quality rules"
 
     return {date: reason(date) for date in calendar}
 
 
-def _dates_with_films(deliveries: Deliveries) -> set[datetime.date]:
-    """The dates that yield at least one unified row, found without merging."""
-    rows = union_tagged(conform_feeds(deliveries.feeds(), ["delivery_date"]), "feed").where(has_valid_year())
-    # Budgets decide for the whole film, except that a row without a title stands alone.
-    decides = (F.col("feed") == FINANCIALS.name) | F.col("unified_title").isNull()
-    films = rows.groupBy("delivery_date", *KEY).agg(F.max(F.when(decides, has_valid_budget())).alias("accepted"))
-    dates = films.where(F.coalesce("accepted", F.lit(True))).select("delivery_date").distinct()
-    return {row.delivery_date for row in dates.collect()}
+def _yields_a_film(deliveries: Deliveries, date: datetime.date) -> bool:
+    """A financials row that passes both rules is always published, so the merge is only run if there is none."""
+    financials = conform(parse_csv_feed(deliveries.on(date).csv_lines, FINANCIALS), FINANCIALS)
+    passing = financials.where(has_valid_year() & has_valid_budget())
+    return not (passing.isEmpty() and unify_delivery(deliveries, date).isEmpty())
 
 
 def publish_guarded(deliveries: Deliveries, output_dir: str) -> None:
