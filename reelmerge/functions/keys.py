@@ -10,6 +10,8 @@ _PADDING = "".join(map(chr, range(0x21)))
 # What it loses anywhere: all but Unicode letters, Unicode numbers and ASCII white space. The
 # lookahead changes nothing, but spares most characters the Unicode lookups.
 _PUNCTUATION = r"(?![a-z0-9 ])[^\p{L}\p{N}\s]"
+# Most titles are ASCII words with single spaces between them, and need only lower-casing.
+_PLAIN_TITLE = r"\A[A-Za-z0-9]++(?: [A-Za-z0-9]++)*+\z"
 
 
 def normalize_title(title: Column) -> Column:
@@ -17,8 +19,9 @@ def normalize_title(title: Column) -> Column:
 
     Trimming comes before deleting, so ``"Up !"`` gives ``"up "``, and ``"!!!"`` the empty string.
     """
-    stripped = F.regexp_replace(F.btrim(F.lower(title), F.lit(_PADDING)), _PUNCTUATION, "")
-    key = F.regexp_replace(stripped, r"\s+", " ")
+    lowered = F.lower(title)
+    stripped = F.regexp_replace(F.btrim(lowered, F.lit(_PADDING)), _PUNCTUATION, "")
+    key = F.when(title.rlike(_PLAIN_TITLE), lowered).otherwise(F.regexp_replace(stripped, r"\s+", " "))
     # In this shape Catalyst turns a null test on the key into one on the raw title, which reaches
     # the scan. Otherwise every such filter would run the regular expressions a second time.
     return F.when(title.isNotNull(), F.coalesce(key, F.lit("")))

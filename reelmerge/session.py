@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression doubles the calls that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 # Each of these applies unless spark-submit, spark-defaults.conf or the caller has set it.
