@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmerge.functions.keys import film_key
 from reelmerge.functions.measures import finite
 from reelmerge.plans.updates import grosses_in_force, latest, usable_audience_updates, usable_box_updates
-from reelmerge.schemas import FILMS, KEY, MARKETS
+from reelmerge.schemas import KEY, MARKETS
 from reelmerge.sources import published
 from reelmerge.workspace import checkpoint
 
@@ -71,7 +71,8 @@ def upsert_audience_updates(audience_updates: DataFrame, box_domestic: DataFrame
 
 def _upsert(changes: DataFrame, path: str, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Rewrite the years of ``changes``. Both sides have one row per film, so their join has no hot key."""
+    published.finish_rewrite(changes.sparkSession, path)
     changes = checkpoint(changes)
     years = [row.year for row in changes.select("year").distinct().collect()]
     films = published.read_table(changes.sparkSession, path, years)
-    published.replace_years(apply(films, changes).select(*FILMS.names), path)
+    published.rewrite_years(apply(films, changes), path)

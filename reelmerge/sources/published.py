@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmerge.operators.contract import enforce_contract
 from reelmerge.operators.frames import local_table
-from reelmerge.schemas import FILMS, INT
+from reelmerge.schemas import FILMS, INT, STRING, schema_of
 from reelmerge.sources import folders
+from reelmerge.workspace import new_folder
+
+# Where a table names the rows of a rewrite that is under way. Readers pass over this folder.
+_PENDING_PATH, _PENDING = "_pending/rewrite", schema_of(staged_at=STRING)
 
 
 def cluster_by_year(films: DataFrame) -> DataFrame:
@@ -26,14 +30,37 @@ def write_table(films: DataFrame, path: str) -> None:
 
 
 def replace_years(films: DataFrame, path: str) -> None:
-    """Replace the years that occur in ``films`` and leave the files of all other years alone.
-
-    New files are staged until every task has finished, so ``films`` may be read from the same table.
-    """
+    """Replace the years that occur in ``films`` and leave the files of all other years alone."""
     writer = cluster_by_year(enforce_contract(films, FILMS)).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
+def rewrite_years(films: DataFrame, path: str) -> None:
+    """Replace years by rows that are computed from those very years, without risking them.
+
+    Spark removes a year's old folder before it moves the new one in, so a stop between the two
+    would leave nothing to compute from. The rows are therefore stored in the shared folder first,
+    from where ``finish_rewrite`` can put them in place again.
+    """
+    staged_at = new_folder(films.sparkSession, "rewritten-years")
+    enforce_contract(films, FILMS).write.parquet(staged_at)
+    _set_pending(films.sparkSession, path, [(staged_at,)])
+    finish_rewrite(films.sparkSession, path)
+
+
+def finish_rewrite(spark: SparkSession, path: str) -> None:
+    """Complete a ``rewrite_years`` that was stopped, if there is one."""
+    pending = f"{path}/{_PENDING_PATH}"
+    rewrite = spark.read.schema(_PENDING).parquet(pending).first() if folders.is_finished(spark, pending) else None
+    if rewrite:
+        replace_years(spark.read.schema(FILMS).parquet(rewrite.staged_at), path)
+        _set_pending(spark, path, [])
+
+
+def _set_pending(spark: SparkSession, path: str, rows: list[tuple[str]]) -> None:
+    folders.replacing_writer(local_table(spark, rows, _PENDING).coalesce(1)).parquet(f"{path}/{_PENDING_PATH}")
+
+
 def clear_years(spark: SparkSession, path: str, years: Iterable[int]) -> None:
     """Overwrite the given years with no rows, which leaves them without a folder."""
     view = f"published_{uuid.uuid4().hex}"

@@ -114,7 +114,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan of ``df``; once it has run, the one that adaptive execution settled on."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(df: DataFrame) -> str:
-    """Run ``df`` and return the physical plan that adaptive execution settled on."""
+    """Run ``df`` and return its plan."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(df)

@@ -1,6 +1,7 @@
 """What the publishing jobs do to stored tables: reruns, stopped runs, and files that must stay untouched."""
 
 import datetime
+import shutil
 from pathlib import Path
 
 import pytest
@@ -193,6 +194,24 @@ def test_box_updates_touch_only_their_years_and_can_be_applied_twice(spark, tmp_
     assert files_by_year(tmp_path)["year=2002"] == before["year=2002"]
 
 
+def test_an_upsert_that_stops_between_two_folders_loses_no_film(spark, monkeypatch, tmp_path):
+    path = tmp_path / "films"
+    published.write_table(local_table(spark, [film("a", 2001), film("b", 2001, domestic_gross=1)], FILMS), str(path))
+    updates = table(spark, "box_updates", [(1, at(2), at(2), "domestic", "set", "a", "2001", 5)])
+
+    def stop_with_the_old_folder_gone(films, _):
+        shutil.rmtree(path / "year=2001")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(published, "replace_years", stop_with_the_old_folder_gone)
+        upserts.upsert_box_updates(updates, str(path))
+    upserts.upsert_box_updates(updates, str(path))
+    expected = [film("a", 2001, domestic_gross=5), film("b", 2001, domestic_gross=1)]
+    assert_same_rows(published.read_table(spark, str(path)), expected)
+    assert spark.read.parquet(str(path)).count() == 2
+
+
 def test_audience_updates_never_erase_and_yield_to_the_box_office(spark, tmp_path):
     start = [film("a", 2001, audience_avg_score=5.0, domestic_gross=9), film("b", 2001, domestic_gross=9)]
     published.write_table(local_table(spark, start, FILMS), str(tmp_path))
