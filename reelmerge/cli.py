@@ -1,4 +1,4 @@
-"""Command line for schedulers: refresh the published table, land a delivery, or run any job."""
+"""Command line for schedulers: refresh the published table, land or publish a delivery, or run any job."""
 
 import argparse
 import datetime
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmerge.matching import jobs as matching
 from reelmerge.models import jobs as models
 from reelmerge.plans import jobs as plans
-from reelmerge.plans.publish import refresh_from_files
+from reelmerge.plans.publish import refresh_from_files, run_delivery
 from reelmerge.quality import jobs as quality
 from reelmerge.reports import jobs as reports
 from reelmerge.session import start_session
+from reelmerge.sources import folders
+from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.landing import land_delivery
 from reelmerge.streaming import jobs as streaming
 
@@ -45,6 +47,12 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
     land.add_argument("--data", required=True, help="folder with the Parquet tables")
     land.set_defaults(action=_land)
 
+    publish = commands.add_parser("publish", help="replace the published table by one delivery, if that is complete")
+    publish.add_argument("--data", required=True, help="folder with the Parquet tables")
+    publish.add_argument("--date", required=True, type=datetime.date.fromisoformat, help="date of the delivery")
+    publish.add_argument("--output", required=True, help="folder of the table; all that it holds is replaced")
+    publish.set_defaults(action=_publish)
+
     jobs = commands.add_parser("run", help="run one job on a data folder").add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         options = jobs.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"))
@@ -64,6 +72,12 @@ def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
     land_delivery(spark, arguments.input, arguments.date, arguments.data)
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if folders.contains(spark, arguments.output, arguments.data):
+        raise ValueError(f"{arguments.data} lies inside the output {arguments.output} and would be replaced")
+    run_delivery(Deliveries.read(spark, arguments.data), arguments.date, arguments.output)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = arguments.job(spark, arguments.data, **({"folder": arguments.folder} if arguments.folder else {}))
     if arguments.output:

@@ -14,13 +14,14 @@ from pyspark.sql.types import StructField, StructType
 
 from reelmerge.operators.frames import local_table
 from reelmerge.plans.films import film_rows
-from reelmerge.schemas import DATE, FILMS, KEY, MEASURES
+from reelmerge.schemas import DATE, FILMS, KEY, MEASURES, schema_of
 from reelmerge.sources import folders
 from reelmerge.sources.deliveries import Deliveries
 
 HISTORY = StructType(
     [*FILMS[: len(KEY)], StructField("valid_from", DATE), StructField("valid_to", DATE), *FILMS[len(KEY) :]]
 )
+_CALENDAR = schema_of(delivery_date=DATE, previous_date=DATE, next_date=DATE)
 
 
 def snapshots(deliveries: Deliveries, dates: Sequence[datetime.date]) -> DataFrame:
@@ -28,22 +29,12 @@ def snapshots(deliveries: Deliveries, dates: Sequence[datetime.date]) -> DataFra
     return film_rows(deliveries.on(*dates).feeds(), by=["delivery_date"])
 
 
-def _neighbour_date(dates: Sequence[datetime.date], step: int, of: str = "delivery_date") -> Column:
-    """The date ``step`` places further on in ``dates``; null beyond either end."""
-    calendar = F.array(*map(F.lit, dates)).cast("array<date>")
-    return F.get(calendar, (F.array_position(calendar, F.col(of)) - 1 + step).cast("int"))
-
-
 def _with_neighbours(films: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
     """Add the film's measures in the delivery just ``before`` and just ``after``; null if it was absent."""
     timeline = Window.partitionBy(*KEY).orderBy("delivery_date")
-    dated = films.withColumns(
-        {
-            "measures": F.struct(*MEASURES),
-            "previous_date": _neighbour_date(dates, -1),
-            "next_date": _neighbour_date(dates, 1),
-        }
-    )
+    # The broadcast has one row per delivery.
+    calendar = local_table(films.sparkSession, zip(dates, [None, *dates], [*dates[1:], None]), _CALENDAR)
+    dated = films.join(F.broadcast(calendar), "delivery_date").withColumn("measures", F.struct(*MEASURES))
     follows = F.lag("delivery_date").over(timeline) == F.col("previous_date")
     precedes = F.lead("delivery_date").over(timeline) == F.col("next_date")
     return dated.withColumns(

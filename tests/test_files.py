@@ -176,3 +176,19 @@ def test_a_schedule_of_landing_and_guarded_publishing(spark, tmp_path):
             (datetime.date(2026, 3, 4), "faulty audience files: 1"),
         ],
     )
+
+
+def test_publishing_one_delivery_fails_if_it_is_incomplete(spark, tmp_path):
+    data, output = str(tmp_path / "data"), str(tmp_path / "out")
+
+    def publish(date: str, to: str = output) -> None:
+        cli.run(spark, cli.parse(["publish", "--data", data, "--date", date, "--output", to]))
+
+    land_delivery(spark, write_input(tmp_path / "whole"), datetime.date(2026, 3, 2), data)
+    land_delivery(spark, write_input(tmp_path / "part", 1, "critics.csv"), datetime.date(2026, 3, 3), data)
+    publish("2026-03-02")
+    with pytest.raises(MissingFeedError, match="critics"):
+        publish("2026-03-03")
+    with pytest.raises(ValueError, match="inside the output"):
+        publish("2026-03-02", to=str(tmp_path))
+    assert_same_rows(published.read_table(spark, output), UNIFIED)

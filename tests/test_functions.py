@@ -49,6 +49,8 @@ def test_title_keys(apply):
         "七人の侍 🎬": "七人の侍 ",
         "ΟΔΟΣ": "οδος",
         "!!!": "",
+        "Very " * 50_000 + "Long": "very " * 50_000 + "long",
+        "Far" + " " * 200_000 + "Apart": "far apart",
         None: None,
     }
     assert apply(normalize_title, expected) == expected
