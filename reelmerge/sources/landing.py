@@ -1,7 +1,7 @@
 """Land a day's provider files as a raw delivery, so that it can be audited, compared and replayed.
 
 The text is stored as it came, in the ``csv_lines`` and ``audience_files`` tables of a data folder,
-with one folder per delivery date. Jobs on one delivery then read only its folder.
+with one folder per delivery date and, for CSV, per feed. A job then reads only the folders it needs.
 """
 
 import datetime
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.operators.frames import local_table, union_tagged
 from reelmerge.operators.lookup import look_up
-from reelmerge.schemas import AUDIENCE, CSV_FEEDS, STRING, TABLES, schema_of
+from reelmerge.schemas import AUDIENCE, CSV_FEEDS, STRING, schema_of
 from reelmerge.sources import folders
 from reelmerge.sources.tables import table_path
 from reelmerge.workspace import materialize
@@ -29,10 +29,11 @@ def land_delivery(spark: SparkSession, input_dir: str, date: datetime.date, data
     if not folders.exists(spark, input_dir):
         raise FileNotFoundError(f"there is no input folder {input_dir}")
     file_id = F.xxhash64(F.lit(date), "path").alias("file_id")
-    for name, rows in (("csv_lines", _csv_lines(spark, input_dir)), ("audience_files", _bodies(spark, input_dir))):
-        columns = [column for column in TABLES[name].names if column not in ("file_id", "delivery_date")]
-        writer = folders.replacing_writer(rows.select(file_id, *columns))
-        writer.parquet(f"{table_path(data_dir, name)}/delivery_date={date}")
+    lines = _csv_lines(spark, input_dir).select(file_id, "line_no", "feed", "line_text")
+    bodies = _bodies(spark, input_dir).select(file_id, "body")
+    day = f"delivery_date={date}"
+    folders.replacing_writer(lines).partitionBy("feed").parquet(f"{table_path(data_dir, 'csv_lines')}/{day}")
+    folders.replacing_writer(bodies).parquet(f"{table_path(data_dir, 'audience_files')}/{day}")
 
 
 def _files(spark: SparkSession, path: str, source: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -13,10 +14,11 @@ from reelmerge.plans.publish import refresh_from_files
 from reelmerge.plans.unify import conform, merge_feeds
 from reelmerge.schemas import AUDIENCE, BOX_DOMESTIC, BOX_OFFICE_FEEDS, CRITICS, FILMS
 from reelmerge.sources import published
+from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.files import MissingFeedError, read_provider_files, scan_csv, scan_json
 from reelmerge.sources.landing import land_delivery
 from reelmerge.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 # Three well-known films as each provider lists them. The two domestic grosses differ for the first.
 TITLES = [("Inception", 2010), ("The Dark Knight", 2008), ("Parasite", 2019)]
@@ -192,3 +194,14 @@ def test_publishing_one_delivery_fails_if_it_is_incomplete(spark, tmp_path):
     with pytest.raises(ValueError, match="inside the output"):
         publish("2026-03-02", to=str(tmp_path))
     assert_same_rows(published.read_table(spark, output), UNIFIED)
+
+
+def test_a_landed_delivery_without_csv_files_leaves_the_others_readable(spark, tmp_path):
+    data = str(tmp_path / "data")
+    (tmp_path / "nothing").mkdir()
+    land_delivery(spark, write_input(tmp_path / "whole"), datetime.date(2026, 3, 2), data)
+    land_delivery(spark, str(tmp_path / "nothing"), datetime.date(2026, 3, 3), data)
+    deliveries = Deliveries.read(spark, data)
+    assert deliveries.complete_dates() == [datetime.date(2026, 3, 2)]
+    scan = final_plan(deliveries.on(datetime.date(2026, 3, 2)).feeds()["critics"])
+    assert re.search(r"PartitionFilters: \[[^]]*feed", scan)
