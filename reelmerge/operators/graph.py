@@ -7,6 +7,7 @@ a side with one row per node, so adaptive execution can split the rows of a much
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelmerge.operators.frames import union_all
 from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
@@ -17,30 +18,29 @@ def follow_to_end(successors: DataFrame) -> DataFrame:
     ``hops`` counts the steps. Both are null for a walk that is in or enters a cycle. Each pass
     lets every unfinished walk jump as far as its current target has come, which doubles its reach.
     """
-    walks = materialize(successors.select("node", "next", F.lit(1).alias("hops"), F.lit(False).alias("ended")), "walks")
-    ended_before = 0
+    first_steps = successors.select("node", "next", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
+    walks, ended = materialize(first_steps, "walks"), []
     while True:
-        ahead = walks.select(*[F.col(name).alias(f"ahead_{name}") for name in walks.columns])
-        at_end = F.col("ahead_node").isNull()
-        jumped = (
-            walks.where(~F.col("ended"))
-            .join(ahead, F.col("next") == F.col("ahead_node"), "left")
-            .select(
-                "node",
-                F.coalesce("ahead_next", "next").alias("next"),
-                (F.col("hops").cast("bigint") + F.coalesce("ahead_hops", F.lit(0))).alias("hops"),
-                (at_end | F.col("ahead_ended")).alias("ended"),
-            )
-        )
         progress = Observation()
-        counts = F.count_if("ended").alias("ended"), F.count("*").alias("walks")
-        walks = materialize(jumped.unionByName(walks.where("ended")).observe(progress, *counts), "walks")
+        counts = F.count_if("ended").alias("ended"), F.count_if(~F.col("ended")).alias("unfinished")
+        jumped = materialize(_jump(walks, union_all([walks, *ended])).observe(progress, *counts), "walks")
+        ended.append(jumped.where("ended"))
+        walks = jumped.where(~F.col("ended"))
         # Every unfinished chain has a walk within reach of its end, so only cycles can stall.
-        if progress.get["ended"] in (ended_before, progress.get["walks"]):
+        if progress.get["ended"] == 0 or progress.get["unfinished"] == 0:
             break
-        ended_before = progress.get["ended"]
-    return walks.select(
-        "node", F.when(F.col("ended"), F.col("next")).alias("end"), F.when(F.col("ended"), F.col("hops")).alias("hops")
+    finished = union_all(ended).select("node", F.col("next").alias("end"), "hops")
+    return union_all([finished, walks.select("node")])
+
+
+def _jump(walks: DataFrame, all_walks: DataFrame) -> DataFrame:
+    """Extend each of ``walks`` by the one that starts where it stands. Without such a one, it has ended."""
+    ahead = all_walks.select(*[F.col(name).alias(f"ahead_{name}") for name in all_walks.columns])
+    return walks.join(ahead, F.col("next") == F.col("ahead_node"), "left").select(
+        "node",
+        F.coalesce("ahead_next", "next").alias("next"),
+        (F.col("hops") + F.coalesce("ahead_hops", F.lit(0))).alias("hops"),
+        F.coalesce("ahead_ended", F.lit(True)).alias("ended"),
     )
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelmerge import cli
 from reelmerge.plans import guarded
@@ -18,6 +19,7 @@ from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.files import MissingFeedError, read_provider_files, scan_csv, scan_json
 from reelmerge.sources.landing import land_delivery
 from reelmerge.sources.tables import read_table
+from reelmerge.streaming.jobs import stream_ingest_audience_files
 from tests.support import assert_same_rows, final_plan, rows_of
 
 # Three well-known films as each provider lists them. The two domestic grosses differ for the first.
@@ -205,3 +207,12 @@ def test_a_landed_delivery_without_csv_files_leaves_the_others_readable(spark, t
     assert deliveries.complete_dates() == [datetime.date(2026, 3, 2)]
     scan = final_plan(deliveries.on(datetime.date(2026, 3, 2)).feeds()["critics"])
     assert re.search(r"PartitionFilters: \[[^]]*feed", scan)
+
+
+def test_landed_audience_files_are_streamed_once(spark, tmp_path):
+    data, folder = str(tmp_path / "data"), str(tmp_path / "stream")
+    for day, films in ((2, 1), (3, 3)):
+        land_delivery(spark, write_input(tmp_path / f"day {day}", films), datetime.date(2026, 3, day), data)
+        records = stream_ingest_audience_files(spark, data, folder)
+    expected = [(2, "inception"), *[(3, film[0]) for film in UNIFIED]]
+    assert_same_rows(records.select(F.day("delivery_date"), "unified_title"), expected)

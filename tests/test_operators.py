@@ -78,7 +78,8 @@ def test_a_key_that_is_hot_in_two_tables_is_copied_far_less_often_than_it_multip
     assert_same_rows(find_hot_keys(probes, ["key"], 1.0, rows_per_cell=10_000), [("hot", 200, 1)])
 
 
-def test_looking_up_an_aggregate_splits_a_hot_key(spark, settings):
+@pytest.fixture
+def skew_splitting_at_small_scale(settings) -> None:
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -88,6 +89,9 @@ def test_looking_up_an_aggregate_splits_a_hot_key(spark, settings):
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         }
     )
+
+
+def test_looking_up_an_aggregate_splits_a_hot_key(spark, skew_splitting_at_small_scale):
     rows = spark.range(0, 60_000, 1, 20).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(-1))
     joined = look_up(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])
     totals = joined.groupBy("key").agg(F.sum(F.col("id") - F.col("first")).alias("total")).where("total > 0")
@@ -186,6 +190,18 @@ def test_walks_end_or_are_cyclic(spark):
     assert_same_rows(found, [(node, *walk(node)) for node in successors])
 
 
+def test_walks_through_one_node_are_shared_by_tasks(spark, skew_splitting_at_small_scale):
+    successors = spark.range(1, 80_000, 1, 8).select(
+        F.col("id").alias("node"), F.when(F.col("id") % 2 == 0, 1).otherwise(-F.col("id")).alias("next")
+    )
+    walks = follow_to_end(successors)
+    through_node_one = walks.where(F.col("hops") == 2)
+    assert through_node_one.where(F.col("end") == -1).count() == 39_999
+    # Each task of the join wrote a file of its own.
+    per_task = through_node_one.groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 39_999 / 3
+
+
 def test_components_take_their_smallest_node(spark):
     links = _tangled_links()
     roots = {node: node for link in links for node in link}
