@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.operators.lookup import look_up
+from reelmerge.workspace import materialize
 
 # A slice spans 0.4% of its values' magnitude, so 64-bit numbers fall into fewer than 23,000 slices.
 SLICES_PER_LOG_UNIT = 256
@@ -102,3 +103,18 @@ def top_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column |
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return df.withColumn("position", position).where(F.col("position") <= size)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place in ``order``, from 1 and without gaps. Tied rows are numbered in any order.
+
+    The rows are stored in sorted ranges with their place in each, and a range starts where the
+    earlier ones end. Only the ranges' sizes, one row per shuffle partition, meet in one task.
+    """
+    in_range = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), name: in_range}), "numbered")
+    before = _running_sum("rows", [], ["_range"]) - F.col("rows")
+    starts = tally(ranged, ["_range"]).select("_range", before.alias("_start"))
+    place = F.col("_start") + F.col(name) + 1
+    return ranged.join(F.broadcast(starts), "_range").select(*df.columns, place.alias(name))
