@@ -31,8 +31,8 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
     Earlier means in a document with a smaller id, or higher up in the same one; the first occurrence
     stays. Lines end at a line feed, and are compared by a 64-bit hash, without the spaces, tabs and
-    carriage returns around them. Blank lines neither count nor interrupt a run, and go with one that
-    surrounds them. ``removed_lines`` lists the numbers of the deleted lines, from 0.
+    carriage returns around them. Blank lines neither count nor interrupt a run, and go with the line
+    before them. ``removed_lines`` lists the numbers of the deleted lines, from 0.
 
     Every row comes back, with an empty text if it lost all. A null text stays null. A row without an
     id takes no part. Identical rows count as one document, and different texts under one id are
@@ -128,6 +128,10 @@ class _Windows:
         """The numbers of these lines within their documents, counting the blank ones."""
         return (self.lines[lines] - self.bounds[self.doc[lines]]).astype(np.int32)
 
+    def blanks_after(self, lines: np.ndarray) -> np.ndarray:
+        following = np.minimum(np.append(self.lines, self.bounds[-1])[lines + 1], self.bounds[self.doc[lines] + 1])
+        return (following - self.lines[lines] - 1).astype(np.int32)
+
 
 def _fingerprints(docs: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
     windows = _Windows(docs, min_chars)
@@ -147,7 +151,7 @@ def _extensions(docs: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
         {
             "key": docs["key"].take(windows.doc[first]),
             "first": windows.numbers(first),
-            "last": windows.numbers(last),
+            "last": windows.numbers(last) + windows.blanks_after(last),
             "run": RollingHash().spans(windows.hashes, first, last + 1).view(np.int64),
         }
     )
