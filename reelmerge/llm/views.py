@@ -12,7 +12,8 @@ import pyarrow as pa
 from reelmerge.llm.arrays import RollingHash, slices, sorted_distinct, utf8_bytes, word_hashes
 
 WORD_BUCKETS = 128
-FIELD_BUCKETS = 48
+# A source or language marks several buckets, so that two of them hardly ever look the same.
+FIELD_BUCKETS, BUCKETS_PER_FIELD = 64, 3
 # Any other character of ASCII is a symbol, and all beyond it are one further kind.
 CHARACTER_KINDS = (
     b"abcdefghijklmnopqrstuvwxyz",
@@ -54,7 +55,8 @@ def describe(texts: pa.Array, fields: list[pa.Array]) -> tuple[np.ndarray, np.nd
 
     origin = np.zeros((len(texts), FIELD_BUCKETS))
     for hashes in fields:
-        origin[np.arange(len(texts)), hashes.to_numpy() % FIELD_BUCKETS] += 0.5
+        for place in range(BUCKETS_PER_FIELD):
+            origin[np.arange(len(texts)), (hashes.to_numpy() >> 16 * place) % FIELD_BUCKETS] += 0.5
     low, high = np.array(list(PAGE_MEASURES.values())).T
     places = ((measures - low) / (high - low)).clip(0, 1) * (KNOTS - 1)
     layout = np.maximum(0, 1 - np.abs(places[..., None] - np.arange(KNOTS))).reshape(len(texts), -1)
