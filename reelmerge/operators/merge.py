@@ -1,9 +1,10 @@
 """Full outer merge of several tables on a shared key, with hot keys spread over many tasks.
 
-Adaptive execution cannot split a skewed partition of a full outer join, so the merge does it
-itself. A hot key is cut into *cells*. The table with the most rows for that key deals them out
-over the cells, the other tables copy theirs to every cell, and the join runs on key and cell.
-Each combination of rows therefore meets in exactly one cell.
+Adaptive execution cannot split a skewed partition of a full outer join, and does not see a key
+whose few rows multiply. So the merge counts every key first, and lays a hot one out on a grid of
+*cells* with one axis per table (Afrati and Ullman, "Optimizing Joins in a Map-Reduce Environment",
+2010). A table deals its rows out along its own axis and copies them along the others, and the join
+runs on key and cell. Each combination of rows therefore meets in exactly one cell.
 """
 
 import math
@@ -15,58 +16,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmerge.operators.frames import local_table, union_all
+from reelmerge.workspace import materialize
 
 ROWS_PER_CELL = 10_000
+# A key that would need more cells than about this gets larger ones.
 MAX_CELLS = 65_536
 # Bounds the broadcast list of hot keys. Lighter keys take the ordinary join, which is just as exact.
 MAX_HOT_KEYS = 10_000
 
 
-def outer_merge(tables: Sequence[DataFrame], keys: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:
+def outer_merge(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """Every combination of the tables' rows that share a key, with nulls for tables that lack it.
 
     A row with a null in its key matches nothing and stays alone. Nothing is de-duplicated. Apart
-    from the keys, the tables must not share column names. ``hot_keys`` comes from
-    ``find_hot_keys``; it decides where rows are joined, and has no influence on the result.
+    from the keys, the tables must not share column names. Each table is computed once, at this
+    call, and stored in the shared folder. ``rows_per_cell`` has no influence on the result.
     """
+    stacked = union_all(table.withColumn("_table", F.lit(index)) for index, table in enumerate(tables))
+    stacked = materialize(stacked, "merge-input")
+    hot_keys = find_hot_keys(stacked, keys, len(tables), rows_per_cell)
+    # A row's place in its file tells it from its copies, and is the same when a lost task runs again.
+    salt = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_salt")
+    # Each file holds one table, so Parquet's statistics spare a scan the others.
+    placed = [
+        _place_in_cells(stacked.where(F.col("_table") == index).select(*table.columns, salt), index, keys, hot_keys)
+        for index, table in enumerate(tables)
+    ]
+
+    # Adaptive execution sizes tasks by their input, and would gather the cells of a multiplying key in one.
+    partitions = hot_keys and int(stacked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    merged = _join_in_pairs(placed, [*keys, "_cell"], partitions)
+    # In a cell that some table dealt no row to, the others' copies have their partners elsewhere.
     columns = [name for table in tables for name in table.columns if name not in keys]
-    placed = [_place_in_cells(table, index, keys, hot_keys) for index, table in enumerate(tables)]
-    # A cell that was dealt no row holds nothing but copies, which have their partners elsewhere.
-    return _join_in_pairs(placed, [*keys, "_cell"]).where("_has_original").select(*keys, *columns)
+    return merged.where(F.col("_dealt") == F.col("_dealers")).select(*keys, *columns)
 
 
-def find_hot_keys(
-    probes: Sequence[DataFrame], keys: Sequence[str], probe_fraction: float, rows_per_cell: int = ROWS_PER_CELL
-) -> DataFrame | None:
-    """Keys whose merged rows would overfill a cell, or None if there are none. This runs a job.
+def find_hot_keys(stacked: DataFrame, keys: Sequence[str], n_tables: int, rows_per_cell: int) -> DataFrame | None:
+    """Keys whose merged rows would overfill a cell, with their grid's ``_axes``; None if there are none.
 
-    ``probes`` holds the keys of a random ``probe_fraction`` of each table's rows. ``_cells`` says
-    how many cells a key needs, and ``_dealer`` which table holds most of its rows.
+    ``stacked`` holds the rows of all tables, numbered in ``_table``. A cell is as near to a cube as
+    the tables' row counts allow, which needs the fewest copies.
     """
-    probe = union_all(table.select(*keys, F.lit(index).alias("_table")) for index, table in enumerate(probes))
-    seen = [f"_seen_{index}" for index in range(len(probes))]
-    counts = (
-        probe.where(_is_complete(keys))
-        .groupBy(*keys)
-        .agg(*[F.count_if(F.col("_table") == index).alias(name) for index, name in enumerate(seen)])
-    )
-    # One sighting is no evidence of repeats; each further one stands for 1 / probe_fraction rows.
-    estimates = [F.greatest(F.col(name) - 1, F.lit(0)) / probe_fraction + 1 for name in seen]
-    # Every cell costs a copy of the other tables' rows, which only pays if it is dealt a good many.
-    worthwhile = F.greatest(*estimates, F.lit(1)) / math.sqrt(rows_per_cell)
-    cells = F.least(math.prod(estimates) / rows_per_cell, worthwhile, F.lit(MAX_CELLS))
-    hot = (
-        counts.select(
-            *keys,
-            F.ceil(cells).alias("_cells"),
-            (F.array_position(F.array(*seen), F.array_max(F.array(*seen))) - 1).alias("_dealer"),
-        )
-        .where(F.col("_cells") > 1)
-        .orderBy(F.desc("_cells"))
-        .limit(MAX_HOT_KEYS)
-    )
-    rows = hot.collect()
-    return local_table(hot.sparkSession, rows, hot.schema) if rows else None
+    counts = [F.greatest(F.count_if(F.col("_table") == index), F.lit(1)).cast("double") for index in range(n_tables)]
+    counted = stacked.where(_is_complete(keys)).groupBy(*keys).agg(F.array(*counts).alias("_rows"))
+    merged_rows = math.prod(F.col("_rows")[index] for index in range(n_tables))
+    hot = counted.where(merged_rows > rows_per_cell).orderBy(merged_rows.desc()).limit(MAX_HOT_KEYS).collect()
+    grids = [(*key, _grid_axes(rows, rows_per_cell)) for *key, rows in hot]
+    schema = counted.select(*keys, F.col("_rows").cast("array<bigint>").alias("_axes")).schema
+    return local_table(stacked.sparkSession, grids, schema) if grids else None
+
+
+def _grid_axes(rows: Sequence[float], rows_per_cell: int) -> list[int]:
+    """Into how many parts to cut each table's rows. Tables with fewer rows than a cell's side stay whole."""
+    volume, ascending = max(rows_per_cell, math.prod(rows) / MAX_CELLS), sorted(rows)
+    side = max((volume / math.prod(ascending[:whole])) ** (1 / (len(rows) - whole)) for whole in range(len(rows)))
+    return [math.ceil(count / side) for count in rows]
 
 
 def _is_complete(keys: Sequence[str]) -> Column:
@@ -74,36 +78,42 @@ def _is_complete(keys: Sequence[str]) -> Column:
 
 
 def _place_in_cells(table: DataFrame, index: int, keys: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:
-    # The partition number separates identical rows. Unlike a random number or a row counter, this
-    # salt is the same when a lost task runs again and receives its rows in another order.
-    salt = F.xxhash64(*table.columns, F.spark_partition_id())
+    """Add each row's ``_cell``, whether it was ``_dealt`` there, and how many ``_dealers`` its key has."""
     # Rows without a complete key match nothing, so any cell will do.
-    own_cell = F.when(_is_complete(keys), F.lit(0)).otherwise(salt)
+    own_cell = F.when(_is_complete(keys), F.lit(0)).otherwise(F.col("_salt"))
     if hot_keys is None:
-        return table.select("*", own_cell.alias("_cell"), F.lit(True).alias("_has_original"))
-
-    deals = F.col("_dealer") == index
-    cells = (
-        F.when(F.col("_cells").isNull(), F.array(own_cell))
-        .when(deals, F.array(F.pmod(salt, F.col("_cells"))))
-        .otherwise(F.sequence(F.lit(0), F.col("_cells") - 1))
-    )
-    return table.join(F.broadcast(hot_keys), list(keys), "left").select(
-        *table.columns, F.explode(cells).alias("_cell"), F.coalesce(deals, F.lit(True)).alias("_has_original")
+        return table.withColumns({"_cell": own_cell, "_dealt": F.lit(0), "_dealers": F.lit(0)}).drop("_salt")
+
+    parts = F.col("_axes")[index]
+    all_cells = F.aggregate("_axes", F.lit(1).cast("bigint"), lambda product, axis: product * axis)
+    copies = F.when(parts.isNull(), 1).otherwise((all_cells / parts).cast("bigint"))
+    # A cell's number has one digit per table. The copy's number gives the digits of the other tables.
+    stride = math.prod((F.col("_axes")[earlier] for earlier in range(index)), start=F.lit(1))
+    below = F.col("_copy") % stride
+    cell = (F.col("_copy") - below) * parts + F.pmod("_salt", parts) * stride + below
+    return (
+        table.join(F.broadcast(hot_keys), list(keys), "left")
+        .withColumn("_dealers", F.when(parts.isNull(), 0).otherwise(F.array_size(F.array_remove("_axes", 1))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .withColumns({"_cell": F.coalesce(cell, own_cell), "_dealt": F.when(parts > 1, 1).otherwise(0)})
+        .drop("_salt", "_axes", "_copy")
     )
 
 
-def _join_in_pairs(tables: Sequence[DataFrame], on: list[str]) -> DataFrame:
+def _join_in_pairs(tables: Sequence[DataFrame], on: list[str], partitions: int | None) -> DataFrame:
     """Join as a balanced tree, whose halves run side by side and whose interim results stay narrow."""
     if len(tables) == 1:
         return tables[0]
     half = len(tables) // 2
-    left = _join_in_pairs(tables[:half], on)
-    right = _join_in_pairs(tables[half:], on).withColumnRenamed("_has_original", "_right_has_original")
+    left, right = (_join_in_pairs(side, on, partitions) for side in (tables[:half], tables[half:]))
+    if partitions:
+        left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+    right = right.withColumnsRenamed({"_dealt": "_right_dealt", "_dealers": "_right_dealers"})
+    dealt = F.coalesce("_dealt", F.lit(0)) + F.coalesce("_right_dealt", F.lit(0))
     return (
         left.join(right, on, "full")
-        .withColumn("_has_original", F.greatest("_has_original", "_right_has_original"))
-        .drop("_right_has_original")
+        .withColumns({"_dealt": dealt, "_dealers": F.coalesce("_dealers", "_right_dealers")})
+        .drop("_right_dealt", "_right_dealers")
     )
 
 

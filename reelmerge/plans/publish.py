@@ -44,7 +44,10 @@ def run_delivery(deliveries: Deliveries, date: datetime.date, output_dir: str) -
     Raises:
         MissingFeedError: if the delivery is incomplete. The output is not touched.
     """
-    missing = deliveries.on(date).missing_feeds().get(date, ["every feed"])
+    _publish_if_complete(deliveries, date, deliveries.on(date).missing_feeds().get(date, ["every feed"]), output_dir)
+
+
+def _publish_if_complete(deliveries: Deliveries, date: datetime.date, missing: list[str], output_dir: str) -> None:
     if missing:
         raise MissingFeedError(f"the delivery of {date}", missing)
     published.write_table(unify_delivery(deliveries, date), output_dir)
@@ -60,10 +63,10 @@ def run_deliveries(deliveries: Deliveries, output_dir: str, catch_up: bool = Fal
     calendar = deliveries.missing_feeds()
     latest_complete = max((date for date, missing in calendar.items() if not missing), default=datetime.date.min)
     done = []
-    for date in calendar:
+    for date, missing in calendar.items():
         if catch_up or date >= latest_complete:
             try:
-                run_delivery(deliveries, date, output_dir)
+                _publish_if_complete(deliveries, date, missing, output_dir)
                 done.append(date)
             except MissingFeedError as error:
                 log.warning("%s; the table stays as it was", error)

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from reelmerge.functions.casts import lenient_cast
 from reelmerge.functions.keys import film_key, has_valid_year
 from reelmerge.operators.contract import enforce_contract
-from reelmerge.operators.merge import find_hot_keys, outer_merge, resolve_by_priority
+from reelmerge.operators.merge import outer_merge, resolve_by_priority
 from reelmerge.schemas import AUDIENCE, BOX_DOMESTIC, FEEDS, FILMS, FIRST_FILM_YEAR, KEY, STRING, Feed
 from reelmerge.sources.tables import Feeds
 
 # Who is believed about the domestic gross, best first: the box-office provider, then the audience provider.
 GROSS_PRIORITY = {BOX_DOMESTIC.name: "domestic_gross_p3", AUDIENCE.name: "domestic_gross_p2"}
-# The share of rows in which a merge looks for hot keys. It steers the join, and never the result.
-PROBE_FRACTION = 0.01
 
 
 def measure_columns(feed: Feed) -> list[Column]:
@@ -42,18 +40,14 @@ def conform_feeds(feeds: Feeds, by: Sequence[str] = ()) -> Feeds:
     return {name: conform(raw, FEEDS[name], by) for name, raw in feeds.items()}
 
 
-def _hot_keys(feeds: Feeds, by: Sequence[str] = ()) -> DataFrame | None:
-    # Rows are drawn before their keys are made, which is the costly part of reading a feed.
-    probes = [
-        raw.sample(PROBE_FRACTION, seed).select(*by, *film_key(FEEDS[name].title_column, FEEDS[name].year_column))
-        for seed, (name, raw) in enumerate(feeds.items())
-    ]
-    return find_hot_keys(probes, [*by, *KEY], PROBE_FRACTION)
+def merge_feeds(feeds: Feeds, by: Sequence[str] = ()) -> DataFrame:
+    """Line up the given feeds per film, before source priority and quality rules. Each feed is read once."""
+    return outer_merge(list(conform_feeds(feeds, by).values()), [*by, *KEY])
 
 
-def merge_feeds(feeds: Feeds, by: Sequence[str] = ()) -> DataFrame:
-    """Line up the given feeds per film, before source priority and quality rules."""
-    return outer_merge(list(conform_feeds(feeds, by).values()), [*by, *KEY], _hot_keys(feeds, by))
+def merge_valid_years(conformed: Iterable[DataFrame]) -> DataFrame:
+    """The merged rows with a valid year. The year is part of the key, so its rule runs before the merge."""
+    return outer_merge([feed.where(has_valid_year()) for feed in conformed], KEY)
 
 
 def resolve_domestic_gross(merged: DataFrame) -> DataFrame:
@@ -76,10 +70,10 @@ def rejection_reason() -> Column:
     return year_rejection().when(~has_valid_budget(), "negative_budget")
 
 
-def _merge_accepted(conformed: Iterable[DataFrame], hot_keys: DataFrame | None) -> DataFrame:
-    # The year is part of the key, so its rule can run before the shuffle. The budget rule cannot:
-    # it rejects the other providers' values too, which would otherwise survive without a budget.
-    return outer_merge([feed.where(has_valid_year()) for feed in conformed], KEY, hot_keys).where(has_valid_budget())
+def _merge_accepted(conformed: Iterable[DataFrame]) -> DataFrame:
+    # The budget rule must follow the merge: it rejects the other providers' values too, which would
+    # otherwise survive without a budget.
+    return merge_valid_years(conformed).where(has_valid_budget())
 
 
 def unify(feeds: Feeds) -> DataFrame:
@@ -88,7 +82,7 @@ def unify(feeds: Feeds) -> DataFrame:
     A film that any one feed lists is kept. Repeated rows multiply; ``films.film_rows`` gives one
     row per film instead.
     """
-    merged = _merge_accepted(conform_feeds(feeds).values(), _hot_keys(feeds))
+    merged = _merge_accepted(conform_feeds(feeds).values())
     return enforce_contract(resolve_domestic_gross(merged), FILMS)
 
 
@@ -96,7 +90,7 @@ def unify_with_lineage(feeds: Feeds) -> DataFrame:
     """The unified rows, each with the feeds it came from and the provider of its domestic gross."""
     flags = {name: f"in_{name}" for name in feeds}
     flagged = [conform(raw, FEEDS[name], [F.lit(True).alias(flags[name])]) for name, raw in feeds.items()]
-    merged = _merge_accepted(flagged, _hot_keys(feeds))
+    merged = _merge_accepted(flagged)
     preferred, fallback = (F.col(column) for column in GROSS_PRIORITY.values())
     sources = [F.when(F.col(column).isNotNull(), name) for name, column in GROSS_PRIORITY.items()]
     lineage = {

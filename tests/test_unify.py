@@ -3,11 +3,12 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmerge.plans import jobs
 from reelmerge.plans.films import film_rows
 from reelmerge.plans.unify import stamp_ingestion, unify
-from reelmerge.schemas import FILMS
+from reelmerge.schemas import FEEDS, FILMS, MONEY_MEASURES
 from tests.support import assert_same_rows, at, feeds_of, final_plan, rows_of, sample_data
 
 
@@ -82,3 +83,28 @@ def test_film_rows_take_one_shuffle_and_no_join(spark):
     assert plan.count("Exchange") == 1
     assert "Join" not in plan and "Python" not in plan
     assert "IsNotNull(movie_title)" in plan
+
+
+def test_a_key_that_every_feed_repeats_is_multiplied_by_many_tasks(spark):
+    def rows(feed: str) -> list[tuple]:
+        values = {"critics": lambda n: (str(n), None, None), "audience": lambda n: (None, n, None)}
+        return [("Untitled", "2025", *values.get(feed, lambda n: (n,))(n % 5)) for n in range(25)]
+
+    films = unify(feeds_of(spark, **{feed: rows(feed) for feed in FEEDS}))
+    varying = ["critic_score_pct", "total_audience_ratings", *MONEY_MEASURES[:3]]
+    counts = films.groupBy(F.spark_partition_id().alias("task"), *varying).count().toPandas()
+    assert counts.groupby(varying)["count"].sum().tolist() == [5**5] * 5**5
+    assert counts.groupby("task")["count"].sum().max() < 25**5 / 4
+
+
+def test_each_feed_is_computed_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    feeds = feeds_of(spark, box_domestic=[("a", "2001", 1)] * 500, financials=[("a", "2001", 1, 1)] * 30)
+    assert unify({name: feed.mapInArrow(counted, feed.schema) for name, feed in feeds.items()}).count() == 15_000
+    assert rows_read.value == 530
