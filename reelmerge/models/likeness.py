@@ -53,12 +53,11 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _fit_centres(points: DataFrame, count: int) -> list[list[float]]:
-    point = F.array(*PROFILE)
-    films, distinct_points = points.agg(F.count("*"), F.approx_count_distinct(point)).first()
-    if distinct_points <= count:
-        return sorted(row.point for row in points.select(point.alias("point")).distinct().collect())[:count]
+    distinct_points = points.select(*PROFILE).distinct().limit(count + 1).collect()
+    if len(distinct_points) <= count:
+        return sorted(map(list, distinct_points))
     # Seeding draws from each partition in order, so the layout must depend on the data alone.
-    partitions = max(MIN_PARTITIONS, math.ceil(films / FILMS_PER_PARTITION))
+    partitions = max(MIN_PARTITIONS, math.ceil(points.count() / FILMS_PER_PARTITION))
     laid_out = points.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
     vectors = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(laid_out).select("features")
     vectors.persist()

@@ -2,11 +2,12 @@
 
 Points that are close in space are mostly close along a Z-order curve, and shifted copies of the
 curve make up for each other's seams (Chan, "Closest-point problems simplified on the RAM", 2002).
-Spark range-partitions and sorts the points along each curve, and every point is compared with a
-fixed number of those around it. Work is linear in the points, even if most of them coincide.
+The points are numbered along each curve and cut into overlapping slices, in which every point is
+compared with a fixed number of those around it. Work is linear in the points, even if most of them
+coincide, and the result does not depend on how Spark partitions them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmerge.operators.frames import union_all
+from reelmerge.operators.ranking import number_rows
 from reelmerge.schemas import DOUBLE, schema_of
 
 # Coordinates are expected to be standardised; beyond this size they share the curve's outer cells.
 EXTENT = 16.0
-# Partitions are never planned smaller than this, so that each holds enough candidates.
-MIN_PARTITION_ROWS = 4_096
+SLICE_ROWS = 8_192
 
 
 def nearest_neighbours(
@@ -31,19 +32,21 @@ def nearest_neighbours(
     ``points`` is read several times, so it should be stored or checkpointed. ``reach`` is the least
     number of points examined on either side along each curve, and must be at least ``k``.
     """
-    shuffle_partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(shuffle_partitions, points.count() // MIN_PARTITION_ROWS))
     id_type = points.schema["id"].dataType
-    schema = schema_of(id=id_type, neighbour=id_type, distance=DOUBLE)
-    order = ["_place", *coordinates, "id"]
-    candidates = union_all(
-        points.select("id", *coordinates, _z_order(coordinates, curve / curves).alias("_place"))
-        .repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(_search_along_curve(coordinates, k, reach), schema)
+    on_curves = union_all(
+        points.withColumns({"_curve": F.lit(curve), "_z": _z_order(coordinates, curve / curves)})
         for curve in range(curves)
     )
-    # A point has at most 2 * k candidates per curve.
+    place = F.col("_place")
+    slices = F.sequence(F.floor((place - reach) / SLICE_ROWS), F.floor((place + reach) / SLICE_ROWS))
+    candidates = (
+        number_rows(on_curves, ["_curve", "_z", *coordinates, "id"], "_place")
+        .withColumn("_slice", F.explode(slices))
+        .withColumn("_is_own", F.col("_slice") == F.floor(place / SLICE_ROWS))
+        .groupBy("_curve", "_slice")
+        .applyInArrow(_search_slice(coordinates, k, reach), schema_of(id=id_type, neighbour=id_type, distance=DOUBLE))
+    )
+    # A point has at most k candidates per curve.
     nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, k)
     return (
         candidates.groupBy("id")
@@ -65,28 +68,22 @@ def _z_order(coordinates: Sequence[str], shift: float) -> Column:
     return reduce(lambda code, digits: code * 2 + digits, spread)
 
 
-def _search_along_curve(
-    coordinates: Sequence[str], k: int, reach: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overlap = []
-        for batch in batches:
-            # The end of the previous batch is searched again, now that its successors are known.
-            block = pa.concat_batches([*overlap, batch])
-            overlap = [block.slice(max(block.num_rows - reach, 0))]
-            axes = [block[name].to_numpy() for name in coordinates]
-            wanted = min(k, block.num_rows - 1)
-            found = []
-            for start in range(0, block.num_rows if wanted > 0 else 0, reach):
-                own = np.arange(start, min(start + reach, block.num_rows))
-                others = np.arange(max(start - reach, 0), min(start + 2 * reach, block.num_rows))
-                squares = sum((axis[own, None] - axis[others]) ** 2 for axis in axes)
-                squares[own[:, None] == others] = np.inf
-                best = np.argpartition(squares, wanted - 1)[:, :wanted]
-                found.append((own.repeat(wanted), others[best].ravel(), np.take_along_axis(squares, best, 1).ravel()))
-            if found:
-                own, others, squares = map(np.concatenate, zip(*found))
-                columns = [block["id"].take(own), block["id"].take(others), pa.array(np.sqrt(squares))]
-                yield pa.record_batch(columns, ["id", "neighbour", "distance"])
+def _search_slice(coordinates: Sequence[str], k: int, reach: int) -> Callable[[pa.Table], pa.Table]:
+    def search(points: pa.Table) -> pa.Table:
+        """Neighbours for the slice's own points. Those that it shares with the next slices are only candidates."""
+        points = points.sort_by("_place")
+        axes = [points[name].to_numpy() for name in coordinates]
+        wanted, all_own = min(k, len(points) - 1), np.flatnonzero(points["_is_own"].to_numpy())
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for start in range(0, len(all_own) if wanted > 0 else 0, reach):
+            own = all_own[start : start + reach]
+            others = np.arange(max(own[0] - reach, 0), min(own[-1] + reach + 1, len(points)))
+            squares = sum((axis[own, None] - axis[others]) ** 2 for axis in axes)
+            squares[own[:, None] == others] = np.inf
+            best = np.argpartition(squares, wanted - 1)[:, :wanted]
+            found.append((own.repeat(wanted), others[best].ravel(), np.take_along_axis(squares, best, 1).ravel()))
+        own, others, squares = map(np.concatenate, zip(*found))
+        ids = points["id"]
+        return pa.table({"id": ids.take(own), "neighbour": ids.take(others), "distance": np.sqrt(squares)})
 
     return search

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelmerge.operators import neighbours
 from reelmerge.operators.contract import ContractError, enforce_contract
 from reelmerge.operators.frames import local_table
 from reelmerge.operators.graph import connected_components, follow_to_end
 from reelmerge.operators.lookup import look_up
 from reelmerge.operators.merge import find_hot_keys, outer_merge, resolve_by_priority
 from reelmerge.operators.neighbours import nearest_neighbours
-from reelmerge.operators.ranking import exact_percentiles, top_per_group, with_descending_rank
+from reelmerge.operators.ranking import exact_percentiles, number_rows, top_per_group, with_descending_rank
 from reelmerge.operators.sequences import with_last_before
 from reelmerge.operators.similarity import similar_pairs
 from reelmerge.operators.spelling import nearest_spellings
@@ -36,13 +37,8 @@ def test_only_null_falls_through_to_the_next_source(spark):
     assert rows_of(resolve_by_priority(table, "best", ["first", "second"])) == [(0,), (-1,), (5,), (None,)]
 
 
-def merge_after_probe(tables, rows_per_cell, probe_fraction):
-    probes = [table.sample(probe_fraction, seed) for seed, table in enumerate(tables)]
-    return outer_merge(tables, ["key"], find_hot_keys(probes, ["key"], probe_fraction, rows_per_cell))
-
-
-@pytest.mark.parametrize(("rows_per_cell", "probe_fraction"), [(10_000, 0.01), (3, 1.0), (5, 0.3)])
-def test_merge_gives_every_combination_however_keys_are_split(spark, rows_per_cell, probe_fraction):
+@pytest.mark.parametrize("rows_per_cell", [10_000, 3, 40])
+def test_merge_gives_every_combination_however_keys_are_split(spark, rows_per_cell):
     generator = random.Random(2)
     keys = ["hot in all"] * 4 + ["b", "c", "d", "e", "f", "g", None]
     tables = [[(generator.choice(keys), generator.randrange(4)) for _ in range(size)] for size in (30, 12, 45)]
@@ -60,22 +56,22 @@ def test_merge_gives_every_combination_however_keys_are_split(spark, rows_per_ce
     frames = [
         local_table(spark, rows, schema_of(key=STRING, **{f"v{index}": INT})) for index, rows in enumerate(tables)
     ]
-    assert_same_rows(merge_after_probe(frames, rows_per_cell, probe_fraction), expected)
+    assert_same_rows(outer_merge(frames, ["key"], rows_per_cell), expected)
 
 
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_merge_spreads_copies_of_one_row_over_tasks(spark, many_partitions, hot_key):
     copies = spark.range(0, 64_000, 1, 32).select(F.lit(hot_key).cast("string").alias("key"), F.lit(1).alias("left"))
     other = local_table(spark, [("hot", 2)], schema_of(key=STRING, right=INT))
-    merged = merge_after_probe([copies, other], 1_000, 0.01).where(F.col("left") == 1)
+    merged = outer_merge([copies, other], ["key"], 1_000).where(F.col("left") == 1)
     per_task = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 64_000
     assert max(per_task) < 64_000 / 3
 
 
 def test_a_key_that_is_hot_in_two_tables_is_copied_far_less_often_than_it_multiplies(spark):
-    probes = [spark.range(rows).select(F.lit("hot").alias("key")) for rows in (2_000, 20_000)]
-    assert_same_rows(find_hot_keys(probes, ["key"], 1.0, rows_per_cell=10_000), [("hot", 200, 1)])
+    stacked = spark.range(22_003).selectExpr("'hot' AS key", "int(id >= 2000) + int(id >= 22000) AS _table")
+    assert rows_of(find_hot_keys(stacked, ["key"], 4, rows_per_cell=30_000)) == [("hot", [20, 200, 1, 1])]
 
 
 @pytest.fixture
@@ -267,8 +263,8 @@ def test_splitting_crowded_buckets_loses_no_pair(spark):
 
 
 @pytest.mark.parametrize("count", [0, 1, 4, 9_000])
-def test_neighbours_are_distinct_and_nearly_always_the_nearest(spark, settings, count):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1_000})
+def test_neighbours_are_distinct_and_nearly_always_the_nearest(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "SLICE_ROWS", 1_000)
     points = np.random.default_rng(8).normal(size=(count, 4))
     points[: count // 3] = 0.5
     points[-1:] = 1e3
@@ -288,3 +284,17 @@ def test_neighbours_are_distinct_and_nearly_always_the_nearest(spark, settings,
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     true_reach = [np.partition(np.linalg.norm(points - point, axis=1), k)[k] for point in points]
     assert sum(distance <= true_reach[own] + 1e-9 for own, _, _, distance in found) >= 0.95 * len(found)
+
+
+def test_neighbours_are_found_across_slices_whatever_the_partitioning(spark, settings, monkeypatch, many_partitions):
+    monkeypatch.setattr(neighbours, "SLICE_ROWS", 50)
+    line = spark.range(9_000).selectExpr("id", "id / 1000 + pow(id / 9000, 2) AS x", "0.0d AS y")
+    for partitions in (1, 7):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        found = nearest_neighbours(line, ["x", "y"], k=1, curves=1, reach=4).select("id", "neighbour")
+        assert_same_rows(found, [(number, abs(number - 1)) for number in range(9_000)])
+
+
+def test_rows_are_numbered_without_gaps_over_many_tasks(spark, many_partitions):
+    numbered = number_rows(spark.range(0, 5_000, 1, 4), [F.desc("id")], "place")
+    assert_same_rows(numbered, [(number, 5_000 - number) for number in range(5_000)])
