@@ -19,9 +19,10 @@ def normalize_title(title: Column) -> Column:
 
     Trimming comes before deleting, so ``"Up !"`` gives ``"up "``, and ``"!!!"`` the empty string.
     """
-    lowered = F.lower(title)
+    # Beyond ASCII, a plain ``lower`` follows the JVM's locale. Under this collation it follows Unicode's rules.
+    lowered = F.collate(F.lower(F.collate(title, "UNICODE")), "UTF8_BINARY")
     stripped = F.regexp_replace(F.btrim(lowered, F.lit(_PADDING)), _PUNCTUATION, "")
-    key = F.when(title.rlike(_PLAIN_TITLE), lowered).otherwise(F.regexp_replace(stripped, r"\s+", " "))
+    key = F.when(title.rlike(_PLAIN_TITLE), F.lower(title)).otherwise(F.regexp_replace(stripped, r"\s+", " "))
     # In this shape Catalyst turns a null test on the key into one on the raw title, which reaches
     # the scan. Otherwise every such filter would run the regular expressions a second time.
     return F.when(title.isNotNull(), F.coalesce(key, F.lit("")))

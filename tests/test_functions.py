@@ -13,7 +13,7 @@ from reelmerge.functions.times import utc_date, utc_week_start
 from reelmerge.operators.frames import local_table
 from reelmerge.schemas import DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from tests import brute_force
-from tests.support import at
+from tests.support import at, rows_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "not_ansi"])
@@ -149,3 +149,13 @@ def test_days_and_weeks_are_in_utc(spark, settings):
         ("2026-03-09", "2026-03-09"),
         ("1969-12-31", "1969-12-29"),
     ]
+
+
+def test_title_keys_do_not_depend_on_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual, titles = locale.getDefault(), spark.sql("VALUES ('IRIS É'), ('IRIS'), ('IRIS!')")
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert rows_of(titles.select(normalize_title(F.col("col1")))) == [("iris é",), ("iris",), ("iris",)]
+    finally:
+        locale.setDefault(usual)
