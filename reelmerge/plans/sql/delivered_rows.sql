@@ -12,9 +12,9 @@ FROM csv_records
 WHERE feed IN ('critics', 'box_domestic', 'box_international', 'financials')
 UNION ALL BY NAME
 SELECT delivery_date, file_id, 'audience' AS feed,
-       CASE WHEN json_type(o, 'title') NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN o ->> 'title' END AS raw_title,
-       CASE WHEN json_type(o, 'year') NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN o ->> 'year' END AS raw_year,
+       o ->> 'title' AS raw_title, o ->> 'year' AS raw_year,
        CASE WHEN json_type(o, 'audience_avg') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              OR (o ->> 'audience_avg') IN ('NaN', 'Infinity', '+Infinity', '-Infinity', '+INF', '-INF')
             THEN (o ->> 'audience_avg')::DOUBLE END AS audience_avg_score,
        CASE WHEN json_type(o, 'audience_count') IN ('BIGINT', 'UBIGINT')
             THEN try_cast(o ->> 'audience_count' AS BIGINT) END AS total_audience_ratings,

@@ -12,7 +12,10 @@ WITH listed AS (
 ), ends AS (
     SELECT file_id, min(characters)::BIGINT AS last FROM depths WHERE depth = 0 AND token IN (']', '}') GROUP BY file_id
 ), parsed AS (
-    SELECT file_id, delivery_date, body, body[last + 1:] AS remainder, try_cast(body[:last] AS JSON) AS value
+    -- DuckDB takes a bare NaN or infinity, which is not JSON.
+    SELECT file_id, delivery_date, body, body[last + 1:] AS remainder,
+           CASE WHEN NOT regexp_matches(regexp_replace(body[:last], '(?s)"(?:[^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')
+                THEN try_cast(body[:last] AS JSON) END AS value
     FROM audience_files LEFT JOIN ends USING (file_id)
 ), elements AS (
     SELECT *, CASE json_type(value) WHEN 'OBJECT' THEN [value] WHEN 'ARRAY' THEN json_extract(value, '$[*]') END AS items

@@ -10,10 +10,14 @@ from reelmerge.operators.frames import union_tagged
 from reelmerge.plans.unify import conform
 from reelmerge.schemas import CSV_FEEDS, FEEDS, FIRST_FILM_YEAR, STRING
 from reelmerge.sources import folders
-from reelmerge.sources.deliveries import Deliveries, data_lines, is_blank_json, with_audience_records, with_csv_fields
-
-# A whole field in double quotes, within which a backslash escapes the next character.
-_QUOTED_FIELD = r'(?s)(?<![^,])"(?:[^"\\]++|\\.)*+"'
+from reelmerge.sources.deliveries import (
+    QUOTED_FIELD,
+    Deliveries,
+    data_lines,
+    is_blank_json,
+    with_audience_records,
+    with_csv_fields,
+)
 
 
 def _by_feed(values: dict[str, Column]) -> Column:
@@ -36,7 +40,7 @@ def malformed_lines(csv_lines: DataFrame) -> DataFrame:
         .when(F.col("field_count") > expected, "too_many_fields")
         .when(F.greatest(*bad_numbers), "bad_number")
     )
-    separators = F.regexp_replace("line_text", f"{_QUOTED_FIELD}|[^,]+", "")
+    separators = F.regexp_replace("line_text", f"(?s)(?<![^,]){QUOTED_FIELD}|[^,]+", "")
     return (
         lines.withColumn("field_count", F.length(separators) + 1)
         .select(*csv_lines.columns, "field_count", reason.alias("reason"))

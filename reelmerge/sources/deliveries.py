@@ -11,12 +11,15 @@ from reelmerge.functions.casts import strict_amount
 from reelmerge.schemas import AUDIENCE, CSV_FEEDS, FEEDS, STRING, Feed
 from reelmerge.sources.tables import Feeds, read_table
 
-# Spark's CSV parser throws on a line with more fields than this, even in its tolerant mode.
-_MAX_CSV_FIELDS = 1 << 18
+# A field in double quotes, within which a backslash escapes the next character.
+QUOTED_FIELD = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's CSV parser throws on a line of more than 20,480 fields, even in its tolerant mode. A line
+# that is long enough for that loses its surplus fields beforehand.
+_LONG_LINE = 20_000
 
-# Names of audience fields whose value has the wrong JSON type and that Spark's parser would
-# coerce all the same: booleans, arrays and objects into text, and a quoted "NaN" into a double.
-_MISTYPED_FIELD_NAME = r'"(?:title|year)"(?=\s*:\s*[tf\[{])|"audience_avg"(?=\s*:\s*")'
+# Spark's parser takes single quotes and a bare NaN, which are not JSON.
+_STANDARD_QUOTES = {"allowSingleQuotes": "false"}
+_STANDARD_JSON = {**_STANDARD_QUOTES, "allowNonNumericNumbers": "false"}
 
 
 def data_lines(csv_lines: DataFrame) -> DataFrame:
@@ -27,7 +30,10 @@ def data_lines(csv_lines: DataFrame) -> DataFrame:
 def with_csv_fields(lines: DataFrame, names: list[str]) -> DataFrame:
     """Split ``line_text`` into text columns by position. Missing and empty fields are null."""
     schema = ", ".join(f"{name} string" for name in names)
-    fields = F.from_csv("line_text", schema, {"maxColumns": str(_MAX_CSV_FIELDS)})
+    field = f"(?:{QUOTED_FIELD})?+[^,]*+"
+    wanted_fields = F.regexp_extract("line_text", rf"(?s)\A{field}(?:,{field}){{0,{len(names)}}}", 0)
+    line = F.when(F.octet_length("line_text") > _LONG_LINE, wanted_fields).otherwise(F.col("line_text"))
+    fields = F.from_csv(line, schema)
     # A generator keeps later filters and projections from each parsing the line again.
     return lines.select("*", F.inline(F.array(fields)))
 
@@ -51,10 +57,13 @@ def is_blank_json() -> Column:
 def with_audience_records(audience_files: DataFrame) -> DataFrame:
     """Add ``records``, the objects of each file's first JSON value; null if that value is unreadable.
 
-    Fields bind by exact name, and a missing or mistyped field is null.
+    Fields bind by exact name. A missing or mistyped one is null, but a title or year of any type
+    becomes its JSON text, and a score may be a quoted "NaN" or infinity.
     """
-    body = F.regexp_replace("body", _MISTYPED_FIELD_NAME, '""')
-    parsed = F.from_json(body, T.ArrayType(AUDIENCE.schema))
+    # The option that refuses a bare NaN also blanks a quoted one, so the few such files are parsed twice.
+    may_be_lax = F.col("body").contains("NaN") | F.col("body").contains("INF") | F.col("body").contains("Infinity")
+    is_lax = F.when(may_be_lax, F.from_json("body", "array<struct<title: string>>", _STANDARD_JSON).isNull())
+    parsed = F.when(~is_lax.eqNullSafe(True), F.from_json("body", T.ArrayType(AUDIENCE.schema), _STANDARD_QUOTES))
     all_objects = F.forall("records", lambda record: record.isNotNull())
     return audience_files.withColumn("records", F.explode(F.array(parsed))).withColumn(
         "records", F.when(all_objects, F.col("records"))

@@ -21,7 +21,9 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
     """Read a CSV file, or a folder of them, binding columns by position and skipping the header.
 
     Short lines are padded with nulls, extra fields are dropped, and a field that does not fit its
-    type is null. ``options`` go to Spark's reader; ``mode="FAILFAST"`` makes it strict.
+    type is null. ``options`` go to Spark's reader; ``mode="FAILFAST"`` makes it strict. That reader
+    fails on a line of more than ``maxColumns`` fields, 20,480 by default. Landed deliveries have no
+    such limit.
     """
     return spark.read.schema(schema).options(**{"header": True, **options}).csv(path)
 

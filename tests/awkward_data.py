@@ -137,6 +137,7 @@ def _audience_files() -> list[tuple]:
         {"Title": "Cased", "year": 2001, "audience_count": MAX + 1, "panel": {"title": "Inner", "year": [1]}},
         {"title": True, "year": {"value": 2001}, "audience_avg": [1], "domestic_gross": MIN},
         {"title": 'Say "title": [', "year": 1887},
+        {"title": "Infinity", "year": 2001, "audience_avg": "-INF"},
         {},
     ]
     array, one = json.dumps(records, indent=2), json.dumps(records[0])
@@ -154,6 +155,8 @@ def _audience_files() -> list[tuple]:
         f"[{one}, null]",
         "7",
         "null",
+        "[{'title': 'Single Quotes', 'year': 2001}]",
+        '[{"title": "Bare", "year": 2001, "audience_avg": NaN}]',
     ]
     bodies = {2: sound, 3: sound[:1], 4: sound, 5: sound[1:], 6: sound + broken, 8: sound, 9: broken}
     files = [(datetime.date(2026, 3, day), body) for day, texts in bodies.items() for body in texts]
