@@ -1,5 +1,9 @@
 """Folder listings on any file system that Spark can reach. Nothing here changes a file."""
 
+from collections.abc import Sequence
+from contextlib import closing
+from itertools import islice
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -37,6 +41,21 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
+def parquet_layouts(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """One of ``paths`` for each distinct schema among them, by the footer of each folder's first file."""
+    file_system, _ = _resolve(spark, paths[0])
+    apache, settings = spark._jvm.org.apache, file_system.getConf()
+    hadoop_path, parquet, util = apache.hadoop.fs.Path, apache.parquet, apache.parquet.hadoop.util
+    data_files, input_file = util.HiddenFileFilter.INSTANCE, util.HadoopInputFile.fromStatus
+    open_reader, options = parquet.hadoop.ParquetFileReader.open, parquet.HadoopReadOptions.builder(settings).build()
+    layouts = {}
+    for path in paths:
+        for status in islice(file_system.listStatus(hadoop_path(path), data_files), 1):
+            with closing(open_reader(input_file(status, settings), options)) as reader:
+                layouts.setdefault(reader.getFileMetaData().getSchema().toString(), path)
+    return list(layouts.values())
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a ``replacing_writer`` wrote the folder to the end."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -4,10 +4,11 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmerge.operators.contract import enforce_contract
 from reelmerge.operators.frames import local_table
-from reelmerge.schemas import FILMS, INT, STRING, schema_of
+from reelmerge.schemas import FILMS, STRING, schema_of
 from reelmerge.sources import folders
 from reelmerge.workspace import new_folder
 
@@ -83,7 +84,7 @@ def read_table(spark: SparkSession, path: str, years: Iterable[int] | None = Non
 
     Raises:
         FileNotFoundError: if nothing was ever published at ``path``. An empty table is no error.
-        ContractError: if the stored columns are not the declared ones.
+        ContractError: if the columns of any of these years are not the declared ones.
     """
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"no table is published at {path}")
@@ -94,6 +95,7 @@ def read_table(spark: SparkSession, path: str, years: Iterable[int] | None = Non
     if not stored:
         return local_table(spark, [], FILMS)
     paths = [f"{path}/year={year}" for year in stored]
-    # The schema comes from the files: reading with the declared one would hide a missing column.
-    schema = spark.read.parquet(paths[0]).schema.add("year", INT)
-    return enforce_contract(spark.read.schema(schema).option("basePath", path).parquet(*paths), FILMS)
+    # Reading with the declared schema, or with a merged one, would hide a column that one year lacks.
+    for example in folders.parquet_layouts(spark, paths):
+        enforce_contract(spark.read.parquet(example).withColumn("year", F.lit(0)), FILMS)
+    return spark.read.schema(FILMS).option("basePath", path).parquet(*paths).select(*FILMS.names)
