@@ -1,4 +1,4 @@
-"""Apply the providers' updates to a published table of film rows, rewriting only the years they touch.
+"""Apply the providers' updates to a published table of film rows, rewriting only the years they change.
 
 Updates state absolute values, so applying the same ones again changes nothing. The table keeps
 no update times: pass all updates since it was built, not just the newest arrivals.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmerge.functions.keys import film_key
 from reelmerge.functions.measures import finite
 from reelmerge.plans.updates import grosses_in_force, latest, usable_audience_updates, usable_box_updates
-from reelmerge.schemas import KEY, MARKETS
+from reelmerge.schemas import FILMS, KEY, MARKETS, MEASURES
 from reelmerge.sources import published
 from reelmerge.workspace import checkpoint
 
@@ -22,18 +22,13 @@ def upsert_box_updates(box_updates: DataFrame, path: str) -> None:
     _upsert(grosses_in_force(usable_box_updates(box_updates)), path, _apply_box_changes)
 
 
-def _apply_box_changes(films: DataFrame, changes: DataFrame) -> DataFrame:
+def _apply_box_changes(films: DataFrame) -> DataFrame:
     has_figure = F.coalesce(*[F.col(market)["value"] for market in MARKETS]).isNotNull()
     grosses = {
         f"{market}_gross": F.when(F.col(market).isNull(), F.col(f"{market}_gross")).otherwise(F.col(market)["value"])
         for market in MARKETS
     }
-    return (
-        films.withColumn("_stored", F.lit(True))
-        .join(changes, list(KEY), "full")
-        .where(F.col("_stored") | has_figure)
-        .withColumns(grosses)
-    )
+    return films.where(F.col("_stored").isNotNull() | has_figure).withColumns(grosses)
 
 
 def upsert_audience_updates(audience_updates: DataFrame, box_domestic: DataFrame, path: str) -> None:
@@ -61,18 +56,25 @@ def upsert_audience_updates(audience_updates: DataFrame, box_domestic: DataFrame
         .withColumn("new_domestic_gross", F.when(F.col("_outranked").isNull(), F.col("new_domestic_gross")))
         .drop("_outranked")
     )
+    updated = {name: F.coalesce(f"new_{name}", name) for name in reported}
+    _upsert(changes, path, lambda films: films.withColumns(updated))
 
-    def apply(films: DataFrame, changes: DataFrame) -> DataFrame:
-        updated = {name: F.coalesce(f"new_{name}", name) for name in reported}
-        return films.join(changes, list(KEY), "full").withColumns(updated)
-
-    _upsert(changes, path, apply)
 
+def _upsert(changes: DataFrame, path: str, apply: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the years in which a film comes out different. Both sides have one row per film, so no key is hot.
 
-def _upsert(changes: DataFrame, path: str, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Rewrite the years of ``changes``. Both sides have one row per film, so their join has no hot key."""
-    published.finish_rewrite(changes.sparkSession, path)
+    ``apply`` gets each of ``changes`` beside the film's stored measures, with ``_stored`` null for a new film.
+    """
+    spark, measures = changes.sparkSession, F.struct(*MEASURES)
+    published.finish_rewrite(spark, path)
     changes = checkpoint(changes)
-    years = [row.year for row in changes.select("year").distinct().collect()]
-    films = published.read_table(changes.sparkSession, path, years)
-    published.rewrite_years(apply(films, changes), path)
+    stored = published.read_table(spark, path, _years_of(changes)).withColumn("_stored", measures)
+    updated = apply(changes.join(stored, list(KEY), "left"))
+    changed = checkpoint(updated.where(~measures.eqNullSafe(F.col("_stored"))).select(*FILMS.names))
+    if years := _years_of(changed):
+        unchanged = published.read_table(spark, path, years).join(changed, list(KEY), "anti")
+        published.rewrite_years(unchanged.unionByName(changed), path)
+
+
+def _years_of(films: DataFrame) -> list[int]:
+    return [row.year for row in films.select("year").distinct().collect()]
