@@ -1,22 +1,27 @@
 """What changes from one delivery to the next, and the history of every film's record.
 
-The history is stored as one folder per load, ``loaded_through=<date>``. A load holds the versions
-that it closed and all that are still open, and never changes an earlier load. The history is the
-closed versions of all finished loads plus the open versions of the last one.
+The history is stored as one folder per load, which never changes an earlier one. A load holds the
+versions that it closed, all that are still open, and last the dates that it took in. It works the
+history out again from the first of those dates on, so a delivery that is completed late finds its
+place, and the versions that earlier loads closed from that date on no longer count.
 """
 
 import datetime
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelmerge.operators.frames import local_table
+from reelmerge.operators.frames import local_table, union_all
 from reelmerge.plans.films import film_rows
 from reelmerge.schemas import DATE, FILMS, KEY, MEASURES, schema_of
 from reelmerge.sources import folders
 from reelmerge.sources.deliveries import Deliveries
+from reelmerge.sources.loads import Loads, finish_load, finished_loads
 
 HISTORY = StructType(
     [*FILMS[: len(KEY)], StructField("valid_from", DATE), StructField("valid_to", DATE), *FILMS[len(KEY) :]]
@@ -87,33 +92,56 @@ def _versions(films: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
     )
 
 
-def _loads(spark: SparkSession, path: str) -> list[datetime.date]:
-    return sorted(map(datetime.date.fromisoformat, folders.finished_partitions(spark, path, "loaded_through")))
-
-
-def _read_loads(spark: SparkSession, path: str, loads: Sequence[datetime.date], is_open: bool) -> DataFrame:
-    paths = [f"{path}/loaded_through={date}/is_open={str(is_open).lower()}" for date in loads]
+def _read_load(spark: SparkSession, path: str, loads: Iterable[int], is_open: bool) -> DataFrame:
+    paths = [f"{path}/load={load}/versions/is_open={str(is_open).lower()}" for load in loads]
     paths = [folder for folder in paths if folders.exists(spark, folder)]
     return spark.read.schema(HISTORY).parquet(*paths) if paths else local_table(spark, [], HISTORY)
 
 
+def _read_versions(spark: SparkSession, path: str, loads: Loads) -> tuple[DataFrame, DataFrame]:
+    """The closed versions and the open ones."""
+    reached = dict(zip(sorted(loads), accumulate((max(loads[load]) for load in sorted(loads)), max)))
+    by_end, end = defaultdict(list), datetime.date.max
+    for load in sorted(loads, reverse=True):
+        # Only a later load that went back in time can have replaced what this one closed.
+        by_end[end if end < reached[load] else datetime.date.max].append(load)
+        end = min(end, *loads[load])
+    closed = [_read_load(spark, path, some, False).where(F.col("valid_to") < end) for end, some in by_end.items()]
+    return union_all([local_table(spark, [], HISTORY), *closed]), _read_load(spark, path, sorted(loads)[-1:], True)
+
+
 def load_history(deliveries: Deliveries, path: str) -> None:
-    """Extend the history at ``path`` by the complete deliveries that are newer than its last load."""
+    """Take the complete deliveries that the history at ``path`` lacks into it, whatever their dates."""
     spark = deliveries.spark
-    last_load = _loads(spark, path)[-1:]
-    dates = (deliveries.after(*last_load) if last_load else deliveries).complete_dates()
-    if not dates:
+    loads = finished_loads(spark, path)
+    loaded = sorted(date for dates in loads.values() for date in dates)
+    new = sorted(set(deliveries.complete_dates()) - set(loaded))
+    if not new:
         return
-    films = snapshots(deliveries, dates).withColumn("valid_from", F.col("delivery_date"))
-    if last_load:
-        # The open versions stand in for the last delivery that was loaded.
-        still_open = _read_loads(spark, path, last_load, is_open=True).drop("valid_to")
-        films = films.unionByName(still_open.withColumn("delivery_date", F.lit(*last_load)))
-    versions = _versions(films, last_load + dates).withColumn("is_open", F.col("valid_to").isNull())
-    folders.replacing_writer(versions).partitionBy("is_open").parquet(f"{path}/loaded_through={dates[-1]}")
+    # The stored versions stand in for the deliveries that were loaded, from the one before the first new one.
+    replayed = loaded[max(0, bisect_left(loaded, new[0]) - 1) :]
+    films = snapshots(deliveries, new).withColumn("valid_from", F.col("delivery_date"))
+    if replayed:
+        closed, still_open = _read_versions(spark, path, loads)
+        stored = still_open.union(closed.where(F.col("valid_to") > replayed[0])) if replayed[1:] else still_open
+        films = films.unionByName(_on_dates(stored, replayed))
+    versions = _versions(films, sorted(replayed + new)).withColumn("is_open", F.col("valid_to").isNull())
+    load = max(loads, default=0) + 1
+    folders.replacing_writer(versions).partitionBy("is_open").parquet(f"{path}/load={load}/versions")
+    finish_load(spark, path, load, new)
+
+
+def _on_dates(versions: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
+    """The film rows that were valid on each date. Those of the first date keep their ``valid_from``."""
+    date = F.col("delivery_date")
+    return (
+        versions.withColumn("delivery_date", F.explode(F.lit(list(dates))))
+        .where((F.col("valid_from") <= date) & (F.col("valid_to").isNull() | (date < F.col("valid_to"))))
+        .withColumn("valid_from", F.when(date == dates[0], F.col("valid_from")).otherwise(date))
+        .drop("valid_to")
+    )
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Every version of every film, valid from ``valid_from`` up to but excluding ``valid_to``."""
-    loads = _loads(spark, path)
-    return _read_loads(spark, path, loads, is_open=False).union(_read_loads(spark, path, loads[-1:], is_open=True))
+    return union_all(_read_versions(spark, path, finished_loads(spark, path)))
