@@ -9,7 +9,7 @@ from reelmerge.matching import matcher
 from reelmerge.models.linear import LinearModel
 from reelmerge.operators.frames import union_tagged
 from reelmerge.operators.graph import follow_to_end
-from reelmerge.operators.spelling import nearest_spellings
+from reelmerge.operators.spelling import close_spellings
 from reelmerge.plans.films import FEED_BITS, collapse_films, film_keys
 from reelmerge.plans.unify import conform_feeds
 from reelmerge.schemas import KEY
@@ -18,24 +18,22 @@ from reelmerge.workspace import materialize
 
 # A wrong link mixes two films' figures, which is worse than leaving one film split.
 MIN_PROBABILITY = 0.7
-# An edition's name, such as "extended cut", adds up to this many words to a title.
-MAX_ENDING_WORDS = 2
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """A few possible counterparts per orphan, each a key that the orphan's own feed does not list.
+    """The possible counterparts of each orphan, each a key that the orphan's own feed does not list.
 
-    For its own year and both neighbours, an orphan gets the nearest spelling, and the titles that
-    equal its own without the last words.
+    For its own year and both neighbours, an orphan gets the spellings within two edits, and the
+    titles that equal its own without any number of its last words.
     """
     film = F.struct((-F.col("feed_count")).alias("standing"), *KEY)
     text = F.array_join("words", "")
-    # Of keys with the same relaxed title, the one that most feeds list speaks for all.
+    # Of keys with the same relaxed title, the one that links lead to speaks for all.
     vacancies = materialize(
         keys.withColumn("feed_bit", F.explode(F.lit(list(FEED_BITS.values()))))
         .where(F.col("feed_mask").bitwiseAND(F.col("feed_bit")) == 0)
         .groupBy("feed_bit", F.col("year").cast("bigint").alias("year"), text.alias("text"))
-        .agg(F.min(film).alias("target")),
+        .agg(F.min(_precedence(film))["film"].alias("target")),
         "vacancies",
     )
     near_years = F.sequence(F.col("year").cast("bigint") - 1, F.col("year").cast("bigint") + 1)
@@ -47,9 +45,10 @@ def _candidates(keys: DataFrame) -> DataFrame:
         F.explode(near_years).alias("year"),
     )
     group = ["feed_bit", "year"]
-    respelt = orphans.join(nearest_spellings(orphans, vacancies, group), [*group, "text"])
-    kept_words = F.explode(F.array(*[F.array_size("words") - count for count in range(1, MAX_ENDING_WORDS + 1)]))
-    shortened = orphans.withColumn("kept", kept_words).where(F.col("kept") > 0)
+    preference = _precedence(F.col("target")).dropFields("film")
+    spellings = close_spellings(orphans, vacancies.withColumn("preference", preference), group)
+    respelt = orphans.join(spellings.select(*group, "text", "match").distinct(), [*group, "text"])
+    shortened = orphans.withColumn("kept", F.explode(F.sequence(F.lit(0), F.array_size("words") - 1))).where("kept > 0")
     wanted = respelt.select("orphan", *group, F.col("match").alias("text")).union(
         shortened.select("orphan", *group, F.array_join(F.slice("words", 1, F.col("kept")), ""))
     )

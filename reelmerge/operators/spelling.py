@@ -30,12 +30,28 @@ def nearest_spellings(
     The result has the ``groups`` columns, ``text``, ``match`` and ``distance``. Ties go to the
     smallest match. Edits are insertions, deletions and substitutions of code points.
     """
+    return (
+        close_spellings(probes, targets.withColumn("preference", F.lit(0)), groups, small_block)
+        .groupBy(*groups, "text")
+        .agg(F.min(F.struct("distance", "match")).alias("best"))
+        .select(*groups, "text", "best.match", "best.distance")
+    )
+
+
+def close_spellings(
+    probes: DataFrame, targets: DataFrame, groups: Sequence[str], small_block: int = SMALL_BLOCK
+) -> DataFrame:
+    """Each probe ``text`` with every target of its group within two edits, some of them more than once.
+
+    Targets that differ from a probe in all that is left of them are interchangeable, and can be very
+    many. The one with the least ``preference``, and then the smallest text, stands for them all.
+    """
     length = F.length("text")
     lengths_in_reach = F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length + MAX_EDITS)
     # `rest` is what remains of a text, and `width` the length of the targets' rest in its block.
     rows = union_all(
         [
-            targets.select(*groups, "text", F.lit(True).alias("is_target"), length.alias("width")),
+            targets.select(*groups, "text", "preference", F.lit(True).alias("is_target"), length.alias("width")),
             probes.select(*groups, "text", F.lit(False).alias("is_target"), F.explode(lengths_in_reach).alias("width")),
         ]
     ).withColumns({"rest": F.col("text"), "block": F.xxhash64(*groups, "width")})
@@ -55,9 +71,6 @@ def nearest_spellings(
         _pairs(union_all(settled), groups)
         .withColumn("distance", F.explode(F.array(distance)))
         .where(F.col("distance") >= 0)
-        .groupBy(*groups, "text")
-        .agg(F.min(F.struct("distance", "match")).alias("best"))
-        .select(*groups, "text", "best.match", "best.distance")
     )
 
 
@@ -84,11 +97,12 @@ def _cut_out_segments(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     all_cuts = F.when(F.col("is_target"), cuts([0])).otherwise(cuts(range(-MAX_EDITS, MAX_EDITS + 1)))
     return (
-        rows.select(*groups, "text", "is_target", "width", "rest", "block", F.inline(all_cuts))
+        rows.select(*groups, "text", "preference", "is_target", "width", "rest", "block", F.inline(all_cuts))
         .where(plausible & (at >= 0) & (at + size <= F.length("rest")))
         .select(
             *groups,
             "text",
+            "preference",
             "is_target",
             (width - size).alias("width"),
             F.overlay("rest", F.lit(""), at + 1, size).alias("rest"),
@@ -111,8 +125,9 @@ def _with_block_sizes(rows: DataFrame, groups: Sequence[str], small_block: int)
 def _pairs(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each probe with the targets of its block."""
     block = [*groups, "block"]
-    targets = blocks.where("is_target").select(*block, "exhausted", F.col("text").alias("match"))
-    # Where every remaining character is edited, one target is as far as another and the smallest wins.
-    smallest = targets.where("exhausted").groupBy(*block).agg(F.min("match").alias("match"))
-    targets = targets.where(~F.col("exhausted")).drop("exhausted").unionByName(smallest)
+    targets = blocks.where("is_target").select(*block, "exhausted", "preference", F.col("text").alias("match"))
+    # Where every remaining character is edited, one target is as far as another.
+    preferred = F.min(F.struct("preference", "match"))["match"]
+    interchangeable = targets.where("exhausted").groupBy(*block).agg(preferred.alias("match"))
+    targets = targets.where(~F.col("exhausted")).drop("exhausted", "preference").unionByName(interchangeable)
     return blocks.where(~F.col("is_target")).select(*block, "text").join(targets, block).drop("block")
