@@ -78,7 +78,7 @@ def alert_on_gross_drops(box_updates: DataFrame, folder: str, below_percent: int
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = log.append(batch, batch_id)
-        updates = _since_first_change(log.read_around(arrived), _first_changes(arrived, series), series)
+        updates = _since_first_change(log.read_around(arrived, batch_id), _first_changes(arrived, series), series)
         updates = updates.withColumn("figure", F.struct("update_id", "gross"))
         judged = (
             with_last_before(updates, series, UPDATE_ORDER, {"previous": "figure"})
@@ -98,7 +98,7 @@ def film_costs(financials: DataFrame) -> DataFrame:
 
 
 def break_even_table(spark: SparkSession, folder: str) -> LiveTable:
-    return LiveTable(spark, f"{folder}/alerts", BREAK_EVENS, KEY)
+    return LiveTable(spark, f"{folder}/alerts", BREAK_EVENS, KEY, sorted_by="year")
 
 
 def alert_on_break_even(box_updates: DataFrame, financials: DataFrame, folder: str) -> DataStreamWriter:
@@ -113,13 +113,13 @@ def alert_on_break_even(box_updates: DataFrame, financials: DataFrame, folder: s
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = log.append(batch, batch_id)
         # An alert from before the batch's first change stands, and ends the search for that film.
-        alerted = alerts.read(before=batch_id).select(*KEY, F.col("sent_at").alias("alerted_at"))
+        alerted = alerts.read_span(arrived, batch_id).select(*KEY, F.col("sent_at").alias("alerted_at"))
         changes = (
             _first_changes(arrived, KEY)
             .join(alerted, list(KEY), "left")
             .where(F.col("alerted_at").isNull() | (F.col("alerted_at") >= F.col("changed_from")))
         )
-        updates = _since_first_change(log.read_around(arrived), changes, KEY).withColumns(own_market)
+        updates = _since_first_change(log.read_around(arrived, batch_id), changes, KEY).withColumns(own_market)
         filled = with_last_before(updates, KEY, UPDATE_ORDER, {f"earlier_{market}": market for market in MARKETS})
         first_cover = (
             look_up(filled.withColumn("worldwide", worldwide), costs, KEY)
@@ -153,7 +153,7 @@ def _with_confirmation(reports: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def unconfirmed_table(spark: SparkSession, folder: str) -> LiveTable:
-    return LiveTable(spark, f"{folder}/alerts", UNCONFIRMED, ["update_id"])
+    return LiveTable(spark, f"{folder}/alerts", UNCONFIRMED, ["update_id"], sorted_by="sent_at")
 
 
 def alert_on_unconfirmed_grosses(audience_updates: DataFrame, box_updates: DataFrame, folder: str) -> DataStreamWriter:
@@ -163,14 +163,15 @@ def alert_on_unconfirmed_grosses(audience_updates: DataFrame, box_updates: DataF
         "day", periods_since_epoch("sent_at", DAY)
     )
     spark = box_updates.sparkSession
-    log, alerts = BatchLog(spark, f"{folder}/log", updates.schema), unconfirmed_table(spark, folder)
+    log, alerts = BatchLog(spark, f"{folder}/log", updates.schema, "day"), unconfirmed_table(spark, folder)
     is_report = F.col("audience_gross").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = log.append(batch, batch_id)
-        reports = arrived.where(is_report)
-        new = _with_confirmation(reports, log.read_span(reports, "day", margin=1).where(~is_report))
-        cleared = _with_confirmation(alerts.read(before=batch_id), arrived.where(~is_report)).where("confirmed")
+        reports, confirming = arrived.where(is_report), arrived.where(~is_report)
+        new = _with_confirmation(reports, log.read_span(reports, batch_id + 1, margin=1).where(~is_report))
+        in_reach = alerts.read_span(confirming, batch_id, margin=F.expr("INTERVAL 25 HOURS"))
+        cleared = _with_confirmation(in_reach, confirming).where("confirmed")
         alerts.upsert(new.union(cleared).distinct(), batch_id, remove=F.col("confirmed"))
 
     return for_each_batch(updates, folder, process)

@@ -33,14 +33,14 @@ def track_hourly_health(sources: Mapping[str, DataFrame], folder: str) -> DataSt
         (delay_micros() > HOUR).alias("is_late"),
     ]
     arrivals = union_tagged({name: updates.select(*columns) for name, updates in sources.items()}, "source")
-    log = BatchLog(arrivals.sparkSession, f"{folder}/log", arrivals.schema)
+    log = BatchLog(arrivals.sparkSession, f"{folder}/log", arrivals.schema, "hour")
     table = health_table(arrivals.sparkSession, folder)
     hour = ["source", "hour"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = log.append(batch, batch_id).select(*hour).distinct()
         hours = (
-            look_up(log.read_span(touched, "hour"), touched, hour, "semi")
+            look_up(log.read_span(touched, batch_id + 1), touched, hour, "semi")
             .distinct()
             .groupBy(*hour)
             .agg(

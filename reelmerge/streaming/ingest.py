@@ -44,11 +44,11 @@ def read_records(spark: SparkSession, folder: str, outcome: str = "accepted") ->
 
 
 def update_log(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/updates", UPDATES)
+    return BatchLog(spark, f"{folder}/updates", UPDATES, "update_id")
 
 
 def update_quarantine(spark: SparkSession, folder: str) -> BatchLog:
-    return BatchLog(spark, f"{folder}/quarantine", StructType([*UPDATES, StructField("reason", STRING)]))
+    return BatchLog(spark, f"{folder}/quarantine", StructType([*UPDATES, StructField("reason", STRING)]), "update_id")
 
 
 def conform_updates(audience_updates: DataFrame, folder: str) -> DataStreamWriter:
@@ -68,7 +68,7 @@ def conform_updates(audience_updates: DataFrame, folder: str) -> DataStreamWrite
         updates = batch.dropDuplicates(["update_id"]).withColumn("reason", reason).persist()
         try:
             for log, belongs in ((usable, F.col("reason").isNull()), (unusable, F.col("reason").isNotNull())):
-                seen = log.read_span(updates, "update_id", before=batch_id)
+                seen = log.read_span(updates, before=batch_id)
                 log.append(updates.where(belongs).join(seen, "update_id", "anti"), batch_id)
         finally:
             updates.unpersist()

@@ -4,7 +4,7 @@ A batch that is run again after a stop overwrites its own folder, and readers pa
 until it is finished. A batch therefore costs as much as its own rows, not as much as the table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from reelmerge.schemas import BOOLEAN, LONG
 from reelmerge.sources import folders
 
 BATCHES_PER_SUMMARY = 16
+FAN_IN = 16
 
 
 def for_each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -28,86 +29,130 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _finished(spark: SparkSession, path: str, kind: str, before: int | None) -> list[int]:
-    stored = sorted(map(int, folders.partition_values(spark, path, kind)))
-    batches = [batch for batch in stored if before is None or batch < before]
-    # Batches run one after another, so only the last can be unfinished.
-    return batches if batches and folders.is_finished(spark, f"{path}/{kind}={batches[-1]}") else batches[:-1]
+def _finished_batches(spark: SparkSession, path: str, *kinds: str) -> int:
+    """How many batches a table holds. Only readers outside the stream need this listing."""
+    stored = [(int(batch), kind) for kind in kinds for batch in folders.partition_values(spark, path, kind)]
+    finished = (batch for batch, kind in sorted(stored)[::-1] if folders.is_finished(spark, f"{path}/{kind}={batch}"))
+    return next(finished, -1) + 1
 
 
 def _read(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
 
 
+def _write_sorted(rows: DataFrame, column: str | None, path: str) -> None:
+    """Give each file a narrow range of ``column``, so that a filter on it passes over the others."""
+    if column:
+        rows = rows.repartitionByRange(column, F.xxhash64(*rows.columns)).sortWithinPartitions(column)
+    folders.replacing_writer(rows).parquet(path)
+
+
+def within_span(rows: DataFrame, column: str, margin: Column | int | None = None) -> Column:
+    """Whether ``column`` is within the range that it has in ``rows``, give or take ``margin``. This runs a job."""
+    low, high = (F.min(column), F.max(column)) if margin is None else (F.min(column) - margin, F.max(column) + margin)
+    # As Arrow values, instants keep their zone.
+    (span,) = rows.agg(low.alias("low"), high.alias("high")).toArrow().to_pylist()
+    return F.col(column).between(F.lit(span["low"]), F.lit(span["high"]))
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table."""
+    """An append-only table that is searched by ranges of the column ``sorted_by``.
+
+    Every ``FAN_IN`` batches are also stored as one sorted folder, every ``FAN_IN`` of those as one
+    again, and so on. A reader so needs a number of folders that grows with the logarithm of the
+    batches, and works their names out from the batch's number.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
+    sorted_by: str
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        folder = f"{self.path}/batch={batch_id}"
-        folders.replacing_writer(rows.select(*self.schema.names)).parquet(folder)
-        return _read(self.spark, [folder], self.schema)
-
-    def batches(self, before: int | None = None) -> list[int]:
-        return _finished(self.spark, self.path, "batch", before)
+        folders.replacing_writer(rows.select(*self.schema.names)).parquet(self._folder(batch_id, 1))
+        size = 1
+        while (batch_id + 1) % (size * FAN_IN) == 0:
+            size *= FAN_IN
+        if size > 1:
+            first = batch_id + 1 - size
+            parts = [*self._folders(first, batch_id), self._folder(batch_id, 1)]
+            _write_sorted(_read(self.spark, parts, self.schema), self.sorted_by, self._folder(first, size))
+        return self.read(since=batch_id, before=batch_id + 1)
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The rows of all batches, or of those from ``since`` up to but excluding ``before``."""
-        paths = [f"{self.path}/batch={batch}" for batch in self.batches(before) if batch >= since]
-        return _read(self.spark, paths, self.schema)
+        before = _finished_batches(self.spark, self.path, "batch") if before is None else before
+        return _read(self.spark, list(self._folders(since, before)), self.schema)
+
+    def read_span(self, rows: DataFrame, before: int, margin: int | None = None) -> DataFrame:
+        """The rows of the batches up to ``before`` that are ``within_span`` of ``rows``."""
+        return self.read(before).where(within_span(rows, self.sorted_by, margin))
 
-    def read_span(self, rows: DataFrame, column: str, margin: int = 0, before: int | None = None) -> DataFrame:
-        """The logged rows whose ``column`` is within the range that it has in ``rows``, give or take ``margin``.
+    def _folder(self, first: int, size: int) -> str:
+        return f"{self.path}/batch={first}" if size == 1 else f"{self.path}/batches={first}-{first + size - 1}"
 
-        The bounds reach the Parquet reader, which skips the files of other periods.
-        """
-        low, high = rows.agg(F.min(column) - margin, F.max(column) + margin).first()
-        return self.read(before).where(F.col(column).between(F.lit(low), F.lit(high)))
+    def _folders(self, first: int, stop: int) -> Iterator[str]:
+        while first < stop:
+            size = 1
+            while first % (size * FAN_IN) == 0 and first + size * FAN_IN <= stop:
+                size *= FAN_IN
+            while size > 1 and not folders.is_finished(self.spark, self._folder(first, size)):
+                size //= FAN_IN
+            yield self._folder(first, size)
+            first += size
 
 
 class SequenceLog:
     """An append-only table of events that take effect per key in ``order``, which starts with a timestamp.
 
     A late event must be judged against the one before it, which can be of any age. Every few
-    batches a summary of each key's last event is stored, and stands in for all batches up to it.
-    How much a batch reads thus depends on how late it is, not on how long the stream has run.
+    batches a summary is stored that stands in for all batches up to it: each key's last event
+    before a cut-off, and all events from then on. The cut-off is the median time of the latest
+    batches, so a clock that is far ahead does not move it. How much a batch reads thus depends on
+    how late it is, not on how long the stream has run.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[str]):
-        self._events = BatchLog(spark, f"{path}/events", schema)
-        self._summaries = BatchLog(spark, f"{path}/summaries", schema)
-        self._keys, self._order = keys, order
+        self._events = BatchLog(spark, f"{path}/events", schema, order[0])
+        self._spark, self._path, self._schema, self._keys, self._order = spark, path, schema, keys, order
+        self._instant = F.unix_micros(order[0])
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's events and return them as stored."""
         stored = self._events.append(rows, batch_id)
         if (batch_id + 1) % BATCHES_PER_SUMMARY == 0:
-            events = self._from_summary(max(self._summaries.batches(before=batch_id), default=None))
-            rest = [name for name in stored.columns if name not in (*self._keys, *self._order)]
-            last = events.groupBy(*self._keys).agg(F.max(F.struct(*self._order, *rest)).alias("event"))
-            self._summaries.append(last.select(*self._keys, "event.*"), batch_id)
+            self._summarize(batch_id)
         return stored
 
-    def read_around(self, arrived: DataFrame) -> DataFrame:
+    def read_around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """At least the events from the earliest of ``arrived`` on, and each key's last one before that."""
-        instant = F.unix_micros(self._order[0])
-        summaries = self._summaries.batches()
-        earliest = arrived.agg(F.min(instant)).first()[0] if summaries else None
-        for batch in reversed(summaries):
-            if self._summary(batch).where(instant >= F.lit(earliest)).isEmpty():
-                return self._from_summary(batch)
-        return self._events.read()
-
-    def _summary(self, batch: int) -> DataFrame:
-        return self._summaries.read(since=batch, before=batch + 1)
+        earliest = arrived.agg(F.min(self._instant)).first()[0]
+        return arrived if earliest is None else self._complete_from(earliest, batch_id)
 
-    def _from_summary(self, batch: int | None) -> DataFrame:
-        return self._events.read() if batch is None else self._summary(batch).union(self._events.read(since=batch + 1))
+    def _summarize(self, batch_id: int) -> None:
+        latest = self._events.read(since=batch_id + 1 - BATCHES_PER_SUMMARY, before=batch_id + 1)
+        cutoff = latest.agg(F.percentile_approx(self._instant, 0.5)).first()[0]
+        if cutoff is None:
+            return
+        events = self._complete_from(cutoff, batch_id)
+        rest = [name for name in self._schema.names if name not in (*self._keys, *self._order)]
+        settled = events.where(self._instant < cutoff).groupBy(*self._keys)
+        last = settled.agg(F.max(F.struct(*self._order, *rest)).alias("event")).select(*self._keys, "event.*")
+        # Without rebalancing, each summary would have the files of the one before, and more.
+        summary = events.where(self._instant >= cutoff).unionByName(last).hint("rebalance")
+        folders.replacing_writer(summary).parquet(f"{self._path}/summaries/batch={batch_id}/cutoff={cutoff}")
+
+    def _complete_from(self, instant: int, batch_id: int) -> DataFrame:
+        """The newest earlier summary whose cut-off is not after ``instant``, and all batches since."""
+        for batch in reversed(range(BATCHES_PER_SUMMARY - 1, batch_id, BATCHES_PER_SUMMARY)):
+            folder = f"{self._path}/summaries/batch={batch}"
+            for cutoff in folders.finished_partitions(self._spark, folder, "cutoff"):
+                if int(cutoff) <= instant:
+                    summary = _read(self._spark, [f"{folder}/cutoff={cutoff}"], self._schema)
+                    return summary.union(self._events.read(since=batch + 1, before=batch_id + 1))
+        return self._events.read(before=batch_id + 1)
 
 
 @dataclass(frozen=True)
@@ -116,6 +161,7 @@ class LiveTable:
 
     A batch stores its changes in ``changes=<batch>``. After ``changes_per_snapshot`` of those, the
     next also stores the whole table in ``snapshot=<batch>``, so that readers need no earlier folder.
+    That is sorted by ``sorted_by``, which must never change for a key, for readers of a range of it.
     """
 
     spark: SparkSession
@@ -123,6 +169,7 @@ class LiveTable:
     schema: StructType
     keys: Sequence[str]
     changes_per_snapshot: int = 16
+    sorted_by: str | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of those for which ``remove`` holds."""
@@ -139,26 +186,31 @@ class LiveTable:
         # Only this write computes ``rows``: a stateful stream must not be evaluated twice.
         folders.replacing_writer(changes).parquet(changes_path)
         if len(later) >= self.changes_per_snapshot:
-            folders.replacing_writer(self._combine(snapshot, [*later, changes_path])).parquet(snapshot_path)
+            _write_sorted(self._combine(snapshot, [*later, changes_path]), self.sorted_by, snapshot_path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
         return self._combine(*self._current_folders(before))
 
+    def read_span(self, rows: DataFrame, before: int, margin: Column | None = None) -> DataFrame:
+        """The rows before the given batch that are ``within_span`` of ``rows``."""
+        return self._combine(*self._current_folders(before), within_span(rows, self.sorted_by, margin))
+
     def _current_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The last snapshot, if any, and the changes since."""
-        last = max(_finished(self.spark, self.path, "snapshot", before), default=None)
-        if last is None:
-            return [], []
-        later = [batch for batch in _finished(self.spark, self.path, "changes", before) if batch > last]
-        return [f"{self.path}/snapshot={last}"], [f"{self.path}/changes={batch}" for batch in later]
-
-    def _combine(self, snapshot: Sequence[str], later: Sequence[str]) -> DataFrame:
-        table = _read(self.spark, snapshot, self.schema)
+        before = _finished_batches(self.spark, self.path, "snapshot", "changes") if before is None else before
+        for last in reversed(range(before)):
+            if folders.is_finished(self.spark, f"{self.path}/snapshot={last}"):
+                later = [f"{self.path}/changes={batch}" for batch in range(last + 1, before)]
+                return [f"{self.path}/snapshot={last}"], later
+        return [], []
+
+    def _combine(self, snapshot: Sequence[str], later: Sequence[str], wanted: Column | str = "true") -> DataFrame:
+        table = _read(self.spark, snapshot, self.schema).where(wanted)
         if not later:
             return table
         schema = StructType([*self.schema, StructField("_removed", BOOLEAN), StructField("_batch", LONG)])
-        changes = _read(self.spark, later, schema)
+        changes = _read(self.spark, later, schema).where(wanted)
         newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row")).select("row.*")
         untouched = table.join(changes, list(self.keys), "anti").select(*self.schema.names)
         return untouched.union(self._kept(newest))
