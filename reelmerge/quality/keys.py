@@ -13,6 +13,7 @@ from reelmerge.plans.films import film_keys, is_in_feed, listings, only_feed
 from reelmerge.plans.unify import conform, conform_feeds, has_valid_budget
 from reelmerge.schemas import FEEDS, FINANCIALS, KEY, Feed
 from reelmerge.sources.tables import Feeds
+from reelmerge.workspace import materialize
 
 
 def title_lookup(feeds: Feeds) -> DataFrame:
@@ -46,6 +47,7 @@ def duplicate_keys(feeds: Feeds) -> DataFrame:
 
     listing = ["feed", *KEY]
     rows = union_tagged({name: with_raw_title(FEEDS[name]) for name in feeds}, "feed").where(has_complete_key())
+    rows = materialize(rows, "listings")
     version = F.struct(*[measure for name in feeds for measure in FEEDS[name].measures])
     # Counting distinct values copies each row, so the many keys that occur once are taken out first.
     repeated = rows.groupBy(*listing).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
