@@ -20,6 +20,14 @@ from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.landing import land_delivery
 from reelmerge.streaming import jobs as streaming
 
+# A job that has a parameter of one of these names offers it as an option.
+JOB_OPTIONS = {
+    "folder": {"help": "where the job keeps its tables from one run to the next"},
+    "at": {"type": datetime.datetime.fromisoformat, "help": "the run's time and zone in ISO 8601; default: now"},
+    "first": {"type": int, "help": "the first year to read"},
+    "last": {"type": int, "help": "the last year to read"},
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the ``jobs`` modules, by name."""
@@ -58,9 +66,9 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
         options = jobs.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"))
         options.add_argument("--data", required=True, help="folder with the Parquet tables")
         options.add_argument("--output", help="new folder for the result, as Parquet; without it, a few rows are shown")
-        if "folder" in inspect.signature(job).parameters:
-            options.add_argument("--folder", help="where the job keeps its tables from one run to the next")
-        options.set_defaults(action=_run_job, job=job, folder=None)
+        for option in JOB_OPTIONS.keys() & inspect.signature(job).parameters:
+            options.add_argument(f"--{option}", default=argparse.SUPPRESS, **JOB_OPTIONS[option])
+        options.set_defaults(action=_run_job, job=job)
     return parser.parse_args(argv)
 
 
@@ -79,7 +87,8 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = arguments.job(spark, arguments.data, **({"folder": arguments.folder} if arguments.folder else {}))
+    given = {option: value for option, value in vars(arguments).items() if option in JOB_OPTIONS}
+    result = arguments.job(spark, arguments.data, **given)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

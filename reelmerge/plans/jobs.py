@@ -10,18 +10,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmerge import schemas
-from reelmerge.functions.keys import has_valid_year
 from reelmerge.operators import contract
 from reelmerge.operators.frames import local_table
-from reelmerge.plans import guarded, history, publish, unify, upserts
+from reelmerge.plans import guarded, history, publish, registry, unify, upserts
 from reelmerge.plans.films import film_rows
 from reelmerge.sources import folders, published
 from reelmerge.sources.deliveries import Deliveries, parse_audience_files, parse_csv_feed
 from reelmerge.sources.tables import read_feeds, read_table
 from reelmerge.workspace import new_folder
 
-RUN_TIME = datetime.datetime(2026, 3, 7, 6, tzinfo=datetime.timezone.utc)
-
 
 def _conform(spark: SparkSession, data_dir: str, feed: schemas.Feed) -> DataFrame:
     return unify.conform(read_table(spark, data_dir, feed.name), feed)
@@ -69,7 +66,7 @@ def resolve_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_valid_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged rows whose year is known and not before the invention of cinema."""
-    return merge_providers(spark, data_dir).where(has_valid_year())
+    return unify.merge_valid_years(unify.conform_feeds(read_feeds(spark, data_dir)).values())
 
 
 def filter_valid_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +84,8 @@ def build_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify.unify(read_feeds(spark, data_dir))
 
 
-def stamp_ingestion(spark: SparkSession, data_dir: str, at: datetime.datetime | None = RUN_TIME) -> DataFrame:
-    """The unified film table with the time of the run, which is now if ``at`` is None."""
+def stamp_ingestion(spark: SparkSession, data_dir: str, at: datetime.datetime | None = None) -> DataFrame:
+    """The unified film table with the time of the run, which is now unless ``at`` is given."""
     return unify.stamp_ingestion(build_unified(spark, data_dir), at)
 
 
@@ -221,3 +218,10 @@ def film_history(spark: SparkSession, data_dir: str, folder: str | None = None)
     path = f"{folder or new_folder(spark, 'published')}/history"
     history.load_history(Deliveries.read(spark, data_dir), path)
     return history.read_history(spark, path)
+
+
+def assign_film_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A permanent integer id for every film that was ever delivered, for other tables to refer to."""
+    path = f"{folder or new_folder(spark, 'published')}/registry"
+    registry.register_films(Deliveries.read(spark, data_dir), path)
+    return registry.read_registry(spark, path)

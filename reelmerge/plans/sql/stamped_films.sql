@@ -1,2 +1,2 @@
 -- uses: unified_films
-SELECT *, TIMESTAMPTZ '2026-03-07 06:00:00+00' AS ingestion_timestamp FROM unified_films
+SELECT *, TIMESTAMPTZ '${at}' AS ingestion_timestamp FROM unified_films

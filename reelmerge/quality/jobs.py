@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmerge.plans.jobs import build_unified, one_row_per_film
-from reelmerge.quality import files, keys, sketches, values
+from reelmerge.quality import drift, files, keys, sketches, values
 from reelmerge.schemas import FEEDS
 from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.tables import read_feeds, read_table, read_updates
@@ -46,6 +46,11 @@ def delivery_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.delivery_volumes(Deliveries.read(spark, data_dir))
 
 
+def delivery_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each provider column's distribution has moved since the feed's previous delivery."""
+    return drift.value_drift(Deliveries.read(spark, data_dir))
+
+
 def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, variety, skew and length of every column of the raw feeds."""
     return values.profile_columns(read_feeds(spark, data_dir))

@@ -2,7 +2,7 @@
 
 They lie in the ``sql`` folder of each package and favour clarity over speed. A line
 ``-- uses: a, b`` makes other statements available under their names, and ``a=other`` puts
-``other`` in the place of ``a`` for all that follow.
+``other`` in the place of ``a`` for all that follow. ``${name}`` stands for a value that the caller gives.
 """
 
 import re
@@ -37,12 +37,12 @@ def _read(name: str) -> str:
     return re.sub(call, lambda found: MACROS[found[1]].format(found[2]), path.read_text(encoding="utf-8"))
 
 
-def sql_spec(name: str) -> str:
+def sql_spec(name: str, **values: object) -> str:
     """The named statement together with all that it uses, over views named after the input tables."""
     parts: dict[str, str] = {}
 
     def add(alias: str, source: str) -> None:
-        text = _read(source)
+        text = re.sub(r"\$\{(\w+)\}", lambda found: str(values[found[1]]), _read(source))
         for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
             for use in line.split(", "):
                 used, _, stand_in = use.partition("=")

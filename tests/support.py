@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmerge.operators.frames import local_table
-from reelmerge.schemas import FEEDS, TABLES
+from reelmerge.schemas import CSV_FEEDS, FEEDS, TABLES
 from reelmerge.sources.tables import Feeds
 
 Rows = Sequence[Sequence]
@@ -22,6 +22,8 @@ Rows = Sequence[Sequence]
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -39,6 +41,38 @@ def feeds_of(spark: SparkSession, **rows: Rows) -> Feeds:
     return {name: table(spark, name, rows.get(name, [])) for name in FEEDS}
 
 
+def feed_rows(*films: tuple[str, int, dict]) -> dict[str, list[tuple]]:
+    """The raw feeds that list the given titles and years with the named values, and no others."""
+    values = {
+        "critics": ["pct"],
+        "audience": ["score", "ratings"],
+        "box_domestic": ["home"],
+        "box_international": ["abroad"],
+        "financials": ["budget", "marketing"],
+    }
+    return {
+        feed: [
+            (title, str(year), *[str(known[name]) if feed == "critics" else known.get(name) for name in names])
+            for title, year, known in films
+            if known.keys() & names
+        ]
+        for feed, names in values.items()
+    }
+
+
+def delivered_rows(days: dict[int, dict[str, list[str] | None]]) -> dict[str, list[tuple]]:
+    """Deliveries by day of March 2026, from lines or JSON bodies. A feed is empty unless named, absent if None."""
+    lines, files = [], []
+    for number, feeds in days.items():
+        date = at(number).date()
+        for feed in CSV_FEEDS:
+            if feeds.get(feed, []) is not None:
+                file_id = len(lines)
+                lines += [(file_id, n, date, feed, line) for n, line in enumerate(["header", *feeds.get(feed, [])], 1)]
+        files += [(number * 100 + n, date, body) for n, body in enumerate(feeds.get("audience", ["[]"]))]
+    return {"csv_lines": lines, "audience_files": files}
+
+
 def write_rows(path: Path, name: str, rows: Rows) -> None:
     schema = to_arrow_schema(TABLES[name])
     path.parent.mkdir(parents=True, exist_ok=True)

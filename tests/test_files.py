@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import math
 import re
 from pathlib import Path
 
@@ -13,14 +14,15 @@ from reelmerge import cli
 from reelmerge.plans import guarded
 from reelmerge.plans.publish import refresh_from_files
 from reelmerge.plans.unify import conform, merge_feeds
+from reelmerge.quality.files import audit_audience_files, malformed_lines
 from reelmerge.schemas import AUDIENCE, BOX_DOMESTIC, BOX_OFFICE_FEEDS, CRITICS, FILMS
 from reelmerge.sources import published
-from reelmerge.sources.deliveries import Deliveries
+from reelmerge.sources.deliveries import Deliveries, parse_audience_files, parse_csv_feed
 from reelmerge.sources.files import MissingFeedError, read_provider_files, scan_csv, scan_json
 from reelmerge.sources.landing import land_delivery
 from reelmerge.sources.tables import read_table
 from reelmerge.streaming.jobs import stream_ingest_audience_files
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, at, final_plan, rows_of, table
 
 # Three well-known films as each provider lists them. The two domestic grosses differ for the first.
 TITLES = [("Inception", 2010), ("The Dark Knight", 2008), ("Parasite", 2019)]
@@ -216,3 +218,45 @@ def test_landed_audience_files_are_streamed_once(spark, tmp_path):
         records = stream_ingest_audience_files(spark, data, folder)
     expected = [(2, "inception"), *[(3, film[0]) for film in UNIFIED]]
     assert_same_rows(records.select(F.day("delivery_date"), "unified_title"), expected)
+
+
+def test_the_command_stamps_the_current_time_unless_it_is_given_one(spark, awkward_dir, tmp_path):
+    def stamp(name: str, *options: str) -> datetime.datetime:
+        output = str(tmp_path / name)
+        cli.run(spark, cli.parse(["run", "stamp_ingestion", "--data", awkward_dir, "--output", output, *options]))
+        return rows_of(spark.read.parquet(output).select("ingestion_timestamp").distinct())[0][0]
+
+    assert datetime.datetime.now(datetime.timezone.utc) <= stamp("now") <= datetime.datetime.now(datetime.timezone.utc)
+    assert stamp("given", "--at", "2026-03-09T12:00+02:00") == at(9, 10)
+
+
+def test_the_command_reads_the_years_that_it_is_given(spark, awkward_dir, tmp_path):
+    years = ["--first", "2001", "--last", "2001", "--output", str(tmp_path / "out")]
+    cli.run(spark, cli.parse(["run", "read_published_years", "--data", awkward_dir, *years]))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")).select("year").distinct()) == [(2001,)]
+
+
+def test_a_line_of_very_many_fields_is_loaded_and_quarantined(spark):
+    texts = ['"Ring, \\"The\\"",2001,80,7.5,9' + "," * 300_000, '"' + "," * 30_000 + '",2002,70,6.5,8']
+    lines = table(spark, "csv_lines", [(1, n, at(2).date(), "critics", text) for n, text in enumerate(texts, 2)])
+    assert_same_rows(
+        parse_csv_feed(lines, CRITICS).drop("delivery_date"),
+        [('Ring, "The"', "2001", "80", "7.5", "9"), ("," * 30_000, "2002", "70", "6.5", "8")],
+    )
+    faults = malformed_lines(lines).select("line_no", "field_count", "reason")
+    assert_same_rows(faults, [(2, 300_005, "too_many_fields")])
+
+
+def test_delivered_json_must_be_standard_json(spark):
+    bodies = [
+        "[{'title': 'A', 'year': 2001}]",
+        '[{"title": "B", "year": 2001, "audience_avg": NaN}]',
+        '[{"title": "C", "spare": -Infinity}]',
+        '[{"title": true, "year": [2001], "audience_avg": "+INF"}, {"title": "NaN", "audience_avg": "8.5"}]',
+    ]
+    files = table(spark, "audience_files", [(number, at(2).date(), body) for number, body in enumerate(bodies)])
+    assert_same_rows(audit_audience_files(files).select("file_id", "status"), enumerate(["unreadable"] * 3 + ["ok"]))
+    assert_same_rows(
+        parse_audience_files(files).select("file_id", "title", "year", "audience_avg"),
+        [(number, None, None, None) for number in range(3)] + [(3, "true", "[2001]", math.inf), (3, "NaN", None, None)],
+    )

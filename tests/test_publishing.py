@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from reelmerge.operators.contract import ContractError
 from reelmerge.operators.frames import local_table
-from reelmerge.plans import guarded, history, jobs, publish, upserts
+from reelmerge.plans import guarded, history, jobs, publish, registry, upserts
 from reelmerge.plans.unify import unify
-from reelmerge.schemas import CSV_FEEDS, FILMS
+from reelmerge.schemas import FILMS
 from reelmerge.sources import published
 from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.files import MissingFeedError
 from reelmerge.specs import sql_spec
-from tests.support import assert_matches_sql, assert_same_rows, at, feeds_of, rows_of, table, write_data
+from tests.support import assert_matches_sql, assert_same_rows, at, delivered_rows, feeds_of, rows_of, table, write_data
 
 
 def day(number: int) -> datetime.date:
@@ -32,17 +32,7 @@ def files_by_year(path: Path) -> dict[str, set[str]]:
 
 
 def deliveries_of(spark, days: dict[int, dict[str, list[str] | None]]) -> Deliveries:
-    """Deliveries from the given lines or JSON bodies. A feed is empty unless named, and absent if None."""
-    lines, files = [], []
-    for number, feeds in days.items():
-        for feed in CSV_FEEDS:
-            if feeds.get(feed, []) is not None:
-                file_id = len(lines)
-                lines += [
-                    (file_id, n, day(number), feed, line) for n, line in enumerate(["header", *feeds.get(feed, [])], 1)
-                ]
-        files += [(number * 100 + n, day(number), body) for n, body in enumerate(feeds.get("audience", ["[]"]))]
-    return Deliveries(table(spark, "csv_lines", lines), table(spark, "audience_files", files))
+    return Deliveries(**{name: table(spark, name, rows) for name, rows in delivered_rows(days).items()})
 
 
 def test_a_large_year_is_shared_by_writers_and_a_small_one_is_not(spark, settings, tmp_path):
@@ -258,3 +248,53 @@ def test_jobs_carry_on_with_the_table_in_their_folder(spark, tmp_path):
     assert jobs.refresh_changed_years(spark, later, folder).isEmpty()
     for job in (jobs.daily_refresh, jobs.read_published_years):
         assert_same_rows(job(spark, later, folder), [film("a", 2020, domestic_gross=1)])
+
+
+@pytest.mark.parametrize("faulty_year", [2001, 2002, 2003])
+def test_a_column_that_one_year_lacks_is_noticed(spark, tmp_path, faulty_year):
+    for year in (2001, 2002, 2003):
+        films = local_table(spark, [film("a", year)], FILMS).drop("year", "domestic_gross" * (year == faulty_year))
+        films.write.parquet(str(tmp_path / f"year={year}"))
+    with pytest.raises(ContractError, match="domestic_gross"):
+        published.read_table(spark, str(tmp_path))
+    assert published.read_table(spark, str(tmp_path), {2001, 2002, 2003} - {faulty_year}).count() == 2
+
+
+def test_a_delivery_in_lax_json_is_held(spark):
+    bodies = {2: "[{'title': 'A', 'year': 2001}]", 3: '[{"title": "A", "year": 2001, "audience_avg": NaN}]'}
+    deliveries = deliveries_of(spark, {number: {"audience": [body]} for number, body in bodies.items()})
+    assert set(guarded.validate(deliveries).values()) == {"faulty audience files: 1"}
+
+
+def test_an_upsert_writes_only_the_years_that_it_changes(spark, tmp_path):
+    start = [film("a", 2001, top_critic_score=float("nan")), film("b", 2002), film("c", 2003, domestic_gross=1)]
+    published.write_table(local_table(spark, start, FILMS), str(tmp_path))
+    updates = [(n, at(2), at(2), "domestic", "set", title, str(2001 + n), 1) for n, title in enumerate("abc")]
+    newer = [*updates, (9, at(3), at(3), "domestic", "set", "b", "2002", 2)]
+    for given, rewritten in ((updates, {"year=2001", "year=2002"}), (updates, set()), (newer, {"year=2002"})):
+        before = files_by_year(tmp_path)
+        upserts.upsert_box_updates(table(spark, "box_updates", given), str(tmp_path))
+        assert {year for year, files in files_by_year(tmp_path).items() if files != before[year]} == rewritten
+
+
+@pytest.mark.parametrize("order", [([2, 5, 6], [3], [9]), ([3, 9], [6], [2, 5])])
+def test_history_takes_in_deliveries_that_are_completed_late(spark, awkward_dir, tmp_path, order):
+    deliveries = Deliveries.read(spark, awkward_dir)
+    for days in order:
+        history.load_history(deliveries.on(*map(day, days)), str(tmp_path))
+    assert_matches_sql(history.read_history(spark, str(tmp_path)), sql_spec("film_versions"), awkward_dir)
+
+
+def test_film_ids_are_permanent_through_reruns_stops_and_late_deliveries(spark, tmp_path):
+    days = {2: ["B,2001,1", "A,2002,1", "!,2001,1"], 3: ["Late,1990,1"], 4: ["C,1999,1"], 5: ["b!,2001,2", "D,1950,1"]}
+    deliveries, path = deliveries_of(spark, {n: {"box_domestic": lines} for n, lines in days.items()}), str(tmp_path)
+    for number in (2, 2, 4, 5):
+        registry.register_films(deliveries.on(day(number)), path)
+    # What a run leaves behind when it is stopped before it has noted its dates.
+    (tmp_path / "load=3" / "dates" / "_SUCCESS").unlink()
+    assert registry.read_registry(spark, path).count() == 4
+    registry.register_films(deliveries.on(day(5)), path)
+    registry.register_films(deliveries, path)
+    films = [("", 2001, 2), ("b", 2001, 2), ("a", 2002, 2), ("c", 1999, 4), ("d", 1950, 5), ("late", 1990, 3)]
+    expected = [(film_id, title, year, day(first)) for film_id, (title, year, first) in enumerate(films, 1)]
+    assert_same_rows(registry.read_registry(spark, path), expected)
