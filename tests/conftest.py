@@ -48,3 +48,13 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return support.write_data(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def check(spark, tmp_path):
+    """A function that runs a job on a data folder with the given tables, and compares its rows."""
+
+    def run(job, tables: dict[str, list], expected: list[tuple]) -> None:
+        support.assert_same_rows(job(spark, support.write_data(tmp_path, tables)), expected)
+
+    return run

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmerge.models import anomalies, explain, forecasts, jobs, likeness
 from reelmerge.operators.frames import local_table
 from reelmerge.plans.jobs import one_row_per_film
-from reelmerge.schemas import FILMS, KEY
+from reelmerge.schemas import FILMS, KEY, MONEY_MEASURES
 from reelmerge.workspace import checkpoint
 from tests.support import assert_same_rows, rows_of, sample_data
 
@@ -175,3 +175,17 @@ def test_identical_films_share_a_segment(spark):
     copies = local_table(spark, [(f"copy {n}", 2001, 50, None, None, 5.0, None, 10, 10, 10) for n in range(7)], FILMS)
     assert rows_of(likeness.segments(copies).select("segment", "distance")) == [(0, 0.0)] * 7
     assert rows_of(likeness.comparables(copies).select("distance")) == [(0.0,)] * 35
+
+
+def test_precision_and_recall_on_sample_films_with_amounts_in_the_wrong_unit(spark):
+    films = one_row_per_film(spark, sample_data("sf0.1"))
+    clean = anomalies.implausible_films(films).where(~F.col("is_implausible")).select(*KEY)
+    # Made-up errors: one in twenty of the films that passed gets an amount that is a thousand times off.
+    draw = F.pmod(F.xxhash64(*KEY), F.lit(80))
+    spoilt = {name: (draw == number) & (F.col(name) >= 1_000) for number, name in enumerate(MONEY_MEASURES)}
+    factor = F.when(F.xxhash64("unified_title") > 0, 1_000).otherwise(0.001)
+    amounts = {name: (F.when(spoilt[name], factor).otherwise(1) * F.col(name)).cast("bigint") for name in spoilt}
+    planted = films.join(clean, list(KEY)).withColumn("is_spoilt", F.greatest(*spoilt.values())).withColumns(amounts)
+    judged = anomalies.implausible_films(planted.drop("is_spoilt")).join(planted, list(KEY)).toPandas()
+    found = (judged.is_implausible & judged.is_spoilt).sum()
+    assert found / judged.is_implausible.sum() >= 0.95 and found / judged.is_spoilt.sum() >= 0.95
