@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from reelmerge.llm.arrays import bounds_of, ranges, slices
 from reelmerge.llm.rows import spare_name, with_fields
 from reelmerge.llm.tokens import Encoder, read_tokenizer, splits_at_words
+from reelmerge.operators.lookup import look_up
+from reelmerge.operators.ranking import number_rows
+from reelmerge.workspace import materialize
 
 TURNS = "array<struct<role: string, text: string>>"
 PARTS = ("prompt", "chosen", "rejected")
@@ -28,14 +31,24 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def gather_turns(turns: DataFrame) -> DataFrame:
+def gather_turns(turns: DataFrame, max_turns: int = 10_000) -> DataFrame:
     """Each ``conv_id`` with its ``turns``, from one row per ``turn`` number, ``role`` and ``text``.
 
-    Repeated rows count once. Turns are in order of number, null last, then of role and text.
+    Repeated rows count once. Turns are in order of number, null last, then of role and text. An id
+    with more than ``max_turns``, such as a placeholder, would fit neither a row nor a model. It comes
+    as several rows of so many turns, numbered from 0 in ``part``, and no task holds it whole.
     """
-    ordered = F.sort_array(F.collect_set(F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")))
-    spoken = F.transform(ordered, lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("text")))
-    return turns.groupBy("conv_id").agg(spoken.alias("turns"))
+    order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
+    # Wrapped in a struct, the null id joins like the others.
+    placed = turns.select(F.struct("conv_id").alias("id"), order.alias("said"), F.lit(0).cast("bigint").alias("part"))
+    crowded = materialize(placed.groupBy("id").count().where(F.col("count") > max_turns).select("id"), "long-chats")
+    if not crowded.isEmpty():
+        numbered = number_rows(look_up(placed, crowded, ["id"], "semi").distinct(), ["id", "said"], "place")
+        starts = numbered.groupBy("id").agg(F.min("place").alias("start"))
+        parts = look_up(numbered, starts, ["id"]).select("id", "said", F.expr(f"(place - start) div {max_turns:d}"))
+        placed = look_up(placed, crowded, ["id"], "anti").union(parts)
+    spoken = F.transform(F.sort_array(F.collect_set("said")), lambda turn: turn.dropFields("unnumbered", "turn"))
+    return placed.groupBy("id.conv_id", "part").agg(spoken.alias("turns"))
 
 
 def format_preferences(
