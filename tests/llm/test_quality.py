@@ -57,10 +57,11 @@ def test_odd_rows_and_labels(spark):
     assert_same_rows(again.select("doc_id", "score", "keep"), found)
 
 
-@pytest.mark.parametrize(("labels", "keep"), [([], True), ([(n, 1) for n in range(8)], True), ([(n, 0) for n in range(8)], False)])
+@pytest.mark.parametrize(("labels", "keep"), [([], True), ([1] * 8, True), ([0] * 8, False)])
 def test_without_both_classes_all_documents_get_one_verdict(spark, labels, keep):
     docs = frame(spark, [page(n, True, "web") for n in range(12)], PAGES)
-    assert rows_of(co_train(docs, frame(spark, labels, LABELS)).score(docs).select("keep").distinct()) == [(keep,)]
+    model = co_train(docs, frame(spark, enumerate(labels), LABELS))
+    assert rows_of(model.score(docs).select("keep").distinct()) == [(keep,)]
 
 
 def test_no_documents_give_no_scores(spark):
