@@ -54,7 +54,7 @@ def build_directory(docs: DataFrame, max_bytes: int) -> Directory:
     """Split buckets, bit by bit, until none holds more than ``max_bytes`` of text in UTF-8.
 
     Splitting stops early for a bucket with a single hash: one long document, or copies of one row.
-    The driver sees only byte counts per prefix. A limit that needs too many buckets is refused.
+    Only byte counts per prefix are collected. A limit that needs too many buckets is refused.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
