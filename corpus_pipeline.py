@@ -5,6 +5,8 @@ all but the last return the columns of ``documents``. ``run`` stores each stage'
 shared folder, so that a lost executor costs part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from reelmerge.llm.mixing import WORD, plan_mix, repeat_rows, repeating_weights
 from reelmerge.llm.near_duplicates import drop_near_duplicates
 from reelmerge.llm.packing import pack_documents
 from reelmerge.llm.quality import co_train
+from reelmerge.session import start_session
 from reelmerge.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -79,3 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and labels, as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    with start_session() as session:
+        run(session, arguments.data).write.parquet(arguments.output)
