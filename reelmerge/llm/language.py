@@ -22,6 +22,8 @@ from reelmerge.operators.ranking import top_per_group
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3)
 FEATURE_BITS = 15
+# Damps frequent n-grams. A logarithm would let a short foreign passage weigh as much as the text around it.
+COUNT_EXPONENT = 0.75
 # With 4 centroids each, this bounds the broadcast model to 256 MiB.
 MAX_LANGUAGES = 512
 POINTS_PER_STEP = 1 << 16
@@ -68,7 +70,7 @@ class Grams:
 
 
 def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    weights = counts.astype(np.float32) ** COUNT_EXPONENT * idf[features]
     return weights / np.sqrt(weights @ weights) if len(weights) else weights
 
 

@@ -41,6 +41,18 @@ def test_an_unknown_language_is_rejected_and_few_known_texts_are(spark, model):
     assert sum(row[1] == "far" for row in found[30:]) >= 24
 
 
+def test_a_quoted_passage_does_not_change_the_language(spark):
+    def quoting(seed: int, own: str, quoted: str) -> str:
+        return f"{prose(seed, 400, own)} {prose(seed, 60, quoted)}"
+
+    # Texts of the second language often quote the first, so one of its centroids lies between the two.
+    texts = [(prose(seed, 400, "abcdefgh"), "first") for seed in range(20)]
+    texts += [(prose(seed, 400, "stuvwxyz"), "second") for seed in range(20)]
+    texts += [(quoting(seed, "stuvwxyz", "abcdefgh"), "second") for seed in range(20)]
+    found = identified(spark, fit_languages(frame(spark, texts, LABELLED)), [quoting(99, "abcdefgh", "stuvwxyz")])
+    assert found[0][0] == "first"
+
+
 def test_odd_texts(spark, model):
     long_text = prose(1, 100, "abcdefgh") + " " + prose(2, 100_000, "stuvwxyz")
     found = identified(spark, model, [None, "", " 12 !? \N{GRINNING FACE}", "z", long_text])
