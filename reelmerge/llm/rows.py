@@ -24,7 +24,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     name = spare_name()
     rows = rows.withColumn(name, result)
     fields = rows.schema[name].dataType.names
-    return rows.drop(*fields).withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -24,6 +24,8 @@ from reelmerge.workspace import materialize
 HITS = "query_id bigint, vec_id bigint, score bigint"
 # Between two vectors that are shorter than this, an inner product fits 64 bits.
 MAX_LENGTH = 2.0**31
+# Bounds the rotation, a square matrix that is broadcast, to 128 MiB.
+MAX_COMPONENTS = 4_096
 # The rotation keeps to as many leading components as hold this share of the candidates' squared lengths.
 LEADING_ENERGY = 0.85
 # Bounds are floating-point numbers. This share of the product of two lengths covers their rounding.
@@ -53,7 +55,7 @@ def top_inner_products(
     A row takes no part if its id, its vector or a component is null, or if its length reaches 2^31.
     A vector with fewer components than others is padded with zeros. Rows that share an id are
     separate candidates, and one query: that with the greatest vector. The two sizes bound what a
-    task holds, and have no effect on the result.
+    task holds, and have no effect on the result. More than ``MAX_COMPONENTS`` components are refused.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -62,6 +64,8 @@ def top_inner_products(
     n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_candidates:
         return best
+    if width > MAX_COMPONENTS:
+        raise ValueError(f"a candidate has {width} components; at most {MAX_COMPONENTS} can be rotated")
     by_length = candidates.withColumn("length", _length())
     by_length = by_length.repartitionByRange(-(-n_candidates // band_size), F.desc("length"), "vec_id")
     bands = materialize(by_length.withColumn("band", F.spark_partition_id()), "bands")

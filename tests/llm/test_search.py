@@ -54,6 +54,8 @@ def test_odd_rows(spark):
     assert_same_rows(top_inner_products(vectors, vectors, 20), top_by_brute_force([*usable[:6], usable[7]], usable, 20))
     nothing = frame(spark, [], VECTORS)
     assert top_inner_products(vectors, nothing, 3).isEmpty() and top_inner_products(nothing, vectors, 3).isEmpty()
+    with pytest.raises(ValueError, match="components"):
+        top_inner_products(vectors, frame(spark, [(1, [0] * 5_000)], VECTORS), 3)
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
