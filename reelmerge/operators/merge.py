@@ -44,7 +44,7 @@ def outer_merge(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_cell:
     ]
 
     # Adaptive execution sizes tasks by their input, and would gather the cells of a multiplying key in one.
-    partitions = hot_keys and int(stacked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = None if hot_keys is None else int(stacked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merged = _join_in_pairs(placed, [*keys, "_cell"], partitions)
     # In a cell that some table dealt no row to, the others' copies have their partners elsewhere.
     columns = [name for table in tables for name in table.columns if name not in keys]

@@ -170,7 +170,7 @@ def alert_on_unconfirmed_grosses(audience_updates: DataFrame, box_updates: DataF
         arrived = log.append(batch, batch_id)
         reports, confirming = arrived.where(is_report), arrived.where(~is_report)
         new = _with_confirmation(reports, log.read_span(reports, batch_id + 1, margin=1).where(~is_report))
-        in_reach = alerts.read_span(confirming, batch_id, margin=F.expr("INTERVAL 25 HOURS"))
+        in_reach = alerts.read_span(confirming, batch_id, margin=DAY)
         cleared = _with_confirmation(in_reach, confirming).where("confirmed")
         alerts.upsert(new.union(cleared).distinct(), batch_id, remove=F.col("confirmed"))
 

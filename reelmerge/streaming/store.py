@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from reelmerge.operators.frames import local_table
-from reelmerge.schemas import BOOLEAN, LONG
+from reelmerge.schemas import BOOLEAN, LONG, TIMESTAMP
 from reelmerge.sources import folders
 
 BATCHES_PER_SUMMARY = 16
@@ -47,12 +47,15 @@ def _write_sorted(rows: DataFrame, column: str | None, path: str) -> None:
     folders.replacing_writer(rows).parquet(path)
 
 
-def within_span(rows: DataFrame, column: str, margin: Column | int | None = None) -> Column:
-    """Whether ``column`` is within the range that it has in ``rows``, give or take ``margin``. This runs a job."""
-    low, high = (F.min(column), F.max(column)) if margin is None else (F.min(column) - margin, F.max(column) + margin)
-    # As Arrow values, instants keep their zone.
-    (span,) = rows.agg(low.alias("low"), high.alias("high")).toArrow().to_pylist()
-    return F.col(column).between(F.lit(span["low"]), F.lit(span["high"]))
+def within_span(rows: DataFrame, column: str, margin: int = 0) -> Column:
+    """Whether ``column`` is within the range that it has in ``rows``, give or take ``margin``. This runs a job.
+
+    An instant is taken in microseconds, since Python's dates end with the year 9999.
+    """
+    is_instant = rows.schema[column].dataType == TIMESTAMP
+    number = F.unix_micros(column) if is_instant else F.col(column)
+    bounds = [F.lit(bound).cast("bigint") for bound in rows.agg(F.min(number) - margin, F.max(number) + margin).first()]
+    return F.col(column).between(*(map(F.timestamp_micros, bounds) if is_instant else bounds))
 
 
 @dataclass(frozen=True)
@@ -86,7 +89,7 @@ class BatchLog:
         before = _finished_batches(self.spark, self.path, "batch") if before is None else before
         return _read(self.spark, list(self._folders(since, before)), self.schema)
 
-    def read_span(self, rows: DataFrame, before: int, margin: int | None = None) -> DataFrame:
+    def read_span(self, rows: DataFrame, before: int, margin: int = 0) -> DataFrame:
         """The rows of the batches up to ``before`` that are ``within_span`` of ``rows``."""
         return self.read(before).where(within_span(rows, self.sorted_by, margin))
 
@@ -192,7 +195,7 @@ class LiveTable:
         """The current rows, or the rows as they were before the given batch."""
         return self._combine(*self._current_folders(before))
 
-    def read_span(self, rows: DataFrame, before: int, margin: Column | None = None) -> DataFrame:
+    def read_span(self, rows: DataFrame, before: int, margin: int = 0) -> DataFrame:
         """The rows before the given batch that are ``within_span`` of ``rows``."""
         return self._combine(*self._current_folders(before), within_span(rows, self.sorted_by, margin))
 
