@@ -8,8 +8,8 @@ runs on key and cell. Each combination of rows therefore meets in exactly one ce
 """
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -38,17 +38,16 @@ def outer_merge(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_cell:
     # A row's place in its file tells it from its copies, and is the same when a lost task runs again.
     salt = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_salt")
     # Each file holds one table, so Parquet's statistics spare a scan the others.
-    placed = [
-        _place_in_cells(stacked.where(F.col("_table") == index).select(*table.columns, salt), index, keys, hot_keys)
-        for index, table in enumerate(tables)
-    ]
-
-    # Adaptive execution sizes tasks by their input, and would gather the cells of a multiplying key in one.
-    partitions = None if hot_keys is None else int(stacked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    merged = _join_in_pairs(placed, [*keys, "_cell"], partitions)
-    # In a cell that some table dealt no row to, the others' copies have their partners elsewhere.
-    columns = [name for table in tables for name in table.columns if name not in keys]
-    return merged.where(F.col("_dealt") == F.col("_dealers")).select(*keys, *columns)
+    stored = [stacked.where(F.col("_table") == n).select(*table.columns, salt) for n, table in enumerate(tables)]
+    on = [*keys, "_cell"]
+    if hot_keys is None:
+        placed = [table.withColumn("_cell", _ordinary_cell(keys)).drop("_salt") for table in stored]
+        merged = _join_in_pairs(placed, lambda left, right: left.join(right, on, "full"))
+    else:
+        placed = [_place_on_grids(table, index, keys, hot_keys) for index, table in enumerate(stored)]
+        # In a cell that some table dealt no row to, the others' copies have their partners elsewhere.
+        merged = _join_in_pairs(placed, partial(_join_cells, on=on)).where(F.col("_dealt") == F.col("_dealers"))
+    return merged.select(*keys, *[name for table in tables for name in table.columns if name not in keys])
 
 
 def find_hot_keys(stacked: DataFrame, keys: Sequence[str], n_tables: int, rows_per_cell: int) -> DataFrame | None:
@@ -77,13 +76,13 @@ def _is_complete(keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(key).isNotNull() for key in keys])
 
 
-def _place_in_cells(table: DataFrame, index: int, keys: Sequence[str], hot_keys: DataFrame | None) -> DataFrame:
-    """Add each row's ``_cell``, whether it was ``_dealt`` there, and how many ``_dealers`` its key has."""
-    # Rows without a complete key match nothing, so any cell will do.
-    own_cell = F.when(_is_complete(keys), F.lit(0)).otherwise(F.col("_salt"))
-    if hot_keys is None:
-        return table.withColumns({"_cell": own_cell, "_dealt": F.lit(0), "_dealers": F.lit(0)}).drop("_salt")
+def _ordinary_cell(keys: Sequence[str]) -> Column:
+    """A key that is not hot has one cell. Rows without a complete key match nothing, so any cell will do."""
+    return F.when(_is_complete(keys), F.lit(0)).otherwise(F.col("_salt"))
 
+
+def _place_on_grids(table: DataFrame, index: int, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """Add each row's ``_cell``, whether it was ``_dealt`` there, and how many ``_dealers`` its key has."""
     parts = F.col("_axes")[index]
     all_cells = F.aggregate("_axes", F.lit(1).cast("bigint"), lambda product, axis: product * axis)
     copies = F.when(parts.isNull(), 1).otherwise((all_cells / parts).cast("bigint"))
@@ -95,19 +94,21 @@ def _place_in_cells(table: DataFrame, index: int, keys: Sequence[str], hot_keys:
         table.join(F.broadcast(hot_keys), list(keys), "left")
         .withColumn("_dealers", F.when(parts.isNull(), 0).otherwise(F.array_size(F.array_remove("_axes", 1))))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .withColumns({"_cell": F.coalesce(cell, own_cell), "_dealt": F.when(parts > 1, 1).otherwise(0)})
+        .withColumns({"_cell": F.coalesce(cell, _ordinary_cell(keys)), "_dealt": F.when(parts > 1, 1).otherwise(0)})
         .drop("_salt", "_axes", "_copy")
     )
 
 
-def _join_in_pairs(tables: Sequence[DataFrame], on: list[str], partitions: int | None) -> DataFrame:
+def _join_in_pairs(tables: Sequence[DataFrame], join: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Join as a balanced tree, whose halves run side by side and whose interim results stay narrow."""
-    if len(tables) == 1:
-        return tables[0]
     half = len(tables) // 2
-    left, right = (_join_in_pairs(side, on, partitions) for side in (tables[:half], tables[half:]))
-    if partitions:
-        left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+    return join(_join_in_pairs(tables[:half], join), _join_in_pairs(tables[half:], join)) if half else tables[0]
+
+
+def _join_cells(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    # Adaptive execution sizes tasks by their input, and would gather the cells of a multiplying key in one.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
     right = right.withColumnsRenamed({"_dealt": "_right_dealt", "_dealers": "_right_dealers"})
     dealt = F.coalesce("_dealt", F.lit(0)) + F.coalesce("_right_dealt", F.lit(0))
     return (
