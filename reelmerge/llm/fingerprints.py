@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmerge.llm.arrays import RollingHash, code_points, list_array, strings
+from reelmerge.llm.arrays import RollingHash, bounds_of, code_points, list_array, strings
 
 # Hashes are ordered by their upper bits. The lower ones make room for the position, which breaks ties.
 POSITION_BITS = 20
@@ -50,13 +50,22 @@ def likeness(left: Column, right: Column) -> Column:
 def shared_places(left: Column, right: Column) -> Column:
     """Each hash that both fingerprints hold, as its first position in the ``left`` and the ``right`` text."""
 
-    def first_position(side: Column, value: Column) -> Column:
-        return F.element_at(side["positions"], F.array_position(side["hashes"], value).cast("int"))
+    @F.arrow_udf("array<struct<left: int, right: int>>")
+    def locate(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        found = [_first_places(*pair) for pair in zip(lefts, rights)]
+        places = np.concatenate([np.empty((0, 2), np.int32), *found])
+        pairs = pa.StructArray.from_arrays(list(places.T.copy()), ["left", "right"])
+        return pa.ListArray.from_arrays(bounds_of([len(rows) for rows in found]).astype(np.int32), pairs)
 
-    return F.transform(
-        F.array_intersect(left["hashes"], right["hashes"]),
-        lambda value: F.struct(first_position(left, value).alias("left"), first_position(right, value).alias("right")),
-    )
+    return locate(left, right)
+
+
+def _first_places(left: pa.Scalar, right: pa.Scalar) -> np.ndarray:
+    if not (left.is_valid and right.is_valid):
+        return np.empty((0, 2), np.int32)
+    _, in_left, in_right = np.intersect1d(left["hashes"].values, right["hashes"].values, return_indices=True)
+    places = np.asarray(left["positions"].values)[in_left], np.asarray(right["positions"].values)[in_right]
+    return np.column_stack(places)[np.argsort(in_left)]
 
 
 def winnow(points: np.ndarray, k: int, window: int, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray]:
