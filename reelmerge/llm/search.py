@@ -31,7 +31,8 @@ LEADING_ENERGY = 0.85
 # Bounds are floating-point numbers. This share of the product of two lengths covers their rounding.
 SLACK = 1e-9
 WAVE_GROWTH = 8
-CANDIDATES_PER_STEP = 512
+# Steps start small and double, so that a query has a floor before it meets many candidates at once.
+CANDIDATES_PER_STEP = 256
 VECTORS_PER_STEP = 4096
 
 
@@ -60,22 +61,21 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     spark = candidates.sparkSession
-    best, candidates = _ranked(local_table(spark, [], StructType.fromDDL(HITS)), k), _usable(candidates)
-    n_candidates, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    best, candidates = _ranked(local_table(spark, [], StructType.fromDDL(HITS)), k), _usable(candidates, "candidates")
+    n_candidates, width = candidates.agg(F.count("*"), F.max("width")).first()
     if not n_candidates:
         return best
     if width > MAX_COMPONENTS:
         raise ValueError(f"a candidate has {width} components; at most {MAX_COMPONENTS} can be rotated")
-    by_length = candidates.withColumn("length", _length())
-    by_length = by_length.repartitionByRange(-(-n_candidates // band_size), F.desc("length"), "vec_id")
+    by_length = candidates.repartitionByRange(-(-n_candidates // band_size), F.desc("length"), "vec_id")
     bands = materialize(by_length.withColumn("band", F.spark_partition_id()), "bands")
     rotation = spark.sparkContext.broadcast(_rotation(bands, max(width, 1)))
 
     def search_tile(queries: pa.Table, band: pa.Table) -> pa.Table:
         return _search_tile(queries, band, k, *rotation.value)
 
-    queries = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
-    queries = materialize(queries.withColumn("length", _length()), "queries")
+    queries = _usable(queries, "queries").groupBy(F.col("vec_id").alias("query_id"))
+    queries = queries.agg(F.max(F.struct("vector", "length")).alias("query")).select("query_id", "query.*")
     for wave, longest in _waves(bands):
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
         in_reach = F.col("floor").isNull() | (F.col("length") * longest * (1 + SLACK) >= F.col("floor"))
@@ -94,13 +94,15 @@ def _waves(bands: DataFrame) -> list[tuple[range, float]]:
     return [(range(first, last + 1), longest) for _, first, last, longest in sorted(waves)]
 
 
-def _length() -> Column:
-    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+def _usable(vectors: DataFrame, label: str) -> DataFrame:
+    """The vectors that take part, with their ``length`` and ``width``.
 
-
-def _usable(vectors: DataFrame) -> DataFrame:
+    They are stored before they are filtered, or else every pass and every filter would compute them again.
+    """
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    return vectors.where(F.col("vec_id").isNotNull() & (_length() < MAX_LENGTH))
+    measured = materialize(vectors.withColumns({"length": F.sqrt(squares), "width": F.array_size("vector")}), label)
+    return measured.where(F.col("vec_id").isNotNull() & (F.col("length") < MAX_LENGTH))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -160,8 +162,10 @@ def _search_tile(queries: pa.Table, band: pa.Table, k: int, axes: np.ndarray, le
     band = band.sort_by([("length", "descending"), ("vec_id", "ascending")])
     # One row per hit: the query's row, the candidate's id and the score.
     hits = np.empty((0, 3), np.int64)
-    for start in range(0, len(band), CANDIDATES_PER_STEP):
-        step = band[start : start + CANDIDATES_PER_STEP]
+    start = 0
+    while start < len(band):
+        step = band[start : start + min(max(start, k + 1), CANDIDATES_PER_STEP)]
+        start += len(step)
         ids, lengths = step["vec_id"].to_numpy(), step["length"].to_numpy()
         active = np.flatnonzero(query_lengths * lengths[0] * (1 + SLACK) >= floors)
         if not active.size:

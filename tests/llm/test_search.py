@@ -40,7 +40,7 @@ def test_most_pairs_are_never_scored(spark, monkeypatch):
     matrix = (generator.normal(size=(8_000, 16)) * 50 / np.arange(1, 17)).astype(int)
     exact_scores = search._exact_scores
     monkeypatch.setattr(search, "_exact_scores", lambda *pair: scored.append(len(pair[2])) or exact_scores(*pair))
-    band = frame(spark, enumerate(matrix.tolist()), VECTORS).withColumn("length", search._length())
+    band = search._usable(frame(spark, enumerate(matrix.tolist()), VECTORS), "band")
     queries = band.where("vec_id < 50").selectExpr("vec_id AS query_id", "vector", "length", "NULL::bigint AS floor")
     search._search_tile(queries.toArrow(), band.toArrow(), 10, *search._rotation(band, 16))
     assert sum(scored) < 0.1 * 50 * 8_000
