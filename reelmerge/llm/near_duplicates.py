@@ -7,8 +7,9 @@
    lists but few circles, and any two nodes that share a list share a circle.
 4. A task takes a circle, filters its pairs by the union-sketch estimate, confirms them on the full
    sets, and returns one link per member. No pairs are ever shuffled.
-5. A circle that is too large for a task is taken in blocks, each with the leader. Members that a
-   block does not connect to the leader are then compared with all other blocks, tile by tile.
+5. A circle that is too large for a task is taken in blocks, each with the leader. Of the members
+   that a block does not connect to the leader, most are ruled out by counting shingles (see
+   ``reach``). The rest are compared with all other blocks, tile by tile.
 """
 
 import hashlib
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.llm.arrays import RollingHash, list_array, slices
+from reelmerge.llm.reach import out_of_reach
 from reelmerge.llm.rows import ROW_KEY, row_key, spare_name
 from reelmerge.llm.shingles import Linker, Resemblance, shingle_sets
 from reelmerge.operators.graph import connected_components
@@ -28,6 +30,10 @@ from reelmerge.workspace import materialize
 
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1_000_000
+# With more blocks of outsiders than this, counting a circle's shingles costs less than dealing its tiles.
+FEW_BLOCKS = 4
+# Each pass can rule out members whose only possible partners fell to the one before. Tiles settle the rest.
+THINNING_PASSES = 3
 
 
 def near_duplicate_groups(
@@ -133,7 +139,7 @@ def _circles(nodes: DataFrame, rule: Resemblance, block_members: int) -> DataFra
     leaders = lists.groupBy("value").agg(leader.alias("leader"), F.count("*").alias("n"))
     members = look_up(lists, leaders.where("n > 1"), ["value"]).select("leader", "node").distinct()
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_members))
-    return members.join(nodes.select("node", load.alias("load")), "node")
+    return members.join(nodes.select("node", "n_shingles", load.alias("load")), "node")
 
 
 def _links(members: DataFrame, node_texts: DataFrame, rule: Resemblance) -> DataFrame:
@@ -144,9 +150,42 @@ def _links(members: DataFrame, node_texts: DataFrame, rule: Resemblance) -> Data
     dealt = sized.select("leader", "node", node.alias("root"), F.explode(in_blocks).alias("task"))
     near = materialize(_link_within_tasks(dealt, node_texts, rule), "links")
 
-    crowded = sized.where((blocks > 1) & (node != leader)).select("leader", "node", "load")
-    far = _link_within_tasks(_tiles(crowded.join(near, ["leader", "node"])), node_texts, rule)
-    return near.union(far).where(node != F.col("root")).select(node.alias("a"), F.col("root").alias("b"))
+    crowded = sized.where((blocks > 1) & (node != leader)).drop("blocks")
+    crowded = materialize(crowded.join(near, ["leader", "node"]), "crowded")
+    if not _wide_circles(crowded).isEmpty():
+        crowded = _thin_out(_regrouped(crowded, connected_components(_as_links(near))), node_texts, rule)
+    return _as_links(near.union(_link_within_tasks(_tiles(crowded), node_texts, rule)))
+
+
+def _as_links(rooted: DataFrame) -> DataFrame:
+    return rooted.where(F.col("node") != F.col("root")).select(F.col("node").alias("a"), F.col("root").alias("b"))
+
+
+def _wide_circles(members: DataFrame) -> DataFrame:
+    """The leaders that have more than a few blocks of members outside their group."""
+    outsiders = members.where(F.col("root") != F.col("leader")).groupBy("leader")
+    return outsiders.agg(_blocks_for(F.col("load")).alias("outer")).where(F.col("outer") > FEW_BLOCKS).drop("outer")
+
+
+def _regrouped(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` with one ``root`` for all that any block of any circle has connected. The leader stays a root."""
+    of_leaders = components.select(F.col("node").alias("leader"), F.col("root").alias("leaders_root"))
+    placed = look_up(members.drop("root").join(components, "node", "left"), of_leaders, ["leader"], "left")
+    root = F.when(F.col("root") == F.col("leaders_root"), F.col("leader")).otherwise(F.coalesce("root", "node"))
+    return materialize(placed.withColumn("root", root).drop("leaders_root"), "crowded")
+
+
+def _thin_out(members: DataFrame, node_texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """``members`` without those of wide circles that cannot link with any other group of theirs."""
+    for _ in range(THINNING_PASSES):
+        wide = materialize(_wide_circles(members), "wide")
+        if wide.isEmpty():
+            break
+        ruled_out = materialize(out_of_reach(look_up(members, wide, ["leader"], "semi"), node_texts, rule), "ruled-out")
+        if ruled_out.isEmpty():
+            break
+        members = materialize(members.join(ruled_out, ["leader", "node"], "anti"), "crowded")
+    return members
 
 
 def _blocks_for(load: Column) -> Column:

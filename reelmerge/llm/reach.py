@@ -1,0 +1,60 @@
+"""Rules out links in a large circle of documents by counting their shingles, without forming a pair.
+
+Documents that are mostly one licence or page frame all become candidates of each other, yet few of
+them are near duplicates. A link between two groups can rest only on shingles that several groups
+hold. With ``shared`` of those among its ``size``, a set can link with none that is larger than its
+*reach*, ``shared * (100 + percent) / percent - size``. Two sets can link only if each is within the
+other's reach. The bound is exact, and the work is linear in the shingles.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelmerge.llm.arrays import RollingHash, list_array, slices
+from reelmerge.llm.shingles import Resemblance, shingle_sets
+from reelmerge.operators.lookup import look_up
+from reelmerge.workspace import materialize
+
+
+def out_of_reach(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each ``leader`` and ``node`` that is certain to link with no member of that leader under another ``root``.
+
+    ``members`` also has each node's ``n_shingles``, and ``texts`` has one ``text`` per ``node``.
+    """
+    size, reach = F.col("n_shingles"), F.col("reach")
+    counted = members.join(_shared_shingles(members, texts, rule), ["leader", "node"], "left")
+    furthest = F.floor(F.coalesce("shared", F.lit(0)) * (100 + rule.percent) / rule.percent) - size
+    bounded = materialize(counted.select("leader", "node", size, furthest.alias("reach")), "reaches")
+
+    # A circle has one row here per distinct size or reach, however many members it has.
+    offers = bounded.select("leader", size.alias("reach"), reach.alias("offer"))
+    offers = offers.unionByName(bounded.select("leader", reach), allowMissingColumns=True)
+    offers = offers.groupBy("leader", "reach").agg(F.max("offer").alias("offer"))
+    best_within = offers.withColumn("offer", F.max("offer").over(Window.partitionBy("leader").orderBy("reach")))
+    judged = look_up(bounded, best_within, ["leader", "reach"])
+    return judged.where(F.col("offer").isNull() | (F.col("offer") < size)).select("leader", "node")
+
+
+def _shared_shingles(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """How many of each member's shingles another group of its circle holds too. Without any, it has no row."""
+
+    def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rolling = RollingHash()
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                sets = list(shingle_sets(batch["text"][rows], rule.shingle_words, rolling))
+                yield batch[rows].drop_columns("text").append_column("shingles", list_array(sets, np.int64))
+
+    held = (
+        members.join(texts, "node")
+        .select("leader", "node", "root", "text")
+        .mapInArrow(with_shingles, "leader bigint, node bigint, root bigint, shingles array<bigint>")
+        .select("leader", "node", "root", F.explode("shingles").alias("shingle"))
+    )
+    crossing = held.groupBy("leader", "shingle").agg((F.min("root") < F.max("root")).alias("crosses")).where("crosses")
+    shared = look_up(held, crossing, ["leader", "shingle"], "semi")
+    return shared.groupBy("leader", "node").agg(F.count("*").alias("shared"))

@@ -5,8 +5,9 @@ import random
 
 import pytest
 
-from reelmerge.llm import jobs
+from reelmerge.llm import jobs, near_duplicates
 from reelmerge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from reelmerge.llm.reach import out_of_reach
 from reelmerge.llm.shingles import Resemblance
 from reelmerge.specs import sql_spec
 from tests.llm.support import frame, prose, run_corpus_sql, with_clashing_columns, words_of
@@ -56,6 +57,35 @@ def test_groups_are_those_of_all_pairs_however_small_the_blocks(spark, rule, blo
     assert_same_rows(near_duplicate_groups(frame(spark, docs), rule, block_members), expected)
 
 
+def test_pages_that_are_mostly_one_frame_are_not_compared_with_each_other(spark, monkeypatch):
+    generator, page_frame = random.Random(5), prose(8, 200)
+    texts = [f"{page_frame} {prose(300 + number, generator.randint(55, 90))}" for number in range(200)]
+    for family in (9, 10):
+        texts += [edited(f"{page_frame} {prose(family, 70)}", 1, generator) for _ in range(50)]
+    docs, tiles, deal = list(enumerate(texts)), [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members: tiles.append(deal(members)) or tiles[-1])
+    found = near_duplicate_groups(frame(spark, docs), block_members=8)
+    assert_same_rows(found, groups_by_brute_force(docs, Resemblance()))
+    assert tiles[0].count() < len(docs)
+
+
+def test_only_members_without_any_partner_in_reach_are_ruled_out(spark):
+    def words(stem: str, count: int) -> str:
+        return " ".join(f"{stem}{number}" for number in range(count))
+
+    texts = {1: words("w", 16), 2: words("w", 16) + " a b c d", 3: words("w", 16) + " e f g h i", 4: words("x", 16)}
+    texts |= {5: words("y", 16), 6: words("y", 16) + " j"}
+    # In circle 0, nodes 1 and 2 share exactly 80%, and 5 and 6 are one group already. Circle 9 lacks node 1.
+    members = [(0, node, min(node, 5)) for node in texts] + [(9, 2, 2), (9, 3, 3)]
+    members = [(*member, len(texts[member[1]].split())) for member in members]
+    ruled_out = out_of_reach(
+        frame(spark, members, "leader bigint, node bigint, root bigint, n_shingles bigint"),
+        frame(spark, texts.items(), "node bigint, text string"),
+        Resemblance(shingle_words=1),
+    )
+    assert_same_rows(ruled_out, [(0, 3), (0, 4), (0, 5), (0, 6), (9, 2), (9, 3)])
+
+
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(20)]
     docs = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
