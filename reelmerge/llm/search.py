@@ -5,6 +5,7 @@ drops out once its length times that of the longest vector left is below its k-t
 task, vectors are rotated onto the singular vectors of all candidates, so that the leading components
 carry most of a score. Their partial sum, plus the product of the two residual lengths, bounds the
 score, and only pairs that survive the bound are scored exactly. See Li et al., "FEXIPRO" (2017).
+A candidate that would lose a tie must beat the k-th score, so the bound also prunes copies of a vector.
 """
 
 from collections.abc import Iterator
@@ -77,7 +78,7 @@ def top_inner_products(
     queries = _usable(queries, "queries").groupBy(F.col("vec_id").alias("query_id"))
     queries = queries.agg(F.max(F.struct("vector", "length")).alias("query")).select("query_id", "query.*")
     for wave, longest in _waves(bands):
-        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor", "vec_id AS floor_id")
         in_reach = F.col("floor").isNull() | (F.col("length") * longest * (1 + SLACK) >= F.col("floor"))
         active = look_up(queries, floors, ["query_id"], "left").where(in_reach)
         if not (n_active := active.count()):
@@ -157,6 +158,7 @@ def _search_tile(queries: pa.Table, band: pa.Table, k: int, axes: np.ndarray, le
     """The best ``k`` of one band for each query, as far as they reach the query's floor."""
     query_ids, query_lengths = queries["query_id"].to_numpy(), queries["length"].to_numpy()
     floors = queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy().copy()
+    floor_ids = queries["floor_id"].fill_null(np.iinfo(np.int64).max).to_numpy().copy()
     asking = _matrix(queries["vector"].combine_chunks(), len(axes))
     asking_bounds = _bounding_form(asking, query_lengths, axes, leading)
     band = band.sort_by([("length", "descending"), ("vec_id", "ascending")])
@@ -172,11 +174,11 @@ def _search_tile(queries: pa.Table, band: pa.Table, k: int, axes: np.ndarray, le
             break
         offered = _matrix(step["vector"].combine_chunks(), len(axes))
         bounds = asking_bounds[active] @ _bounding_form(offered, lengths, axes, leading).T
-        rows, columns = np.nonzero((bounds >= floors[active, None]) & (query_ids[active, None] != ids))
-        rows = active[rows]
-        scores = _exact_scores(asking, offered, rows, columns)
-        found = np.column_stack([rows, ids[columns], scores])[scores >= floors[rows]]
-        hits = _keep_best(np.concatenate([hits, found]), k, floors)
+        needed = floors[active, None] + (ids > floor_ids[active, None])
+        rows, columns = np.nonzero((bounds >= needed) & (query_ids[active, None] != ids))
+        scores = _exact_scores(asking, offered, active[rows], columns)
+        found = np.column_stack([active[rows], ids[columns], scores])[scores >= needed[rows, columns]]
+        hits = _keep_best(np.concatenate([hits, found]), k, floors, floor_ids)
     return pa.table({"query_id": query_ids[hits[:, 0]], "vec_id": hits[:, 1].copy(), "score": hits[:, 2].copy()})
 
 
@@ -188,10 +190,10 @@ def _exact_scores(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns
     return scores
 
 
-def _keep_best(hits: np.ndarray, k: int, floors: np.ndarray) -> np.ndarray:
-    """Each query's best ``k`` hits. The floor of a query that has so many is raised to the last one's score."""
+def _keep_best(hits: np.ndarray, k: int, floors: np.ndarray, floor_ids: np.ndarray) -> np.ndarray:
+    """Each query's best ``k`` hits. The floor of a query that has so many is raised to the last one's score and id."""
     hits = hits[np.lexsort((hits[:, 1], -hits[:, 2], hits[:, 0]))]
     place = np.arange(len(hits)) - np.searchsorted(hits[:, 0], hits[:, 0])
     last = hits[place == k - 1]
-    floors[last[:, 0]] = last[:, 2]
+    floor_ids[last[:, 0]], floors[last[:, 0]] = last[:, 1], last[:, 2]
     return hits[place < k]

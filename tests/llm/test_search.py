@@ -35,13 +35,16 @@ def test_the_result_is_exact_with_ties_and_lengths_of_all_kinds(spark, k, band_s
     assert_same_rows(found, top_by_brute_force(vectors[::13], vectors, k))
 
 
-def test_most_pairs_are_never_scored(spark, monkeypatch):
+@pytest.mark.parametrize("copies", [0, 2_700])
+def test_most_pairs_are_never_scored(spark, monkeypatch, copies):
     generator, scored = np.random.default_rng(1), []
     matrix = (generator.normal(size=(8_000, 16)) * 50 / np.arange(1, 17)).astype(int)
+    matrix[:copies] = 3 * matrix[0]
     exact_scores = search._exact_scores
     monkeypatch.setattr(search, "_exact_scores", lambda *pair: scored.append(len(pair[2])) or exact_scores(*pair))
     band = search._usable(frame(spark, enumerate(matrix.tolist()), VECTORS), "band")
-    queries = band.where("vec_id < 50").selectExpr("vec_id AS query_id", "vector", "length", "NULL::bigint AS floor")
+    no_floor = "NULL::bigint AS floor", "NULL::bigint AS floor_id"
+    queries = band.where("vec_id < 50").selectExpr("vec_id AS query_id", "vector", "length", *no_floor)
     search._search_tile(queries.toArrow(), band.toArrow(), 10, *search._rotation(band, 16))
     assert sum(scored) < 0.1 * 50 * 8_000
 
