@@ -18,10 +18,10 @@ from reelmerge.workspace import materialize
 # The id gives the first bits of a hash. The text gives the rest, so that a much-repeated id can be split.
 ID_BITS, TEXT_BITS = 40, 22
 HASH_BITS = ID_BITS + TEXT_BITS
-# One pass over the hashes counts the bytes for this many further splits.
-BITS_PER_PASS = 4
-# Bounds the directory, which is broadcast at 17 bytes an entry, and what a pass collects.
-MAX_BUCKETS = 1 << 21
+# One pass over the hashes also counts the bytes for further splits, as far as both these bounds allow.
+BITS_PER_PASS, CELLS_PER_PASS = 4, 1 << 20
+# Bounds the directory, which is broadcast at 17 bytes an entry. With shards of 64 MiB, 100 TB take a quarter of it.
+MAX_BUCKETS = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -59,25 +59,24 @@ def build_directory(docs: DataFrame, max_bytes: int) -> Directory:
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     hashed = materialize(docs.select(document_hash().alias("hash"), text_bytes().alias("bytes")), "hashes")
-    buckets: list[tuple[int, int, int]] = []
-    oversized, depth = [0], 0
-    while oversized:
-        if len(buckets) + (len(oversized) << BITS_PER_PASS) > MAX_BUCKETS:
+    settled: list[np.ndarray] = []
+    starts, reach = np.zeros(1, np.int64), -1
+    for depth in range(HASH_BITS + 1):
+        if sum(map(len, settled)) + len(starts) > MAX_BUCKETS:
             raise ValueError(f"shards of {max_bytes} bytes would be too many; raise the limit")
-        reach = min(HASH_BITS, depth + BITS_PER_PASS)
-        cells = _count_cells(hashed, oversized, depth, reach)
-        pending, oversized = [(start, depth) for start in oversized], []
-        while pending:
-            start, bits = pending.pop()
-            size, is_one_hash = cells.within(start, start + (1 << (HASH_BITS - bits)))
-            if size <= max_bytes or is_one_hash:
-                buckets.append((start, bits, size))
-            elif bits == reach:
-                oversized.append(start)
-            else:
-                pending += [(start, bits + 1), (start + (1 << (HASH_BITS - bits - 1)), bits + 1)]
-        depth = reach
-    starts, depths, sizes = np.array(sorted(buckets), np.int64).T
+        if depth > reach:
+            further_bits = min(BITS_PER_PASS, max(0, (CELLS_PER_PASS // len(starts)).bit_length() - 1))
+            reach = min(HASH_BITS, depth + further_bits)
+            cells = _count_cells(hashed, starts, depth, reach)
+        width = 1 << (HASH_BITS - depth)
+        sizes, is_one_hash = cells.within(starts, starts + width)
+        stays = (sizes <= max_bytes) | is_one_hash
+        settled.append(np.column_stack([starts, np.full_like(starts, depth), sizes])[stays])
+        if stays.all():
+            break
+        starts = (starts[~stays, None] + [0, width // 2]).ravel()
+    buckets = np.concatenate(settled)
+    starts, depths, sizes = buckets[np.argsort(buckets[:, 0])].T
     return Directory(starts.copy(), depths.astype(np.int8), sizes.copy(), max_bytes)
 
 
@@ -89,14 +88,16 @@ class _Cells:
     highest: np.ndarray
     bytes_before: np.ndarray
 
-    def within(self, start: int, stop: int) -> tuple[int, bool]:
-        first, end = np.searchsorted(self.lowest, [start, stop])
-        is_one_hash = first < end and self.lowest[first] == self.highest[end - 1]
-        return int(self.bytes_before[end] - self.bytes_before[first]), is_one_hash
+    def within(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes in each range of hashes, and whether they all have one hash."""
+        first, end = np.searchsorted(self.lowest, starts), np.searchsorted(self.lowest, stops)
+        is_one_hash = end - first == 1
+        is_one_hash[is_one_hash] = (self.lowest == self.highest)[first[is_one_hash]]
+        return self.bytes_before[end] - self.bytes_before[first], is_one_hash
 
 
-def _count_cells(hashed: DataFrame, buckets: list[int], depth: int, reach: int) -> _Cells:
-    wanted = hashed.sparkSession.createDataFrame(pa.table({"start": np.array(buckets, np.int64)}))
+def _count_cells(hashed: DataFrame, buckets: np.ndarray, depth: int, reach: int) -> _Cells:
+    wanted = hashed.sparkSession.createDataFrame(pa.table({"start": buckets}))
     start = F.shiftleft(F.shiftright("hash", HASH_BITS - depth), HASH_BITS - depth)
     cells = (
         hashed.join(F.broadcast(wanted), start == F.col("start"), "semi")

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmerge.llm import sharding
 from reelmerge.llm.sharding import HASH_BITS, assign_shards, build_directory, document_hash, text_bytes, write_shards
@@ -54,6 +55,22 @@ def test_no_documents_give_no_shard(spark, tmp_path):
     assert write_shards(frame(spark, []), str(tmp_path / "shards"), 100).isEmpty()
 
 
+def test_a_hundred_terabytes_fit_the_directory(spark, monkeypatch):
+    # Each made-up row stands for all the documents under one prefix of 21 bits.
+    monkeypatch.setattr(sharding, "document_hash", lambda: F.shiftleft("id", HASH_BITS - 21))
+    monkeypatch.setattr(sharding, "text_bytes", lambda: F.lit(10**14 >> 21).cast("bigint"))
+    directory = build_directory(spark.range(1 << 21), 64 << 20)
+    assert len(directory.starts) == 1 << 21 and set(directory.depths) == {21}
+    assert directory.sizes.max() <= 64 << 20 and directory.sizes.sum() == 10**14 >> 21 << 21
+
+
+def test_the_size_of_a_pass_has_no_effect_on_the_shards(spark, monkeypatch):
+    docs = frame(spark, DOCS)
+    expected = shards_of(docs, 6_000)
+    monkeypatch.setattr(sharding, "CELLS_PER_PASS", 8)
+    assert shards_of(docs, 6_000) == expected
+
+
 def test_a_directory_beyond_its_bound_is_refused(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_BUCKETS", 100)
     with pytest.raises(ValueError, match="too many"):
