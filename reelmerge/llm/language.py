@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm.arrays import code_points, list_array, list_values, strings
 from reelmerge.llm.rows import with_fields
-from reelmerge.operators.ranking import top_per_group
+from reelmerge.llm.sampling import lowest_draws
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3)
@@ -167,10 +167,8 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _fit_centroids(labelled: DataFrame, idf: np.ndarray, n_centroids: int, sample_size: int) -> pa.Table:
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    chosen = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_size)
-    last_draws = chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")).limit(MAX_LANGUAGES + 1).toArrow()
-    if len(last_draws) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    chosen = lowest_draws(drawn.select("lang", "draw").distinct(), ["lang"], sample_size, MAX_LANGUAGES)
+    last_draws = chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")).toArrow()
     sample = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(last_draws)), "lang")
     sample = sample.where(F.col("draw") <= F.col("last_draw")).select("lang", "draw", "text")
     sample = sample.dropDuplicates(["lang", "draw"])

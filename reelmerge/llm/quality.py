@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm.arrays import utf8_bytes
 from reelmerge.llm.rows import with_fields
+from reelmerge.llm.sampling import lowest_draws
 from reelmerge.llm.views import CONTENT_FEATURES, PAGE_FEATURES, describe
-from reelmerge.operators.ranking import top_per_group
 from reelmerge.workspace import materialize
 
 VIEWS = {"content": CONTENT_FEATURES, "page": PAGE_FEATURES}
@@ -170,7 +170,7 @@ def _confident_examples(
 
     sure = features.mapInArrow(verdicts, "doc_id bigint, teacher string, label int")
     sure = sure.withColumn("draw", F.xxhash64("doc_id", "teacher", F.lit(seed)))
-    chosen = top_per_group(sure, ["teacher", "label"], ["draw"], max(quotas))
+    chosen = lowest_draws(sure, ["teacher", "label"], max(quotas), len(VIEWS) * len(quotas))
     chosen = chosen.where(F.col("position") <= F.lit(quotas)[F.col("label")]).drop("position")
     return _with_views(features, chosen.toArrow())
 
