@@ -6,7 +6,8 @@
 2. The fingerprints' positions are joined on the hash, and those that stand alone are dropped.
 3. Each match is extended to the left and to the right, to every window that selected it.
    Extensions are compared by grouping on their hash, never pair by pair, so a line that a third of
-   all documents hold costs no more than as many different lines.
+   all documents hold costs no more than as many different lines. That hash has 128 bits, since
+   among a trillion lines tens of thousands share their first 64 with another by chance.
 4. An extension that has an earlier equal is deleted. Overlapping ones add up to the whole run.
 """
 
@@ -30,7 +31,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     """``docs`` without the lines in any run of at least ``min_chars`` characters that has occurred before.
 
     Earlier means in a document with a smaller id, or higher up in the same one; the first occurrence
-    stays. Lines end at a line feed, and are compared by a 64-bit hash, without the spaces, tabs and
+    stays. Lines end at a line feed, and are compared by a 128-bit hash, without the spaces, tabs and
     carriage returns around them. Blank lines neither count nor interrupt a run, and go with the line
     before them. ``removed_lines`` lists the numbers of the deleted lines, from 0.
 
@@ -50,7 +51,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_chars: int) -> DataFrame:
     """The ``first`` and ``last`` line of every window that has an earlier equal, by the document's ``key``."""
     lines = materialize(_line_hashes(docs), "lines")
-    fingerprints = lines.mapInArrow(
+    fingerprints = lines.drop("checks").mapInArrow(
         lambda batches: (_fingerprints(part, min_chars) for part in _in_steps(batches)),
         f"key {ROW_KEY}, position int, hash bigint",
     )
@@ -60,12 +61,17 @@ def repeated_spans(docs: DataFrame, min_chars: int) -> DataFrame:
     matches = matches.groupBy("key").agg(F.collect_list("position").alias("matches"))
     extensions = lines.join(matches, "key").mapInArrow(
         lambda batches: (_extensions(part, min_chars) for part in _in_steps(batches)),
-        f"key {ROW_KEY}, first int, last int, run bigint",
+        f"key {ROW_KEY}, first int, last int, run bigint, check bigint",
     )
     extensions = materialize(extensions, "extensions")
-    place = F.struct("key", "first")
-    earliest = extensions.groupBy("run").agg(F.min(place).alias("earliest"))
-    return look_up(extensions, earliest, ["run"]).where(place > F.col("earliest")).select("key", "first", "last")
+    place, content = F.struct("key", "first"), ["run", "check"]
+    earliest = extensions.groupBy(*content).agg(F.min(place).alias("earliest"))
+    return look_up(extensions, earliest, content).where(place > F.col("earliest")).select("key", "first", "last")
+
+
+def _line_hash(line: Column, half: int) -> Column:
+    # The number goes first and so seeds the hash. After the line, it would keep every collision.
+    return F.xxhash64(F.lit(half), line)
 
 
 def _line_hashes(docs: DataFrame) -> DataFrame:
@@ -75,7 +81,8 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
         .select(row_key().alias("key"), lines.alias("lines"))
         .select(
             "key",
-            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+            F.transform("lines", lambda line: _line_hash(line, 0)).alias("hashes"),
+            F.transform("lines", lambda line: _line_hash(line, 1)).alias("checks"),
             F.transform("lines", lambda line: F.length(line)).alias("lengths"),
         )
         .dropDuplicates(["key"])
@@ -147,11 +154,13 @@ def _extensions(docs: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
     is_match[positions + np.repeat(windows.bounds[:-1], np.diff(bounds))] = True
     around_match = is_match[windows.lines[windows.minima()]]
     first, last = windows.first[around_match], windows.last[around_match]
+    rolling, checks = RollingHash(), list_values(docs["checks"])[0][windows.lines]
     return pa.record_batch(
         {
             "key": docs["key"].take(windows.doc[first]),
             "first": windows.numbers(first),
             "last": windows.numbers(last) + windows.blanks_after(last),
-            "run": RollingHash().spans(windows.hashes, first, last + 1).view(np.int64),
+            "run": rolling.spans(windows.hashes, first, last + 1).view(np.int64),
+            "check": rolling.spans(checks, first, last + 1).view(np.int64),
         }
     )

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelmerge.llm import lines as line_dedup
 from reelmerge.llm.lines import remove_repeated_runs
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -45,6 +47,16 @@ def test_a_short_line_goes_only_as_part_of_a_long_run(spark):
     assert sorted(cleaned(frame(spark, docs))) == [(*docs[0], []), (2, "Mine.\nOwn.", [1, 2, 3, 4]), (*docs[2], [])]
 
 
+@pytest.mark.parametrize("weak_half", [0, 1])
+def test_different_lines_that_share_half_of_their_hash_stay(spark, monkeypatch, weak_half):
+    whole = line_dedup._line_hash
+    monkeypatch.setattr(
+        line_dedup, "_line_hash", lambda line, half: F.pmod(whole(line, half), 3 if half == weak_half else 1 << 62)
+    )
+    docs = [(number, f"{prose(number, 9)}\n{prose(100 + number % 5, 9)}") for number in range(40)]
+    assert sorted(cleaned(frame(spark, docs))) == without_repeats_by_brute_force(docs, 20)
+
+
 def test_odd_rows(spark):
     line, long_text = prose(3, 10), "\n".join(f"line number {number} of very many" for number in range(150_000))
     docs = [(None, line), (1, None), (2, ""), (3, "\n\n"), (4, line), (4, line), (5, line), (5, f"other\n{line}")]
