@@ -84,7 +84,7 @@ def read_table(spark: SparkSession, path: str, years: Iterable[int] | None = Non
 
     Raises:
         FileNotFoundError: if nothing was ever published at ``path``. An empty table is no error.
-        ContractError: if the columns of any of these years are not the declared ones.
+        ContractError: if the columns of any file of these years are not the declared ones.
     """
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"no table is published at {path}")
@@ -95,7 +95,7 @@ def read_table(spark: SparkSession, path: str, years: Iterable[int] | None = Non
     if not stored:
         return local_table(spark, [], FILMS)
     paths = [f"{path}/year={year}" for year in stored]
-    # Reading with the declared schema, or with a merged one, would hide a column that one year lacks.
+    # Reading with the declared schema, or with a merged one, would hide a column that one file lacks.
     for example in folders.parquet_layouts(spark, paths):
         enforce_contract(spark.read.parquet(example).withColumn("year", F.lit(0)), FILMS)
     return spark.read.schema(FILMS).option("basePath", path).parquet(*paths).select(*FILMS.names)

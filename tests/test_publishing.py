@@ -4,6 +4,7 @@ import datetime
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,6 +261,17 @@ def test_a_column_that_one_year_lacks_is_noticed(spark, tmp_path, faulty_year):
     assert published.read_table(spark, str(tmp_path), {2001, 2002, 2003} - {faulty_year}).count() == 2
 
 
+@pytest.mark.parametrize("faulty_file", range(3))
+def test_every_file_of_a_year_is_checked(spark, tmp_path, faulty_file):
+    published.write_table(local_table(spark, [film("a", 2001)], FILMS), str(tmp_path))
+    rows = pq.read_table(next(tmp_path.glob("year=2001/*.parquet")), partitioning=None).replace_schema_metadata()
+    for number in range(3):
+        columns = rows.drop_columns(["domestic_gross"] if number == faulty_file else [])
+        pq.write_table(columns, tmp_path / "year=2001" / f"more-{number}.parquet")
+    with pytest.raises(ContractError, match="domestic_gross"):
+        published.read_table(spark, str(tmp_path))
+
+
 def test_a_delivery_in_lax_json_is_held(spark):
     bodies = {2: "[{'title': 'A', 'year': 2001}]", 3: '[{"title": "A", "year": 2001, "audience_avg": NaN}]'}
     deliveries = deliveries_of(spark, {number: {"audience": [body]} for number, body in bodies.items()})
