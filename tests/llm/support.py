@@ -34,6 +34,11 @@ def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> str:
     return " ".join("".join(generator.choices(letters, k=generator.randint(2, 7))) for _ in range(words))
 
 
+def thue_morse(letters: str) -> str:
+    """A word that has the same polynomial hash modulo 2^64 as the one with the two letters swapped."""
+    return "".join(letters[place.bit_count() % 2] for place in range(1_024))
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
