@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm.corpus import read_corpus_table
 from reelmerge.llm.language import fit_languages
+from reelmerge.llm.lexical import rank_documents
 from reelmerge.llm.lines import remove_repeated_runs
+from reelmerge.llm.maxent import train_language_model
 from reelmerge.llm.mixing import plan_mix, repeating_weights
 from reelmerge.llm.near_duplicates import near_duplicate_groups
 from reelmerge.llm.packing import pack_documents
 from reelmerge.llm.quality import co_train
+from reelmerge.llm.repair import audit_repairs, plan_repairs, repaired_turns
 from reelmerge.llm.search import quantize, top_inner_products
 from reelmerge.llm.sharding import write_shards
 from reelmerge.llm.shingles import Resemblance
@@ -75,3 +78,28 @@ def shard_documents(spark: SparkSession, data_dir: str, folder: str | None = Non
     docs = read_corpus_table(spark, data_dir, "documents")
     written = write_shards(docs, folder or new_folder(spark, "shards"), SHARD_BYTES)
     return written.select("doc_id", "shard", "depth", "bytes", F.crc32("text").alias("text_crc32"))
+
+
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations after the cheapest edits that remove faulty turns and make the roles alternate."""
+    return repaired_turns(plan_repairs(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def audit_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of every conversation, with the edits that would repair it and their cost."""
+    return audit_repairs(plan_repairs(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its terms best, as likely sources of contamination."""
+    items, docs = (read_corpus_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return rank_documents(items, docs, k=50)
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model learned from the six sevenths that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
