@@ -1,15 +1,15 @@
 """Near-duplicate documents, from bottom-k sketches of one hash function.
 
-1. Each document keeps the k smallest hashes of its shingles. Equal sets become one *node*.
+1. Each document keeps the k smallest hashes of its shingles. Texts of the same words become one *node*.
 2. Two similar nodes share most of their retained values, and so one of the rarest few. Only those
    go into the inverted lists, which keeps out stock phrases and passages that many documents quote.
 3. Each list names a *leader*, and the lists of one leader form a *circle*. Near copies share many
    lists but few circles, and any two nodes that share a list share a circle.
-4. A task takes a circle, filters its pairs by the union-sketch estimate, confirms them on the full
-   sets, and returns one link per member. No pairs are ever shuffled.
-5. A circle that is too large for a task is taken in blocks, each with the leader. Of the members
-   that a block does not connect to the leader, most are ruled out by counting shingles (see
-   ``reach``). The rest are compared with all other blocks, tile by tile.
+4. A task takes the sketches of a circle, counts their overlaps, and filters them by the union-sketch
+   estimate. It returns the groups that the passing pairs connect. No pairs are ever shuffled.
+5. Only such a group gets its texts, once however many tasks found it, to be confirmed by exact Jaccard.
+6. A circle that is too large for a task is taken in blocks, each with the leader, which settles a
+   group of near copies of any size. Members that are still apart meet in tiles; see ``crowds``.
 """
 
 import hashlib
@@ -17,23 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmerge.llm.arrays import RollingHash, list_array, slices
-from reelmerge.llm.reach import out_of_reach
+from reelmerge.llm.arrays import RollingHash, slices
+from reelmerge.llm.crowds import BLOCK_LOAD, block_among, blocks_for, deal_tiles, narrowed
 from reelmerge.llm.rows import ROW_KEY, row_key, spare_name
-from reelmerge.llm.shingles import Linker, Resemblance, shingle_sets
+from reelmerge.llm.shingles import SKETCH_COLUMNS, Resemblance, Screen, exact_groups, sketch_texts
 from reelmerge.operators.graph import connected_components
 from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
 BLOCK_MEMBERS = 512
-BLOCK_SHINGLES = 1_000_000
-# With more blocks of outsiders than this, counting a circle's shingles costs less than dealing its tiles.
-FEW_BLOCKS = 4
-# Each pass can rule out members whose only possible partners fell to the one before. Tiles settle the rest.
-THINNING_PASSES = 3
 
 
 def near_duplicate_groups(
@@ -45,7 +40,7 @@ def near_duplicate_groups(
     than a shingle is one shingle. One that is null or has no words is linked with nothing. So is a
     row without an id, which is kept and has no ``component_id``. Rows that share an id are judged
     each by its own text. Other columns are ignored, and no rows give no rows. Links are confirmed on
-    the 64-bit hashes of all shingles. ``block_members`` sizes the tasks and has no effect on the result.
+    the words of the whole texts, not on hashes, so none is false. ``block_members`` only sizes the tasks.
     """
     return _components(docs, rule, block_members).drop("key")
 
@@ -63,24 +58,36 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     return docs.withColumn(name, row_key()).dropDuplicates([name]).join(keys, name, "semi").drop(name)
 
 
+def between_groups(runs: DataFrame, docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
+    """Those ``runs`` whose ``key`` and ``source`` are not two documents of one of the ``near_duplicate_groups``.
+
+    Deleting from a near copy what it shares with its original would leave a scrap that no longer
+    resembles anything. Only the documents that ``runs`` names are grouped.
+    """
+    runs, is_own = materialize(runs, "runs"), F.col("key") == F.col("source")
+    named = materialize(runs.where(~is_own).select(F.explode(F.array("key", "source")).alias("key")).distinct(), "keys")
+    named = materialize(look_up(docs.select(row_key().alias("key"), "doc_id", "text"), named, ["key"], "semi"), "texts")
+    groups = materialize(_components(named, rule, BLOCK_MEMBERS).select("key", "component_id").distinct(), "groups")
+    placed = look_up(look_up(runs, groups, ["key"], "left"), groups.toDF("source", "source_group"), ["source"], "left")
+    return placed.where(is_own | (F.col("component_id") != F.col("source_group"))).select(*runs.columns)
+
+
 def _components(docs: DataFrame, rule: Resemblance, block_members: int) -> DataFrame:
     texts = docs.select(row_key().alias("key"), "text")
-    sketched = texts.mapInArrow(
-        lambda batches: _sketch(batches, rule), f"key {ROW_KEY}, n_shingles bigint, digest binary, sketch array<bigint>"
-    )
+    sketched = texts.mapInArrow(lambda batches: _sketch(batches, rule), f"key {ROW_KEY}, {SKETCH_COLUMNS}")
     takes_part = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
     sketched = materialize(sketched.withColumn("digest", F.when(takes_part, F.col("digest"))), "sketches")
     nodes = (
         sketched.where(F.col("digest").isNotNull())
         .groupBy("digest", "n_shingles")
-        .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))
+        .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("parities").alias("parities"))
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = materialize(_circles(nodes, rule, block_members), "circles")
-    wanted = nodes.select("key", "node").join(members.select("node"), "node", "semi")
-    node_texts = materialize(look_up(texts, wanted, ["key"]).dropDuplicates(["node"]).drop("key"), "candidates")
-    roots = connected_components(_links(members, node_texts, rule))
+    wanted = materialize(nodes.drop("digest").join(members.select("node"), "node", "semi"), "candidates")
+    node_texts = look_up(texts, wanted.select("key", "node"), ["key"]).dropDuplicates(["node"]).drop("key")
+    roots = _connect(members, wanted.drop("key"), materialize(node_texts, "candidate-texts"), rule)
 
     rooted = nodes.join(roots, "node", "left")
     rooted = rooted.select("digest", F.col("key.doc_id").alias("first_id"), F.coalesce("root", "node").alias("root"))
@@ -101,15 +108,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], rule: Resemblance) -> Iterator[pa
     rolling = RollingHash()
     for batch in batches:
         for rows in slices(batch["text"]):
-            sets = list(shingle_sets(batch["text"][rows], rule.shingle_words, rolling))
-            yield pa.record_batch(
-                {
-                    "key": batch["key"][rows],
-                    "n_shingles": np.array([len(values) for values in sets], np.int64),
-                    "digest": pa.array([hashlib.sha256(values).digest()[:16] for values in sets], pa.binary()),
-                    "sketch": list_array([values[: rule.sketch_size] for values in sets], np.int64),
-                }
-            )
+            yield pa.record_batch({"key": batch["key"][rows], **sketch_texts(batch["text"][rows], rule, rolling)})
 
 
 def _inverted_lists(nodes: DataFrame, rule: Resemblance) -> DataFrame:
@@ -132,100 +131,60 @@ def _inverted_lists(nodes: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _circles(nodes: DataFrame, rule: Resemblance, block_members: int) -> DataFrame:
-    """Each ``leader`` with the nodes of its lists, and the share of a block that each would take up."""
+    """Each ``circle``, named after its leader, with the nodes of its lists and what each would take up of a block."""
     lists = materialize(_inverted_lists(nodes, rule), "lists")
     # The node with the fewest values of its own is the likeliest to be the original of the others.
     leader = F.min(F.struct("own", "node"))["node"]
-    leaders = lists.groupBy("value").agg(leader.alias("leader"), F.count("*").alias("n"))
-    members = look_up(lists, leaders.where("n > 1"), ["value"]).select("leader", "node").distinct()
-    load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_members))
+    leaders = lists.groupBy("value").agg(leader.alias("circle"), F.count("*").alias("n"))
+    members = look_up(lists, leaders.where("n > 1"), ["value"]).select("circle", "node").distinct()
+    load = F.greatest("n_shingles", F.lit(BLOCK_LOAD // block_members))
     return members.join(nodes.select("node", "n_shingles", load.alias("load")), "node")
 
 
-def _links(members: DataFrame, node_texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """Links ``a`` - ``b`` that connect the same nodes as all similar pairs would."""
-    node, leader, blocks = F.col("node"), F.col("leader"), F.col("blocks")
-    sized = look_up(members, members.groupBy("leader").agg(_blocks_for(F.col("load")).alias("blocks")), ["leader"])
-    in_blocks = F.when(node == leader, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-    dealt = sized.select("leader", "node", node.alias("root"), F.explode(in_blocks).alias("task"))
-    near = materialize(_link_within_tasks(dealt, node_texts, rule), "links")
-
-    crowded = sized.where((blocks > 1) & (node != leader)).drop("blocks")
-    crowded = materialize(crowded.join(near, ["leader", "node"]), "crowded")
-    if not _wide_circles(crowded).isEmpty():
-        crowded = _thin_out(_regrouped(crowded, connected_components(_as_links(near))), node_texts, rule)
-    return _as_links(near.union(_link_within_tasks(_tiles(crowded), node_texts, rule)))
-
-
-def _as_links(rooted: DataFrame) -> DataFrame:
-    return rooted.where(F.col("node") != F.col("root")).select(F.col("node").alias("a"), F.col("root").alias("b"))
-
-
-def _wide_circles(members: DataFrame) -> DataFrame:
-    """The leaders that have more than a few blocks of members outside their group."""
-    outsiders = members.where(F.col("root") != F.col("leader")).groupBy("leader")
-    return outsiders.agg(_blocks_for(F.col("load")).alias("outer")).where(F.col("outer") > FEW_BLOCKS).drop("outer")
+def _connect(members: DataFrame, sketches: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """The ``root`` of every ``node`` that is similar to another, as links between all similar pairs would give it."""
+    node, circle, blocks = F.col("node"), F.col("circle"), F.col("blocks")
+    sizes = members.groupBy(circle).agg(blocks_for(F.sum("load")).alias("blocks"))
+    sized = materialize(look_up(members, sizes, ["circle"]), "circles")
+    in_blocks = F.when(node == circle, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_among(blocks)))
+    dealt = sized.select(circle, node, node.alias("root"), F.explode(in_blocks).alias("block"))
+    suspects = _screen(dealt.withColumn("task", F.array("block", "block")), sketches, rule)
+    roots = connected_components(_confirm(suspects, texts, rule))
 
+    crowded = sized.where((blocks > 1) & (node != circle)).drop("blocks")
+    if crowded.isEmpty():
+        return roots
+    crowded = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", node))
+    suspects = _screen(deal_tiles(narrowed(crowded, texts, rule)), sketches, rule)
+    return roots if suspects.isEmpty() else connected_components(_confirm(suspects, texts, rule).union(roots))
 
-def _regrouped(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``members`` with one ``root`` for all that any block of any circle has connected. The leader stays a root."""
-    of_leaders = components.select(F.col("node").alias("leader"), F.col("root").alias("leaders_root"))
-    placed = look_up(members.drop("root").join(components, "node", "left"), of_leaders, ["leader"], "left")
-    root = F.when(F.col("root") == F.col("leaders_root"), F.col("leader")).otherwise(F.coalesce("root", "node"))
-    return materialize(placed.withColumn("root", root).drop("leaders_root"), "crowded")
 
+def _screen(dealt: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
+    """The ``node`` and ``root`` of each member of a ``group`` that a task suspects of links between its roots.
 
-def _thin_out(members: DataFrame, node_texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """``members`` without those of wide circles that cannot link with any other group of theirs."""
-    for _ in range(THINNING_PASSES):
-        wide = materialize(_wide_circles(members), "wide")
-        if wide.isEmpty():
-            break
-        ruled_out = materialize(out_of_reach(look_up(members, wide, ["leader"], "semi"), node_texts, rule), "ruled-out")
-        if ruled_out.isEmpty():
-            break
-        members = materialize(members.join(ruled_out, ["leader", "node"], "anti"), "crowded")
-    return members
-
-
-def _blocks_for(load: Column) -> Column:
-    return F.ceil(F.coalesce(F.sum(load), F.lit(0))).cast("int")
-
-
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks).cast("int")
-
+    A task of two blocks compares one with the other only. A group is named by a digest of its members.
+    """
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal the members of crowded circles so that each one outside its leader's group meets all others.
+    def screen(task: pa.Table) -> pa.Table:
+        task = task.sort_by("node")
+        nodes, roots, blocks = (task[name].to_numpy() for name in ("node", "root", "block"))
+        sides = nodes if len(set(task["task"][0].as_py())) == 1 else blocks
+        groups = Screen(task, rule).groups((roots[:, None] != roots) & (sides[:, None] < sides))
+        names = pa.array([hashlib.sha256(nodes[rows]).digest()[:16] for rows in groups], pa.binary())
+        rows, numbers = np.concatenate([np.empty(0, int), *groups]), np.arange(len(groups))
+        names = names.take(np.repeat(numbers, np.fromiter(map(len, groups), int)))
+        return pa.table({"group": names, "node": nodes[rows], "root": roots[rows]})
 
-    The outsiders fill the first blocks, and the leader's group the rest. A tile is an outsiders'
-    block with itself or with a later block.
-    """
-    is_outside, block, outer = F.col("root") != F.col("leader"), F.col("block"), F.col("outer")
-    counts = members.groupBy("leader").agg(
-        _blocks_for(F.when(is_outside, F.col("load"))).alias("outer"),
-        _blocks_for(F.when(~is_outside, F.col("load"))).alias("inner"),
-    )
-    own_block = F.when(is_outside, _block_among(outer)).otherwise(outer + _block_among(F.col("inner")))
-    partners = F.sequence(F.lit(0), outer - 1 + F.when(is_outside, F.col("inner")).otherwise(0))
-    return (
-        look_up(members, counts.where(outer > 0), ["leader"])
-        .select("leader", "node", "root", own_block.alias("block"), F.explode(partners).alias("partner"))
-        .select("leader", "node", "root", F.array_sort(F.array(block, "partner")).alias("task"))
-    )
+    tasks = dealt.hint("merge").join(sketches, "node").groupBy("circle", "task")
+    return materialize(tasks.applyInArrow(screen, "group binary, node bigint, root bigint").distinct(), "suspects")
 
 
-def _link_within_tasks(dealt: DataFrame, node_texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The ``root`` of each node's group among those of its leader and task. The leader is the root of its own."""
+def _confirm(suspects: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """Links ``a`` - ``b`` that connect the same nodes of each group as all its similar pairs would."""
 
-    def link(task: pa.Table) -> pa.Table:
-        nodes = task["node"].to_numpy()
-        order = np.lexsort((nodes, nodes != task["leader"].to_numpy()))
-        task, nodes = task.take(order), nodes[order]
-        sets = list(shingle_sets(task["text"].combine_chunks(), rule.shingle_words, RollingHash()))
-        roots = Linker(sets, rule).groups(task["root"].to_numpy())
-        return pa.table({"leader": task["leader"], "node": nodes, "root": nodes[roots]})
+    def confirm(group: pa.Table) -> pa.Table:
+        nodes = group["node"].to_numpy()
+        firsts = nodes[exact_groups(group["text"].combine_chunks(), group["root"].to_numpy(), rule)]
+        return pa.table({"a": nodes, "b": firsts}).filter(nodes != firsts)
 
-    tasks = dealt.join(node_texts, "node").groupBy("leader", "task")
-    return tasks.applyInArrow(link, "leader bigint, node bigint, root bigint")
+    return suspects.join(texts, "node").groupBy("group").applyInArrow(confirm, "a bigint, b bigint")

@@ -1,16 +1,29 @@
-"""Shingle sets and their bottom-k sketches, and the links among the documents that one task holds."""
+"""Shingle sets, their bottom-k sketches, and the two tests among the documents that one task holds."""
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from reelmerge.llm.arrays import RollingHash, bounds_of, ranges, slices, sorted_distinct, utf8_bytes, word_hashes
-
+from reelmerge.llm.arrays import (
+    RollingHash,
+    bounds_of,
+    list_array,
+    list_values,
+    ranges,
+    slices,
+    sorted_distinct,
+    utf8_bytes,
+)
+from reelmerge.llm.words import hash_strings, split_words
+
+SKETCH_COLUMNS = "n_shingles bigint, digest binary, sketch array<bigint>, parities array<bigint>"
 VALUES_PER_STEP = 1 << 20
+LISTS_PER_STEP = 2_048
 
 
 @dataclass(frozen=True)
@@ -18,8 +31,8 @@ class Resemblance:
     """When two texts are near duplicates, and how sure the search is to find them.
 
     They are if ``percent`` or more of the union of their sets of ``shingle_words`` words is in both.
-    A pair exactly at that threshold is overlooked with a chance below ``miss_rate``, and one above
-    it far more rarely.
+    Each of the two steps that rest on chance overlooks a pair exactly at that threshold with a chance
+    below ``miss_rate``, and one above it far more rarely.
     """
 
     shingle_words: int = 5
@@ -41,85 +54,163 @@ class Resemblance:
                 return shared
         return k
 
+    def bands(self, width: int) -> int:
+        """How many bands of ``width`` minima it takes for a similar pair to agree on one, but for bad luck."""
+        disagrees = 1 - (self.percent / 100) ** width
+        return math.ceil(math.log(self.miss_rate, disagrees)) if disagrees else 1
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int, rolling: RollingHash) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes in ascending order. Fewer words than a shingle has make one shingle."""
     for rows in slices(texts):
-        words, bounds = word_hashes(*utf8_bytes(texts[rows]), rolling)
-        widths = np.minimum(np.diff(bounds), shingle_words)
-        counts = np.where(widths > 0, np.diff(bounds) - widths + 1, 0)
-        starts = ranges(bounds[:-1], counts)
-        hashes = rolling.spans(words, starts, starts + np.repeat(widths, counts)).view(np.int64)
-        yield from map(sorted_distinct, np.split(hashes, bounds_of(counts)[1:-1]))
-
-
-class Linker:
-    """Finds the connected groups among a bounded number of non-empty sets.
-
-    A group is grown from one member at a time, which is compared only with the sets that are in no
+        yield from _hashed_sets(*split_words(texts[rows]), shingle_words, rolling)
+
+
+def _hashed_sets(words: pa.Array, bounds: np.ndarray, shingle_words: int, rolling: RollingHash) -> list[np.ndarray]:
+    widths = np.minimum(np.diff(bounds), shingle_words)
+    counts = np.where(widths > 0, np.diff(bounds) - widths + 1, 0)
+    starts = ranges(bounds[:-1], counts)
+    hashes = rolling.spans(hash_strings(words), starts, starts + np.repeat(widths, counts)).view(np.int64)
+    return list(map(sorted_distinct, np.split(hashes, bounds_of(counts)[1:-1])))
+
+
+def sketch_texts(texts: pa.Array, rule: Resemblance, rolling: RollingHash) -> dict[str, pa.Array]:
+    """The ``SKETCH_COLUMNS``. Only texts with the same words in the same order have the same ``digest``."""
+    words, bounds = split_words(texts)
+    sets, (data, starts) = _hashed_sets(words, bounds, rule.shingle_words, rolling), utf8_bytes(words)
+    lengths, digests = np.diff(starts).astype(np.uint32), []
+    for first, stop in zip(bounds, bounds[1:]):
+        digest = hashlib.sha256(hashlib.sha256(lengths[first:stop]).digest())
+        digest.update(data[starts[first] : starts[stop]])
+        digests.append(digest.digest()[:16])
+    return {
+        "n_shingles": pa.array(map(len, sets), pa.int64()),
+        "digest": pa.array(digests, pa.binary()),
+        "sketch": list_array([values[: rule.sketch_size] for values in sets], np.int64),
+        "parities": list_array(list(map(_parities, sets)), np.int64),
+    }
+
+
+def _parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls into each of two to four times as many bins, at 64 bins a word."""
+    bins = max(64, 2 << len(hashes).bit_length())
+    return np.packbits(np.bincount(hashes & (bins - 1), minlength=bins).astype(np.uint8) & 1).view(np.int64)
+
+
+class Screen:
+    """Finds, from sketches alone, the groups of a task's documents within which there may be links."""
+
+    def __init__(self, task: pa.Table, rule: Resemblance) -> None:
+        self.rule, self.sizes = rule, task["n_shingles"].to_numpy()
+        self.parities, self.parity_bounds = list_values(task["parities"].combine_chunks())
+        retained, bounds = list_values(task["sketch"].combine_chunks())
+        # Numbering the hashes in their order keeps each sketch sorted, and lets a mask stand for one.
+        _, numbers, self.list_sizes = np.unique(retained, return_inverse=True, return_counts=True)
+        self.sketch_sizes = np.diff(bounds)
+        self.sketches = np.full((len(task), rule.sketch_size), len(self.list_sizes))
+        self.sketches[np.arange(rule.sketch_size) < self.sketch_sizes[:, None]] = numbers
+
+    def groups(self, is_open: np.ndarray) -> list[np.ndarray]:
+        """The rows of each group that is connected by pairs which pass all filters, among those marked ``is_open``."""
+        k, needed, overlaps = self.rule.sketch_size, self.rule.min_shared, self._overlaps()
+        left, right = np.nonzero(is_open & (overlaps >= (needed * self.sketch_sizes / k)[:, None]))
+        is_near = self._parities_allow(left, right)
+        rows, ends = np.unique(np.stack([left[is_near], right[is_near]]), return_inverse=True)
+        paired = np.zeros((len(rows), len(rows)), bool)
+        paired[ends[0], ends[1]] = paired[ends[1], ends[0]] = True
+
+        def passing(one: int, others: np.ndarray) -> np.ndarray:
+            others = others[paired[one, others]]
+            return others[self._estimate_allows(rows[one], rows[others])] if others.size else others
+
+        roots = grow_groups(np.arange(len(rows)), passing)
+        return [rows[roots == root] for root in np.flatnonzero(np.bincount(roots) > 1)]
+
+    def _overlaps(self) -> np.ndarray:
+        """How many inverted lists each two documents share, as the product of the lists' matrix with itself."""
+        is_shared = np.append(self.list_sizes > 1, False)
+        rows, places = np.nonzero(is_shared[self.sketches])
+        lists = (np.cumsum(is_shared) - 1)[self.sketches[rows, places]]
+        overlaps = np.zeros((len(self.sizes), len(self.sizes)), np.float32)
+        for first in range(0, is_shared.sum(), LISTS_PER_STEP):
+            held = np.zeros((len(self.sizes), min(LISTS_PER_STEP, is_shared.sum() - first)), np.float32)
+            in_step = (lists >= first) & (lists < first + LISTS_PER_STEP)
+            held[rows[in_step], lists[in_step] - first] = 1
+            overlaps += held @ held.T
+        return overlaps
+
+    def _estimate_allows(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Whether the union sketch, the k smallest of both sketches, has enough values that are in both."""
+        k, sketch = self.rule.sketch_size, self.sketches[one, : self.sketch_sizes[one]]
+        smaller = np.searchsorted(sketch, self.sketches[others])
+        in_both = sketch.take(smaller, mode="clip") == self.sketches[others]
+        union_size = np.minimum(k, len(sketch) + self.sketch_sizes[others] - in_both.sum(axis=1))
+        place_in_union = np.arange(k) + smaller - in_both.cumsum(axis=1) + 1
+        return (in_both & (place_in_union < k)).sum(axis=1) * k >= self.rule.min_shared * union_size
+
+    def _parities_allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """An exact bound that rules out near misses: each bin of unequal parity has a shingle of one set alone.
+
+        See Sandes, Teodoro and Melo, "Bitmap Filter" (2017). Halving the bins folds one half onto the other.
+        """
+        widths, differing = np.diff(self.parity_bounds), np.abs(self.sizes[left] - self.sizes[right])
+        common_widths = np.minimum(widths[left], widths[right])
+        for width in np.unique(common_widths):
+            wide_enough = np.flatnonzero(widths >= width)
+            words = self.parities[ranges(self.parity_bounds[wide_enough], widths[wide_enough])].view(np.uint64)
+            folded = np.bitwise_xor.reduceat(words.reshape(-1, width), bounds_of(widths[wide_enough] // width)[:-1])
+            pairs, places = np.flatnonzero(common_widths == width), np.cumsum(widths >= width) - 1
+            for step in np.array_split(pairs, 1 + len(pairs) * width // VALUES_PER_STEP):
+                unequal = np.bitwise_count(folded[places[left[step]]] ^ folded[places[right[step]]])
+                differing[step] = np.maximum(differing[step], unequal.sum(axis=1, dtype=np.int64))
+        percent = self.rule.percent
+        return (100 + percent) * differing <= (100 - percent) * (self.sizes[left] + self.sizes[right])
+
+
+def exact_groups(texts: pa.Array, known: np.ndarray, rule: Resemblance) -> np.ndarray:
+    """The ``grow_groups`` of texts that all have words, by the Jaccard index of their shingles as they are spelt."""
+    sets = _numbered_sets(texts, rule.shingle_words)
+    sizes, values = np.array(list(map(len, sets))), np.concatenate(sets)
+    bounds, is_held = bounds_of(sizes), np.zeros(values.max() + 1, bool)
+
+    def linked(one: int, others: np.ndarray) -> np.ndarray:
+        is_held[sets[one]], counts = True, []
+        for part in np.array_split(others, min(len(others), 1 + sizes[others].sum() // VALUES_PER_STEP)):
+            in_both = is_held[values[ranges(bounds[part], sizes[part])]]
+            counts.append(np.add.reduceat(in_both, bounds_of(sizes[part])[:-1], dtype=np.int64))
+        is_held[sets[one]], shared = False, np.concatenate(counts)
+        return others[100 * shared >= rule.percent * (sizes[one] + sizes[others] - shared)]
+
+    return grow_groups(known, linked)
+
+
+def _numbered_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Shingle sets without any hash: equal words get one number, and so do equal rows of those."""
+    words, bounds = split_words(texts)
+    numbers = np.insert(words.dictionary_encode().indices.to_numpy(), np.repeat(bounds[1:], width - 1), -1)
+    counts = np.maximum(np.diff(bounds) - width + 1, 1)
+    starts = ranges(bounds[:-1] + (width - 1) * np.arange(len(texts)), counts)
+    shingles = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(numbers, width)[starts])
+    spelt = pa.Array.from_buffers(pa.binary(width * numbers.itemsize), len(starts), [None, pa.py_buffer(shingles)])
+    return list(map(sorted_distinct, np.split(spelt.dictionary_encode().indices.to_numpy(), bounds_of(counts)[1:-1])))
+
+
+def grow_groups(known: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each row, the first one that it is connected to. Rows with equal ``known`` are connected already.
+
+    A group is grown from one member at a time, which is compared only with the rows that are in no
     group yet. So a thousand near copies cost a thousand comparisons, not half a million.
     """
+    roots = np.full(len(known), -1)
 
-    def __init__(self, sets: list[np.ndarray], rule: Resemblance) -> None:
-        self.rule = rule
-        self.sizes = np.array([len(values) for values in sets])
-        self.bounds = bounds_of(self.sizes)
-        # Numbering the hashes in their order keeps each set sorted, and lets a mask stand for a set.
-        distinct, self.values = np.unique(np.concatenate(sets), return_inverse=True)
-        self.padding = len(distinct)
-        self.mask = np.zeros(self.padding + 1, bool)
-        places = np.arange(rule.sketch_size)
-        retained = np.minimum(self.bounds[:-1, None] + places, self.bounds[-1] - 1)
-        self.sketches = np.where(places < self.sizes[:, None], self.values[retained], self.padding)
-        self.sketch_sizes = np.minimum(self.sizes, rule.sketch_size)
-
-    def groups(self, known: np.ndarray) -> np.ndarray:
-        """For each set, the first one that it is connected to. Sets with equal ``known`` are connected already."""
-        roots = np.full(len(self.sizes), -1)
-        for first in range(len(roots)):
-            if roots[first] >= 0:
-                continue
-            waiting = self._absorb(roots, known, [first], first)
-            while waiting and (others := np.flatnonzero(roots < 0)).size:
-                if (linked := self._linked(waiting.pop(), others)).size:
-                    waiting += self._absorb(roots, known, linked, first)
-        return roots
-
-    @staticmethod
-    def _absorb(roots: np.ndarray, known: np.ndarray, members, root: int) -> list[int]:
+    def absorb(members: np.ndarray | list[int], root: int) -> list[int]:
         joining = np.flatnonzero(np.isin(known, known[members]))
         roots[joining] = root
         return joining[::-1].tolist()
 
-    def _linked(self, one: int, others: np.ndarray) -> np.ndarray:
-        size, percent = self.sizes[one], self.rule.percent
-        others = others[100 * np.minimum(self.sizes[others], size) >= percent * np.maximum(self.sizes[others], size)]
-        others = self._pass_estimate(one, others)
-        if not others.size:
-            return others
-        shared = self._intersections(one, others)
-        return others[100 * shared >= percent * (size + self.sizes[others] - shared)]
-
-    def _pass_estimate(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those whose union sketch with ``one``, the k smallest of both sketches, has enough values of both."""
-        k, needed = self.rule.sketch_size, self.rule.min_shared
-        sketch = self.sketches[one, : self.sketch_sizes[one]]
-        self.mask[sketch] = True
-        in_both = self.mask[self.sketches[others]]
-        self.mask[sketch] = False
-        overlap = in_both.sum(axis=1)
-        union_size = np.minimum(k, len(sketch) + self.sketch_sizes[others] - overlap)
-        enough = overlap * k >= needed * union_size
-        others, in_both, union_size = others[enough], in_both[enough], union_size[enough]
-        place_in_union = np.arange(k) + np.searchsorted(sketch, self.sketches[others]) - in_both.cumsum(axis=1) + 1
-        return others[(in_both & (place_in_union < k)).sum(axis=1) * k >= needed * union_size]
-
-    def _intersections(self, one: int, others: np.ndarray) -> np.ndarray:
-        own = self.values[self.bounds[one] : self.bounds[one + 1]]
-        self.mask[own] = True
-        counts = []
-        for part in np.array_split(others, min(len(others), 1 + self.sizes[others].sum() // VALUES_PER_STEP)):
-            held = self.mask[self.values[ranges(self.bounds[part], self.sizes[part])]]
-            counts.append(np.add.reduceat(held, bounds_of(self.sizes[part])[:-1], dtype=np.int64))
-        self.mask[own] = False
-        return np.concatenate(counts)
+    for first in range(len(roots)):
+        waiting = absorb([first], first) if roots[first] < 0 else []
+        while waiting and (others := np.flatnonzero(roots < 0)).size:
+            if (found := linked(waiting.pop(), others)).size:
+                waiting += absorb(found, first)
+    return roots

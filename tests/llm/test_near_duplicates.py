@@ -3,14 +3,15 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
-from reelmerge.llm import jobs, near_duplicates
+from reelmerge.llm import jobs, near_duplicates, shingles
+from reelmerge.llm.crowds import out_of_reach
 from reelmerge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from reelmerge.llm.reach import out_of_reach
 from reelmerge.llm.shingles import Resemblance
 from reelmerge.specs import sql_spec
-from tests.llm.support import frame, prose, run_corpus_sql, with_clashing_columns, words_of
+from tests.llm.support import frame, prose, run_corpus_sql, thue_morse, with_clashing_columns, words_of
 from tests.support import assert_same_rows, sample_data
 
 
@@ -57,16 +58,52 @@ def test_groups_are_those_of_all_pairs_however_small_the_blocks(spark, rule, blo
     assert_same_rows(near_duplicate_groups(frame(spark, docs), rule, block_members), expected)
 
 
-def test_pages_that_are_mostly_one_frame_are_not_compared_with_each_other(spark, monkeypatch):
+@pytest.fixture
+def dealt(monkeypatch) -> dict[str, list[int]]:
+    """How many sketches and how many texts each step of the search hands to tasks."""
+    counts = {"_screen": [], "_confirm": []}
+
+    def counting(step):
+        return lambda rows, *rest: counts[step.__name__].append(rows.count()) or step(rows, *rest)
+
+    for name in counts:
+        monkeypatch.setattr(near_duplicates, name, counting(getattr(near_duplicates, name)))
+    return {"sketches": counts["_screen"], "texts": counts["_confirm"]}
+
+
+def test_mixtures_of_the_same_passages_are_split_and_few_of_their_texts_are_dealt(spark, dealt):
+    generator = random.Random(6)
+    texts = [" ".join(prose(4 * place + generator.randrange(4), 25) for place in range(10)) for _ in range(700)]
+    docs = list(enumerate(texts + [text.rsplit(" ", 25)[0] + " " + prose(36, 25) for text in texts[:60]]))
+    expected = groups_by_brute_force(docs, Resemblance())
+    assert sum(not kept for *_, kept in expected) >= 60
+    assert_same_rows(near_duplicate_groups(frame(spark, docs), block_members=8), expected)
+    # Each block against each other would deal every sketch 95 times.
+    assert dealt["sketches"][-1] < 40 * len(docs) and sum(dealt["texts"]) < len(docs) / 2
+
+
+def test_words_with_the_same_polynomial_hash_are_told_apart(spark):
+    one, other = thue_morse("ab"), thue_morse("ba")
+    docs = [(1, one), (2, other), (3, f"{one} {other}")]
+    found = near_duplicate_groups(frame(spark, docs), Resemblance(shingle_words=1))
+    assert_same_rows(found, [(1, 1, 1, True), (2, 1, 2, True), (3, 2, 3, True)])
+
+
+def test_links_are_confirmed_on_the_words_even_if_their_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    docs = [(1, prose(1, 90)), (2, prose(2, 90)), (3, prose(1, 89)), (4, "ab c"), (5, "a bc")]
+    assert_same_rows(near_duplicate_groups(frame(spark, docs)).select("component_id"), zip([1, 2, 1, 4, 5]))
+
+
+def test_pages_that_are_mostly_one_frame_are_not_compared_with_each_other(spark, dealt):
     generator, page_frame = random.Random(5), prose(8, 200)
     texts = [f"{page_frame} {prose(300 + number, generator.randint(55, 90))}" for number in range(200)]
     for family in (9, 10):
         texts += [edited(f"{page_frame} {prose(family, 70)}", 1, generator) for _ in range(50)]
-    docs, tiles, deal = list(enumerate(texts)), [], near_duplicates._tiles
-    monkeypatch.setattr(near_duplicates, "_tiles", lambda members: tiles.append(deal(members)) or tiles[-1])
+    docs = list(enumerate(texts))
     found = near_duplicate_groups(frame(spark, docs), block_members=8)
     assert_same_rows(found, groups_by_brute_force(docs, Resemblance()))
-    assert tiles[0].count() < len(docs)
+    assert dealt["sketches"][-1] < len(docs)
 
 
 def test_only_members_without_any_partner_in_reach_are_ruled_out(spark):
@@ -79,7 +116,7 @@ def test_only_members_without_any_partner_in_reach_are_ruled_out(spark):
     members = [(0, node, min(node, 5)) for node in texts] + [(9, 2, 2), (9, 3, 3)]
     members = [(*member, len(texts[member[1]].split())) for member in members]
     ruled_out = out_of_reach(
-        frame(spark, members, "leader bigint, node bigint, root bigint, n_shingles bigint"),
+        frame(spark, members, "circle bigint, node bigint, root bigint, n_shingles bigint"),
         frame(spark, texts.items(), "node bigint, text string"),
         Resemblance(shingle_words=1),
     )
