@@ -45,8 +45,7 @@ def _candidates(keys: DataFrame) -> DataFrame:
         F.explode(near_years).alias("year"),
     )
     group = ["feed_bit", "year"]
-    preference = _precedence(F.col("target")).dropFields("film")
-    spellings = close_spellings(orphans, vacancies.withColumn("preference", preference), group)
+    spellings = close_spellings(orphans.select(*group, "text").distinct(), vacancies, group)
     respelt = orphans.join(spellings.select(*group, "text", "match").distinct(), [*group, "text"])
     shortened = orphans.withColumn("kept", F.explode(F.sequence(F.lit(0), F.array_size("words") - 1))).where("kept > 0")
     wanted = respelt.select("orphan", *group, F.col("match").alias("text")).union(

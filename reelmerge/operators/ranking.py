@@ -118,3 +118,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     starts = tally(ranged, ["_range"]).select("_range", before.alias("_start"))
     place = F.col("_start") + F.col(name) + 1
     return ranged.join(F.broadcast(starts), "_range").select(*df.columns, place.alias(name))
+
+
+def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place in its group by ``order``, from 0, with no group in one task. Groups must not be null.
+
+    Tied rows are numbered in any order. Their input partition deals a great many of them over several ranges.
+    """
+    numbered = number_rows(df.withColumn("_origin", F.spark_partition_id()), [*groups, *order, "_origin"], name)
+    firsts = numbered.groupBy(*groups).agg(F.min(name).alias("_first"))
+    return look_up(numbered, firsts, groups).select(*df.columns, (F.col(name) - F.col("_first")).alias(name))

@@ -20,6 +20,7 @@ MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
 # A block is compared directly once either side has at most this many texts.
 SMALL_BLOCK = 32
+PROBES_PER_LOT = 256
 
 
 def nearest_spellings(
@@ -30,8 +31,13 @@ def nearest_spellings(
     The result has the ``groups`` columns, ``text``, ``match`` and ``distance``. Ties go to the
     smallest match. Edits are insertions, deletions and substitutions of code points.
     """
+    blocks, block = _blocks(probes, targets, groups, small_block), [*groups, "block"]
+    matches = blocks.where("is_target").select(*block, "exhausted", F.col("text").alias("match"))
+    # Where every remaining character is edited, one target is as far as another, and the smallest wins.
+    smallest = matches.where("exhausted").groupBy(*block).agg(F.min("match").alias("match"))
+    matches = matches.where(~F.col("exhausted")).drop("exhausted").unionByName(smallest)
     return (
-        close_spellings(probes, targets.withColumn("preference", F.lit(0)), groups, small_block)
+        _within_reach(blocks.where(~F.col("is_target")).join(matches, block), groups)
         .groupBy(*groups, "text")
         .agg(F.min(F.struct("distance", "match")).alias("best"))
         .select(*groups, "text", "best.match", "best.distance")
@@ -43,15 +49,31 @@ def close_spellings(
 ) -> DataFrame:
     """Each probe ``text`` with every target of its group within two edits, some of them more than once.
 
-    Targets that differ from a probe in all that is left of them are interchangeable, and can be very
-    many. The one with the least ``preference``, and then the smallest text, stands for them all.
+    Texts that agree in all but two characters are all close to each other, so their block cannot be cut
+    further. Its probes are dealt into lots, each with a copy of the targets, to share the matches among tasks.
     """
+    blocks, lots = _blocks(probes, targets, groups, small_block), F.col("lots")
+    on, partitions = [*groups, "block", "lot"], int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking = blocks.where(~F.col("is_target")).withColumn("lot", F.pmod(F.xxhash64("text"), lots)).select(*on, "text")
+    offered = blocks.where("is_target").withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    offered = offered.select(*on, F.col("text").alias("match"))
+    # Adaptive execution sizes tasks by their input, and would gather the lots in one again.
+    return _within_reach(asking.repartition(partitions, *on).join(offered.hint("merge"), on), groups)
+
+
+def _within_reach(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    distance = F.explode(F.array(F.levenshtein("text", "match", MAX_EDITS)))
+    return pairs.select(*groups, "text", "match", distance.alias("distance")).where(F.col("distance") >= 0)
+
+
+def _blocks(probes: DataFrame, targets: DataFrame, groups: Sequence[str], small_block: int) -> DataFrame:
+    """Probes and targets in blocks that are small on one side or have nothing left to cut."""
     length = F.length("text")
     lengths_in_reach = F.sequence(F.greatest(length - MAX_EDITS, F.lit(0)), length + MAX_EDITS)
     # `rest` is what remains of a text, and `width` the length of the targets' rest in its block.
     rows = union_all(
         [
-            targets.select(*groups, "text", "preference", F.lit(True).alias("is_target"), length.alias("width")),
+            targets.select(*groups, "text", F.lit(True).alias("is_target"), length.alias("width")),
             probes.select(*groups, "text", F.lit(False).alias("is_target"), F.explode(lengths_in_reach).alias("width")),
         ]
     ).withColumns({"rest": F.col("text"), "block": F.xxhash64(*groups, "width")})
@@ -63,16 +85,9 @@ def close_spellings(
         blocks = materialize(blocks.observe(crowding, F.count_if("crowded").alias("rows")), "spelling-blocks")
         settled.append(blocks.where(~F.col("crowded")))
         if crowding.get["rows"] == 0:
-            break
+            return union_all(settled)
         rows = blocks.where("crowded")
 
-    distance = F.levenshtein("text", "match", MAX_EDITS)
-    return (
-        _pairs(union_all(settled), groups)
-        .withColumn("distance", F.explode(F.array(distance)))
-        .where(F.col("distance") >= 0)
-    )
-
 
 def _cut_out_segments(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """One row for each segment of a target, and for each place where a probe might hold that segment."""
@@ -97,12 +112,11 @@ def _cut_out_segments(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     all_cuts = F.when(F.col("is_target"), cuts([0])).otherwise(cuts(range(-MAX_EDITS, MAX_EDITS + 1)))
     return (
-        rows.select(*groups, "text", "preference", "is_target", "width", "rest", "block", F.inline(all_cuts))
+        rows.select(*groups, "text", "is_target", "width", "rest", "block", F.inline(all_cuts))
         .where(plausible & (at >= 0) & (at + size <= F.length("rest")))
         .select(
             *groups,
             "text",
-            "preference",
             "is_target",
             (width - size).alias("width"),
             F.overlay("rest", F.lit(""), at + 1, size).alias("rest"),
@@ -115,19 +129,9 @@ def _cut_out_segments(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 def _with_block_sizes(rows: DataFrame, groups: Sequence[str], small_block: int) -> DataFrame:
     """Keep the blocks that hold both probes and targets, and mark the ``crowded`` ones."""
     block = [*groups, "block"]
-    smaller_side = F.least(F.count_if("is_target"), F.count_if(~F.col("is_target")))
-    sizes = rows.groupBy(*block).agg(smaller_side.alias("smaller_side")).where(F.col("smaller_side") > 0)
+    n_probes = F.count_if(~F.col("is_target"))
+    smaller_side, lots = F.least(F.count_if("is_target"), n_probes), F.ceil(n_probes / PROBES_PER_LOT)
+    sizes = rows.groupBy(*block).agg(smaller_side.alias("smaller_side"), lots.alias("lots")).where("smaller_side > 0")
     crowded = (F.col("smaller_side") > small_block) & ~F.col("exhausted")
     # Spark takes exploded rows to be as few as their source, and would broadcast them.
     return look_up(rows.hint("merge"), sizes, block).withColumn("crowded", crowded)
-
-
-def _pairs(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each probe with the targets of its block."""
-    block = [*groups, "block"]
-    targets = blocks.where("is_target").select(*block, "exhausted", "preference", F.col("text").alias("match"))
-    # Where every remaining character is edited, one target is as far as another.
-    preferred = F.min(F.struct("preference", "match"))["match"]
-    interchangeable = targets.where("exhausted").groupBy(*block).agg(preferred.alias("match"))
-    targets = targets.where(~F.col("exhausted")).drop("exhausted", "preference").unionByName(interchangeable)
-    return blocks.where(~F.col("is_target")).select(*block, "text").join(targets, block).drop("block")

@@ -9,17 +9,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmerge.operators import neighbours
+from reelmerge.operators import neighbours, spelling
 from reelmerge.operators.contract import ContractError, enforce_contract
 from reelmerge.operators.frames import local_table
 from reelmerge.operators.graph import connected_components, follow_to_end
 from reelmerge.operators.lookup import look_up
 from reelmerge.operators.merge import find_hot_keys, outer_merge, resolve_by_priority
 from reelmerge.operators.neighbours import nearest_neighbours
-from reelmerge.operators.ranking import exact_percentiles, number_rows, top_per_group, with_descending_rank
+from reelmerge.operators.ranking import (
+    exact_percentiles,
+    number_rows,
+    number_within,
+    top_per_group,
+    with_descending_rank,
+)
 from reelmerge.operators.sequences import with_last_before
 from reelmerge.operators.similarity import similar_pairs
-from reelmerge.operators.spelling import nearest_spellings
+from reelmerge.operators.spelling import close_spellings, nearest_spellings
 from reelmerge.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of
@@ -298,3 +304,21 @@ def test_neighbours_are_found_across_slices_whatever_the_partitioning(spark, set
 def test_rows_are_numbered_without_gaps_over_many_tasks(spark, many_partitions):
     numbered = number_rows(spark.range(0, 5_000, 1, 4), [F.desc("id")], "place")
     assert_same_rows(numbered, [(number, 5_000 - number) for number in range(5_000)])
+
+
+@pytest.mark.parametrize("n_probes", [32, 49])
+def test_a_probe_gets_all_its_close_spellings_however_many_probes_there_are(spark, monkeypatch, n_probes):
+    monkeypatch.setattr(spelling, "PROBES_PER_LOT", 10)
+    probes = [f"night {first}{second}" for first, second in itertools.product("abcdefg", repeat=2)][:n_probes]
+    targets = [f"night {first}{second}" for first, second in itertools.product("tuvwxyz", repeat=2)]
+    tables = [local_table(spark, zip(texts), schema_of(text=STRING)) for texts in (probes, [*targets, "light xyz"])]
+    found = close_spellings(*tables, groups=[]).distinct()
+    assert_same_rows(found, itertools.product(probes, targets, [2]))
+
+
+def test_rows_are_numbered_within_groups_that_span_many_tasks(spark, many_partitions):
+    rows = [("hot", 5)] * 300 + [("hot", 1), ("one", 9), ("two", 4), ("two", 3)]
+    table = local_table(spark, rows, schema_of(group=STRING, value=INT)).repartition(6)
+    expected = [(*row, place) for place, row in enumerate(sorted(rows)[:301])]
+    expected += [("one", 9, 0), ("two", 3, 0), ("two", 4, 1)]
+    assert_same_rows(number_within(table, ["group"], ["value"], "place"), expected)
