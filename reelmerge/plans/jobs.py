@@ -120,7 +120,7 @@ def write_partitioned(spark: SparkSession, data_dir: str, folder: str | None = N
     """Publish the unified film table with one folder per year."""
     path = _film_table(spark, folder)
     published.write_table(build_unified(spark, data_dir), path)
-    return published.read_table(spark, path)
+    return published.read_table(spark, path, check=False)
 
 
 def read_published_years(
@@ -160,8 +160,10 @@ def load_box_office_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The scheduled run: a complete delivery replaces the film table, an incomplete one changes nothing."""
     path = _film_table(spark, folder)
-    publish.run_deliveries(Deliveries.read(spark, data_dir), path)
-    return published.read_table(spark, path) if folders.exists(spark, path) else local_table(spark, [], schemas.FILMS)
+    replaced = publish.run_deliveries(Deliveries.read(spark, data_dir), path)
+    if not folders.exists(spark, path):
+        return local_table(spark, [], schemas.FILMS)
+    return published.read_table(spark, path, check=not replaced)
 
 
 def guarded_publish(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def _upsert(changes: DataFrame, path: str, apply: Callable[[DataFrame], DataFram
     updated = apply(changes.join(stored, list(KEY), "left"))
     changed = checkpoint(updated.where(~measures.eqNullSafe(F.col("_stored"))).select(*FILMS.names))
     if years := _years_of(changed):
-        unchanged = published.read_table(spark, path, years).join(changed, list(KEY), "anti")
+        unchanged = published.read_table(spark, path, years, check=False).join(changed, list(KEY), "anti")
         published.rewrite_years(unchanged.unionByName(changed), path)
 
 

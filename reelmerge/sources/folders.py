@@ -1,14 +1,7 @@
 """Folder listings on any file system that Spark can reach. Nothing here changes a file."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# Reading a footer is mostly waiting for the storage system.
-FOOTER_READERS = 16
-
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,24 +37,6 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
-def parquet_layouts(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """One file for each distinct schema among all Parquet files in the folders ``paths``. Only footers are read."""
-    file_system, _ = _resolve(spark, paths[0])
-    apache, settings = spark._jvm.org.apache, file_system.getConf()
-    hadoop_path, parquet, util = apache.hadoop.fs.Path, apache.parquet, apache.parquet.hadoop.util
-    data_files, input_file = util.HiddenFileFilter.INSTANCE, util.HadoopInputFile.fromStatus
-    open_reader, options = parquet.hadoop.ParquetFileReader.open, parquet.HadoopReadOptions.builder(settings).build()
-
-    def layout_of(status) -> str:
-        with closing(open_reader(input_file(status, settings), options)) as reader:
-            return reader.getFileMetaData().getSchema().toString()
-
-    files = [status for path in paths for status in file_system.listStatus(hadoop_path(path), data_files)]
-    with ThreadPoolExecutor(FOOTER_READERS) as readers:
-        layouts = dict(zip(readers.map(layout_of, files), files))
-    return [status.getPath().toString() for status in layouts.values()]
-
-
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a ``replacing_writer`` wrote the folder to the end."""
     return exists(spark, f"{path}/_SUCCESS")

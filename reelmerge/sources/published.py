@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmerge.operators.contract import enforce_contract
 from reelmerge.operators.frames import local_table
 from reelmerge.schemas import FILMS, STRING, schema_of
 from reelmerge.sources import folders
+from reelmerge.sources.layouts import check_files
 from reelmerge.workspace import new_folder
 
 # Where a table names the rows of a rewrite that is under way. Readers pass over this folder.
@@ -79,9 +80,11 @@ def stored_years(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(year) for year in folders.partition_values(spark, path, "year"))
 
 
-def read_table(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, years: Iterable[int] | None = None, check: bool = True) -> DataFrame:
     """The stored films in the declared column order; with ``years``, no other folder is even listed.
 
+    Tasks first ``check`` the columns of every file. A caller that has just written or read them can do without.
+
     Raises:
         FileNotFoundError: if nothing was ever published at ``path``. An empty table is no error.
         ContractError: if the columns of any file of these years are not the declared ones.
@@ -95,7 +98,6 @@ def read_table(spark: SparkSession, path: str, years: Iterable[int] | None = Non
     if not stored:
         return local_table(spark, [], FILMS)
     paths = [f"{path}/year={year}" for year in stored]
-    # Reading with the declared schema, or with a merged one, would hide a column that one file lacks.
-    for example in folders.parquet_layouts(spark, paths):
-        enforce_contract(spark.read.parquet(example).withColumn("year", F.lit(0)), FILMS)
+    if check:
+        check_files(spark, paths, StructType([field for field in FILMS if field.name != "year"]))
     return spark.read.schema(FILMS).option("basePath", path).parquet(*paths).select(*FILMS.names)

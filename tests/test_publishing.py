@@ -4,6 +4,7 @@ import datetime
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from reelmerge.operators.frames import local_table
 from reelmerge.plans import guarded, history, jobs, publish, registry, upserts
 from reelmerge.plans.unify import unify
 from reelmerge.schemas import FILMS
-from reelmerge.sources import published
+from reelmerge.sources import layouts, published
 from reelmerge.sources.deliveries import Deliveries
 from reelmerge.sources.files import MissingFeedError
 from reelmerge.specs import sql_spec
@@ -272,6 +273,46 @@ def test_every_file_of_a_year_is_checked(spark, tmp_path, faulty_file):
         published.read_table(spark, str(tmp_path))
 
 
+def published_in_files(spark, path: Path, films: list[tuple], files: int) -> pa.Table:
+    published.write_table(local_table(spark, films, FILMS), str(path))
+    rows = pq.read_table(next(path.glob("year=2001/*.parquet")), partitioning=None).replace_schema_metadata()
+    for number in range(1, files):
+        pq.write_table(rows, path / "year=2001" / f"more-{number}.parquet")
+    return rows
+
+
+def test_a_column_of_another_type_or_a_missing_score_in_one_file_is_noticed(spark, tmp_path):
+    rows = published_in_files(spark, tmp_path, [film("a", 2001)], files=20)
+    faults = {
+        "marketing_spend: INT": rows.drop_columns("marketing_spend").append_column("marketing_spend", rows[1]),
+        "top_critic_score is missing": rows.drop_columns("top_critic_score"),
+        "unified_title is missing": rows.drop_columns("unified_title"),
+    }
+    for message, faulty in faults.items():
+        pq.write_table(faulty, tmp_path / "year=2001" / "more-7.parquet")
+        with pytest.raises(ContractError, match=message):
+            published.read_table(spark, str(tmp_path))
+
+
+def test_a_stored_value_that_equals_a_marker_is_not_taken_for_a_missing_column(spark, tmp_path):
+    markers = spark.sql("SELECT " + ", ".join(layouts.MARKERS[field.dataType] for field in FILMS)).first()
+    films = [(markers[0], 2001, *markers[2:])]
+    published_in_files(spark, tmp_path, films, files=2)
+    assert_same_rows(published.read_table(spark, str(tmp_path)), films * 2)
+
+
+def test_checking_more_files_costs_the_spark_driver_no_more_calls(spark, monkeypatch, tmp_path):
+    client, calls, counts = spark.sparkContext._gateway._gateway_client, [], []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda call, **options: calls.append(call[0]) or send(call, **options))
+    for files in (4, 400):
+        published_in_files(spark, tmp_path / str(files), [film("a", 2001)], files)
+        calls.clear()
+        published.read_table(spark, str(tmp_path / str(files)))
+        counts.append(calls.count("c"))
+    assert 0 < counts[1] <= counts[0]
+
+
 def test_a_delivery_in_lax_json_is_held(spark):
     bodies = {2: "[{'title': 'A', 'year': 2001}]", 3: '[{"title": "A", "year": 2001, "audience_avg": NaN}]'}
     deliveries = deliveries_of(spark, {number: {"audience": [body]} for number, body in bodies.items()})
