@@ -2,7 +2,8 @@
 
 Such alerts depend on a film's whole sequence of updates, which for a hit is too long to hold as the
 state of one key. Each batch is therefore appended to a log, and what it can affect is worked out
-again from the log with ordinary distributed operators.
+again from the log with ordinary distributed operators. The box-office logs are kept in ``buckets`` by
+film, whose number must stay the same for a folder. A larger catalogue is better off with more.
 """
 
 from collections.abc import Sequence
@@ -20,8 +21,8 @@ from reelmerge.operators.sequences import with_last_before
 from reelmerge.plans.unify import conform
 from reelmerge.plans.updates import UPDATE_ORDER, audience_grosses, latest, statement, usable_box_updates
 from reelmerge.schemas import FINANCIALS, INT, KEY, LONG, MARKETS, STRING, TIMESTAMP, schema_of
-from reelmerge.streaming.store import BatchLog, LiveTable, SequenceLog, for_each_batch
-from reelmerge.workspace import checkpoint
+from reelmerge.streaming.store import BUCKETS, BatchLog, Buckets, LiveTable, SequenceLog, for_each_batch
+from reelmerge.workspace import new_folder
 
 GROSS_DROPS = schema_of(
     update_id=LONG,
@@ -39,8 +40,8 @@ BREAK_EVENS = schema_of(
 UNCONFIRMED = schema_of(update_id=LONG, unified_title=STRING, year=INT, sent_at=TIMESTAMP, audience_gross=LONG)
 
 
-def _box_office_log(updates: DataFrame, folder: str) -> SequenceLog:
-    return SequenceLog(updates.sparkSession, f"{folder}/log", updates.schema, [*KEY, "market"], UPDATE_ORDER)
+def _box_office_log(updates: DataFrame, folder: str, by_film: Buckets) -> SequenceLog:
+    return SequenceLog(updates.sparkSession, f"{folder}/log", updates.schema, [*KEY, "market"], UPDATE_ORDER, by_film)
 
 
 def _first_changes(arrived: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -69,11 +70,13 @@ def gross_drop_table(spark: SparkSession, folder: str) -> LiveTable:
     return LiveTable(spark, f"{folder}/alerts", GROSS_DROPS, ["update_id"])
 
 
-def alert_on_gross_drops(box_updates: DataFrame, folder: str, below_percent: int = 90) -> DataStreamWriter:
+def alert_on_gross_drops(
+    box_updates: DataFrame, folder: str, below_percent: int = 90, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Keep an alert for every running total that is below ``below_percent`` of the positive total before it."""
     figures = usable_box_updates(box_updates).where(F.col("gross").isNotNull())
-    log, alerts = _box_office_log(figures, folder), gross_drop_table(box_updates.sparkSession, folder)
-    series = [*KEY, "market"]
+    log = _box_office_log(figures, folder, Buckets(KEY, buckets))
+    alerts, series = gross_drop_table(box_updates.sparkSession, folder), [*KEY, "market"]
     is_drop = (F.col("previous_gross") > 0) & (exact("gross") * 100 < exact("previous_gross") * below_percent)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -101,11 +104,14 @@ def break_even_table(spark: SparkSession, folder: str) -> LiveTable:
     return LiveTable(spark, f"{folder}/alerts", BREAK_EVENS, KEY, sorted_by="year")
 
 
-def alert_on_break_even(box_updates: DataFrame, financials: DataFrame, folder: str) -> DataStreamWriter:
+def alert_on_break_even(
+    box_updates: DataFrame, financials: DataFrame, folder: str, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Keep, for each film, the first update after which its two markets together cover its costs."""
-    usable = usable_box_updates(box_updates)
-    log, alerts = _box_office_log(usable, folder), break_even_table(box_updates.sparkSession, folder)
-    costs = checkpoint(film_costs(financials))
+    spark, usable, by_film = box_updates.sparkSession, usable_box_updates(box_updates), Buckets(KEY, buckets)
+    log, alerts = _box_office_log(usable, folder, by_film), break_even_table(spark, folder)
+    all_costs, costs_path = film_costs(financials), new_folder(spark, "costs")
+    by_film.write(all_costs, costs_path)
     own_market = {market: F.when(F.col("market") == market, F.struct("gross")) for market in MARKETS}
     worldwide = sum(exact_or_zero(F.coalesce(market, f"earlier_{market}").gross) for market in MARKETS)
     covers_cost = F.col("affected") & (F.col("worldwide") >= F.col("cost"))
@@ -121,6 +127,7 @@ def alert_on_break_even(box_updates: DataFrame, financials: DataFrame, folder: s
         )
         updates = _since_first_change(log.read_around(arrived, batch_id), changes, KEY).withColumns(own_market)
         filled = with_last_before(updates, KEY, UPDATE_ORDER, {f"earlier_{market}": market for market in MARKETS})
+        costs = by_film.read(spark, [costs_path], all_costs.schema, by_film.of(arrived))
         first_cover = (
             look_up(filled.withColumn("worldwide", worldwide), costs, KEY)
             .groupBy(*KEY, "cost")

@@ -4,7 +4,7 @@ A batch that is run again after a stop overwrites its own folder, and readers pa
 until it is finished. A batch therefore costs as much as its own rows, not as much as the table.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from reelmerge.operators.frames import local_table
+from reelmerge.operators.frames import local_table, union_all
 from reelmerge.schemas import BOOLEAN, LONG, TIMESTAMP
 from reelmerge.sources import folders
 
 BATCHES_PER_SUMMARY = 16
 FAN_IN = 16
+BUCKETS = 32
 
 
 def for_each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -37,7 +38,36 @@ def _finished_batches(spark: SparkSession, path: str, *kinds: str) -> int:
 
 
 def _read(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+    if not paths:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Deals rows into ``count`` subfolders by a hash of the columns ``by``, so that a key can be read by itself."""
+
+    by: Sequence[str]
+    count: int = BUCKETS
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(*self.by), F.lit(self.count)).alias("bucket")
+
+    def of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall into. This runs a job."""
+        return [row.bucket for row in rows.select(self.number()).distinct().collect()]
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Rebalancing shares the bucket of a hot key among several writers."""
+        rows = rows.select("*", self.number()).hint("rebalance", "bucket")
+        folders.replacing_writer(rows).partitionBy("bucket").parquet(path)
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType, wanted: Collection[int]) -> DataFrame:
+        parts = []
+        for path in paths:
+            stored = set(map(int, folders.partition_values(spark, path, "bucket")))
+            parts += [path] if stored <= set(wanted) else [f"{path}/bucket={n}" for n in stored.intersection(wanted)]
+        return _read(spark, parts, schema)
 
 
 def _write_sorted(rows: DataFrame, column: str | None, path: str) -> None:
@@ -60,9 +90,9 @@ def within_span(rows: DataFrame, column: str, margin: int = 0) -> Column:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table that is searched by ranges of the column ``sorted_by``.
+    """An append-only table that is searched by ranges of the column ``sorted_by``, or else by its ``buckets``.
 
-    Every ``FAN_IN`` batches are also stored as one sorted folder, every ``FAN_IN`` of those as one
+    Every ``FAN_IN`` batches are also stored as one folder, every ``FAN_IN`` of those as one
     again, and so on. A reader so needs a number of folders that grows with the logarithm of the
     batches, and works their names out from the batch's number.
     """
@@ -70,18 +100,19 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: StructType
-    sorted_by: str
+    sorted_by: str | None = None
+    buckets: Buckets | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        folders.replacing_writer(rows.select(*self.schema.names)).parquet(self._folder(batch_id, 1))
+        self._write(rows.select(*self.schema.names), None, self._folder(batch_id, 1))
         size = 1
         while (batch_id + 1) % (size * FAN_IN) == 0:
             size *= FAN_IN
         if size > 1:
             first = batch_id + 1 - size
             parts = [*self._folders(first, batch_id), self._folder(batch_id, 1)]
-            _write_sorted(_read(self.spark, parts, self.schema), self.sorted_by, self._folder(first, size))
+            self._write(_read(self.spark, parts, self.schema), self.sorted_by, self._folder(first, size))
         return self.read(since=batch_id, before=batch_id + 1)
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
@@ -93,6 +124,15 @@ class BatchLog:
         """The rows of the batches up to ``before`` that are ``within_span`` of ``rows``."""
         return self.read(before).where(within_span(rows, self.sorted_by, margin))
 
+    def read_buckets(self, wanted: Collection[int], before: int, since: int = 0) -> DataFrame:
+        return self.buckets.read(self.spark, list(self._folders(since, before)), self.schema, wanted)
+
+    def _write(self, rows: DataFrame, sorted_by: str | None, path: str) -> None:
+        if self.buckets:
+            self.buckets.write(rows, path)
+        else:
+            _write_sorted(rows, sorted_by, path)
+
     def _folder(self, first: int, size: int) -> str:
         return f"{self.path}/batch={first}" if size == 1 else f"{self.path}/batches={first}-{first + size - 1}"
 
@@ -113,13 +153,25 @@ class SequenceLog:
     A late event must be judged against the one before it, which can be of any age. Every few
     batches a summary is stored that stands in for all batches up to it: each key's last event
     before a cut-off, and all events from then on. The cut-off is the median time of the latest
-    batches, so a clock that is far ahead does not move it. How much a batch reads thus depends on
-    how late it is, not on how long the stream has run.
+    batches, so a clock that is far ahead does not move it.
+
+    Events and summaries are stored in ``buckets``, by the keys or some of them. A batch reads only the
+    buckets that it touches, each as far back as its own events are late, however long the stream has
+    run. The number of buckets is part of the path, so a log cannot be misread under another one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], order: Sequence[str]):
-        self._events = BatchLog(spark, f"{path}/events", schema, order[0])
-        self._spark, self._path, self._schema, self._keys, self._order = spark, path, schema, keys, order
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str],
+        buckets: Buckets,
+    ) -> None:
+        self._spark, self._schema, self._keys, self._order, self._buckets = spark, schema, keys, order, buckets
+        self._path = f"{path}/buckets={buckets.count}"
+        self._events = BatchLog(spark, f"{self._path}/events", schema, buckets=buckets)
         self._instant = F.unix_micros(order[0])
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -130,32 +182,35 @@ class SequenceLog:
         return stored
 
     def read_around(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """At least the events from the earliest of ``arrived`` on, and each key's last one before that."""
-        earliest = arrived.agg(F.min(self._instant)).first()[0]
-        return arrived if earliest is None else self._complete_from(earliest, batch_id)
+        """For each key of ``arrived``, at least the events from its earliest there on, and the last one before."""
+        earliest = dict(arrived.groupBy(self._buckets.number()).agg(F.min(self._instant)).collect())
+        return self._complete_from(earliest, batch_id) if earliest else arrived
 
     def _summarize(self, batch_id: int) -> None:
         latest = self._events.read(since=batch_id + 1 - BATCHES_PER_SUMMARY, before=batch_id + 1)
         cutoff = latest.agg(F.percentile_approx(self._instant, 0.5)).first()[0]
         if cutoff is None:
             return
-        events = self._complete_from(cutoff, batch_id)
+        events = self._complete_from(dict.fromkeys(range(self._buckets.count), cutoff), batch_id)
         rest = [name for name in self._schema.names if name not in (*self._keys, *self._order)]
         settled = events.where(self._instant < cutoff).groupBy(*self._keys)
         last = settled.agg(F.max(F.struct(*self._order, *rest)).alias("event")).select(*self._keys, "event.*")
-        # Without rebalancing, each summary would have the files of the one before, and more.
-        summary = events.where(self._instant >= cutoff).unionByName(last).hint("rebalance")
-        folders.replacing_writer(summary).parquet(f"{self._path}/summaries/batch={batch_id}/cutoff={cutoff}")
+        summary = events.where(self._instant >= cutoff).unionByName(last)
+        self._buckets.write(summary, f"{self._path}/summaries/batch={batch_id}/cutoff={cutoff}")
 
-    def _complete_from(self, instant: int, batch_id: int) -> DataFrame:
-        """The newest earlier summary whose cut-off is not after ``instant``, and all batches since."""
+    def _complete_from(self, instants: Mapping[int, int], batch_id: int) -> DataFrame:
+        """Of each bucket, the newest earlier summary whose cut-off is not after its instant, and all batches since."""
+        waiting, parts = set(instants), []
         for batch in reversed(range(BATCHES_PER_SUMMARY - 1, batch_id, BATCHES_PER_SUMMARY)):
             folder = f"{self._path}/summaries/batch={batch}"
             for cutoff in folders.finished_partitions(self._spark, folder, "cutoff"):
-                if int(cutoff) <= instant:
-                    summary = _read(self._spark, [f"{folder}/cutoff={cutoff}"], self._schema)
-                    return summary.union(self._events.read(since=batch + 1, before=batch_id + 1))
-        return self._events.read(before=batch_id + 1)
+                if served := {bucket for bucket in waiting if int(cutoff) <= instants[bucket]}:
+                    parts.append(self._buckets.read(self._spark, [f"{folder}/cutoff={cutoff}"], self._schema, served))
+                    parts.append(self._events.read_buckets(served, since=batch + 1, before=batch_id + 1))
+                    waiting -= served
+            if not waiting:
+                return union_all(parts)
+        return union_all([*parts, self._events.read_buckets(waiting, before=batch_id + 1)])
 
 
 @dataclass(frozen=True)
