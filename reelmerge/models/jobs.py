@@ -1,9 +1,12 @@
 """Modelling jobs over the tables of a data folder."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmerge.models import anomalies, explain, forecasts, likeness
+from reelmerge.models import anomalies, explain, forecasts, likeness, outlook
 from reelmerge.plans.jobs import one_row_per_film
+from reelmerge.sources.tables import read_table
 
 
 def predict_worldwide_gross(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +42,9 @@ def comparable_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_implausible_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's most surprising value, ranking the films that suggest a wrong match or a provider error."""
     return anomalies.implausible_films(one_row_per_film(spark, data_dir))
+
+
+def forecast_box_office(spark: SparkSession, data_dir: str, at: datetime.datetime | None = None) -> DataFrame:
+    """Each film's total per market one and two weeks after ``at``, or now, beside what was later reported."""
+    cutoff = at or datetime.datetime.now(datetime.timezone.utc)
+    return outlook.forecast_totals(read_table(spark, data_dir, "box_updates"), cutoff)
