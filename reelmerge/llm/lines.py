@@ -1,91 +1,135 @@
 """Delete runs of lines that the corpus has had before, found by winnowing over line hashes.
 
-1. A *window* is the shortest run of lines, forwards or backwards from some line, that holds
-   ``min_chars`` characters. Its smallest line hash is a fingerprint. Equal windows select the same
-   line, so a repeated run of that length cannot escape.
+1. Every *window* of several lines gives up its smallest line hash as a fingerprint. Equal windows
+   select the same line, so a repeated run of that length cannot escape, and only about two lines in
+   ``window + 1`` are shuffled.
 2. The fingerprints' positions are joined on the hash, and those that stand alone are dropped.
-3. Each match is extended to the left and to the right, to every window that selected it.
-   Extensions are compared by grouping on their hash, never pair by pair, so a line that a third of
-   all documents hold costs no more than as many different lines. That hash has 128 bits, since
-   among a trillion lines tens of thousands share their first 64 with another by chance.
-4. An extension that has an earlier equal is deleted. Overlapping ones add up to the whole run.
+3. Each other position gets a partner: the earliest one of its hash that was selected by an equal window.
+   Simply the earliest of all would do for a rare line, but a common one turns up in many different
+   runs. So a line that a third of all documents hold costs one match each, and no pairs.
+4. Each match is extended to the left and to the right for as long as the lines of both places agree.
+   That gives the whole run and its source, and the later of the two is deleted.
+
+Lines are stored in overlapping *pages*, so a match never needs more than a page of a very long
+source. The pieces of a run that crosses pages are put together at the end.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmerge.llm.arrays import RollingHash, bounds_of, list_values, sorted_distinct
+from reelmerge.llm.arrays import RollingHash, bounds_of, list_values, ranges, slices, sorted_distinct
 from reelmerge.llm.rows import ROW_KEY, attach, row_key, spare_name, with_fields
+from reelmerge.llm.words import hash_strings, split_words
 from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
 
-PADDING = " \t\r"
-LINES_PER_STEP = 1 << 17
+LINES_PER_PAGE = 32
+# What a page holds of each line: the halves of its hash, its words, its number, and that of the last blank after it.
+LINE_COLUMNS = {"hashes": "bigint", "checks": "bigint", "words": "int", "numbers": "int", "ends": "int"}
 
 
-def remove_repeated_runs(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """``docs`` without the lines in any run of at least ``min_chars`` characters that has occurred before.
+@dataclass(frozen=True)
+class RunRule:
+    """A run counts if it has ``lines`` lines, or fewer that hold ``words`` words. With None, only lines count."""
 
-    Earlier means in a document with a smaller id, or higher up in the same one; the first occurrence
-    stays. Lines end at a line feed, and are compared by a 128-bit hash, without the spaces, tabs and
-    carriage returns around them. Blank lines neither count nor interrupt a run, and go with the line
-    before them. ``removed_lines`` lists the numbers of the deleted lines, from 0.
+    lines: int = 3
+    words: int | None = 50
 
-    Every row comes back, with an empty text if it lost all. A null text stays null. A row without an
-    id takes no part. Identical rows count as one document, and different texts under one id are
-    ordered by their hash. Only hashes are shuffled until the texts meet their deletions.
+    def __post_init__(self) -> None:
+        if self.lines < 1 or (self.words is not None and self.words < 1):
+            raise ValueError(f"{self} is out of range")
+
+    @property
+    def enough_words(self) -> int:
+        return self.words or 1 << 62
+
+
+def remove_repeated_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """``docs`` without the lines of every run that counts under ``rule`` and has occurred before.
+
+    Before means in a document with a smaller id, or starting higher up in the same one. Lines end at a
+    line feed, and are compared by a 128-bit hash, without the ASCII white space around them. Blank lines
+    neither count nor interrupt a run, and go with the line before them. ``removed_lines`` lists the
+    numbers of the deleted lines, from 0.
+
+    Every row comes back with its other columns, and with an empty text if it lost all. A null text stays
+    null, and no rows give no rows. A row without an id takes no part. Identical rows count as one
+    document, and different texts under one id are ordered by their hash. Texts of any length are read
+    whole, and only hashes are shuffled until the texts meet their deletions.
     """
-    if min_chars < 1:
-        raise ValueError("min_chars must be positive")
-    name, key = spare_name(), row_key()
-    spans = repeated_spans(docs, min_chars).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias(name))
-    numbers = F.flatten(F.transform(name, lambda span: F.sequence(span["first"], span["last"])))
-    removed = spans.select("key", F.array_sort(F.array_distinct(numbers)).alias(name))
-    return with_fields(attach(docs, key, removed, [name]), _without_lines(F.col(name))).drop(name)
-
-
-def repeated_spans(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The ``first`` and ``last`` line of every window that has an earlier equal, by the document's ``key``."""
-    lines = materialize(_line_hashes(docs), "lines")
-    fingerprints = lines.drop("checks").mapInArrow(
-        lambda batches: (_fingerprints(part, min_chars) for part in _in_steps(batches)),
-        f"key {ROW_KEY}, position int, hash bigint",
-    )
-    fingerprints = materialize(fingerprints, "fingerprints")
-    shared = fingerprints.groupBy("hash").count().where("count > 1").select("hash")
-    matches = look_up(fingerprints, shared, ["hash"], "semi")
-    matches = matches.groupBy("key").agg(F.collect_list("position").alias("matches"))
-    extensions = lines.join(matches, "key").mapInArrow(
-        lambda batches: (_extensions(part, min_chars) for part in _in_steps(batches)),
-        f"key {ROW_KEY}, first int, last int, run bigint, check bigint",
-    )
-    extensions = materialize(extensions, "extensions")
-    place, content = F.struct("key", "first"), ["run", "check"]
-    earliest = extensions.groupBy(*content).agg(F.min(place).alias("earliest"))
-    return look_up(extensions, earliest, content).where(place > F.col("earliest")).select("key", "first", "last")
+    return delete_runs(docs, repeated_runs(docs, rule))
+
+
+def repeated_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """Per run: its document's ``key``, its ``first`` and ``last`` line, and its ``source`` and ``source_first``."""
+    pages = line_pages(docs, rule)
+    partners = _matches(pages, rule).groupBy("page", "source_page")
+    partners = partners.agg(F.collect_set(F.struct("offset", "source_offset")).alias("matches"))
+    sources = pages.select(*[F.col(name).alias(f"source_{name}") for name in pages.columns])
+    sources = sources.drop("source_words", "source_ends", "source_chosen")
+    pieces = look_up(partners, sources, ["source_page"]).join(pages.drop("chosen"), "page")
+    places = f"key {ROW_KEY}, source {ROW_KEY}, shift int, start int, stop int, first int, last int, source_first int"
+    return _put_together(pieces.mapInArrow(_each_batch(_extend, rule), places))
+
+
+def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """``docs`` without the lines of some of their ``repeated_runs``, whose numbers are in ``removed_lines``."""
+    name = spare_name()
+    lines = runs.select("key", F.explode(F.sequence("first", "last")).alias("line"))
+    removed = lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias(name))
+    return with_fields(attach(docs, row_key(), removed, [name]), _without_lines(F.col(name))).drop(name)
+
+
+def line_pages(docs: DataFrame, rule: RunRule) -> DataFrame:
+    """Each ``page``: the ``LINE_COLUMNS`` of non-blank lines from ``start`` on, and the offsets that are ``chosen``."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                pages = _pages(batch[rows], rule)
+                yield pages.append_column("chosen", _Windows(pages, rule).fingerprints())
 
-def _line_hash(line: Column, half: int) -> Column:
-    # The number goes first and so seeds the hash. After the line, it would keep every collision.
-    return F.xxhash64(F.lit(half), line)
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(row_key().alias("key"), "text")
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in LINE_COLUMNS.items())
+    pages = texts.mapInArrow(cut, f"key {ROW_KEY}, start int, {lists}, chosen array<int>")
+    return materialize(pages.withColumn("page", F.monotonically_increasing_id()), "line-pages")
 
 
-def _line_hashes(docs: DataFrame) -> DataFrame:
-    lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
+def _matches(pages: DataFrame, rule: RunRule) -> DataFrame:
+    """The ``page`` and ``offset`` of each fingerprint that has an earlier partner, with the partner's."""
+    offsets = F.transform("chosen", lambda offset: F.struct(offset.alias("offset"), pages.hashes[offset].alias("hash")))
+    fingerprints = pages.select("page", F.inline(offsets))
+    shared = fingerprints.groupBy("hash").count().where("count > 1").select("hash")
+    shared = look_up(fingerprints, shared, ["hash"], "semi").groupBy("page")
+    around = pages.join(shared.agg(F.collect_list("offset").alias("shared")), "page").drop("numbers", "ends", "chosen")
+    columns = f"hash bigint, window bigint, key {ROW_KEY}, line int, page bigint, offset int"
+    positions = materialize(around.mapInArrow(_each_batch(_selecting_windows, rule), columns), "line-positions")
+    earliest = positions.groupBy("hash", "window").agg(F.min(F.struct("key", "line", "page", "offset")).alias("source"))
     return (
-        docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-        .select(row_key().alias("key"), lines.alias("lines"))
-        .select(
-            "key",
-            F.transform("lines", lambda line: _line_hash(line, 0)).alias("hashes"),
-            F.transform("lines", lambda line: _line_hash(line, 1)).alias("checks"),
-            F.transform("lines", lambda line: F.length(line)).alias("lengths"),
-        )
-        .dropDuplicates(["key"])
+        look_up(positions, earliest, ["hash", "window"])
+        .where(F.struct("key", "line") > F.struct("source.key", "source.line"))
+        .selectExpr("page", "offset", "source.page AS source_page", "source.offset AS source_offset")
+    )
+
+
+def _put_together(pieces: DataFrame) -> DataFrame:
+    """Merge pieces that touch and lie at the same distance from the same source."""
+    alike = ["key", "source", "shift"]
+    in_order = Window.partitionBy(*alike).orderBy("start", "stop")
+    is_new = F.col("start") > F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.distinct()
+        .withColumn("is_new", is_new)
+        .withColumn("run", F.count_if("is_new").over(in_order))
+        .groupBy(*alike, "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("source_first").alias("source_first"))
+        .select("key", "first", "last", "source", "source_first")
     )
 
 
@@ -100,67 +144,104 @@ def _without_lines(numbers: Column) -> Column:
     )
 
 
-def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bounds = list_values(batch["lengths"])[1]
-        starts = [*np.flatnonzero(np.diff(bounds[:-1] // LINES_PER_STEP, prepend=-1)), len(batch)]
-        yield from (batch[start:stop] for start, stop in zip(starts, starts[1:]))
-
+def _each_batch(step: Callable[[pa.RecordBatch, RunRule], pa.RecordBatch], rule: RunRule) -> Callable:
+    return lambda batches: (step(batch, rule) for batch in batches)
 
-class _Windows:
-    """The windows of a batch of documents, over their non-blank lines laid end to end."""
-
-    def __init__(self, docs: pa.RecordBatch, min_chars: int) -> None:
-        hashes, self.bounds = list_values(docs["hashes"])
-        lengths = list_values(docs["lengths"])[0]
-        self.lines = np.flatnonzero(lengths)
-        self.doc = np.searchsorted(self.bounds, self.lines, "right") - 1
-        self.hashes = hashes[self.lines]
-        n, before = len(self.lines), bounds_of(lengths[self.lines])
-        forwards = np.searchsorted(before, before[:-1] + min_chars) - 1
-        backwards = np.searchsorted(before, before[1:] - min_chars, "right") - 1
-        first, last = np.concatenate([np.arange(n), backwards]), np.concatenate([forwards, np.arange(n)])
-        fits = (first >= 0) & (last < n)
-        first, last = first[fits], last[fits]
-        spans = sorted_distinct((first << 32 | last)[self.doc[first] == self.doc[last]])
-        self.first, self.last = spans >> 32, spans & 0xFFFFFFFF
 
-    def minima(self) -> np.ndarray:
-        """The line with the smallest hash in each window; of equal ones, the rightmost."""
-        order = np.lexsort((-np.arange(len(self.hashes)), self.hashes))
-        ranks = np.append(np.argsort(order), 0)
-        return order[np.minimum.reduceat(ranks, np.column_stack([self.first, self.last + 1]).ravel())[::2]]
+def _pages(docs: pa.RecordBatch, rule: RunRule) -> pa.RecordBatch:
+    """Pages overlap by just enough lines for every window to lie within one."""
+    split = pc.split_pattern(docs["text"], "\n")
+    lines, bounds = pc.ascii_trim_whitespace(split.flatten()), bounds_of(split.value_lengths())
+    words = np.diff(split_words(lines)[1])
+    filled = np.flatnonzero(words)
+    owners, filled_bounds = np.searchsorted(bounds, filled, "right") - 1, np.searchsorted(filled, bounds)
+    ends = np.minimum(np.append(filled, bounds[-1])[1:], bounds[owners + 1]) - 1
+    values = [hash_strings(lines, seed)[filled].view(np.int64) for seed in range(2)]
+    values += [column.astype(np.int32) for column in (words[filled], filled - bounds[owners], ends - bounds[owners])]
 
-    def numbers(self, lines: np.ndarray) -> np.ndarray:
-        """The numbers of these lines within their documents, counting the blank ones."""
-        return (self.lines[lines] - self.bounds[self.doc[lines]]).astype(np.int32)
+    n_lines, overlap = np.diff(filled_bounds), rule.lines - 1
+    n_pages = np.maximum(-(-(n_lines - overlap) // LINES_PER_PAGE), n_lines > 0)
+    doc, starts = np.repeat(np.arange(len(docs)), n_pages), ranges(np.zeros_like(n_pages), n_pages) * LINES_PER_PAGE
+    lengths = np.minimum(LINES_PER_PAGE + overlap, n_lines[doc] - starts)
+    taken, offsets = ranges(filled_bounds[doc] + starts, lengths), bounds_of(lengths).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, column[taken]) for column in values]
+    return pa.record_batch([docs["key"].take(doc), starts.astype(np.int32), *lists], ["key", "start", *LINE_COLUMNS])
 
-    def blanks_after(self, lines: np.ndarray) -> np.ndarray:
-        following = np.minimum(np.append(self.lines, self.bounds[-1])[lines + 1], self.bounds[self.doc[lines] + 1])
-        return (following - self.lines[lines] - 1).astype(np.int32)
 
+class _Windows:
+    """The shortest runs that count, forwards and backwards from each line of some pages that are laid end to end."""
+
+    def __init__(self, pages: pa.RecordBatch, rule: RunRule) -> None:
+        self.hashes, self.bounds = list_values(pages["hashes"])
+        self.page = np.repeat(np.arange(len(pages)), np.diff(self.bounds))
+        words, lines, enough = list_values(pages["words"])[0], np.arange(len(self.hashes)), rule.enough_words
+        before = bounds_of(words)
+        forwards = np.minimum(lines + rule.lines, np.searchsorted(before, before[:-1] + enough)) - 1
+        backwards = np.maximum(lines - rule.lines + 1, np.searchsorted(before, before[1:] - enough, "right") - 1)
+        first, last = np.concatenate([lines, backwards]), np.concatenate([forwards, lines])
+        fits = (first >= np.tile(self.bounds[self.page], 2)) & (last < np.tile(self.bounds[self.page + 1], 2))
+        spans = sorted_distinct((first << 32 | last)[fits])
+        self.first, self.last = spans >> 32, spans & 0xFFFFFFFF
+        # A line that is a window by itself is a fingerprint anyway, so it goes first. Ties go to the rightmost.
+        order = np.lexsort((-lines, self.hashes, words < enough))
+        ranks = np.append(np.argsort(order), 0)
+        self.minima = order[np.minimum.reduceat(ranks, np.column_stack([self.first, self.last + 1]).ravel())[::2]]
 
-def _fingerprints(docs: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
-    windows = _Windows(docs, min_chars)
-    chosen = sorted_distinct(windows.minima())
-    key = docs["key"].take(windows.doc[chosen])
-    return pa.record_batch({"key": key, "position": windows.numbers(chosen), "hash": windows.hashes[chosen]})
+    def fingerprints(self) -> pa.Array:
+        chosen = sorted_distinct(self.minima)
+        offsets = (chosen - self.bounds[self.page[chosen]]).astype(np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(chosen, self.bounds).astype(np.int32), offsets)
 
 
-def _extensions(docs: pa.RecordBatch, min_chars: int) -> pa.RecordBatch:
-    windows = _Windows(docs, min_chars)
-    positions, bounds = list_values(docs["matches"])
-    is_match = np.zeros(windows.bounds[-1], bool)
-    is_match[positions + np.repeat(windows.bounds[:-1], np.diff(bounds))] = True
-    around_match = is_match[windows.lines[windows.minima()]]
-    first, last = windows.first[around_match], windows.last[around_match]
-    rolling, checks = RollingHash(), list_values(docs["checks"])[0][windows.lines]
+def _selecting_windows(pages: pa.RecordBatch, rule: RunRule) -> pa.RecordBatch:
+    """Each ``shared`` fingerprint's position, once for every window that selected it."""
+    windows, (offsets, bounds) = _Windows(pages, rule), list_values(pages["shared"])
+    is_shared = np.isin(windows.minima, offsets + np.repeat(windows.bounds[:-1], np.diff(bounds)))
+    lines, first, last = windows.minima[is_shared], windows.first[is_shared], windows.last[is_shared]
+    page, contents = windows.page[lines], list_values(pages["checks"])[0] ^ windows.hashes
+    offsets = (lines - windows.bounds[page]).astype(np.int32)
     return pa.record_batch(
         {
-            "key": docs["key"].take(windows.doc[first]),
-            "first": windows.numbers(first),
-            "last": windows.numbers(last) + windows.blanks_after(last),
-            "run": rolling.spans(windows.hashes, first, last + 1).view(np.int64),
-            "check": rolling.spans(checks, first, last + 1).view(np.int64),
+            "hash": windows.hashes[lines],
+            "window": RollingHash().spans(contents, first, last + 1).view(np.int64),
+            "key": pages["key"].take(page),
+            "line": pages["start"].to_numpy()[page] + offsets,
+            "page": pages["page"].take(page),
+            "offset": offsets,
         }
     )
+
+
+def _extend(pairs: pa.RecordBatch, rule: RunRule) -> pa.RecordBatch:
+    """Grow the matches of each page and source page both ways, all at once, and keep the runs that count."""
+    (hashes, bounds), (source_hashes, source_bounds) = list_values(pairs["hashes"]), list_values(pairs["source_hashes"])
+    checks, source_checks = list_values(pairs["checks"])[0], list_values(pairs["source_checks"])[0]
+    offsets, source_offsets = (field.to_numpy() for field in pairs["matches"].flatten().flatten())
+    row = np.repeat(np.arange(len(pairs)), pairs["matches"].value_lengths())
+    lines = bounds[row] + offsets
+    to_source = source_bounds[row] + source_offsets - lines
+    low = np.maximum(bounds[row], source_bounds[row] - to_source)
+    high = np.minimum(bounds[row + 1], source_bounds[row + 1] - to_source)
+
+    def first_difference(direction: int) -> np.ndarray:
+        reached, growing = lines.copy(), np.arange(len(lines))
+        while (growing := growing[(reached[growing] >= low[growing]) & (reached[growing] < high[growing])]).size:
+            own, other = reached[growing], reached[growing] + to_source[growing]
+            growing = growing[(hashes[own] == source_hashes[other]) & (checks[own] == source_checks[other])]
+            reached[growing] += direction
+        return reached
+
+    start, stop, before = first_difference(-1) + 1, first_difference(1), bounds_of(list_values(pairs["words"])[0])
+    counts = (stop - start >= rule.lines) | (before[stop] - before[start] >= rule.enough_words)
+    row, start, stop, to_source = np.unique(np.stack([row, start, stop, to_source])[:, counts], axis=1)
+    to_document = pairs["start"].to_numpy()[row] - bounds[row]
+    places = {
+        "shift": to_source + pairs["source_start"].to_numpy()[row] - source_bounds[row] - to_document,
+        "start": start + to_document,
+        "stop": stop + to_document,
+        "first": list_values(pairs["numbers"])[0][start],
+        "last": list_values(pairs["ends"])[0][stop - 1],
+        "source_first": list_values(pairs["source_numbers"])[0][start + to_source],
+    }
+    keys = {"key": pairs["key"].take(row), "source": pairs["source_key"].take(row)}
+    return pa.record_batch(keys | {name: values.astype(np.int32) for name, values in places.items()})

@@ -6,59 +6,77 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmerge.llm import lines as line_dedup
-from reelmerge.llm.lines import remove_repeated_runs
-from tests.llm.support import frame, prose, with_clashing_columns
+from reelmerge.llm.lines import RunRule, line_pages, remove_repeated_runs, repeated_runs
+from tests.llm.support import frame, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 
 
-def without_repeats_by_brute_force(docs: list[tuple], min_chars: int) -> list[tuple]:
+def without_repeats_by_brute_force(docs: list[tuple], rule: RunRule = RunRule()) -> list[tuple]:
     seen, result = set(), []
     for doc_id, text in sorted(docs):
         lines = text.split("\n")
-        filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if line.strip(" \t\r")]
+        filled = [(number, line.strip(" \t\r")) for number, line in enumerate(lines) if words_of(line)]
         removed = set()
         for first in range(len(filled)):
             for last in range(first, len(filled)):
                 run = tuple(line for _, line in filled[first : last + 1])
-                if sum(map(len, run)) >= min_chars and run in seen:
+                if run in seen and (len(run) >= rule.lines or len(words_of(" ".join(run))) >= rule.enough_words):
                     removed.update(range(filled[first][0], [*filled, (len(lines),)][last + 1][0]))
                 seen.add(run)
         result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed), sorted(removed)))
     return result
 
 
-def cleaned(docs, min_chars: int = 20) -> list[tuple]:
-    return rows_of(remove_repeated_runs(docs, min_chars).select("doc_id", "text", "removed_lines"))
+def cleaned(docs, rule: RunRule = RunRule()) -> list[tuple]:
+    return sorted(rows_of(remove_repeated_runs(docs, rule).select("doc_id", "text", "removed_lines")))
 
 
-@pytest.mark.parametrize("min_chars", [1, 12, 40])
-def test_exactly_the_lines_of_repeated_runs_go(spark, min_chars):
-    generator = random.Random(min_chars)
+def numbered_lines(stem: str, count: int) -> list[str]:
+    return [f"{stem} {number}" for number in range(count)]
+
+
+@pytest.mark.parametrize(("rule", "page"), [(RunRule(1), 32), (RunRule(3, None), 4), (RunRule(5, 9), 3)])
+def test_exactly_the_lines_of_repeated_runs_go(spark, monkeypatch, rule, page):
+    monkeypatch.setattr(line_dedup, "LINES_PER_PAGE", page)
+    generator = random.Random(rule.lines)
     stock = ["", " ", "a", "}", " a\r", "end", "else", "a longer line", "é" * 9, prose(1, 9)]
-    texts = [generator.choices(stock, k=generator.randint(1, 25)) for _ in range(60)]
+    texts = [generator.choices(stock, k=generator.randint(1, 25)) for _ in range(59)] + [["again"] * 20]
     texts += [[f"own line {number}", *lines[2:-1], "tail"] for number, lines in enumerate(texts[:20])]
     docs = [(doc_id, "\n".join(lines)) for doc_id, lines in zip(generator.sample(range(500), 80), texts)]
-    assert sorted(cleaned(frame(spark, docs), min_chars)) == without_repeats_by_brute_force(docs, min_chars)
+    assert cleaned(frame(spark, docs), rule) == without_repeats_by_brute_force(docs, rule)
+
+
+@pytest.mark.parametrize("window", [3, 7])
+def test_about_two_lines_in_one_more_than_a_window_are_fingerprints(spark, window):
+    pages = line_pages(frame(spark, [(1, "\n".join(numbered_lines("line", 20_000)))]), RunRule(window))
+    chosen = pages.select("start", F.explode("chosen").alias("offset")).selectExpr("start + offset").distinct()
+    assert chosen.count() / 20_000 == pytest.approx(2 / (window + 1), rel=0.03)
+
+
+def test_a_match_is_extended_to_the_whole_run_and_names_its_source(spark):
+    run = numbered_lines("shared", 100)
+    texts = [[*numbered_lines(stem, before), *run, stem] for stem, before in (("first", 5), ("next", 40), ("last", 0))]
+    runs = repeated_runs(frame(spark, enumerate(map("\n".join, texts))))
+    found = runs.selectExpr("key.doc_id", "first", "last", "source.doc_id AS source", "source_first")
+    assert_same_rows(found, [(1, 40, 139, 0, 5), (2, 0, 99, 0, 5)])
 
 
 def test_a_short_line_goes_only_as_part_of_a_long_run(spark):
-    passage = prose(2, 60)
+    passage = prose(2, 50)
     docs = [(1, f"Yes.\n{passage}\nThe end."), (2, f"Mine.\nYes.\n\n{passage}\n \nOwn."), (3, "Yes.\nThe end.")]
-    assert sorted(cleaned(frame(spark, docs))) == [(*docs[0], []), (2, "Mine.\nOwn.", [1, 2, 3, 4]), (*docs[2], [])]
+    assert cleaned(frame(spark, docs)) == [(*docs[0], []), (2, "Mine.\nOwn.", [1, 2, 3, 4]), (*docs[2], [])]
 
 
 @pytest.mark.parametrize("weak_half", [0, 1])
 def test_different_lines_that_share_half_of_their_hash_stay(spark, monkeypatch, weak_half):
-    whole = line_dedup._line_hash
-    monkeypatch.setattr(
-        line_dedup, "_line_hash", lambda line, half: F.pmod(whole(line, half), 3 if half == weak_half else 1 << 62)
-    )
-    docs = [(number, f"{prose(number, 9)}\n{prose(100 + number % 5, 9)}") for number in range(40)]
-    assert sorted(cleaned(frame(spark, docs))) == without_repeats_by_brute_force(docs, 20)
+    whole = line_dedup.hash_strings
+    monkeypatch.setattr(line_dedup, "hash_strings", lambda lines, half: whole(lines, half) >> 62 * (half == weak_half))
+    docs = [(number, f"{prose(number, 50)}\n{prose(100 + number % 5, 50)}") for number in range(40)]
+    assert cleaned(frame(spark, docs)) == without_repeats_by_brute_force(docs)
 
 
 def test_odd_rows(spark):
-    line, long_text = prose(3, 10), "\n".join(f"line number {number} of very many" for number in range(150_000))
+    line, long_text = prose(3, 60), "\n".join(numbered_lines("one of very many", 150_000))
     docs = [(None, line), (1, None), (2, ""), (3, "\n\n"), (4, line), (4, line), (5, line), (5, f"other\n{line}")]
     docs += [(6, long_text), (7, f"{long_text}\nlast")]
     table = with_clashing_columns(frame(spark, docs), "removed_lines", "lines")
@@ -73,3 +91,4 @@ def test_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert cleaned(frame(spark, [])) == []
+    assert cleaned(frame(spark, [(1, " ")])) == [(1, " ", [])]
