@@ -4,17 +4,20 @@ The candidates are sorted by length into bands, which are searched in ever large
 drops out once its length times that of the longest vector left is below its k-th score. Within a
 task, vectors are rotated onto the singular vectors of all candidates, so that the leading components
 carry most of a score. Their partial sum, plus the product of the two residual lengths, bounds the
-score, and only pairs that survive the bound are scored exactly. See Li et al., "FEXIPRO" (2017).
+score. The sums are extended in stages for the queries and candidates that still have a pair within
+the bound, and only pairs that survive all stages are scored exactly. See Li et al., "FEXIPRO" (2017).
 A candidate that would lose a tie must beat the k-th score, so the bound also prunes copies of a vector.
 """
 
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from reelmerge.llm.arrays import list_values
 from reelmerge.operators.frames import local_table
@@ -22,42 +25,49 @@ from reelmerge.operators.lookup import look_up
 from reelmerge.operators.ranking import top_per_group
 from reelmerge.workspace import materialize
 
-HITS = "query_id bigint, vec_id bigint, score bigint"
-# Between two vectors that are shorter than this, an inner product fits 64 bits.
-MAX_LENGTH = 2.0**31
-# Bounds the rotation, a square matrix that is broadcast, to 128 MiB.
-MAX_COMPONENTS = 4_096
-# The rotation keeps to as many leading components as hold this share of the candidates' squared lengths.
-LEADING_ENERGY = 0.85
+# A score beyond 64 bits is held as the nearest one within them, with an ``excess`` of 1 or -1.
+HITS = "query_id bigint, vec_id bigint, score bigint, excess bigint"
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+# If the product of two lengths is below this, no part of their inner product overflows 64 bits.
+SAFE_PRODUCT = 2.0**62
+# Bounds the rotation, a square matrix that is broadcast, to 8 MiB. Further components stay as they are.
+ROTATED_COMPONENTS = 1_024
+# The stages end where the leading components hold these shares of the candidates' squared lengths, and at the last.
+STAGE_ENERGIES = (0.8, 0.95)
+# A task holds a band of candidates and a block of queries, each of about this many components and hits.
+VALUES_PER_TASK = 1 << 21
 # Bounds are floating-point numbers. This share of the product of two lengths covers their rounding.
 SLACK = 1e-9
 WAVE_GROWTH = 8
 # Steps start small and double, so that a query has a floor before it meets many candidates at once.
 CANDIDATES_PER_STEP = 256
-VECTORS_PER_STEP = 4096
+VECTORS_PER_STEP = 2_048
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
-    """Each component x as the integer floor(scale * x). One that is null or not finite becomes null."""
+    """Each component x as floor(scale * x), in a double so that any size fits. One that is not finite becomes null."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).when(F.abs(scaled) < float("inf"), scaled)
 
     return F.transform(vector, component)
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, band_size: int = 16_384, queries_per_task: int = 2_048
+    queries: DataFrame, candidates: DataFrame, k: int, band_size: int | None = None, queries_per_task: int | None = None
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query is not
-    its own candidate, ties go to the smaller id, and a query with fewer candidates gets them all.
-    A row takes no part if its id, its vector or a component is null, or if its length reaches 2^31.
-    A vector with fewer components than others is padded with zeros. Rows that share an id are
-    separate candidates, and one query: that with the greatest vector. The two sizes bound what a
-    task holds, and have no effect on the result. More than ``MAX_COMPONENTS`` components are refused.
+    Both tables have a ``vec_id`` and a ``vector`` of whole numbers of any size, as integers or doubles;
+    other columns are ignored. A query is not its own candidate, ties go to the smaller id, and a query
+    with fewer candidates gets them all, so an empty table gives no rows. A row takes no part if its id,
+    its vector or a component is null, or its length is not finite. A vector with fewer components than
+    others is padded with zeros. Rows that share an id are separate candidates, and one query: that with
+    the greatest vector. The two sizes follow from a memory budget, and have no effect on the result.
+
+    Raises:
+        OverflowError: if a score that belongs in the result does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -65,9 +75,9 @@ def top_inner_products(
     best, candidates = _ranked(local_table(spark, [], StructType.fromDDL(HITS)), k), _usable(candidates, "candidates")
     n_candidates, width = candidates.agg(F.count("*"), F.max("width")).first()
     if not n_candidates:
-        return best
-    if width > MAX_COMPONENTS:
-        raise ValueError(f"a candidate has {width} components; at most {MAX_COMPONENTS} can be rotated")
+        return best.drop("excess")
+    band_size = band_size or VALUES_PER_TASK // (width + k) + 1
+    queries_per_task = queries_per_task or VALUES_PER_TASK // (width + 3 * k) + 1
     by_length = candidates.repartitionByRange(-(-n_candidates // band_size), F.desc("length"), "vec_id")
     bands = materialize(by_length.withColumn("band", F.spark_partition_id()), "bands")
     rotation = spark.sparkContext.broadcast(_rotation(bands, max(width, 1)))
@@ -78,14 +88,17 @@ def top_inner_products(
     queries = _usable(queries, "queries").groupBy(F.col("vec_id").alias("query_id"))
     queries = queries.agg(F.max(F.struct("vector", "length")).alias("query")).select("query_id", "query.*")
     for wave, longest in _waves(bands):
-        floors = best.where(F.col("rank") == k).selectExpr("query_id", "score AS floor", "vec_id AS floor_id")
+        floors = best.where((F.col("rank") == k) & (F.col("score") > LOWEST))
+        floors = floors.selectExpr("query_id", "score AS floor", "vec_id AS floor_id")
         in_reach = F.col("floor").isNull() | (F.col("length") * longest * (1 + SLACK) >= F.col("floor"))
         active = look_up(queries, floors, ["query_id"], "left").where(in_reach)
         if not (n_active := active.count()):
             break
         hits = _tiles(active, bands, wave, -(-n_active // queries_per_task)).applyInArrow(search_tile, HITS)
         best = materialize(_ranked(hits.unionByName(best.drop("rank")), k), "best")
-    return best
+    if unfit := best.where(F.col("excess") != 0).first():
+        raise OverflowError(f"the inner product of {unfit.query_id} and {unfit.vec_id} does not fit 64 bits")
+    return best.drop("excess")
 
 
 def _waves(bands: DataFrame) -> list[tuple[range, float]]:
@@ -101,14 +114,15 @@ def _usable(vectors: DataFrame, label: str) -> DataFrame:
     They are stored before they are filtered, or else every pass and every filter would compute them again.
     """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    kind = "bigint" if isinstance(vectors.schema["vector"].dataType.elementType, IntegralType) else "double"
+    vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast(f"array<{kind}>"))
     measured = materialize(vectors.withColumns({"length": F.sqrt(squares), "width": F.array_size("vector")}), label)
-    return measured.where(F.col("vec_id").isNotNull() & (F.col("length") < MAX_LENGTH))
+    return measured.where(F.col("vec_id").isNotNull() & (F.col("length") < float("inf")))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    ranked = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    ranked = top_per_group(hits, ["query_id"], [F.desc("score"), F.desc("excess"), "vec_id"], k)
+    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score", "excess")
 
 
 def _tiles(queries: DataFrame, bands: DataFrame, wave: range, n_blocks: int):
@@ -126,73 +140,107 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     values, bounds = list_values(vectors)
     row = np.repeat(np.arange(len(vectors)), np.diff(bounds))
     column = np.arange(len(values)) - bounds[row]
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[row[column < width], column[column < width]] = values[column < width]
     return matrix
 
 
-def _rotation(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
-    """The right singular vectors of all candidates, from their Gram matrix, and how many of them lead."""
+def _rotation(candidates: DataFrame, width: int) -> tuple[np.ndarray, list[int]]:
+    """The right singular vectors of all candidates, from their Gram matrix, and where the stages start and end."""
+    rotated = min(width, ROTATED_COMPONENTS)
 
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
+        gram = np.zeros((rotated, rotated))
         for batch in batches:
             for start in range(0, len(batch), VECTORS_PER_STEP):
-                matrix = _matrix(batch["vector"][start : start + VECTORS_PER_STEP], width).astype(float)
+                matrix = _matrix(batch["vector"][start : start + VECTORS_PER_STEP], rotated).astype(float)
                 gram += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(gram.size), "product": gram.ravel()})
 
     cells = candidates.select("vector").mapInArrow(partial_gram, "cell bigint, product double")
     cells = cells.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
-    energies, axes = np.linalg.eigh(cells["product"].to_numpy().reshape(width, width))
-    return axes[:, ::-1], 1 + int(np.searchsorted(np.cumsum(energies[::-1]), LEADING_ENERGY * energies.sum()))
+    energies, axes = np.linalg.eigh(cells["product"].to_numpy().reshape(rotated, rotated))
+    leading = 1 + np.searchsorted(np.cumsum(energies[::-1]), np.multiply(STAGE_ENERGIES, energies.sum()))
+    return axes[:, ::-1].copy(), sorted({0, *leading.clip(max=width).tolist(), width})
+
+
+class _Vectors(NamedTuple):
+    """Rows as they are, and per stage their rotated components and a bound on the length of all later ones."""
 
+    lengths: np.ndarray
+    exact: np.ndarray
+    stages: list[tuple[np.ndarray, np.ndarray]]
 
-def _bounding_form(matrix: np.ndarray, lengths: np.ndarray, axes: np.ndarray, leading: int) -> np.ndarray:
-    """Rows whose inner products bound those of ``matrix``: leading components, residual length, and slack."""
-    rotated = matrix @ axes
-    return np.column_stack([rotated[:, :leading], np.linalg.norm(rotated[:, leading:], axis=1), lengths * SLACK**0.5])
+    @classmethod
+    def of(cls, table: pa.Table, axes: np.ndarray, cuts: list[int]) -> "_Vectors":
+        lengths, exact = table["length"].to_numpy(), _matrix(table["vector"].combine_chunks(), cuts[-1])
+        rotated = np.hstack([exact[:, : len(axes)] @ axes, exact[:, len(axes) :]])
+        stages = [(rotated[:, a:b], np.linalg.norm(rotated[:, b:], axis=1)) for a, b in itertools.pairwise(cuts)]
+        return cls(lengths, exact, [(part.copy(), np.hypot(rest, lengths * SLACK**0.5)) for part, rest in stages])
 
 
-def _search_tile(queries: pa.Table, band: pa.Table, k: int, axes: np.ndarray, leading: int) -> pa.Table:
+def _search_tile(queries: pa.Table, band: pa.Table, k: int, axes: np.ndarray, cuts: list[int]) -> pa.Table:
     """The best ``k`` of one band for each query, as far as they reach the query's floor."""
-    query_ids, query_lengths = queries["query_id"].to_numpy(), queries["length"].to_numpy()
-    floors = queries["floor"].fill_null(np.iinfo(np.int64).min).to_numpy().copy()
-    floor_ids = queries["floor_id"].fill_null(np.iinfo(np.int64).max).to_numpy().copy()
-    asking = _matrix(queries["vector"].combine_chunks(), len(axes))
-    asking_bounds = _bounding_form(asking, query_lengths, axes, leading)
     band = band.sort_by([("length", "descending"), ("vec_id", "ascending")])
-    # One row per hit: the query's row, the candidate's id and the score.
-    hits = np.empty((0, 3), np.int64)
-    start = 0
-    while start < len(band):
-        step = band[start : start + min(max(start, k + 1), CANDIDATES_PER_STEP)]
-        start += len(step)
-        ids, lengths = step["vec_id"].to_numpy(), step["length"].to_numpy()
-        active = np.flatnonzero(query_lengths * lengths[0] * (1 + SLACK) >= floors)
+    offered, found = _Vectors.of(band, axes, cuts), [np.empty((0, 4), np.int64)]
+    for start in range(0, len(queries), VECTORS_PER_STEP):
+        some = queries[start : start + VECTORS_PER_STEP]
+        found.append(_search_band(some, _Vectors.of(some, axes, cuts), band["vec_id"].to_numpy(), offered, k))
+    return pa.table(list(np.concatenate(found).T.copy()), ["query_id", "vec_id", "score", "excess"])
+
+
+def _search_band(queries: pa.Table, asking: _Vectors, ids: np.ndarray, offered: _Vectors, k: int) -> np.ndarray:
+    query_ids, floors = queries["query_id"].to_numpy(), queries["floor"].fill_null(LOWEST).to_numpy().copy()
+    floor_ids = queries["floor_id"].fill_null(HIGHEST).to_numpy().copy()
+    # One row per hit: the query's row, the candidate's id, the score and its excess.
+    hits, start = np.empty((0, 4), np.int64), 0
+    while start < len(ids):
+        step = np.arange(start, min(len(ids), start + min(max(start, k + 1), CANDIDATES_PER_STEP)))
+        start, least = start + len(step), np.where(floors > LOWEST, floors, -np.inf)
+        active = np.flatnonzero(asking.lengths * offered.lengths[step[0]] * (1 + SLACK) >= least)
         if not active.size:
             break
-        offered = _matrix(step["vector"].combine_chunks(), len(axes))
-        bounds = asking_bounds[active] @ _bounding_form(offered, lengths, axes, leading).T
-        needed = floors[active, None] + (ids > floor_ids[active, None])
-        rows, columns = np.nonzero((bounds >= needed) & (query_ids[active, None] != ids))
-        scores = _exact_scores(asking, offered, active[rows], columns)
-        found = np.column_stack([active[rows], ids[columns], scores])[scores >= needed[rows, columns]]
-        hits = _keep_best(np.concatenate([hits, found]), k, floors, floor_ids)
-    return pa.table({"query_id": query_ids[hits[:, 0]], "vec_id": hits[:, 1].copy(), "score": hits[:, 2].copy()})
-
-
-def _exact_scores(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    scores = np.empty(len(rows), np.int64)
-    for start in range(0, len(rows), VECTORS_PER_STEP):
-        step = slice(start, start + VECTORS_PER_STEP)
-        scores[step] = np.einsum("ij,ij->i", left[rows[step]], right[columns[step]])
-    return scores
+        needed = least[active, None] + (ids[step] > floor_ids[active, None])
+        rows, columns = _within_bounds(asking, offered, active, step, needed)
+        is_other = query_ids[rows] != ids[columns]
+        rows, columns = rows[is_other], columns[is_other]
+        scores, excesses = _exact_scores(asking, offered, rows, columns)
+        found = np.column_stack([rows, ids[columns], scores, excesses])[scores >= floors[rows]]
+        is_rivalled = np.isin(hits[:, 0], found[:, 0], kind="table")
+        settled = _keep_best(np.concatenate([hits[is_rivalled], found]), k, floors, floor_ids)
+        hits = np.concatenate([hits[~is_rivalled], settled])
+    return np.column_stack([query_ids[hits[:, 0]], hits[:, 1:]])
+
+
+def _within_bounds(asking: _Vectors, offered: _Vectors, rows: np.ndarray, columns: np.ndarray, needed: np.ndarray):
+    """The pairs whose bound reaches what they need. After each stage, rows and columns without one drop out."""
+    for (left, left_rest), (right, right_rest) in zip(asking.stages, offered.stages):
+        needed -= left[rows] @ right[columns].T
+        survives = np.outer(left_rest[rows], right_rest[columns]) >= needed
+        in_rows, in_columns = survives.any(axis=1), survives.any(axis=0)
+        if not (in_rows.all() and in_columns.all()):
+            rows, columns, kept = rows[in_rows], columns[in_columns], np.ix_(in_rows, in_columns)
+            needed, survives = needed[kept], survives[kept]
+    in_rows, in_columns = np.nonzero(survives)
+    return rows[in_rows], columns[in_columns]
+
+
+def _exact_scores(left: _Vectors, right: _Vectors, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The pairs' scores and excesses. Those of very long vectors are worked out in Python's unbounded integers."""
+    found = np.zeros((2, len(rows)), np.int64)
+    is_safe = np.maximum(left.lengths[rows], 1) * np.maximum(right.lengths[columns], 1) < SAFE_PRODUCT
+    for pairs in np.array_split(np.flatnonzero(is_safe), len(rows) // VECTORS_PER_STEP + 1):
+        sides = left.exact[rows[pairs]], right.exact[columns[pairs]]
+        found[0, pairs] = np.einsum("ij,ij->i", *sides, dtype=np.int64, casting="unsafe")
+    for pair in np.flatnonzero(~is_safe):
+        score = sum(int(a) * int(b) for a, b in zip(left.exact[rows[pair]], right.exact[columns[pair]]))
+        found[:, pair] = min(max(score, LOWEST), HIGHEST), (score > HIGHEST) - (score < LOWEST)
+    return found
 
 
 def _keep_best(hits: np.ndarray, k: int, floors: np.ndarray, floor_ids: np.ndarray) -> np.ndarray:
     """Each query's best ``k`` hits. The floor of a query that has so many is raised to the last one's score and id."""
-    hits = hits[np.lexsort((hits[:, 1], -hits[:, 2], hits[:, 0]))]
+    hits = hits[np.lexsort((hits[:, 1], ~hits[:, 3], ~hits[:, 2], hits[:, 0]))]
     place = np.arange(len(hits)) - np.searchsorted(hits[:, 0], hits[:, 0])
     last = hits[place == k - 1]
     floor_ids[last[:, 0]], floors[last[:, 0]] = last[:, 1], last[:, 2]

@@ -52,18 +52,38 @@ def test_most_pairs_are_never_scored(spark, monkeypatch, copies):
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 7]), (5, [2**30, 1]), (6, [2**30, 2])]
     usable += [(7, [0, 1]), (7, [1, 0])]
-    vectors = frame(spark, [*usable, (None, [1, 1]), (8, None), (9, [1, None]), (10, [2**40, 0])], VECTORS)
+    vectors = frame(spark, [*usable, (None, [1, 1]), (8, None), (9, [1, None])], VECTORS)
     vectors = with_clashing_columns(vectors, "query_id", "floor")
     assert_same_rows(top_inner_products(vectors, vectors, 20), top_by_brute_force([*usable[:6], usable[7]], usable, 20))
     nothing = frame(spark, [], VECTORS)
     assert top_inner_products(vectors, nothing, 3).isEmpty() and top_inner_products(nothing, vectors, 3).isEmpty()
-    with pytest.raises(ValueError, match="components"):
-        top_inner_products(vectors, frame(spark, [(1, [0] * 5_000)], VECTORS), 3)
+
+
+def test_components_beyond_the_rotated_ones_count(spark, monkeypatch):
+    monkeypatch.setattr(search, "ROTATED_COMPONENTS", 4)
+    vectors = list(enumerate(np.random.default_rng(2).integers(-9, 9, (200, 11)).tolist()))
+    found = top_inner_products(frame(spark, vectors[:9], VECTORS), frame(spark, vectors, VECTORS), 5)
+    assert_same_rows(found, top_by_brute_force(vectors[:9], vectors, 5))
+
+
+@pytest.mark.parametrize(("kind", "huge"), [("bigint", 2**62 + 1), ("double", 2**130)])
+def test_vectors_of_any_length_take_part_and_a_returned_score_must_fit(spark, kind, huge):
+    def searched(queries: list[tuple], k: int):
+        typed = {"bigint": int, "double": float}[kind]
+        sides = [[(vec_id, list(map(typed, vector))) for vec_id, vector in rows] for rows in (queries, candidates)]
+        return top_inner_products(*[frame(spark, rows, f"vec_id bigint, vector array<{kind}>") for rows in sides], k)
+
+    candidates = [(1, [huge, huge, 7]), (2, [0, 0, 2_560_000_000]), (3, [1, 1, 1]), (4, [0, 0, -1])]
+    queries = [(10, [0, 0, 2_560_000_001]), (11, [huge, -huge, 3]), (12, [-huge, 0, 1])]
+    assert_same_rows(searched(queries, 2), top_by_brute_force(queries, candidates, 2))
+    for query, k in (([-9, 0, 0], 4), ([9, 0, 0], 1)):
+        with pytest.raises(OverflowError, match="20 and 1"):
+            searched([(20, query)], k)
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
-    vectors = frame(spark, [([0.5, -0.001, None, math.nan, -math.inf, 3e38],)], "embedding array<float>")
-    assert rows_of(vectors.select(quantize("embedding", 64))) == [([32, -1, None, None, None, None],)]
+    vectors = frame(spark, [([0.5, -0.001, None, math.nan, -math.inf, 2.0**127],)], "embedding array<float>")
+    assert rows_of(vectors.select(quantize("embedding", 64))) == [([32, -1, None, None, None, 2**133],)]
 
 
 def test_the_sample_embeddings_match_their_sql(spark):
