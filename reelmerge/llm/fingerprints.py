@@ -41,6 +41,19 @@ def fingerprint(text: Column | str, k: int = 20, window: int = 31) -> Column:
     return winnow_texts(text)
 
 
+def as_text(selected: Column) -> Column:
+    """A fingerprint as a string of entries ``position:HASH`` between spaces, with the hash in hexadecimal."""
+    positions, hashes = selected["positions"], selected["hashes"]
+    return F.array_join(F.zip_with(positions, hashes, lambda at, value: F.concat_ws(":", at, F.hex(value))), " ")
+
+
+def from_text(text: Column | str) -> Column:
+    """The fingerprint that ``as_text`` has written."""
+    hashes, positions = (F.regexp_extract_all(text, F.lit(pattern)) for pattern in (r":(\w+)", r"(?<!\w)(\d+):"))
+    signed = F.transform(hashes, lambda digits: F.conv(digits, 16, -10).cast("bigint"))
+    return F.struct(signed.alias("hashes"), positions.cast("array<int>").alias("positions"))
+
+
 def likeness(left: Column, right: Column) -> Column:
     """The share of two fingerprints' distinct hashes that both hold, from 0 to 1. Two empty ones are alike."""
     shared = F.size(F.array_intersect(left["hashes"], right["hashes"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm import fingerprints
 from reelmerge.llm.arrays import RollingHash, code_points
-from reelmerge.llm.fingerprints import fingerprint, likeness, shared_places, winnow
+from reelmerge.llm.fingerprints import as_text, fingerprint, from_text, likeness, shared_places, winnow
 from tests.llm.support import frame, prose
 from tests.support import rows_of
 
@@ -61,3 +61,11 @@ def test_likeness_of_odd_texts(spark):
     scores = [score for score, _ in compared(spark, [*pairs, (long_text, long_text[: len(long_text) // 2])])]
     assert np.allclose(scores, [1, 1, 1, 0, 0, 0, 0.5], atol=0.01)
     assert compared(spark, []) == []
+
+
+def test_a_fingerprint_comes_back_whole_from_its_text(spark):
+    docs = frame(spark, enumerate([None, "", "a", prose(1, 400), prose(2, 100_000)]))
+    written = docs.select(fingerprint("text").alias("selected")).withColumn("written", as_text(F.col("selected")))
+    for selected, text, read in rows_of(written.withColumn("read", from_text("written"))):
+        entries = [f"{at}:{value % 2**64:X}" for at, value in zip(selected["positions"], selected["hashes"])]
+        assert read == selected and text == " ".join(entries)
