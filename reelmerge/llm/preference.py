@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from reelmerge.llm.arrays import bounds_of, ranges, slices
 from reelmerge.llm.rows import spare_name, with_fields
 from reelmerge.llm.tokens import Encoder, read_tokenizer, splits_at_words
+from reelmerge.operators.frames import union_tagged
 from reelmerge.operators.lookup import look_up
-from reelmerge.operators.ranking import number_rows
+from reelmerge.operators.ranking import number_within
 from reelmerge.workspace import materialize
 
 TURNS = "array<struct<role: string, text: string>>"
@@ -31,24 +32,69 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def gather_turns(turns: DataFrame, max_turns: int = 10_000) -> DataFrame:
-    """Each ``conv_id`` with its ``turns``, from one row per ``turn`` number, ``role`` and ``text``.
+def format_preference_turns(
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    tokenizer_path: str | None = None,
+    turns_per_row: int = 1 << 15,
+) -> DataFrame:
+    """The columns of ``format_preferences`` per ``conv_id``, from each side's rows of ``turn``, ``role`` and ``text``.
+
+    The prompt is all turns before the first number at which the sides differ. That is found from
+    digests of the turn rows, so no conversation is gathered to be compared. Turns are in order of
+    number, null last, then of role and text. Repeated rows count once, the rows without an id are one
+    pair, other columns are ignored, and no rows give no rows.
 
-    Repeated rows count once. Turns are in order of number, null last, then of role and text. An id
-    with more than ``max_turns``, such as a placeholder, would fit neither a row nor a model. It comes
-    as several rows of so many turns, numbered from 0 in ``part``, and no task holds it whole.
+    A pair is one row. Only one with more than ``turns_per_row`` turns, which no row could hold, is stored
+    in several, numbered in ``piece``. All have the whole pair's status, and each of their texts, ids and
+    masks put end to end is the whole pair's.
     """
-    order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     # Wrapped in a struct, the null id joins like the others.
-    placed = turns.select(F.struct("conv_id").alias("id"), order.alias("said"), F.lit(0).cast("bigint").alias("part"))
-    crowded = materialize(placed.groupBy("id").count().where(F.col("count") > max_turns).select("id"), "long-chats")
-    if not crowded.isEmpty():
-        numbered = number_rows(look_up(placed, crowded, ["id"], "semi").distinct(), ["id", "said"], "place")
-        starts = numbered.groupBy("id").agg(F.min("place").alias("start"))
-        parts = look_up(numbered, starts, ["id"]).select("id", "said", F.expr(f"(place - start) div {max_turns:d}"))
-        placed = look_up(placed, crowded, ["id"], "anti").union(parts)
-    spoken = F.transform(F.sort_array(F.collect_set("said")), lambda turn: turn.dropFields("unnumbered", "turn"))
-    return placed.groupBy("id.conv_id", "part").agg(spoken.alias("turns"))
+    place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn")
+    said = _filled(F.struct("role", "text"), template)
+    columns = F.struct("conv_id").alias("pair"), place.alias("place"), said.alias("said")
+    turns = union_tagged({"chosen": chosen.select(*columns), "rejected": rejected.select(*columns)}, "side")
+    splits = materialize(_splits(turns, template), "splits")
+
+    part = F.when(F.col("place") >= F.col("split"), F.col("side")).otherwise("prompt")
+
+    def in_parts(joined: DataFrame) -> DataFrame:
+        once = joined.where((part != "prompt") | (F.col("side") == "chosen"))
+        return once.select("pair", "status", part.alias("part"), "place", "said")
+
+    is_long = F.col("rows") > turns_per_row
+    if splits.where(is_long).isEmpty():
+        placed = in_parts(turns.join(splits, "pair")).withColumn("piece", F.lit(0).cast("bigint"))
+    else:
+        long_pairs = in_parts(look_up(turns, splits.where(is_long), ["pair"])).distinct()
+        placed = number_within(long_pairs, ["pair"], ["place", "said", "part"], "piece")
+        placed = placed.withColumn("piece", F.expr(f"piece div {turns_per_row:d}"))
+        placed = placed.union(in_parts(look_up(turns, splits.where(~is_long), ["pair"])).withColumn("piece", F.lit(0)))
+    turn = F.struct("place", "said")
+    gathered = placed.groupBy("pair", "piece", "status")
+    gathered = gathered.agg(*[F.collect_set(F.when(F.col("part") == name, turn)).alias(name) for name in PARTS])
+    gathered = gathered.select("pair.conv_id", "piece", "status", *[F.sort_array(n)["said"].alias(n) for n in PARTS])
+    parts = {name: F.col(name) for name in PARTS}
+    return _rendered(gathered, parts, F.col("status"), template, tokenizer_path).drop(*PARTS)
+
+
+def _splits(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per pair: the first place that the sides do not share as ``split``, its ``status``, and its number of ``rows``."""
+    sides, place = PARTS[1:], F.col("place")
+    compared = turns.groupBy("pair", "place", "said.role", F.unhex(F.sha2("said.text", 256)).alias("digest"))
+    compared = compared.agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
+    split = F.min(F.when(F.least(*sides) == 0, place))
+    is_answer = F.col("role") == template.trained_role
+    answered = [(F.max(F.when(is_answer & (F.col(side) > 0), place)) >= split).eqNullSafe(True) for side in sides]
+    status = _status(split.isNull(), split > F.min(place), answered[0] & answered[1])
+    rows = F.sum(F.col("chosen") + F.col("rejected"))
+    return compared.groupBy("pair").agg(split.alias("split"), status.alias("status"), rows.alias("rows"))
+
+
+def _status(is_identical: Column, has_prompt: Column, has_answers: Column) -> Column:
+    unusable = F.when(is_identical, "identical").when(~has_prompt, "no_prompt").when(~has_answers, "no_answer")
+    return unusable.otherwise("ok")
 
 
 def format_preferences(
@@ -64,7 +110,8 @@ def format_preferences(
 
     ``status`` is ``ok``, or else ``identical``, ``no_prompt``, or ``no_answer`` if a side has no
     trained turn left. No row is dropped or cut short, and nothing is shuffled. A null conversation
-    has no turns, a null text is empty, and a null role is the template's ``unknown_role``.
+    has no turns, a null text is empty, and a null role is the template's ``unknown_role``. A repeated
+    pair is formatted each time, and no rows give no rows.
     """
     name = spare_name()
     chosen, rejected, shared = F.col(name)["chosen"], F.col(name)["rejected"], F.col(name)["shared"]
@@ -80,27 +127,29 @@ def format_preferences(
     def has_answer(turns: Column) -> Column:
         return F.exists(turns, lambda turn: turn["role"] == template.trained_role)
 
-    status = (
-        F.when(chosen == rejected, "identical")
-        .when(shared == 0, "no_prompt")
-        .when(~(has_answer(parts["chosen"]) & has_answer(parts["rejected"])), "no_answer")
-        .otherwise("ok")
-    )
+    status = _status(chosen == rejected, shared > 0, has_answer(parts["chosen"]) & has_answer(parts["rejected"]))
+    return _rendered(split, parts, status, template, tokenizer_path).drop(name)
+
+
+def _rendered(
+    pairs: DataFrame, parts: dict[str, Column], status: Column, template: ChatTemplate, tokenizer_path: str | None
+) -> DataFrame:
     encoded = spare_name()
-    split = split.withColumn(encoded, _token_encoder(pairs, template, tokenizer_path)(*parts.values()))
-    columns = [status.alias("status"), shared.alias("prompt_turns")]
+    pairs = pairs.withColumn(encoded, _token_encoder(pairs, template, tokenizer_path)(*parts.values()))
+    columns = [status.alias("status"), F.size(parts["prompt"]).alias("prompt_turns")]
     for part, turns in parts.items():
         columns += [_render(turns, template).alias(f"{part}_text"), F.col(encoded)[part]["ids"].alias(f"{part}_ids")]
         columns += [F.col(encoded)[part]["mask"].alias(f"{part}_mask")] if part != "prompt" else []
-    return with_fields(split, F.struct(*columns)).drop(name, encoded)
+    return with_fields(pairs, F.struct(*columns)).drop(encoded)
 
 
-def _without_nulls(turns: Column, template: ChatTemplate) -> Column:
-    def filled(turn: Column) -> Column:
-        role, text = F.coalesce(turn["role"], F.lit(template.unknown_role)), F.coalesce(turn["text"], F.lit(""))
-        return F.struct(role.alias("role"), text.alias("text"))
+def _filled(turn: Column, template: ChatTemplate) -> Column:
+    role, text = F.coalesce(turn["role"], F.lit(template.unknown_role)), F.coalesce(turn["text"], F.lit(""))
+    return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.coalesce(F.transform(turns, filled), F.array().cast(TURNS))
+
+def _without_nulls(turns: Column, template: ChatTemplate) -> Column:
+    return F.coalesce(F.transform(turns, lambda turn: _filled(turn, template)), F.array().cast(TURNS))
 
 
 def _common_turns(left: Column, right: Column) -> Column:
