@@ -1,7 +1,7 @@
 """Pack tokenised documents into training sequences of a fixed length, cutting only those that cannot fit."""
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +16,8 @@ from reelmerge.llm.tokens import Encoder, read_tokenizer, splits_at_words
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # The longer a slice of text, the more often its words repeat.
 ENCODED_BYTES = 3 << 20
+# One task makes at most this many copies of a row.
+COPIES_PER_LOT = 1_024
 
 
 def pack_documents(
@@ -25,6 +27,7 @@ def pack_documents(
     tokenizer_path: str | None = None,
     pool_size: int = 16_384,
     steps_per_piece: int = 8,
+    copies_apart: int = 4,
 ) -> DataFrame:
     """One row per piece of a document, with its ``ids`` and its ``offset`` in sequence ``sequence_id``.
 
@@ -34,6 +37,9 @@ def pack_documents(
     little-endian unsigned 32-bit integers. Every row is a document of its own, also if its id is
     null or repeated. Other columns are ignored, and no rows give no rows.
 
+    Identical rows, as a mix makes them, are tokenised once and numbered from 0 in ``copy``. They go to
+    the pools in turn, so up to ``copies_apart`` of them never share a sequence, nor as many as there are pools.
+
     Pieces are dealt by hash into pools of about ``pool_size``, each a fair sample of all lengths,
     and one task packs a pool by bin completion. ``steps_per_piece`` limits that search, which then
     keeps its best packing so far; that is never worse than best fit. The ids are shuffled once,
@@ -44,29 +50,45 @@ def pack_documents(
     tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = Encoder(tokenizer.value, by_words), Counter()
+        encoder = Encoder(tokenizer.value, by_words)
         for batch in batches:
             for rows in slices(batch["text"], ENCODED_BYTES):
-                yield _cut(batch[rows], encoder, end_id, sequence_length, shipped_as, seen)
+                yield _cut(batch[rows], encoder, end_id, sequence_length, shipped_as)
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack(pool, sequence_length, shipped_as, steps_per_piece * max(len(pool), pool_size // 4))
 
+    texts, most_copies = _distinct_texts(docs.select(F.col("doc_id").cast("bigint"), "text"))
     n_docs, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     # A document has at most one short piece, and a token at least one byte.
-    short_pools, full_pools = max(1, -(-n_docs // pool_size)), n_bytes // (sequence_length * pool_size) + 1
-    draw = F.xxhash64("row_hash", "repeat", "piece")
+    short_pools = max(1, -(-n_docs // pool_size), min(most_copies, copies_apart))
+    full_pools = n_bytes // (sequence_length * pool_size) + 1
+    draw = F.shiftright(F.xxhash64("row_hash", "piece"), 1) + F.col("copy")
     is_short = F.col("length") < sequence_length
     pool = F.when(is_short, F.pmod(draw, F.lit(short_pools))).otherwise(short_pools + F.pmod(draw, F.lit(full_pools)))
     return (
-        docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("row_hash"))
-        .mapInArrow(cut, f"{PIECES}, row_hash bigint, repeat bigint")
+        texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+        .mapInArrow(cut, f"{PIECES}, row_hash bigint, first_copy bigint, last_copy bigint")
+        .withColumn("copy", F.explode(F.sequence("first_copy", "last_copy")))
         .withColumn("pool", pool)
+        .drop("first_copy", "last_copy")
         .groupBy("pool")
-        .applyInArrow(pack, f"{PIECES}, sequence_id bigint, offset bigint")
+        .applyInArrow(pack, f"{PIECES}, sequence_id bigint, offset bigint, copy bigint")
     )
 
 
+def _distinct_texts(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Each row once per lot of its copies, from ``first_copy`` to ``last_copy``, and the most rows that an id has."""
+    most_rows = texts.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    first, copies = F.col("first_copy"), F.col("count")
+    if most_rows <= 1:
+        return texts.withColumns(dict.fromkeys(["first_copy", "last_copy"], F.lit(0).cast("bigint"))), most_rows
+    firsts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_LOT)))
+    lots = texts.groupBy("doc_id", "text").count().withColumn("first_copy", firsts)
+    lots = lots.withColumn("last_copy", F.least(first + COPIES_PER_LOT, copies) - 1).drop("count")
+    return lots.repartition("doc_id", "text", first) if most_rows > COPIES_PER_LOT else lots, most_rows
+
+
 def _narrowest_id_type(definition: str, end_id: int) -> str:
     settings = json.loads(definition)
     ids = len(settings["model"]["vocab"]) + len(settings.get("added_tokens", []))
@@ -78,7 +100,7 @@ def _id_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
 
 
-def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, length: int, id_type: str, seen: Counter):
+def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, length: int, id_type: str) -> pa.RecordBatch:
     ids, bounds = encoder.encode(docs["text"])
     ids = np.insert(ids.astype(id_type), bounds[1:], end_id)
     sizes = np.diff(bounds) + 1
@@ -86,11 +108,6 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, length: int, id_ty
     doc, piece = np.repeat(np.arange(len(docs)), n_pieces), ranges(np.zeros(len(docs), np.int64), n_pieces)
     ends = sizes[doc] - (n_pieces[doc] - 1 - piece) * length
     lengths = np.minimum(length, ends)
-    # Counting identical rows spreads them over the pools, and comes out the same in any order of the rows.
-    repeats = []
-    for row_hash in docs["row_hash"].to_pylist():
-        repeats.append(seen[row_hash])
-        seen[row_hash] += 1
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(doc),
@@ -98,8 +115,7 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, length: int, id_ty
             "start": ends - lengths,
             "length": lengths,
             "ids": _id_column(ids, lengths),
-            "row_hash": docs["row_hash"].take(doc),
-            "repeat": np.array(repeats, np.int64)[doc],
+            **{name: docs[name].take(doc) for name in ("row_hash", "first_copy", "last_copy")},
         }
     )
 
@@ -107,7 +123,7 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, end_id: int, length: int, id_ty
 def _pack(pool: pa.Table, capacity: int, id_type: str, max_steps: int) -> pa.Table:
     lengths = pool["length"].to_numpy()
     order = pool.drop_columns("ids").append_column("row", [np.arange(len(pool))])
-    order = order.sort_by([(name, "descending") for name in ("doc_id", "row_hash", "piece")])
+    order = order.sort_by([(name, "descending") for name in ("doc_id", "row_hash", "copy", "piece")])
     waiting = defaultdict(list)
     for row, length in zip(order["row"].to_pylist(), order["length"].to_pylist()):
         waiting[length].append(row)
@@ -124,5 +140,6 @@ def _pack(pool: pa.Table, capacity: int, id_type: str, max_steps: int) -> pa.Tab
             "ids": _id_column(ids, lengths[rows]),
             "sequence_id": (pool["pool"][0].as_py() << 32) + sequence,
             "offset": before - before[np.searchsorted(sequence, sequence)],
+            "copy": placed["copy"],
         }
     )

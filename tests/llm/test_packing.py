@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmerge.llm import jobs, tokens
+from reelmerge.llm import jobs, packing, tokens
 from reelmerge.llm.bin_completion import best_fit, fewest_bins, pack_sizes
 from reelmerge.llm.packing import pack_documents
 from tests.llm.support import frame, plain_tokenizer, prose, with_clashing_columns
@@ -76,7 +76,7 @@ def assert_packs(pieces: list[tuple], docs: list[tuple], length: int, tokenizer)
         expected += [(doc_id, n, a, b - a, tuple(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     assert Counter((*row[:4], tuple(np.frombuffer(row[4], "<u4"))) for row in pieces) == Counter(expected)
     filled = defaultdict(int)
-    for *_, size, _, sequence, offset in sorted(pieces, key=lambda row: row[5:]):
+    for *_, size, _, sequence, offset, _ in sorted(pieces, key=lambda row: row[5:]):
         assert offset == filled[sequence]
         filled[sequence] += size
     assert max(filled.values()) <= length
@@ -93,8 +93,18 @@ def test_odd_documents_come_back_whole_from_many_pools(spark):
     assert len({row[5] >> 32 for row in pieces if row[0] == 303}) > 1
 
 
+def test_copies_are_numbered_and_kept_out_of_each_others_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "COPIES_PER_LOT", 3)
+    copies = [(number, copy) for number in range(120) for copy in range(1 + number % 4)]
+    docs = [(number, prose(number, number % 30)) for number, _ in copies]
+    pieces = rows_of(pack_documents(frame(spark, docs), 2, 64))
+    assert_packs(pieces, docs, 64, plain_tokenizer())
+    assert sorted((row[0], row[7]) for row in pieces if row[1] == 0) == copies
+    assert len({(row[0], row[7], row[1]) for row in pieces}) == len({(row[0], row[5]) for row in pieces}) == len(pieces)
+
+
 def test_the_packing_does_not_depend_on_the_partitioning(spark):
-    docs = [(number, prose(number, 5 + number % 3)) for number in range(200)]
+    docs = [(number, prose(number, 5 + number % 3)) for number in [*range(200), *range(30), *range(9)]]
     assert_same_rows(*[pack_documents(frame(spark, docs, partitions=n), 2, 64, pool_size=64) for n in (1, 5)])
 
 
