@@ -21,7 +21,7 @@ from reelmerge.workspace import new_folder
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (5, 2, 1)
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier one has, and the numbers of those lines."""
+    """Every document without the runs of three lines or fifty words that have occurred before, and those lines."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return remove_repeated_runs(docs).select("doc_id", "text", "removed_lines")
 
@@ -74,7 +74,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the documents as shards of at most 64 MiB of text into a new folder, and list where each one is."""
+    """Write the documents as shards of at most 16 MiB of text into a new folder, and list where each one is."""
     docs = read_corpus_table(spark, data_dir, "documents")
     written = write_shards(docs, folder or new_folder(spark, "shards"), SHARD_BYTES)
     return written.select("doc_id", "shard", "depth", "bytes", F.crc32("text").alias("text_crc32"))

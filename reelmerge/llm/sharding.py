@@ -4,7 +4,6 @@ A shard holds the documents whose hash starts with some bits. Only a shard that
 split, on its next bit. So when the corpus grows, all other shards keep their names and documents.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmerge.llm.rows import with_fields
+from reelmerge.llm.rows import spare_name, with_fields
+from reelmerge.operators.lookup import look_up
+from reelmerge.operators.ranking import number_within
 from reelmerge.workspace import materialize
 
 # The id gives the first bits of a hash. The text gives the rest, so that a much-repeated id can be split.
@@ -111,36 +112,37 @@ def _count_cells(hashed: DataFrame, buckets: np.ndarray, depth: int, reach: int)
 
 
 def assign_shards(docs: DataFrame, directory: Directory) -> DataFrame:
-    """``docs`` with their ``shard``, its ``depth`` in bits, and their own ``bytes``. Nothing is shuffled.
+    """``docs`` with their ``shard``, its ``depth`` in bits, and their own ``bytes``.
 
     A null text has no bytes, and a null id hashes like any other. A document that is itself over
-    the limit is alone in its shard. Copies of one row that together exceed the limit go on
-    overflow pages, whose names add the input partition and a page number to the bucket's.
+    the limit is alone in its shard. Copies of one row that together exceed the limit are numbered, in
+    order of their other columns, and fill overflow pages, whose names add a number to the bucket's.
+    Only those rows are shuffled, and no shard depends on the order or partitioning of the rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(directory))
 
-    @F.arrow_udf("struct<shard: string, depth: int, bytes: bigint>")
-    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        pages: dict[int, tuple[int, int]] = {}
-        for hashes, sizes, partitions in batches:
-            yield _place(Directory(**shared.value), hashes.to_numpy(), sizes, partitions, pages)
-
-    return with_fields(docs, place.asNondeterministic()(document_hash(), text_bytes(), F.spark_partition_id()))
-
-
-def _place(directory: Directory, hashes: np.ndarray, sizes: pa.Array, partitions: pa.Array, pages: dict) -> pa.Array:
-    buckets = directory.find(hashes)
-    distinct, index = np.unique(buckets, return_inverse=True)
-    names = np.array([directory.name(bucket) for bucket in distinct], object)[index]
-    totals = directory.sizes[buckets]
-    for row in np.flatnonzero((totals > directory.max_bytes) & (totals > sizes.to_numpy())):
-        size = sizes[row].as_py()
-        page, filled = pages.get(buckets[row], (0, 0))
-        page, filled = (page + 1, size) if filled and filled + size > directory.max_bytes else (page, filled + size)
-        pages[buckets[row]] = page, filled
-        names[row] += f"-{partitions[row].as_py()}-{page}"
-    columns = [pa.array(names, pa.string()), pa.array(directory.depths[buckets].astype(np.int32)), sizes]
-    return pa.StructArray.from_arrays(columns, ["shard", "depth", "bytes"])
+    @F.arrow_udf("struct<shard: string, depth: int, overflows: boolean>")
+    def find(hashes: pa.Array) -> pa.Array:
+        held = Directory(**shared.value)
+        buckets, index = np.unique(held.find(hashes.to_numpy()), return_inverse=True)
+        names = pa.array(map(held.name, buckets), pa.string())
+        columns = [names, held.depths[buckets].astype(np.int32), held.sizes[buckets] > held.max_bytes]
+        return pa.StructArray.from_arrays(columns, ["shard", "depth", "overflows"]).take(index)
+
+    placed = docs.select(F.struct("*").alias("row"), text_bytes().alias("bytes"), find(document_hash()).alias("found"))
+    placed = placed.select("row", "bytes", "found.*")
+    if directory.sizes.max() > directory.max_bytes:
+        placed = placed.where("NOT overflows").unionByName(_on_pages(placed.where("overflows"), directory.max_bytes))
+    name = spare_name()
+    placed = placed.select("row.*", F.struct("shard", "depth", "bytes").alias(name))
+    return with_fields(placed, F.col(name)).drop(name)
+
+
+def _on_pages(placed: DataFrame, max_bytes: int) -> DataFrame:
+    numbered = number_within(placed, ["shard"], [F.xxhash64(F.col("row").cast("string"))], "place")
+    per_page = numbered.groupBy("shard").agg(F.expr(f"greatest(1, {max_bytes:d} div max(bytes)) AS per_page"))
+    shard = F.concat_ws("-", "shard", F.expr("nullif(place div per_page, 0)"))
+    return look_up(numbered, per_page, ["shard"]).withColumn("shard", shard).select(*placed.columns)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int) -> DataFrame:

@@ -5,10 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from reelmerge.llm import sharding
+from reelmerge.llm import jobs, sharding
 from reelmerge.llm.sharding import HASH_BITS, assign_shards, build_directory, document_hash, text_bytes, write_shards
 from tests.llm.support import frame, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, sample_data
 
 DOCS = [(number, prose(number, 1 + number % 50)) for number in range(1_500)]
 
@@ -51,6 +51,20 @@ def test_files_hold_every_row_and_fit_the_limit(spark, tmp_path):
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == len(sizes)
 
 
+def test_the_shards_of_repeated_rows_do_not_depend_on_the_partitioning(spark):
+    rows = [(1, "ten bytes.", number % 5) for number in range(12)]
+    tables = [frame(spark, rows, "doc_id bigint, text string, other int", partitions) for partitions in (1, 4)]
+    found = [rows_of(assign_shards(docs, build_directory(docs, 60)).select("shard", "other")) for docs in tables]
+    assert_same_rows(*found)
+    assert Counter(shard for shard, _ in found[0]) == {"b": 6, "b-1": 6}
+
+
+def test_the_sample_corpus_is_split(spark):
+    shards = jobs.shard_documents(spark, sample_data("sf0.1")).groupBy("shard").agg(F.sum("bytes"))
+    sizes = [size for _, size in rows_of(shards)]
+    assert len(sizes) > 1 and max(sizes) <= jobs.SHARD_BYTES
+
+
 def test_no_documents_give_no_shard(spark, tmp_path):
     assert write_shards(frame(spark, []), str(tmp_path / "shards"), 100).isEmpty()
 
