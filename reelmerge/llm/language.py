@@ -166,7 +166,7 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _fit_centroids(labelled: DataFrame, idf: np.ndarray, n_centroids: int, sample_size: int) -> pa.Table:
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
     chosen = lowest_draws(drawn.select("lang", "draw").distinct(), ["lang"], sample_size, MAX_LANGUAGES)
     last_draws = chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")).toArrow()
     sample = drawn.join(F.broadcast(labelled.sparkSession.createDataFrame(last_draws)), "lang")

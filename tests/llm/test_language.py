@@ -1,4 +1,8 @@
-"""Language identification by its accuracy on texts that it has not seen."""
+"""Language identification against plain TF-IDF, and by its accuracy on texts that it has not seen."""
+
+import re
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -62,6 +66,41 @@ def test_odd_texts(spark, model):
     assert identified(spark, fit_languages(frame(spark, [], LABELLED)), ["abc"]) == [("und", "und", 0.0)]
 
 
+def test_cosines_are_those_of_plain_tf_idf_vectors(spark):
+    def grams_of(text: str) -> Counter:
+        spaced = re.sub("[^a-z]+", " ", f" {text.lower()} ")
+        return Counter(spaced[start : start + n] for n in (1, 2, 3) for start in range(len(spaced) - n + 1))
+
+    training = [(prose(seed, 30, letters), letters) for letters in ("abc", "bcd") for seed in range(9)]
+    texts = ["Abba, cab 12 bad!", prose(50, 40, "abc"), prose(51, 5, "cd")]
+    holders = Counter(gram for text, _ in training for gram in grams_of(text))
+    known = sorted({*holders, *(gram for text in texts for gram in grams_of(text))})
+    idf = np.array([1 + np.log((1 + len(training)) / (1 + holders[gram])) for gram in known])
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    def vector_of(text: str) -> np.ndarray:
+        counts = grams_of(text)
+        return unit(np.array([counts[gram] for gram in known]) ** language.COUNT_EXPONENT * idf)
+
+    centroids = {own: unit(sum(vector_of(text) for text, lang in training if lang == own)) for own in ("abc", "bcd")}
+    expected = [max((centroid @ vector_of(text), lang) for lang, centroid in centroids.items()) for text in texts]
+    found = identified(spark, fit_languages(frame(spark, training, LABELLED), centroids=1), texts)
+    assert [(pytest.approx(cosine, abs=1e-5), lang) for lang, _, cosine in found] == expected
+
+
+def test_equal_cosines_go_to_the_first_language(spark, model):
+    tied = replace(model, centroids=np.repeat(model.centroids[:, -1:], len(model.owners), axis=1))
+    assert [row[0] for row in identified(spark, tied, ["a", "б"])] == ["far", "far"]
+
+
+def test_texts_without_letters_do_not_crowd_a_language_out_of_its_sample(spark):
+    training = [(str(number), "rare") for number in range(4_000)] + [(prose(n, 30, "αβγδ"), "rare") for n in range(4)]
+    model = fit_languages(frame(spark, training + TRAINING[:9], LABELLED), sample_size=10)
+    assert identified(spark, model, [prose(9, 30, "αβγδ")])[0][0] == "rare"
+
+
 def test_a_long_text_is_counted_the_same_in_steps(monkeypatch):
     grams, text = Grams(), prose(3, 500)
     whole = grams.count(text)
