@@ -23,7 +23,7 @@ MIX_COLUMNS = ("size", "source_size", "target", "rate", "copies")
 
 # Iteration ends when every source is this close to its target. Rounding makes up what is left.
 TOLERANCE = 1e-4
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 100
 # At this tilt even a document of one word has a rate of nothing.
 LOWEST_TILT = -50.0
 DOCUMENTS_PER_LOT = 256
@@ -59,6 +59,9 @@ def plan_mix(docs: DataFrame, weigh: Weighing, share: float = 1.0, max_copies: i
     weight that is null or negative is 0. A document without words, or without text, gets no copy.
     Identical rows each count, and get the same number of copies. The result depends on ``seed``,
     but not on the order or partitioning of the rows. No rows give no rows.
+
+    Raises:
+        ArithmeticError: if the rates do not converge. No mix is made from unsolved ones.
     """
     key = row_key("source")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -124,9 +127,9 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, cap: int) -> DataFram
         sums = sums.agg(F.sum(yielded).alias("words"), F.sum(slope).alias("slope"))
         sums = materialize(sums.observe(progress, F.count_if(~is_solved).alias("unsolved")), "tilts")
         if not progress.get["unsolved"]:
-            break
+            return sums
         state = sums.withColumns({"tilt": stepped, "low": low, "high": high}).drop("words", "slope")
-    return sums
+    raise ArithmeticError(f"{progress.get['unsolved']} sources are off their target after {MAX_ITERATIONS} iterations")
 
 
 def _round_to_copies(units: DataFrame, cap: int, seed: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelmerge.llm import jobs
+from reelmerge.llm import jobs, mixing
 from reelmerge.llm.mixing import fixed_weights, plan_mix, repeat_rows, repeating_weights
 from tests.llm.support import frame, with_clashing_columns
 from tests.support import assert_same_rows, executed_plan, rows_of, sample_data
@@ -77,3 +77,9 @@ def test_each_source_of_the_sample_corpus_comes_near_its_target(spark):
     totals = rows_of(mixed.groupBy("source", "source_size", "target").sum("taken"))
     assert sum(row[2] for row in totals) == pytest.approx(sum(row[1] for row in totals))
     assert all(taken == pytest.approx(target, rel=0.01) for _, _, target, taken in totals)
+
+
+def test_rates_that_have_not_converged_are_not_used(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="2 sources"):
+        plan_mix(frame(spark, corpus({"a": 20, "b": 20}), SOURCED), fixed_weights({"a": 3, "b": 1}))
