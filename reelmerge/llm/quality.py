@@ -45,7 +45,7 @@ class QualityModel:
         """``docs`` with ``content_score``, ``page_score``, the combined ``score``, and ``keep`` from ``threshold`` on.
 
         The scores are probabilities of good quality. A text that is null or has no word scores 0.
-        Each row is scored by itself, on its whole text, and nothing is shuffled.
+        Each row is scored by itself, on its whole text, and nothing is shuffled. No rows give no rows.
         """
         weights, blend = self.weights, self.blend
 
@@ -79,8 +79,8 @@ def co_train(
 
     Labels that are null, contradict each other or name no document with words are ignored, and
     repeated ones count once. Of rows that share an id, one is learned from. A null in a ``metadata``
-    column is a value like any other. Without labels, every text with words scores 0.5. The model
-    does not depend on the order of the rows.
+    column is a value like any other. Without labels or documents, every text with words scores 0.5.
+    The model does not depend on the order of the rows.
     """
     features = materialize(_features(docs, metadata), "views")
     known = _labelled_sample(features, labels, label, max_labels)

@@ -1,11 +1,15 @@
 """The quality classifier by its accuracy on labels that it has not seen."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelmerge.llm.corpus import read_corpus_table
-from reelmerge.llm.quality import co_train, fit_logistic
+from reelmerge.llm.quality import SCORES, co_train, fit_logistic
+from reelmerge.llm.views import describe
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, sample_data
 
@@ -40,6 +44,19 @@ def test_held_out_sample_labels_are_predicted_and_the_scores_are_calibrated(spar
     assert abs(score.mean() - truth.mean()) < 0.01 and ((score - truth) ** 2).mean() < 0.01
 
 
+def test_scores_are_the_blend_of_both_views_worked_out_row_by_row(spark):
+    rows = [page(n, n % 3 > 0, "ab"[n % 2]) for n in range(60)] + [(60, "One, two!\n3 é one two", "a", None)]
+    docs = frame(spark, rows, PAGES)
+    model = co_train(docs, frame(spark, [(n, int(n % 3 > 0)) for n in range(40)], LABELS), rounds=1)
+    fields = [F.xxhash64(F.lit(name), name) for name in model.metadata]
+    for text, source, lang, *scores in rows_of(model.score(docs).select("text", *fields, *SCORES)):
+        views = describe(pa.array([text]), [pa.array([source]), pa.array([lang])])
+        terms = [zip([*view[0].tolist(), 1], weights) for view, weights in zip(views, model.weights.values())]
+        odds = [sum(value * weight for value, weight in pairs) for pairs in terms]
+        odds.append(odds[0] * model.blend[0] + odds[1] * model.blend[1] + model.blend[2])
+        assert scores == pytest.approx([1 / (1 + math.exp(-value)) for value in odds], abs=1e-6)
+
+
 def test_odd_rows_and_labels(spark):
     rows = [page(n, n % 3 > 0, "web") for n in range(90)]
     odd = [(100, None, None, None), (101, "", "web", "en"), (102, " \n", None, "en"), (None, prose(1, 70), None, None)]
