@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels, and
 all but the last return the columns of ``documents``. ``run`` stores each stage's result in the
 shared folder, so that a lost executor costs part of one stage at most.
+
+Every stage reads whole texts of any length, ignores further columns whatever their names, and gives
+no rows for no rows.
 """
 
 import argparse
@@ -12,9 +15,9 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm.corpus import read_corpus_table
 from reelmerge.llm.jobs import END_OF_DOCUMENT, SEQUENCE_LENGTH, SOURCE_WEIGHTS
-from reelmerge.llm.lines import remove_repeated_runs
+from reelmerge.llm.lines import delete_runs, repeated_runs
 from reelmerge.llm.mixing import WORD, plan_mix, repeat_rows, repeating_weights
-from reelmerge.llm.near_duplicates import drop_near_duplicates
+from reelmerge.llm.near_duplicates import between_groups, drop_near_duplicates
 from reelmerge.llm.packing import pack_documents
 from reelmerge.llm.quality import co_train
 from reelmerge.session import start_session
@@ -33,13 +36,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of lines, bring ``n_chars`` up to date, and drop documents that lose every word.
+    """Delete later repeats of runs of lines, bring ``n_chars`` up to date, and drop documents that lose every word.
 
+    A copy keeps the lines that it has from its own original, so that the next stage can drop it whole.
     A document that loses no line comes back as it was, also with a null or empty text, or no id.
     """
     is_intact = F.size("removed_lines") == 0
     n_chars = F.when(is_intact, F.col("n_chars")).otherwise(F.length("text"))
-    cleaned = remove_repeated_runs(docs).withColumn("n_chars", n_chars)
+    cleaned = delete_runs(docs, between_groups(repeated_runs(docs), docs)).withColumn("n_chars", n_chars)
     return cleaned.where(is_intact | F.col("text").rlike(WORD)).select(*DOCUMENT_COLUMNS)
 
 
@@ -60,8 +64,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, each copy by itself, as pieces with their places in the sequences.
+    """The token ids of every row, as pieces with their places in the sequences.
 
+    The rows that the mix has given a document are numbered in ``copy``, and never share a sequence.
     A null or empty text is one piece that holds the end token.
     """
     return pack_documents(docs, END_OF_DOCUMENT, SEQUENCE_LENGTH)
