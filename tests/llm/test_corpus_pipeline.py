@@ -29,6 +29,7 @@ PLANTED = [
     document(206, None),
     document(207, ""),
     document(208, prose(208, 20_000)),
+    document(209, CLEAN[2][1] + " edited"),
 ]
 
 
@@ -48,13 +49,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     good, unrepeated, distinct, mixed, pieces = results
 
     assert_same_rows(good, [doc for doc in CLEAN + PLANTED if doc[1]])
-    assert_same_rows(unrepeated, [doc for doc in good if doc[0] not in (200, 202)] + [document(202, prose(202, 40))])
-    assert_same_rows(distinct, {doc for doc in unrepeated if doc[0] != 203})
+    assert_same_rows(unrepeated, [doc for doc in good if doc[0] != 202] + [document(202, prose(202, 40))])
+    assert_same_rows(distinct, {doc for doc in unrepeated if doc[0] not in (200, 203, 209)})
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 3
     tokenizer = plain_tokenizer()
     expected = Counter((doc[0], token) for doc in mixed for token in [*tokenizer.encode(doc[1]).ids, 2])
     assert Counter((piece[0], token) for piece in pieces for token in np.frombuffer(piece[4], "<u4")) == expected
-    assert_same_rows([row[:5] for row in rows_of(corpus_pipeline.run(spark, data_dir))], [row[:5] for row in pieces])
+    assert len({(row[0], row[7], row[1]) for row in pieces}) == len({(row[0], row[5]) for row in pieces}) == len(pieces)
+    assert_same_rows(corpus_pipeline.run(spark, data_dir), pieces)
 
 
 @pytest.mark.parametrize(("number", "rows"), [(1, 3), (2, 3), (3, 0), (4, 3)])
