@@ -109,7 +109,7 @@ def _split(members: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame
     for width in BAND_WIDTHS:
         if rule.bands(width) * pool_load >= min(options):
             break
-        circles = _per_set(_band_keys(rule.bands(width), width), rule)
+        circles = per_shingle_set(_band_keys(rule.bands(width), width), rule)
         banded = materialize(pool.join(texts, "node").withColumn("circle", F.explode(circles)).drop("text"), "bands")
         options[work(banded)] = banded
     return options[min(options)]
@@ -127,7 +127,9 @@ def _band_keys(bands: int, width: int) -> Callable[[np.ndarray], np.ndarray]:
     return keys
 
 
-def _per_set(values_of: Callable[[np.ndarray], np.ndarray], rule: Resemblance) -> Column:
+def per_shingle_set(values_of: Callable[[np.ndarray], np.ndarray], rule: Resemblance) -> Column:
+    """An array that is worked out from the distinct shingle hashes of ``text``."""
+
     @F.arrow_udf("array<bigint>")
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rolling = RollingHash()
@@ -159,7 +161,7 @@ def out_of_reach(members: DataFrame, texts: DataFrame, rule: Resemblance) -> Dat
 
 def _shared_shingles(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """How many of each node's shingles one under another root holds too. Without any, it has no row."""
-    sets = nodes.join(texts, "node").select("node", "root", _per_set(np.asarray, rule).alias("shingles"))
+    sets = nodes.join(texts, "node").select("node", "root", per_shingle_set(np.asarray, rule).alias("shingles"))
     held = materialize(sets, "shingles").select("node", "root", F.explode("shingles").alias("shingle"))
     crossing = held.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses")).where("crosses")
     # Spark takes exploded rows to be as few as their source, and would broadcast them.

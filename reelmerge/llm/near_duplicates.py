@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.llm.arrays import RollingHash, slices
-from reelmerge.llm.crowds import BLOCK_LOAD, block_among, blocks_for, deal_tiles, narrowed
+from reelmerge.llm.crowds import BLOCK_LOAD, block_among, blocks_for, deal_tiles, narrowed, per_shingle_set
 from reelmerge.llm.rows import ROW_KEY, row_key, spare_name
 from reelmerge.llm.shingles import SKETCH_COLUMNS, Resemblance, Screen, exact_groups, sketch_texts
 from reelmerge.operators.graph import connected_components
@@ -58,18 +58,30 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     return docs.withColumn(name, row_key()).dropDuplicates([name]).join(keys, name, "semi").drop(name)
 
 
-def between_groups(runs: DataFrame, docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """Those ``runs`` whose ``key`` and ``source`` are not two documents of one of the ``near_duplicate_groups``.
+def from_unlike_sources(runs: DataFrame, docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
+    """Those ``runs`` whose document, by its ``key``, is not a copy or near copy of their ``source``.
 
     Deleting from a near copy what it shares with its original would leave a scrap that no longer
-    resembles anything. Only the documents that ``runs`` names are grouped.
+    resembles anything. Only the pairs that ``runs`` names are compared, and only if their sizes allow a link.
     """
-    runs, is_own = materialize(runs, "runs"), F.col("key") == F.col("source")
-    named = materialize(runs.where(~is_own).select(F.explode(F.array("key", "source")).alias("key")).distinct(), "keys")
-    named = materialize(look_up(docs.select(row_key().alias("key"), "doc_id", "text"), named, ["key"], "semi"), "texts")
-    groups = materialize(_components(named, rule, BLOCK_MEMBERS).select("key", "component_id").distinct(), "groups")
-    placed = look_up(look_up(runs, groups, ["key"], "left"), groups.toDF("source", "source_group"), ["source"], "left")
-    return placed.where(is_own | (F.col("component_id") != F.col("source_group"))).select(*runs.columns)
+    runs, sides = materialize(runs, "runs"), ["key", "source"]
+    pairs = materialize(runs.where(F.col("key.content") != F.col("source.content")).select(*sides).distinct(), "pairs")
+    named = pairs.select(F.explode(F.array(*sides)).alias("key")).distinct()
+    texts = look_up(docs.select(row_key().alias("key"), "text"), materialize(named, "keys"), ["key"], "semi")
+    sets = texts.dropDuplicates(["key"]).select("key", per_shingle_set(np.asarray, rule).alias("set"))
+    sets = materialize(sets.withColumn("size", F.size("set").cast("bigint")), "shingles")
+
+    def with_both(rows: DataFrame, column: str) -> DataFrame:
+        for side in sides:
+            rows = look_up(rows, sets.select(F.col("key").alias(side), F.col(column).alias(f"{side}_{column}")), [side])
+        return rows
+
+    sizes = F.col("key_size"), F.col("source_size")
+    near = with_both(pairs, "size").where(100 * F.least(*sizes) >= rule.percent * F.greatest(*sizes))
+    shared = F.size(F.array_intersect("key_set", "source_set")).cast("bigint")
+    alike = with_both(near, "set").where((100 + rule.percent) * shared >= rule.percent * (sizes[0] + sizes[1]))
+    is_copy = (F.col("key.content") == F.col("source.content")) & (F.col("key") != F.col("source"))
+    return look_up(runs.where(~is_copy), materialize(alike.select(*sides), "pairs"), sides, "anti")
 
 
 def _components(docs: DataFrame, rule: Resemblance, block_members: int) -> DataFrame:
