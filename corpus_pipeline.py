@@ -17,7 +17,7 @@ from reelmerge.llm.corpus import read_corpus_table
 from reelmerge.llm.jobs import END_OF_DOCUMENT, SEQUENCE_LENGTH, SOURCE_WEIGHTS
 from reelmerge.llm.lines import delete_runs, repeated_runs
 from reelmerge.llm.mixing import WORD, plan_mix, repeat_rows, repeating_weights
-from reelmerge.llm.near_duplicates import between_groups, drop_near_duplicates
+from reelmerge.llm.near_duplicates import drop_near_duplicates, from_unlike_sources
 from reelmerge.llm.packing import pack_documents
 from reelmerge.llm.quality import co_train
 from reelmerge.session import start_session
@@ -43,7 +43,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     is_intact = F.size("removed_lines") == 0
     n_chars = F.when(is_intact, F.col("n_chars")).otherwise(F.length("text"))
-    cleaned = delete_runs(docs, between_groups(repeated_runs(docs), docs)).withColumn("n_chars", n_chars)
+    cleaned = delete_runs(docs, from_unlike_sources(repeated_runs(docs), docs)).withColumn("n_chars", n_chars)
     return cleaned.where(is_intact | F.col("text").rlike(WORD)).select(*DOCUMENT_COLUMNS)
 
 
