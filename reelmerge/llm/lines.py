@@ -82,7 +82,8 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` without the lines of some of their ``repeated_runs``, whose numbers are in ``removed_lines``."""
     name = spare_name()
     lines = runs.select("key", F.explode(F.sequence("first", "last")).alias("line"))
-    removed = lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias(name))
+    # Spark takes exploded rows to be as few as their source, and would broadcast them.
+    removed = lines.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias(name)).hint("merge")
     return with_fields(attach(docs, row_key(), removed, [name]), _without_lines(F.col(name))).drop(name)
 
 

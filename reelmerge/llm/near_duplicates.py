@@ -17,13 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.llm.arrays import RollingHash, slices
-from reelmerge.llm.crowds import BLOCK_LOAD, block_among, blocks_for, deal_tiles, narrowed, per_shingle_set
+from reelmerge.llm.crowds import BLOCK_LOAD, block_among, blocks_for, deal_tiles, narrowed
 from reelmerge.llm.rows import ROW_KEY, row_key, spare_name
-from reelmerge.llm.shingles import SKETCH_COLUMNS, Resemblance, Screen, exact_groups, sketch_texts
+from reelmerge.llm.shingles import SKETCH_COLUMNS, Resemblance, Screen, exact_groups, parities_allow, sketch_texts
 from reelmerge.operators.graph import connected_components
 from reelmerge.operators.lookup import look_up
 from reelmerge.workspace import materialize
@@ -59,34 +59,38 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def from_unlike_sources(runs: DataFrame, docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """Those ``runs`` whose document, by its ``key``, is not a copy or near copy of their ``source``.
+    """Those ``runs`` whose document, by its ``key``, is certain not to be a copy or near copy of their ``source``.
 
     Deleting from a near copy what it shares with its original would leave a scrap that no longer
-    resembles anything. Only the pairs that ``runs`` names are compared, and only if their sizes allow a link.
+    resembles anything. The pairs that ``runs`` names are judged by ``parities_allow``, so no text is
+    shuffled, and a pair that falls just short of the threshold may be taken for near copies too.
     """
-    runs, sides = materialize(runs, "runs"), ["key", "source"]
-    pairs = materialize(runs.where(F.col("key.content") != F.col("source.content")).select(*sides).distinct(), "pairs")
-    named = pairs.select(F.explode(F.array(*sides)).alias("key")).distinct()
-    texts = look_up(docs.select(row_key().alias("key"), "text"), materialize(named, "keys"), ["key"], "semi")
-    sets = texts.dropDuplicates(["key"]).select("key", per_shingle_set(np.asarray, rule).alias("set"))
-    sets = materialize(sets.withColumn("size", F.size("set").cast("bigint")), "shingles")
 
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
+    @F.arrow_udf("boolean")
+    def may_be_alike(own: pa.Array, source: pa.Array) -> pa.Array:
+        sets, rows = pa.Table.from_struct_array(pa.concat_arrays([own, source])), np.arange(len(own))
+        return pa.array(parities_allow(sets, rows, rows + len(own), rule))
+
+    def with_both(pairs: DataFrame, name: str, value: Column) -> DataFrame:
         for side in sides:
-            rows = look_up(rows, sets.select(F.col("key").alias(side), F.col(column).alias(f"{side}_{column}")), [side])
-        return rows
+            pairs = look_up(pairs, sets.select(F.col("key").alias(side), value.alias(f"{side}_{name}")), [side])
+        return pairs
 
-    sizes = F.col("key_size"), F.col("source_size")
-    near = with_both(pairs, "size").where(100 * F.least(*sizes) >= rule.percent * F.greatest(*sizes))
-    shared = F.size(F.array_intersect("key_set", "source_set")).cast("bigint")
-    alike = with_both(near, "set").where((100 + rule.percent) * shared >= rule.percent * (sizes[0] + sizes[1]))
-    is_copy = (F.col("key.content") == F.col("source.content")) & (F.col("key") != F.col("source"))
-    return look_up(runs.where(~is_copy), materialize(alike.select(*sides), "pairs"), sides, "anti")
+    runs, sides = materialize(runs, "runs"), ["key", "source"]
+    pairs = materialize(runs.where(F.col("key") != F.col("source")).select(*sides).distinct(), "pairs")
+    named = pairs.select(F.explode(F.array(*sides)).alias("key")).distinct()
+    sets = _sketches(docs, rule).select("key", "n_shingles", "parities").dropDuplicates(["key"])
+    sets = materialize(sets.join(named, "key", "semi"), "parities")
+
+    smaller, larger = F.least("key_size", "source_size"), F.greatest("key_size", "source_size")
+    near = with_both(pairs, "size", F.col("n_shingles")).where(100 * smaller >= rule.percent * larger)
+    alike = with_both(near, "set", F.struct("n_shingles", "parities"))
+    alike = alike.withColumn("alike", may_be_alike.asNondeterministic()("key_set", "source_set")).where("alike")
+    return look_up(runs, alike.select(*sides), sides, "anti")
 
 
 def _components(docs: DataFrame, rule: Resemblance, block_members: int) -> DataFrame:
-    texts = docs.select(row_key().alias("key"), "text")
-    sketched = texts.mapInArrow(lambda batches: _sketch(batches, rule), f"key {ROW_KEY}, {SKETCH_COLUMNS}")
+    texts, sketched = docs.select(row_key().alias("key"), "text"), _sketches(docs, rule)
     takes_part = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
     sketched = materialize(sketched.withColumn("digest", F.when(takes_part, F.col("digest"))), "sketches")
     nodes = (
@@ -116,11 +120,14 @@ def _components(docs: DataFrame, rule: Resemblance, block_members: int) -> DataF
     )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], rule: Resemblance) -> Iterator[pa.RecordBatch]:
-    rolling = RollingHash()
-    for batch in batches:
-        for rows in slices(batch["text"]):
-            yield pa.record_batch({"key": batch["key"][rows], **sketch_texts(batch["text"][rows], rule, rolling)})
+def _sketches(docs: DataFrame, rule: Resemblance) -> DataFrame:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rolling = RollingHash()
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                yield pa.record_batch({"key": batch["key"][rows], **sketch_texts(batch["text"][rows], rule, rolling)})
+
+    return docs.select(row_key().alias("key"), "text").mapInArrow(sketch, f"key {ROW_KEY}, {SKETCH_COLUMNS}")
 
 
 def _inverted_lists(nodes: DataFrame, rule: Resemblance) -> DataFrame:

@@ -97,12 +97,32 @@ def _parities(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(hashes & (bins - 1), minlength=bins).astype(np.uint8) & 1).view(np.int64)
 
 
+def parities_allow(sets: pa.Table, left: np.ndarray, right: np.ndarray, rule: Resemblance) -> np.ndarray:
+    """Whether these pairs of rows with ``n_shingles`` and ``parities`` may be similar. No similar pair fails.
+
+    Each bin of unequal parity holds a shingle of one set alone, a bound that comes within two or three
+    hundredths of the Jaccard index at the threshold. See Sandes, Teodoro and Melo, "Bitmap Filter" (2017).
+    """
+    sizes, (parities, bounds) = sets["n_shingles"].to_numpy(), list_values(sets["parities"].combine_chunks())
+    widths, differing = np.diff(bounds), np.abs(sizes[left] - sizes[right])
+    common_widths = np.minimum(widths[left], widths[right])
+    for width in np.unique(common_widths):
+        # Halving the bins folds one half onto the other.
+        wide_enough = np.flatnonzero(widths >= width)
+        words = parities[ranges(bounds[wide_enough], widths[wide_enough])].view(np.uint64)
+        folded = np.bitwise_xor.reduceat(words.reshape(-1, width), bounds_of(widths[wide_enough] // width)[:-1])
+        pairs, places = np.flatnonzero(common_widths == width), np.cumsum(widths >= width) - 1
+        for step in np.array_split(pairs, 1 + len(pairs) * width // VALUES_PER_STEP):
+            unequal = np.bitwise_count(folded[places[left[step]]] ^ folded[places[right[step]]])
+            differing[step] = np.maximum(differing[step], unequal.sum(axis=1, dtype=np.int64))
+    return (100 + rule.percent) * differing <= (100 - rule.percent) * (sizes[left] + sizes[right])
+
+
 class Screen:
     """Finds, from sketches alone, the groups of a task's documents within which there may be links."""
 
     def __init__(self, task: pa.Table, rule: Resemblance) -> None:
-        self.rule, self.sizes = rule, task["n_shingles"].to_numpy()
-        self.parities, self.parity_bounds = list_values(task["parities"].combine_chunks())
+        self.task, self.rule = task, rule
         retained, bounds = list_values(task["sketch"].combine_chunks())
         # Numbering the hashes in their order keeps each sketch sorted, and lets a mask stand for one.
         _, numbers, self.list_sizes = np.unique(retained, return_inverse=True, return_counts=True)
@@ -114,7 +134,7 @@ class Screen:
         """The rows of each group that is connected by pairs which pass all filters, among those marked ``is_open``."""
         k, needed, overlaps = self.rule.sketch_size, self.rule.min_shared, self._overlaps()
         left, right = np.nonzero(is_open & (overlaps >= (needed * self.sketch_sizes / k)[:, None]))
-        is_near = self._parities_allow(left, right)
+        is_near = parities_allow(self.task, left, right, self.rule)
         rows, ends = np.unique(np.stack([left[is_near], right[is_near]]), return_inverse=True)
         paired = np.zeros((len(rows), len(rows)), bool)
         paired[ends[0], ends[1]] = paired[ends[1], ends[0]] = True
@@ -131,9 +151,9 @@ class Screen:
         is_shared = np.append(self.list_sizes > 1, False)
         rows, places = np.nonzero(is_shared[self.sketches])
         lists = (np.cumsum(is_shared) - 1)[self.sketches[rows, places]]
-        overlaps = np.zeros((len(self.sizes), len(self.sizes)), np.float32)
+        overlaps = np.zeros((len(self.task), len(self.task)), np.float32)
         for first in range(0, is_shared.sum(), LISTS_PER_STEP):
-            held = np.zeros((len(self.sizes), min(LISTS_PER_STEP, is_shared.sum() - first)), np.float32)
+            held = np.zeros((len(self.task), min(LISTS_PER_STEP, is_shared.sum() - first)), np.float32)
             in_step = (lists >= first) & (lists < first + LISTS_PER_STEP)
             held[rows[in_step], lists[in_step] - first] = 1
             overlaps += held @ held.T
@@ -148,24 +168,6 @@ class Screen:
         place_in_union = np.arange(k) + smaller - in_both.cumsum(axis=1) + 1
         return (in_both & (place_in_union < k)).sum(axis=1) * k >= self.rule.min_shared * union_size
 
-    def _parities_allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """An exact bound that rules out near misses: each bin of unequal parity has a shingle of one set alone.
-
-        See Sandes, Teodoro and Melo, "Bitmap Filter" (2017). Halving the bins folds one half onto the other.
-        """
-        widths, differing = np.diff(self.parity_bounds), np.abs(self.sizes[left] - self.sizes[right])
-        common_widths = np.minimum(widths[left], widths[right])
-        for width in np.unique(common_widths):
-            wide_enough = np.flatnonzero(widths >= width)
-            words = self.parities[ranges(self.parity_bounds[wide_enough], widths[wide_enough])].view(np.uint64)
-            folded = np.bitwise_xor.reduceat(words.reshape(-1, width), bounds_of(widths[wide_enough] // width)[:-1])
-            pairs, places = np.flatnonzero(common_widths == width), np.cumsum(widths >= width) - 1
-            for step in np.array_split(pairs, 1 + len(pairs) * width // VALUES_PER_STEP):
-                unequal = np.bitwise_count(folded[places[left[step]]] ^ folded[places[right[step]]])
-                differing[step] = np.maximum(differing[step], unequal.sum(axis=1, dtype=np.int64))
-        percent = self.rule.percent
-        return (100 + percent) * differing <= (100 - percent) * (self.sizes[left] + self.sizes[right])
-
 
 def exact_groups(texts: pa.Array, known: np.ndarray, rule: Resemblance) -> np.ndarray:
     """The ``grow_groups`` of texts that all have words, by the Jaccard index of their shingles as they are spelt."""

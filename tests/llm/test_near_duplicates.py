@@ -8,7 +8,8 @@ import pytest
 
 from reelmerge.llm import jobs, near_duplicates, shingles
 from reelmerge.llm.crowds import out_of_reach
-from reelmerge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from reelmerge.llm.lines import repeated_runs
+from reelmerge.llm.near_duplicates import drop_near_duplicates, from_unlike_sources, near_duplicate_groups
 from reelmerge.llm.shingles import Resemblance
 from reelmerge.specs import sql_spec
 from tests.llm.support import frame, prose, run_corpus_sql, thue_morse, with_clashing_columns, words_of
@@ -149,6 +150,15 @@ def test_dropping_leaves_one_row_of_each_group_with_its_columns(spark):
     assert_same_rows(kept.select("doc_id"), zip([None, 0, 1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 13, 15]))
 
 
+def test_only_the_runs_that_a_copy_has_from_its_original_are_spared(spark):
+    passage, rest = prose(1, 60), prose(2, 200)
+    original, near_copy = f"{passage}\n{rest}", f"{passage}\n{edited(rest, 4, random.Random(1))}"
+    texts = [original, original, near_copy, f"{passage}\n{prose(3, 200)}", passage, "\n".join([prose(4, 50)] * 2)]
+    docs = frame(spark, enumerate(texts))
+    left = from_unlike_sources(repeated_runs(docs), docs).selectExpr("key.doc_id", "source.doc_id AS source")
+    assert_same_rows(left, [(3, 0), (4, 0), (5, 5)])
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
 
