@@ -80,7 +80,7 @@ def format_preference_turns(
 
 
 def _splits(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per pair: the first place that the sides do not share as ``split``, its ``status``, and its number of ``rows``."""
+    """Per pair: the first place that the sides do not share as ``split``, its ``status``, and how many ``rows``."""
     sides, place = PARTS[1:], F.col("place")
     compared = turns.groupBy("pair", "place", "said.role", F.unhex(F.sha2("said.text", 256)).alias("digest"))
     compared = compared.agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])

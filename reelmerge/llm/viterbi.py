@@ -1,4 +1,4 @@
-"""The cheapest edits that make roles alternate, by a Viterbi search that takes the chunks of a conversation in parallel.
+"""The cheapest edits that make roles alternate, by a Viterbi search over a conversation's chunks in parallel.
 
 A *cost vector* holds, for each state, the cost of repairing the rest of a conversation. Adding a
 constant to it changes no decision, so vectors are kept relative to their first entry. See Maleki,
