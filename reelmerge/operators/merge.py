@@ -4,11 +4,12 @@ Adaptive execution cannot split a skewed partition of a full outer join, and doe
 whose few rows multiply. So the merge counts every key first, and lays a hot one out on a grid of
 *cells* with one axis per table (Afrati and Ullman, "Optimizing Joins in a Map-Reduce Environment",
 2010). A table deals its rows out along its own axis and copies them along the others, and the join
-runs on key and cell. Each combination of rows therefore meets in exactly one cell.
+runs on key and cell. Each combination of rows therefore meets in exactly one cell. All other keys
+take ordinary joins of their own, whose tasks adaptive execution sizes as usual.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
 
@@ -30,24 +31,44 @@ def outer_merge(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_cell:
 
     A row with a null in its key matches nothing and stays alone. Nothing is de-duplicated. Apart
     from the keys, the tables must not share column names. Each table is computed once, at this
-    call, and stored in the shared folder. ``rows_per_cell`` has no influence on the result.
+    call, and stored in the shared folder; ``StoredTables`` lets several merges share that copy.
+    ``rows_per_cell`` has no influence on the result.
     """
-    stacked = union_all(table.withColumn("_table", F.lit(index)) for index, table in enumerate(tables))
-    stacked = materialize(stacked, "merge-input")
-    hot_keys = find_hot_keys(stacked, keys, len(tables), rows_per_cell)
-    # A row's place in its file tells it from its copies, and is the same when a lost task runs again.
-    salt = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_salt")
-    # Each file holds one table, so Parquet's statistics spare a scan the others.
-    stored = [stacked.where(F.col("_table") == n).select(*table.columns, salt) for n, table in enumerate(tables)]
-    on = [*keys, "_cell"]
-    if hot_keys is None:
-        placed = [table.withColumn("_cell", _ordinary_cell(keys)).drop("_salt") for table in stored]
-        merged = _join_in_pairs(placed, lambda left, right: left.join(right, on, "full"))
-    else:
-        placed = [_place_on_grids(table, index, keys, hot_keys) for index, table in enumerate(stored)]
-        # In a cell that some table dealt no row to, the others' copies have their partners elsewhere.
-        merged = _join_in_pairs(placed, partial(_join_cells, on=on)).where(F.col("_dealt") == F.col("_dealers"))
-    return merged.select(*keys, *[name for table in tables for name in table.columns if name not in keys])
+    return StoredTables(tables).merge(keys, rows_per_cell=rows_per_cell)
+
+
+class StoredTables:
+    """Tables that are computed once and kept in the shared folder, for any number of merges."""
+
+    def __init__(self, tables: Sequence[DataFrame]) -> None:
+        stacked = union_all(table.withColumn("_table", F.lit(index)) for index, table in enumerate(tables))
+        self._stacked = materialize(stacked, "merge-input")
+        self._columns = [table.columns for table in tables]
+
+    def merge(
+        self,
+        keys: Sequence[str],
+        only: Sequence[int] = (),
+        where: Column | None = None,
+        rows_per_cell: int = ROWS_PER_CELL,
+    ) -> DataFrame:
+        """The ``outer_merge`` of all tables, or ``only`` of those at the given positions. Nothing is written.
+
+        ``where`` is a condition on the keys, and is applied before the joins.
+        """
+        chosen = list(only or range(len(self._columns)))
+        stacked = self._stacked if where is None else self._stacked.where(where)
+        hot_keys = find_hot_keys(stacked.where(F.col("_table").isin(chosen)), keys, len(self._columns), rows_per_cell)
+        # A row's place in its file tells it from its copies, and is the same when a lost task runs again.
+        salt = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_salt")
+        # Each file holds one table, so Parquet's statistics spare a scan the others.
+        tables = {n: stacked.where(F.col("_table") == n).select(*self._columns[n], salt) for n in chosen}
+        columns = [*keys, *[name for n in chosen for name in self._columns[n] if name not in keys]]
+        if hot_keys is None:
+            return _merge_ordinary(tables.values(), keys).select(*columns)
+        others = [table.join(F.broadcast(hot_keys), list(keys), "anti") for table in tables.values()]
+        parts = _merge_ordinary(others, keys), _merge_hot(tables, keys, hot_keys)
+        return union_all(part.select(*columns) for part in parts)
 
 
 def find_hot_keys(stacked: DataFrame, keys: Sequence[str], n_tables: int, rows_per_cell: int) -> DataFrame | None:
@@ -76,25 +97,32 @@ def _is_complete(keys: Sequence[str]) -> Column:
     return reduce(and_, [F.col(key).isNotNull() for key in keys])
 
 
-def _ordinary_cell(keys: Sequence[str]) -> Column:
+def _merge_ordinary(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """A key that is not hot has one cell. Rows without a complete key match nothing, so any cell will do."""
-    return F.when(_is_complete(keys), F.lit(0)).otherwise(F.col("_salt"))
+    cell = F.when(_is_complete(keys), F.lit(0)).otherwise(F.col("_salt"))
+    placed = [table.withColumn("_cell", cell).drop("_salt") for table in tables]
+    return _join_in_pairs(placed, lambda left, right: left.join(right, [*keys, "_cell"], "full"))
+
+
+def _merge_hot(tables: Mapping[int, DataFrame], keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    placed = [_place_on_grids(table, index, keys, hot_keys) for index, table in tables.items()]
+    # In a cell that some table dealt no row to, the others' copies have their partners elsewhere.
+    return _join_in_pairs(placed, partial(_join_cells, on=[*keys, "_cell"])).where(F.col("_dealt") == F.col("_dealers"))
 
 
 def _place_on_grids(table: DataFrame, index: int, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    """Add each row's ``_cell``, whether it was ``_dealt`` there, and how many ``_dealers`` its key has."""
+    """The rows of hot keys, with their ``_cell``, whether they were ``_dealt`` there, and their key's ``_dealers``."""
     parts = F.col("_axes")[index]
     all_cells = F.aggregate("_axes", F.lit(1).cast("bigint"), lambda product, axis: product * axis)
-    copies = F.when(parts.isNull(), 1).otherwise((all_cells / parts).cast("bigint"))
     # A cell's number has one digit per table. The copy's number gives the digits of the other tables.
     stride = math.prod((F.col("_axes")[earlier] for earlier in range(index)), start=F.lit(1))
     below = F.col("_copy") % stride
     cell = (F.col("_copy") - below) * parts + F.pmod("_salt", parts) * stride + below
     return (
-        table.join(F.broadcast(hot_keys), list(keys), "left")
-        .withColumn("_dealers", F.when(parts.isNull(), 0).otherwise(F.array_size(F.array_remove("_axes", 1))))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        .withColumns({"_cell": F.coalesce(cell, _ordinary_cell(keys)), "_dealt": F.when(parts > 1, 1).otherwise(0)})
+        table.join(F.broadcast(hot_keys), list(keys))
+        .withColumn("_dealers", F.array_size(F.array_remove("_axes", 1)))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), (all_cells / parts).cast("bigint") - 1)))
+        .withColumns({"_cell": cell, "_dealt": (parts > 1).cast("int")})
         .drop("_salt", "_axes", "_copy")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmerge.functions.casts import lenient_cast
 from reelmerge.functions.keys import film_key, has_valid_year
 from reelmerge.operators.contract import enforce_contract
-from reelmerge.operators.merge import outer_merge, resolve_by_priority
+from reelmerge.operators.merge import StoredTables, outer_merge, resolve_by_priority
 from reelmerge.schemas import AUDIENCE, BOX_DOMESTIC, FEEDS, FILMS, FIRST_FILM_YEAR, KEY, STRING, Feed
 from reelmerge.sources.tables import Feeds
 
@@ -70,35 +70,71 @@ def rejection_reason() -> Column:
     return year_rejection().when(~has_valid_budget(), "negative_budget")
 
 
-def _merge_accepted(conformed: Iterable[DataFrame]) -> DataFrame:
-    # The budget rule must follow the merge: it rejects the other providers' values too, which would
-    # otherwise survive without a budget.
-    return merge_valid_years(conformed).where(has_valid_budget())
-
-
 def unify(feeds: Feeds) -> DataFrame:
     """The unified film table: match keys, merge, source priority and quality rules.
 
     A film that any one feed lists is kept. Repeated rows multiply; ``films.film_rows`` gives one
     row per film instead.
     """
-    merged = _merge_accepted(conform_feeds(feeds).values())
-    return enforce_contract(resolve_domestic_gross(merged), FILMS)
+    return _unified(merge_valid_years(conform_feeds(feeds).values()))
 
 
 def unify_with_lineage(feeds: Feeds) -> DataFrame:
     """The unified rows, each with the feeds it came from and the provider of its domestic gross."""
-    flags = {name: f"in_{name}" for name in feeds}
-    flagged = [conform(raw, FEEDS[name], [F.lit(True).alias(flags[name])]) for name, raw in feeds.items()]
-    merged = _merge_accepted(flagged)
+    return _unified_with_lineage(merge_valid_years(_conform_with_flags(feeds)), feeds)
+
+
+class StoredFeeds:
+    """The feeds, read, conformed and stored once, for a job that wants several tables from them.
+
+    All results come from the same snapshot, even if the providers' files change in between.
+    """
+
+    def __init__(self, feeds: Feeds) -> None:
+        self._names = list(feeds)
+        self._tables = StoredTables(_conform_with_flags(feeds))
+
+    def merged(self, names: Iterable[str] = ()) -> DataFrame:
+        """What ``merge_feeds`` gives for the named feeds, or for all."""
+        merged = self._tables.merge(KEY, only=[self._names.index(name) for name in names])
+        return merged.drop(*map(_flag, self._names))
+
+    def unified(self) -> DataFrame:
+        """What ``unify`` gives."""
+        return _unified(self._tables.merge(KEY, where=has_valid_year()))
+
+    def unified_with_lineage(self) -> DataFrame:
+        """What ``unify_with_lineage`` gives."""
+        return _unified_with_lineage(self._tables.merge(KEY, where=has_valid_year()), self._names)
+
+
+def _flag(feed_name: str) -> str:
+    return f"in_{feed_name}"
+
+
+def _conform_with_flags(feeds: Feeds) -> list[DataFrame]:
+    return [conform(raw, FEEDS[name], [F.lit(True).alias(_flag(name))]) for name, raw in feeds.items()]
+
+
+def _accepted(merged: DataFrame) -> DataFrame:
+    # The budget rule must follow the merge: it rejects the other providers' values too, which would
+    # otherwise survive without a budget.
+    return merged.where(has_valid_budget())
+
+
+def _unified(merged: DataFrame) -> DataFrame:
+    return enforce_contract(resolve_domestic_gross(_accepted(merged)), FILMS)
+
+
+def _unified_with_lineage(merged: DataFrame, feed_names: Iterable[str]) -> DataFrame:
     preferred, fallback = (F.col(column) for column in GROSS_PRIORITY.values())
     sources = [F.when(F.col(column).isNotNull(), name) for name, column in GROSS_PRIORITY.items()]
     lineage = {
-        **{flag: F.col(flag).isNotNull() for flag in flags.values()},
+        **{flag: F.col(flag).isNotNull() for flag in map(_flag, feed_names)},
         "gross_source": F.coalesce(*sources),
         "overruled_gross": F.when(preferred != fallback, fallback),
     }
-    return resolve_domestic_gross(merged.withColumns(lineage)).select(*FILMS.names, *lineage)
+    return resolve_domestic_gross(_accepted(merged).withColumns(lineage)).select(*FILMS.names, *lineage)
 
 
 def stamp_ingestion(df: DataFrame, at: datetime.datetime | None = None) -> DataFrame:
