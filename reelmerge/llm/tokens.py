@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +46,18 @@ def _stands_apart(token: dict) -> bool:
     return plain and content.isascii() and content.startswith("<") and not set(content.encode()) & set(_ENDS_WORD)
 
 
+@lru_cache(maxsize=2)
+def _parse_tokenizer(definition: str, special_tokens_as_text: bool) -> Tokenizer:
+    """A tokenizer that all tasks of a Python worker share, since each parse costs time and memory."""
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    tokenizer.encode_special_tokens = special_tokens_as_text
+    return tokenizer
+
+
 class Encoder:
     """Encodes the texts of one task.
 
@@ -53,12 +66,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str, by_words: bool, special_tokens_as_text: bool = False) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.tokenizer.encode_special_tokens = special_tokens_as_text
+        self.tokenizer = _parse_tokenizer(definition, special_tokens_as_text)
         self._by_words = by_words
         vocabulary = self.tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte as one character.
