@@ -100,8 +100,8 @@ def film_costs(financials: DataFrame) -> DataFrame:
     return budgeted.groupBy(*KEY).agg(F.max(cost).alias("cost"))
 
 
-def break_even_table(spark: SparkSession, folder: str) -> LiveTable:
-    return LiveTable(spark, f"{folder}/alerts", BREAK_EVENS, KEY, sorted_by="year")
+def break_even_table(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> LiveTable:
+    return LiveTable(spark, f"{folder}/alerts", BREAK_EVENS, KEY, buckets=Buckets(KEY, buckets))
 
 
 def alert_on_break_even(
@@ -109,7 +109,7 @@ def alert_on_break_even(
 ) -> DataStreamWriter:
     """Keep, for each film, the first update after which its two markets together cover its costs."""
     spark, usable, by_film = box_updates.sparkSession, usable_box_updates(box_updates), Buckets(KEY, buckets)
-    log, alerts = _box_office_log(usable, folder, by_film), break_even_table(spark, folder)
+    log, alerts = _box_office_log(usable, folder, by_film), break_even_table(spark, folder, buckets)
     all_costs, costs_path = film_costs(financials), new_folder(spark, "costs")
     by_film.write(all_costs, costs_path)
     own_market = {market: F.when(F.col("market") == market, F.struct("gross")) for market in MARKETS}
@@ -118,8 +118,9 @@ def alert_on_break_even(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = log.append(batch, batch_id)
+        touched = by_film.of(arrived)
         # An alert from before the batch's first change stands, and ends the search for that film.
-        alerted = alerts.read_span(arrived, batch_id).select(*KEY, F.col("sent_at").alias("alerted_at"))
+        alerted = alerts.read_buckets(touched, batch_id).select(*KEY, F.col("sent_at").alias("alerted_at"))
         changes = (
             _first_changes(arrived, KEY)
             .join(alerted, list(KEY), "left")
@@ -127,7 +128,7 @@ def alert_on_break_even(
         )
         updates = _since_first_change(log.read_around(arrived, batch_id), changes, KEY).withColumns(own_market)
         filled = with_last_before(updates, KEY, UPDATE_ORDER, {f"earlier_{market}": market for market in MARKETS})
-        costs = by_film.read(spark, [costs_path], all_costs.schema, by_film.of(arrived))
+        costs = by_film.read(spark, [costs_path], all_costs.schema, touched)
         first_cover = (
             look_up(filled.withColumn("worldwide", worldwide), costs, KEY)
             .groupBy(*KEY, "cost")

@@ -6,6 +6,7 @@ until it is finished. A batch therefore costs as much as its own rows, not as mu
 
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +71,13 @@ class Buckets:
         return _read(spark, parts, schema)
 
 
-def _write_sorted(rows: DataFrame, column: str | None, path: str) -> None:
-    """Give each file a narrow range of ``column``, so that a filter on it passes over the others."""
-    if column:
-        rows = rows.repartitionByRange(column, F.xxhash64(*rows.columns)).sortWithinPartitions(column)
+def _write(rows: DataFrame, path: str, buckets: Buckets | None, sorted_by: str | None = None) -> None:
+    """Give each file one of the ``buckets``, or else a narrow range of ``sorted_by``, so that readers can skip it."""
+    if buckets:
+        buckets.write(rows, path)
+        return
+    if sorted_by:
+        rows = rows.repartitionByRange(sorted_by, F.xxhash64(*rows.columns)).sortWithinPartitions(sorted_by)
     folders.replacing_writer(rows).parquet(path)
 
 
@@ -105,14 +109,14 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        self._write(rows.select(*self.schema.names), None, self._folder(batch_id, 1))
+        _write(rows.select(*self.schema.names), self._folder(batch_id, 1), self.buckets)
         size = 1
         while (batch_id + 1) % (size * FAN_IN) == 0:
             size *= FAN_IN
         if size > 1:
             first = batch_id + 1 - size
             parts = [*self._folders(first, batch_id), self._folder(batch_id, 1)]
-            self._write(_read(self.spark, parts, self.schema), self.sorted_by, self._folder(first, size))
+            _write(_read(self.spark, parts, self.schema), self._folder(first, size), self.buckets, self.sorted_by)
         return self.read(since=batch_id, before=batch_id + 1)
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
@@ -127,12 +131,6 @@ class BatchLog:
     def read_buckets(self, wanted: Collection[int], before: int, since: int = 0) -> DataFrame:
         return self.buckets.read(self.spark, list(self._folders(since, before)), self.schema, wanted)
 
-    def _write(self, rows: DataFrame, sorted_by: str | None, path: str) -> None:
-        if self.buckets:
-            self.buckets.write(rows, path)
-        else:
-            _write_sorted(rows, sorted_by, path)
-
     def _folder(self, first: int, size: int) -> str:
         return f"{self.path}/batch={first}" if size == 1 else f"{self.path}/batches={first}-{first + size - 1}"
 
@@ -220,6 +218,7 @@ class LiveTable:
     A batch stores its changes in ``changes=<batch>``. After ``changes_per_snapshot`` of those, the
     next also stores the whole table in ``snapshot=<batch>``, so that readers need no earlier folder.
     That is sorted by ``sorted_by``, which must never change for a key, for readers of a range of it.
+    With ``buckets``, by the keys or some of them, changes and snapshots are stored in those instead.
     """
 
     spark: SparkSession
@@ -228,6 +227,7 @@ class LiveTable:
     keys: Sequence[str]
     changes_per_snapshot: int = 16
     sorted_by: str | None = None
+    buckets: Buckets | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key, and delete the keys of those for which ``remove`` holds."""
@@ -239,12 +239,12 @@ class LiveTable:
         snapshot, later = self._current_folders(batch_id)
         changes_path, snapshot_path = (f"{self.path}/{kind}={batch_id}" for kind in ("changes", "snapshot"))
         if not snapshot:
-            folders.replacing_writer(self._kept(changes)).parquet(snapshot_path)
+            _write(self._kept(changes), snapshot_path, self.buckets)
             return
         # Only this write computes ``rows``: a stateful stream must not be evaluated twice.
-        folders.replacing_writer(changes).parquet(changes_path)
+        _write(changes, changes_path, self.buckets)
         if len(later) >= self.changes_per_snapshot:
-            _write_sorted(self._combine(snapshot, [*later, changes_path]), self.sorted_by, snapshot_path)
+            _write(self._combine(snapshot, [*later, changes_path]), snapshot_path, self.buckets, self.sorted_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
@@ -252,7 +252,14 @@ class LiveTable:
 
     def read_span(self, rows: DataFrame, before: int, margin: int = 0) -> DataFrame:
         """The rows before the given batch that are ``within_span`` of ``rows``."""
-        return self._combine(*self._current_folders(before), within_span(rows, self.sorted_by, margin))
+        wanted = within_span(rows, self.sorted_by, margin)
+        return self._combine(*self._current_folders(before), lambda *source: _read(*source).where(wanted))
+
+    def read_buckets(self, wanted: Collection[int], before: int) -> DataFrame:
+        """The rows of the ``wanted`` buckets before the given batch. No other bucket is opened."""
+        rows = self._combine(*self._current_folders(before), partial(self.buckets.read, wanted=wanted))
+        # A folder that was written without buckets is read whole.
+        return rows.where(self.buckets.number().isin(list(wanted)))
 
     def _current_folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The last snapshot, if any, and the changes since."""
@@ -263,12 +270,12 @@ class LiveTable:
                 return [f"{self.path}/snapshot={last}"], later
         return [], []
 
-    def _combine(self, snapshot: Sequence[str], later: Sequence[str], wanted: Column | str = "true") -> DataFrame:
-        table = _read(self.spark, snapshot, self.schema).where(wanted)
+    def _combine(self, snapshot: Sequence[str], later: Sequence[str], read: Callable = _read) -> DataFrame:
+        table = read(self.spark, snapshot, self.schema)
         if not later:
             return table
         schema = StructType([*self.schema, StructField("_removed", BOOLEAN), StructField("_batch", LONG)])
-        changes = _read(self.spark, later, schema).where(wanted)
+        changes = read(self.spark, later, schema)
         newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row")).select("row.*")
         untouched = table.join(changes, list(self.keys), "anti").select(*self.schema.names)
         return untouched.union(self._kept(newest))
