@@ -37,6 +37,14 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
+def listed_files(table: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed for ``table``, empty ones too. None is fetched into Python."""
+    spark = table.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("path")
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a ``replacing_writer`` wrote the folder to the end."""
     return exists(spark, f"{path}/_SUCCESS")

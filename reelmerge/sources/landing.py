@@ -9,9 +9,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmerge.operators.frames import local_table, union_tagged
+from reelmerge.operators.frames import union_tagged
 from reelmerge.operators.lookup import look_up
-from reelmerge.schemas import AUDIENCE, CSV_FEEDS, STRING, schema_of
+from reelmerge.schemas import AUDIENCE, CSV_FEEDS
 from reelmerge.sources import folders
 from reelmerge.sources.tables import table_path
 from reelmerge.workspace import materialize
@@ -64,6 +64,5 @@ def _csv_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def _bodies(spark: SparkSession, input_dir: str) -> DataFrame:
     files = _files(spark, f"{input_dir}/{AUDIENCE.path}", "binaryFile")
     # Spark reads no row from a file of zero bytes, which is just the kind that an audit must see.
-    listed = local_table(spark, [(path,) for path in files.inputFiles()], schema_of(path=STRING))
-    unread = listed.join(files.select("path"), "path", "anti").withColumn("body", F.lit(""))
+    unread = folders.listed_files(files).join(files.select("path"), "path", "anti").withColumn("body", F.lit(""))
     return files.select("path", F.col("content").cast("string").alias("body")).union(unread)

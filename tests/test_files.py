@@ -162,6 +162,29 @@ def test_landing_numbers_the_lines_of_files_that_many_tasks_read(spark, settings
         land_delivery(spark, str(tmp_path / "nowhere"), datetime.date(2026, 3, 2), str(tmp_path / "data"))
 
 
+def test_landing_more_audience_files_takes_no_more_calls_from_python(spark, monkeypatch, tmp_path):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting_send(command: str, *arguments, **options):
+        # Commands that start with "m" only free objects, whenever Python collects them.
+        calls[-1] += not command.startswith("m")
+        return send(command, *arguments, **options)
+
+    for n_files in (3, 300):
+        source, data = tmp_path / f"{n_files}, a%" / AUDIENCE.path, str(tmp_path / f"data-{n_files}")
+        source.mkdir(parents=True)
+        bodies = [f'[{{"title": "{n}"}}]' if n % 3 else "" for n in range(n_files)]
+        for n, body in enumerate(bodies):
+            (source / f"part {n}.json").write_text(body)
+        calls.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", counting_send)
+            land_delivery(spark, str(source.parents[1]), datetime.date(2026, 3, 2), data)
+        assert_same_rows(read_table(spark, data, "audience_files").select("body"), zip(bodies))
+    assert 0 < calls[1] <= calls[0]
+
+
 def test_a_schedule_of_landing_and_guarded_publishing(spark, tmp_path):
     data, folder = str(tmp_path / "data"), str(tmp_path / "published")
     days = {
