@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm.arrays import bounds_of, ranges, slices, utf8_bytes
 from reelmerge.llm.bin_completion import pack_sizes
-from reelmerge.llm.tokens import Encoder, read_tokenizer, splits_at_words
+from reelmerge.llm.tokens import Encoder, read_tokenizer, worker_encoder
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # The longer a slice of text, the more often its words repeat.
@@ -46,11 +46,10 @@ def pack_documents(
     and the pieces of a sequence come out together and in order. Ties are settled by id.
     """
     definition = read_tokenizer(tokenizer_path)
-    by_words, shipped_as = splits_at_words(definition), _narrowest_id_type(definition, end_id)
-    tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
+    own_encoder, shipped_as = worker_encoder(docs.sparkSession, definition), _narrowest_id_type(definition, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value, by_words)
+        encoder = own_encoder()
         for batch in batches:
             for rows in slices(batch["text"], ENCODED_BYTES):
                 yield _cut(batch[rows], encoder, end_id, sequence_length, shipped_as)

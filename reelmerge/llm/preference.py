@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmerge.llm.arrays import bounds_of, ranges, slices
 from reelmerge.llm.rows import spare_name, with_fields
-from reelmerge.llm.tokens import Encoder, read_tokenizer, splits_at_words
+from reelmerge.llm.tokens import Encoder, read_tokenizer, worker_encoder
 from reelmerge.operators.frames import union_tagged
 from reelmerge.operators.lookup import look_up
 from reelmerge.operators.ranking import number_within
@@ -169,15 +169,14 @@ def _render(turns: Column, template: ChatTemplate) -> Column:
 def _token_encoder(pairs: DataFrame, template: ChatTemplate, tokenizer_path: str | None):
     """A function from the three parts' turns to a struct of their ids and masks."""
     definition = read_tokenizer(tokenizer_path)
-    by_words = splits_at_words(definition)
-    end_id = Encoder(definition, by_words).tokenizer.token_to_id(template.end_of_turn)
+    end_id = Encoder(definition, by_words=False).tokenizer.token_to_id(template.end_of_turn)
     if end_id is None:
         raise ValueError(f"the tokenizer has no token {template.end_of_turn}")
-    tokenizer = pairs.sparkSession.sparkContext.broadcast(definition)
+    own_encoder = worker_encoder(pairs.sparkSession, definition, special_tokens_as_text=True)
 
     @F.arrow_udf(", ".join(f"{part} {TOKENS}" for part in PARTS))
     def encode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer.value, by_words, special_tokens_as_text=True)
+        encoder = own_encoder()
         for parts in batches:
             yield pa.StructArray.from_arrays([_encode_turns(turns, encoder, end_id) for turns in parts], PARTS)
 

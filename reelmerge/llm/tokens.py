@@ -2,12 +2,13 @@
 
 import json
 import os
-from functools import lru_cache
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reelmerge.llm.arrays import bounds_of, strings, utf8_bytes
@@ -46,27 +47,20 @@ def _stands_apart(token: dict) -> bool:
     return plain and content.isascii() and content.startswith("<") and not set(content.encode()) & set(_ENDS_WORD)
 
 
-@lru_cache(maxsize=2)
-def _parse_tokenizer(definition: str, special_tokens_as_text: bool) -> Tokenizer:
-    """A tokenizer that all tasks of a Python worker share, since each parse costs time and memory."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = special_tokens_as_text
-    return tokenizer
-
-
 class Encoder:
-    """Encodes the texts of one task.
+    """Encodes the texts of one Python worker.
 
     With ``by_words``, texts are cut where the tokenizer would cut them anyway, and each distinct
     word is encoded once, which is several times faster. The ids are the same either way.
     """
 
     def __init__(self, definition: str, by_words: bool, special_tokens_as_text: bool = False) -> None:
-        self.tokenizer = _parse_tokenizer(definition, special_tokens_as_text)
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.tokenizer.encode_special_tokens = special_tokens_as_text
         self._by_words = by_words
         vocabulary = self.tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte as one character.
@@ -121,6 +115,22 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(byte_bounds, bounds), ids)
 
 
+def worker_encoder(spark: SparkSession, definition: str, special_tokens_as_text: bool = False) -> Callable[[], Encoder]:
+    """A function that gives a task the one encoder of its Python worker, since each parse costs time and memory.
+
+    The encoder is kept in a broadcast's value, which a worker holds from task to task and drops with the
+    job. A cache in this module would not do, as executors need not have the module.
+    """
+    by_words, held = splits_at_words(definition), spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in held.value:
+            held.value["encoder"] = Encoder(held.value["definition"], by_words, special_tokens_as_text)
+        return held.value["encoder"]
+
+    return encoder
+
+
 def _between(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 

@@ -1,8 +1,27 @@
-from reelmerge.llm.tokens import Encoder, read_tokenizer
+"""One encoder for all tasks of a Python worker."""
 
+import os
+import uuid
 
-def test_encoders_share_a_tokenizer_only_if_their_settings_agree():
-    first, second = (Encoder(read_tokenizer(), by_words) for by_words in (True, False))
-    literal = Encoder(read_tokenizer(), True, special_tokens_as_text=True)
-    assert first.tokenizer is second.tokenizer
-    assert literal.tokenizer.encode_special_tokens and not first.tokenizer.encode_special_tokens
+import pyarrow as pa
+
+from reelmerge.llm.tokens import read_tokenizer, worker_encoder
+from tests.support import rows_of
+
+
+def test_a_worker_parses_the_tokenizer_once_for_all_its_tasks(spark):
+    own_encoder, n_tasks = worker_encoder(spark, read_tokenizer()), 8 * spark.sparkContext.defaultParallelism
+
+    def mark(batches):
+        for _ in batches:
+            first_mark = vars(own_encoder()).setdefault("mark", uuid.uuid4().hex)
+            yield pa.record_batch({"worker": [os.getpid()], "mark": [first_mark]})
+
+    marks = set(rows_of(spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(mark, "worker bigint, mark string")))
+    assert len(marks) == len(dict(marks)) < n_tasks
+
+
+def test_encoders_with_other_settings_are_not_shared(spark):
+    plain, literal = (worker_encoder(spark, read_tokenizer(), as_text) for as_text in (False, True))
+    assert plain() is plain()
+    assert literal().tokenizer.encode_special_tokens and not plain().tokenizer.encode_special_tokens
