@@ -25,6 +25,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its tasks, and would else stay at its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of ``texts``, and the bounds of each text within them. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmerge.llm.arrays import bounds_of, ranges, slices, utf8_bytes
+from reelmerge.llm.arrays import bounds_of, ranges, release_memory, slices
 from reelmerge.llm.bin_completion import pack_sizes
 from reelmerge.llm.tokens import Encoder, read_tokenizer, worker_encoder
 
@@ -53,9 +53,12 @@ def pack_documents(
         for batch in batches:
             for rows in slices(batch["text"], ENCODED_BYTES):
                 yield _cut(batch[rows], encoder, end_id, sequence_length, shipped_as)
+            release_memory()
 
     def pack(pool: pa.Table) -> pa.Table:
-        return _pack(pool, sequence_length, shipped_as, steps_per_piece * max(len(pool), pool_size // 4))
+        packed = _pack(pool, sequence_length, shipped_as, steps_per_piece * max(len(pool), pool_size // 4))
+        release_memory()
+        return packed
 
     texts, most_copies = _distinct_texts(docs.select(F.col("doc_id").cast("bigint"), "text"))
     n_docs, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
@@ -131,14 +134,22 @@ def _pack(pool: pa.Table, capacity: int, id_type: str, max_steps: int) -> pa.Tab
     rows = np.array([waiting[size].pop() for sizes in bins for size in sizes])
     sequence = np.repeat(np.arange(len(bins)), [len(sizes) for sizes in bins])
     before = bounds_of(lengths[rows])[:-1]
-    placed = pool.take(rows)
-    ids = utf8_bytes(placed["ids"].combine_chunks())[0].view(id_type).astype("<u4")
+    placed = pool.drop_columns("ids").take(rows)
     return pa.table(
         {
             **{name: placed[name] for name in ("doc_id", "piece", "start", "length")},
-            "ids": _id_column(ids, lengths[rows]),
+            "ids": _id_column(_ids_at(pool["ids"], before[np.argsort(rows)], lengths.sum(), id_type), lengths[rows]),
             "sequence_id": (pool["pool"][0].as_py() << 32) + sequence,
             "offset": before - before[np.searchsorted(sequence, sequence)],
             "copy": placed["copy"],
         }
     )
+
+
+def _ids_at(pieces: pa.ChunkedArray, starts: np.ndarray, total: int, id_type: str) -> np.ndarray:
+    """The ids of each piece from its start on, as 32-bit integers. No further copy of the pool is made on the way."""
+    ids = np.empty(total, "<u4")
+    for piece, start in zip(pieces, starts.tolist()):
+        own = np.frombuffer(piece.as_buffer(), id_type)
+        ids[start : start + len(own)] = own
+    return ids

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelmerge.llm.arrays import bounds_of, strings, utf8_bytes
+from reelmerge.llm.arrays import bounds_of, release_memory, strings, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 1 << 19
@@ -125,7 +125,9 @@ def worker_encoder(spark: SparkSession, definition: str, special_tokens_as_text:
 
     def encoder() -> Encoder:
         if "encoder" not in held.value:
+            release_memory()
             held.value["encoder"] = Encoder(held.value["definition"], by_words, special_tokens_as_text)
+        release_memory()
         return held.value["encoder"]
 
     return encoder
