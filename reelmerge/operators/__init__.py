@@ -1 +1,8 @@
 """Table operators that know nothing about films. Each one copes with a key that holds much of the data."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code that runs inside tasks travels with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

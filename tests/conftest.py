@@ -1,6 +1,10 @@
+import uuid
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from reelmerge import workspace
 from tests import awkward_data, support
 
 
@@ -40,6 +44,13 @@ def many_partitions(settings) -> None:
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def stored_rows(monkeypatch, tmp_path):
+    """A function that counts the rows which the test has kept as intermediate tables so far."""
+    monkeypatch.setattr(workspace, "new_folder", lambda spark, label: f"{tmp_path}/stored/{label}-{uuid.uuid4().hex}")
+    return lambda: sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("stored/*/*.parquet"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return support.write_data(tmp_path_factory.mktemp("awkward"), awkward_data.TABLES)
