@@ -1,28 +1,38 @@
 """Pairs of texts with nearly the same trigrams, found without comparing every text with every other.
 
-MinHash bands put similar texts into common buckets. Small buckets are compared directly. A crowded
-bucket, typically of texts that share a stock phrase, is split by its rare trigrams, which loses no
-pair, until its parts are small or hold only texts that differ in next to nothing. Every candidate
-is then checked against the true similarity.
+MinHash bands put similar texts into common buckets. Spark deals the buckets into cells of bounded size,
+and shuffles nothing but the texts, once per band and packed into parcels.
+
+Within a cell, small buckets are compared directly. A crowded bucket, typically of texts that share a
+stock phrase, is split by its rare trigrams, which loses no pair, until its parts are small or hold only
+texts that differ in next to nothing. Every candidate is then checked against the true similarity.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmerge.functions.text import jaccard, trigrams
-from reelmerge.operators.frames import union_all
-from reelmerge.operators.lookup import look_up
+from reelmerge.operators.blocks import code_points, mix, pairs_in_ranges, spread
 from reelmerge.workspace import materialize
 
 # Up to this many texts, comparing their bits is cheaper than splitting their bucket.
 SMALL_BUCKET = 2_048
-# A longer text sets most of its 128 bits, so that they rule out little. It counts as many texts.
+# A longer text sets most of its bits, so that they rule out little. It counts as many texts.
 SHORT_TEXT, LONG_TEXT_WEIGHT = 100, 64
-BITS = ("low_bits", "high_bits")
+BIT_WORDS = 4
 # A trigram is rare in a bucket if at most this share of its texts hold it.
 RARE_SHARE = 1 / 8
+# A task holds texts of about this many code points at a time. A cell of twice the size is dealt into lots.
+POINTS_PER_CELL = 4_000_000
+# The size of a cell is estimated from about this many of its code points.
+SAMPLED_POINTS = 20_000
+PAIRS_PER_BATCH = 10_000
+PARCELS = "band int, cell int, texts binary, lengths binary, points bigint"
 
 
 def similar_pairs(
@@ -33,120 +43,186 @@ def similar_pairs(
     A pair of similarity s is found with probability 1 - (1 - s ** hashes_per_band) ** bands. With
     the defaults that is 98.8% at 0.8, and 99.9% at 0.85.
     """
-    signed = texts.where(F.length("text") >= 3).select("text", _signature(bands, hashes_per_band).alias("signature"))
-    members = materialize(signed, "signatures").select(
-        "text",
-        *[f"signature.{name}" for name in BITS],
-        F.explode("signature.buckets").alias("bucket"),
-        F.lit(True).alias("can_be_shorter"),
-        F.lit(True).alias("can_split"),
-    )
-    settled = []
-    while True:
-        crowding = Observation()
-        members = _in_shared_buckets(members, small_bucket).observe(crowding, F.count_if("crowded").alias("rows"))
-        members = materialize(members, "buckets")
-        settled.append(members.where(~F.col("crowded")))
-        if crowding.get["rows"] == 0:
-            break
-        members = materialize(_split_by_rare_trigrams(members.where("crowded"), threshold), "split-buckets")
+    seeds = np.random.default_rng(0).integers(1 << 63, size=(bands, hashes_per_band, 2), dtype=np.uint64) * 2 + 1
+
+    def compare(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = _unpack(pa.Table.from_batches(parcels))
+        grams = _Trigrams(members, seeds)
+        for first, second in _candidates(grams, grams.buckets(seeds[key[0].as_py()]), threshold, small_bucket):
+            yield from pa.table({"a": members.take(first), "b": members.take(second)}).to_batches(PAIRS_PER_BATCH)
 
+    cells = _in_cells(texts.where(F.length("text") >= 3).select("text"), seeds)
     return (
-        _candidates(union_all(settled), threshold)
+        cells.groupBy("band", "cell", "meeting")
+        .applyInArrow(compare, "a string, b string")
+        .select(F.least("a", "b").alias("text_a"), F.greatest("a", "b").alias("text_b"))
+        .where(F.col("text_a") != F.col("text_b"))
+        .distinct()
         .select("*", trigrams(F.col("text_a")).alias("grams_a"), trigrams(F.col("text_b")).alias("grams_b"))
-        # As a generator's output, the similarity is not pushed back into the join.
+        # As a generator's output, the similarity is not computed again for the filter.
         .select("text_a", "text_b", F.explode(F.array(jaccard(F.col("grams_a"), F.col("grams_b")))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _signature(bands: int, hashes_per_band: int) -> Column:
-    """For ``text``, one of ``buckets`` per MinHash band, and 128 bits of which each trigram sets one."""
-    seeds = np.random.default_rng(0).integers(1 << 63, size=(bands, hashes_per_band, 2), dtype=np.uint64) * 2 + 1
+def _in_cells(texts: DataFrame, seeds: np.ndarray) -> DataFrame:
+    """Parcels of the texts, by the ``cell`` of their bucket in each ``band``.
 
-    @F.arrow_udf("struct<buckets: array<bigint>, low_bits: bigint, high_bits: bigint>")
-    def signature(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        points = np.frombuffer("".join(values).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        counts = np.array([len(value) - 2 for value in values], dtype=np.int64)
-        # The trigrams of all texts in one array, skipping those that would straddle two texts.
-        places = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(values)), counts)
-        grams = (points[places] << 42 | points[places + 1] << 21 | points[places + 2]) * seeds[0, 0, 1]
-        grams ^= grams >> 31
-        starts = np.cumsum(counts) - counts
-        buckets = np.zeros((len(values), bands), dtype=np.uint64)
-        for band, band_seeds in enumerate(seeds):
-            for permute, fold in band_seeds:
-                buckets[:, band] += np.minimum.reduceat(grams * permute, starts) * fold
-        offsets = np.arange(len(values) + 1, dtype=np.int32) * bands
-        bucket_lists = pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
-        is_high, bit = grams >> 63, grams >> 57 & 63
-        bits = [np.bitwise_or.reduceat(in_half << bit, starts).view(np.int64) for in_half in (1 - is_high, is_high)]
-        return pa.StructArray.from_arrays([bucket_lists, *map(pa.array, bits)], ["buckets", *BITS])
-
-    return signature("text")
-
-
-def _in_shared_buckets(members: DataFrame, small_bucket: int) -> DataFrame:
-    """The members of buckets that can yield a pair, with the bucket's ``size`` and whether it is ``crowded``."""
-    weight = F.when(F.length("text") > SHORT_TEXT, LONG_TEXT_WEIGHT).otherwise(1)
-    sizes = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.sum(F.when(F.col("can_be_shorter"), weight)).alias("shorter_sides"))
-        .where((F.col("size") > 1) & (F.col("shorter_sides") > 0))
+    The parcels of a cell that is too large for a task are dealt into lots, and every two lots have a ``meeting``.
+    """
+    size = Observation()
+    texts = materialize(texts.observe(size, F.sum(F.length("text")).alias("points")), "texts")
+    spark, n_cells = texts.sparkSession, max(1, math.ceil((size.get["points"] or 0) / POINTS_PER_CELL))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(pa.chunked_array([batch["text"] for batch in batches], pa.string()), seeds, n_cells)
+
+    share = min(1.0, SAMPLED_POINTS / POINTS_PER_CELL)
+    points = texts.sample(share, seed=0).mapInArrow(pack, PARCELS).groupBy("band", "cell").sum("points")
+    large = points.select("band", "cell", F.ceil(F.col("sum(points)") / share / POINTS_PER_CELL).alias("lots"))
+    lots = F.coalesce("lots", F.lit(1))
+    own = F.pmod(F.xxhash64("texts"), lots)
+    others = F.when(lots > 1, F.array_remove(F.sequence(F.lit(0), lots - 1), own)).otherwise(F.array(own))
+    meetings = F.transform(others, lambda other: F.least(own, other) * lots + F.greatest(own, other))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Sorted texts compress well. A task packs a cell's worth of them, and few cells are sorted at once.
+    return (
+        texts.repartition(max(n_cells, spark.sparkContext.defaultParallelism), "text")
+        .sortWithinPartitions("text")
+        .mapInArrow(pack, PARCELS)
+        .join(F.broadcast(large.where(F.col("lots") > 2)), ["band", "cell"], "left")
+        .select("band", "cell", F.explode(meetings).alias("meeting"), "texts", "lengths")
+        .repartition(max(partitions, n_cells * len(seeds) // 8), "band", "cell", "meeting")
     )
-    crowded = F.col("can_split") & (F.col("shorter_sides") > small_bucket)
-    # Spark takes exploded rows to be as few as their source, and would broadcast them.
-    return look_up(members.hint("merge"), sizes, ["bucket"]).withColumn("crowded", crowded).drop("shorter_sides")
 
 
-def _split_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
-    """Smaller buckets that keep every pair which reaches the threshold.
+def _pack(texts: pa.ChunkedArray, seeds: np.ndarray, n_cells: int) -> Iterator[pa.RecordBatch]:
+    """One parcel for each band and cell that these texts fall into: the texts run together, and their lengths."""
+    if not len(texts):
+        return
+    grams, values = _Trigrams(texts, seeds), np.array(texts.to_pylist(), dtype=object)
+    for band, band_seeds in enumerate(seeds):
+        cells = (mix(grams.buckets(band_seeds)) % n_cells).astype(np.int32)
+        order = np.argsort(cells, kind="stable")
+        held, starts = np.unique(cells[order], return_index=True)
+        lengths = np.split((grams.counts[order] + 2).astype("<i4"), starts[1:])
+        yield pa.record_batch(
+            {
+                "band": np.full(len(held), band, dtype=np.int32),
+                "cell": held,
+                "texts": ["".join(parcel).encode() for parcel in np.split(values[order], starts[1:])],
+                # Byte by byte, the lengths are mostly one run of zeros.
+                "lengths": [parcel.view(np.uint8).reshape(-1, 4).T.tobytes() for parcel in lengths],
+                "points": [int(parcel.sum()) for parcel in lengths],
+            }
+        )
+
+
+def _unpack(parcels: pa.Table) -> pa.Array:
+    text = b"".join(parcels["texts"].to_pylist()).decode()
+    planes = [np.frombuffer(parcel, np.uint8).reshape(4, -1).T for parcel in parcels["lengths"].to_pylist()]
+    ends = np.cumsum(np.ascontiguousarray(np.concatenate(planes)).view("<i4")).tolist()
+    return pa.array([text[start:end] for start, end in zip([0, *ends], ends)], pa.string())
+
+
+class _Trigrams:
+    """The scrambled trigrams of some texts as one array of ``values``, with each text's ``starts`` and ``counts``."""
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, seeds: np.ndarray):
+        points, lengths = code_points(texts)
+        points, self.counts = points.astype(np.uint64), lengths - 2
+        self.starts = np.cumsum(self.counts) - self.counts
+        # Those that would straddle two texts are skipped.
+        places = spread(np.cumsum(lengths) - lengths, self.counts)
+        self.values = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[places] * seeds[0, 0, 1]
+        self.values ^= self.values >> 31
+
+    def buckets(self, band_seeds: np.ndarray) -> np.ndarray:
+        return sum(np.minimum.reduceat(self.values * permute, self.starts) * fold for permute, fold in band_seeds)
+
+    def bits(self, chosen: np.ndarray) -> np.ndarray:
+        """Some words of bits for each chosen text, of which each of its trigrams sets one."""
+        counts = self.counts[chosen]
+        grams = mix(self.values[spread(self.starts[chosen], counts)])
+        word, bit, starts = (grams >> 6) % BIT_WORDS, np.uint64(1) << (grams & 63), np.cumsum(counts) - counts
+        return np.array([np.bitwise_or.reduceat(bit * (word == place), starts) for place in range(BIT_WORDS)])
+
+
+def _candidates(
+    grams: _Trigrams, buckets: np.ndarray, threshold: float, small_bucket: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of texts within the buckets whose bits do not rule them out."""
+    text, (can_be_shorter, can_split) = np.arange(len(buckets)), np.ones((2, len(buckets)), dtype=bool)
+    while len(text):
+        _, bucket, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
+        weight = can_be_shorter * np.where(grams.counts[text] + 2 > SHORT_TEXT, LONG_TEXT_WEIGHT, 1)
+        shorter_sides = np.bincount(bucket, weight)[bucket]
+        shared = (sizes[bucket] > 1) & (shorter_sides > 0)
+        crowded = shared & can_split & (shorter_sides > small_bucket)
+        settled = shared & ~crowded
+        if settled.any():
+            yield from _close_pairs(grams, text[settled], bucket[settled], can_be_shorter[settled], threshold)
+        if not crowded.any():
+            return
+        members = text[crowded], bucket[crowded], can_be_shorter[crowded]
+        text, buckets, can_be_shorter, can_split = _split_by_rare_trigrams(grams, *members, threshold)
+
+
+def _split_by_rare_trigrams(
+    grams: _Trigrams, text: np.ndarray, bucket: np.ndarray, can_be_shorter: np.ndarray, threshold: float
+) -> tuple[np.ndarray, ...]:
+    """Smaller buckets that keep every pair which reaches the threshold, and whether they can be split again.
 
     Order a bucket's trigrams from rare to common. Two texts that are similar enough share one of
     the first few of each, and of even fewer for the one with fewer trigrams (Xiao et al., "Efficient
     Similarity Joins for Near Duplicate Detection", 2008). Each rare one among those names a new
     bucket. The others would split nothing, and share one bucket that is final.
     """
-    grams = members.withColumn("grams", trigrams(F.col("text"))).select(
-        *members.columns, F.array_size("grams").alias("gram_count"), F.explode("grams").alias("gram")
-    )
-    frequencies = grams.groupBy("bucket", "gram").agg(F.count("*").alias("texts"))
-    rarity = F.row_number().over(Window.partitionBy("bucket", "text").orderBy("texts", "gram"))
-    is_rare = F.col("texts") <= F.col("size") * RARE_SHARE
-
-    def leads(shared: float) -> Column:
+    member = np.repeat(np.arange(len(text)), grams.counts[text])
+    values, gram = np.unique(grams.values[spread(grams.starts[text], grams.counts[text])], return_inverse=True)
+    member, gram = np.divmod(_distinct(member * len(values) + gram), len(values))
+    _, gram, holders = np.unique(bucket[member] * len(values) + gram, return_inverse=True, return_counts=True)
+    # Numbered from rare to common, the trigrams of each member can be put in order by one sort.
+    by_rarity = np.argsort(holders, kind="stable")
+    gram, holders = np.sort(member * len(holders) + np.argsort(by_rarity)[gram]) % len(holders), holders[by_rarity]
+    counts = np.bincount(member)
+    rarity = np.arange(len(member)) - (np.cumsum(counts) - counts)[member]
+
+    def leads(shared: float) -> np.ndarray:
         """Whether a trigram can be the first that a text shares, if it shares that part of them all."""
-        return F.col("rarity") <= F.col("gram_count") - F.ceil(F.col("gram_count") * shared - 1e-9) + 1
-
-    return (
-        look_up(grams.hint("merge"), frequencies, ["bucket", "gram"])
-        .withColumn("rarity", rarity)
-        .where(leads(threshold) & (F.col("texts") > 1))
-        .groupBy("text", *BITS, "bucket", F.when(is_rare, F.col("gram")).alias("rare_gram"))
-        .agg(F.bool_or(F.col("can_be_shorter") & leads(2 * threshold / (1 + threshold))).alias("can_be_shorter"))
-        .select(
-            "text",
-            *BITS,
-            F.xxhash64("bucket", F.coalesce("rare_gram", F.lit(""))).alias("bucket"),
-            "can_be_shorter",
-            F.col("rare_gram").isNotNull().alias("can_split"),
-        )
-    )
-
-
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs within the buckets whose bits do not rule them out."""
-    members = members.select("bucket", "text", *BITS, "can_be_shorter", F.length("text").alias("length"))
-    first, second = members.where("can_be_shorter").alias("first"), members.alias("second")
-    # Each differing bit stands for a trigram that only one of the two holds.
-    differing_bits = sum(F.bit_count(F.col(f"first.{name}").bitwiseXOR(F.col(f"second.{name}"))) for name in BITS)
-    is_close = differing_bits <= (F.col("first.length") + F.col("second.length")) * ((1 - threshold) / (1 + threshold))
-    is_new = ~F.col("second.can_be_shorter") | (F.col("first.text") < F.col("second.text"))
-    texts = "first.text", "second.text"
-    return (
-        first.join(second, "bucket")
-        .where(is_close & is_new)
-        .select(F.least(*texts).alias("text_a"), F.greatest(*texts).alias("text_b"))
-        .distinct()
-    )
+        return rarity <= (counts - np.ceil(counts * shared - 1e-9))[member]
+
+    kept = leads(threshold) & (holders[gram] > 1)
+    can_be_shorter = (can_be_shorter[member] & leads(2 * threshold / (1 + threshold)))[kept]
+    member, gram = member[kept], gram[kept]
+    is_rare = holders[gram] <= np.bincount(bucket)[bucket[member]] * RARE_SHARE
+    buckets = np.where(is_rare, gram, -1 - bucket[member])
+    # A member joins the final bucket once, with the rarest of its common trigrams.
+    is_new = np.ones(len(member), dtype=bool)
+    is_new[1:] = (member[1:] != member[:-1]) | (buckets[1:] != buckets[:-1])
+    return text[member[is_new]], buckets[is_new], can_be_shorter[is_new], is_rare[is_new]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
+def _close_pairs(
+    grams: _Trigrams, text: np.ndarray, bucket: np.ndarray, can_be_shorter: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare the bits of each text that can be the shorter of a pair with those of its bucket's later texts."""
+    order = np.lexsort((~can_be_shorter, bucket))
+    text, bucket, following = text[order], bucket[order], np.arange(len(text)) + 1
+    later = (np.searchsorted(bucket, bucket, side="right") - following) * can_be_shorter[order]
+    held, place = np.unique(text, return_inverse=True)
+    bits, allowed = grams.bits(held)[:, place], grams.counts[text] * ((1 - threshold) / (1 + threshold)) + 1e-9
+    for first, second in pairs_in_ranges(following, later):
+        # Each differing bit stands for a trigram that only one of the two holds.
+        spare = allowed[first] + allowed[second]
+        for word in bits:
+            spare -= np.bitwise_count(word[first] ^ word[second])
+            is_close = np.flatnonzero(spare >= 0)
+            first, second, spare = first[is_close], second[is_close], spare[is_close]
+        if len(first):
+            yield text[first], text[second]
