Rank takings once per film in score_gross_correlation

Symptom: score_gross_correlation shuffled about five times the bytes that it read.
Evidence: on 0.05 GB it wrote and read 232 MB of shuffle; 109 MB were three exchanges that each carried a row per film and factor, and the tally of factor values was shuffled twice.
Fix: rank takings for all five factors on one row per film, unpivot only after the join, sum the ranks per factor value before the next shuffle, and compute that tally once. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 748 s, shuffle 2.23 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 538 -> 243 MB; at 6 GB of input CPU 3183 -> 2235 s, shuffle 12.56 -> 8.47 GB, spill 0.03 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 975 -> 541 MB; with hot keys, at 1 GB of input CPU 860 -> 684 s, shuffle 1.97 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 471 -> 176 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.operators.lookup import look_up
-from reelmerge.workspace import materialize
+from reelmerge.workspace import checkpoint, materialize
 
 # A slice spans 0.4% of its values' magnitude, so 64-bit numbers fall into fewer than 23,000 slices.
 SLICES_PER_LOG_UNIT = 256
@@ -38,9 +38,9 @@ def _slice_totals(sliced: DataFrame, groups: Sequence[str], amounts: Sequence[st
     )
 
 
-def tally(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The number of ``rows`` for each combination of the columns' values."""
-    return df.groupBy(*columns).agg(F.count("*").alias("rows"))
+def tally(df: DataFrame, columns: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """The number of ``rows`` for each combination of the columns' values, and their sum of each column in ``sums``."""
+    return df.groupBy(*columns).agg(F.count("*").alias("rows"), *[F.sum(name).alias(name) for name in sums])
 
 
 def cumulate(df: DataFrame, groups: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -58,9 +58,16 @@ def cumulate(df: DataFrame, groups: Sequence[str], order: Sequence[str], amounts
     return sliced.join(totals, in_slice).withColumns(below).drop("_slice")
 
 
-def value_positions(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per group and distinct value: ``rows`` with it, ``rows_below`` it, and the group's ``rows_total``."""
-    return cumulate(tally(df, [*groups, *order]), groups, order, ["rows"])
+def value_positions(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], sums: Sequence[str] = (), store: bool = False
+) -> DataFrame:
+    """Per group and distinct value: ``rows`` with it, their ``sums``, ``rows_below`` it and the group's ``rows_total``.
+
+    The tally is needed twice. With ``store`` it is computed once, at this call, and kept in the shared
+    folder. That does not pay if the same plan reads ``df`` again, and could have shared its shuffles.
+    """
+    counts = tally(df, [*groups, *order], sums)
+    return cumulate(checkpoint(counts) if store else counts, groups, order, ["rows"])
 
 
 def with_descending_rank(df: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:

@@ -52,35 +52,41 @@ def takings_correlation(films: DataFrame) -> DataFrame:
     Ranks are whole numbers and their sums are exact, so the result is the same on any cluster.
     """
 
+    def centred_rank(rows: str) -> Column:
+        """Twice the distance of a value's mean rank from the middle of its group."""
+        return F.col(f"{rows}_below") * 2 + F.col(rows) - F.col(f"{rows}_total")
+
     def factor(name: str) -> Column:
-        # Doubles cannot tell very large amounts apart, so the amount itself breaks their ties.
-        tiebreak = F.col(name) if name in MONEY_MEASURES else F.lit(0).cast("bigint")
-        return F.struct(
-            F.lit(name).alias("driver"), F.col(name).cast("double").alias("value"), tiebreak.alias("tiebreak")
-        )
+        value, tiebreak = F.col(name).cast("double"), F.lit(0).cast("bigint")
+        if name in MONEY_MEASURES:
+            # Doubles cannot tell very large amounts apart, so the amount itself breaks their ties.
+            tiebreak = F.when(F.abs(value) >= 2**53, F.col(name)).otherwise(tiebreak)
+        y = exact(f"{name}_y").alias("y")
+        return F.struct(F.lit(name).alias("driver"), value.alias("value"), tiebreak.alias("tiebreak"), y)
 
     earners = films.select(decade().alias("decade"), worldwide().alias("worldwide"), *TAKINGS_FACTORS)
+    earners = checkpoint(earners.where(F.col("worldwide").isNotNull() & F.coalesce(*TAKINGS_FACTORS).isNotNull()))
+
+    # Takings are ranked among the films that have a factor. With one count per factor, a film stays one row.
+    takings = ["decade", "worldwide"]
+    by_takings = earners.groupBy(*takings).agg(*[F.count(name).alias(name) for name in TAKINGS_FACTORS])
+    takings_ranks = cumulate(checkpoint(by_takings), ["decade"], ["worldwide"], TAKINGS_FACTORS).select(
+        *takings, *[centred_rank(name).alias(f"{name}_y") for name in TAKINGS_FACTORS]
+    )
+    x, y = exact(centred_rank("rows")), F.col("y")
     pairs = (
-        checkpoint(earners.where(F.col("worldwide").isNotNull()))
-        .select("decade", "worldwide", F.inline(F.array(*map(factor, TAKINGS_FACTORS))))
+        earners.join(takings_ranks, takings)
+        .select("decade", F.inline(F.array(*map(factor, TAKINGS_FACTORS))))
         .where(F.col("value").isNotNull())
+        .withColumn("yy", y * y)
     )
-    group, value = ["decade", "driver"], ["value", "tiebreak"]
-    # Twice the distance of a value's mean rank from the middle of its group.
-    centred_rank = F.col("rows_below") * 2 + F.col("rows") - F.col("rows_total")
-    factor_ranks = value_positions(pairs, group, value).select(*group, *value, centred_rank.alias("x"))
 
-    # Films with equal takings share a rank, so their factor ranks can be summed before it is known.
-    x, y = exact("x"), exact(centred_rank)
-    by_takings = (
-        pairs.join(factor_ranks, group + value)
-        .groupBy(*group, "worldwide")
-        .agg(F.count("*").alias("rows"), F.sum(x).alias("x"), F.sum(x * x).alias("xx"))
-    )
-    spread = F.sqrt(F.sum("xx").cast("double") * F.sum(y * y * F.col("rows")).cast("double"))
+    # Films with an equal factor share its rank, so their takings ranks are summed before the shuffle.
+    group = ["decade", "driver"]
+    spread = F.sqrt(F.sum(x * x * F.col("rows")).cast("double") * F.sum("yy").cast("double"))
     correlation = F.when(F.sum("rows") >= 3, F.round(ratio(F.sum(x * y), spread), 9))
     return (
-        cumulate(checkpoint(by_takings), group, ["worldwide"], ["rows"])
+        value_positions(pairs, group, ["value", "tiebreak"], sums=["y", "yy"], store=True)
         .groupBy(*group)
         .agg(F.sum("rows").alias("films"), correlation.alias("rank_correlation"))
     )
