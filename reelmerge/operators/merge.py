@@ -4,8 +4,8 @@ Adaptive execution cannot split a skewed partition of a full outer join, and doe
 whose few rows multiply. So the merge counts every key first, and lays a hot one out on a grid of
 *cells* with one axis per table (Afrati and Ullman, "Optimizing Joins in a Map-Reduce Environment",
 2010). A table deals its rows out along its own axis and copies them along the others, and the join
-runs on key and cell. Each combination of rows therefore meets in exactly one cell. All other keys
-take ordinary joins of their own, whose tasks adaptive execution sizes as usual.
+runs on key and cell. Each combination of rows therefore meets in exactly one cell. Every other key
+has a single cell in the same joins, so the joins read each table once.
 """
 
 import math
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmerge.operators.frames import local_table, union_all
@@ -22,8 +22,10 @@ from reelmerge.workspace import materialize
 ROWS_PER_CELL = 10_000
 # A key that would need more cells than about this gets larger ones.
 MAX_CELLS = 65_536
-# Bounds the broadcast list of hot keys. Lighter keys take the ordinary join, which is just as exact.
+# Bounds the broadcast list of hot keys. Lighter keys stay in one cell, which is just as exact.
 MAX_HOT_KEYS = 10_000
+# Beside hot keys, the others get a task for about this many stored rows, as far as the shuffle partitions allow.
+ROWS_PER_TASK = 100_000
 
 
 def outer_merge(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
@@ -42,7 +44,8 @@ class StoredTables:
 
     def __init__(self, tables: Sequence[DataFrame]) -> None:
         stacked = union_all(table.withColumn("_table", F.lit(index)) for index, table in enumerate(tables))
-        self._stacked = materialize(stacked, "merge-input")
+        self._written = Observation()
+        self._stacked = materialize(stacked.observe(self._written, F.count("*").alias("rows")), "merge-input")
         self._columns = [table.columns for table in tables]
 
     def merge(
@@ -66,9 +69,7 @@ class StoredTables:
         columns = [*keys, *[name for n in chosen for name in self._columns[n] if name not in keys]]
         if hot_keys is None:
             return _merge_ordinary(tables.values(), keys).select(*columns)
-        others = [table.join(F.broadcast(hot_keys), list(keys), "anti") for table in tables.values()]
-        parts = _merge_ordinary(others, keys), _merge_hot(tables, keys, hot_keys)
-        return union_all(part.select(*columns) for part in parts)
+        return _merge_hot(tables, keys, hot_keys, self._written.get["rows"]).select(*columns)
 
 
 def find_hot_keys(stacked: DataFrame, keys: Sequence[str], n_tables: int, rows_per_cell: int) -> DataFrame | None:
@@ -104,26 +105,41 @@ def _merge_ordinary(tables: Iterable[DataFrame], keys: Sequence[str]) -> DataFra
     return _join_in_pairs(placed, lambda left, right: left.join(right, [*keys, "_cell"], "full"))
 
 
-def _merge_hot(tables: Mapping[int, DataFrame], keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    placed = [_place_on_grids(table, index, keys, hot_keys) for index, table in tables.items()]
+def _merge_hot(tables: Mapping[int, DataFrame], keys: Sequence[str], hot_keys: DataFrame, rows: int) -> DataFrame:
+    """Merge the hot keys and all others in one tree of joins. The tables hold at most ``rows`` rows together."""
+    # Adaptive execution sizes tasks by their input, and would gather the cells of a multiplying key in one.
+    shuffle_partitions = int(hot_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Large tables get up to twice the usual tasks, which leaves each of them room for its share of the grids.
+    tasks = min(math.ceil(rows / ROWS_PER_TASK), 2 * shuffle_partitions)
+    partitions = max(tasks, shuffle_partitions)
+    placed = [_place_on_grids(table, index, keys, hot_keys, tasks, partitions) for index, table in tables.items()]
+    merged = _join_in_pairs(placed, partial(_join_cells, on=[*keys, "_cell"], partitions=partitions))
     # In a cell that some table dealt no row to, the others' copies have their partners elsewhere.
-    return _join_in_pairs(placed, partial(_join_cells, on=[*keys, "_cell"])).where(F.col("_dealt") == F.col("_dealers"))
+    return merged.where(F.col("_dealers").isNull() | (F.col("_dealt") == F.col("_dealers")))
+
 
+def _place_on_grids(
+    table: DataFrame, index: int, keys: Sequence[str], hot_keys: DataFrame, tasks: int, partitions: int
+) -> DataFrame:
+    """All rows with their ``_cell``; for a hot key also whether they were ``_dealt`` there, and its ``_dealers``.
 
-def _place_on_grids(table: DataFrame, index: int, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    """The rows of hot keys, with their ``_cell``, whether they were ``_dealt`` there, and their key's ``_dealers``."""
+    A cell's number, modulo ``partitions``, is its partition. A grid starts at any of them. The single
+    cells of other keys, and rows without a complete key, share the first ``tasks``.
+    """
     parts = F.col("_axes")[index]
     all_cells = F.aggregate("_axes", F.lit(1).cast("bigint"), lambda product, axis: product * axis)
-    # A cell's number has one digit per table. The copy's number gives the digits of the other tables.
+    grids = hot_keys.withColumns({"_cells": all_cells, "_dealers": F.array_size(F.array_remove("_axes", 1))})
+    # A cell's place on its grid has one digit per table. The copy's number gives the digits of the other tables.
     stride = math.prod((F.col("_axes")[earlier] for earlier in range(index)), start=F.lit(1))
     below = F.col("_copy") % stride
-    cell = (F.col("_copy") - below) * parts + F.pmod("_salt", parts) * stride + below
+    place = (F.col("_copy") - below) * parts + F.pmod("_salt", parts) * stride + below
+    draw = F.when(_is_complete(keys), F.xxhash64(*keys)).otherwise(F.col("_salt"))
+    cell = F.when(parts.isNull(), F.pmod(draw, tasks)).otherwise(F.pmod(draw, partitions) + place)
     return (
-        table.join(F.broadcast(hot_keys), list(keys))
-        .withColumn("_dealers", F.array_size(F.array_remove("_axes", 1)))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), (all_cells / parts).cast("bigint") - 1)))
-        .withColumns({"_cell": cell, "_dealt": (parts > 1).cast("int")})
-        .drop("_salt", "_axes", "_copy")
+        table.join(F.broadcast(grids), list(keys), "left")
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), (F.col("_cells") / parts).cast("bigint") - 1)))
+        .withColumns({"_cell": cell.cast("int"), "_dealt": (parts > 1).cast("int")})
+        .select("_cell", "_dealt", "_dealers", *table.drop("_salt").columns)
     )
 
 
@@ -133,10 +149,8 @@ def _join_in_pairs(tables: Sequence[DataFrame], join: Callable[[DataFrame, DataF
     return join(_join_in_pairs(tables[:half], join), _join_in_pairs(tables[half:], join)) if half else tables[0]
 
 
-def _join_cells(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    # Adaptive execution sizes tasks by their input, and would gather the cells of a multiplying key in one.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = left.repartition(partitions, *on), right.repartition(partitions, *on)
+def _join_cells(left: DataFrame, right: DataFrame, on: list[str], partitions: int) -> DataFrame:
+    left, right = left.repartitionById(partitions, "_cell"), right.repartitionById(partitions, "_cell")
     right = right.withColumnsRenamed({"_dealt": "_right_dealt", "_dealers": "_right_dealers"})
     dealt = F.coalesce("_dealt", F.lit(0)) + F.coalesce("_right_dealt", F.lit(0))
     return (

@@ -4,12 +4,13 @@ import posixpath
 import pytest
 from pyspark.sql import functions as F
 
+from reelmerge.operators import merge
 from reelmerge.operators.frames import local_table
 from reelmerge.operators.merge import StoredTables, outer_merge
 from reelmerge.plans.unify import StoredFeeds, merge_feeds, unify, unify_with_lineage
 from reelmerge.schemas import BOX_OFFICE_FEEDS, INT, STRING, schema_of
 from reelmerge.sources.tables import read_feeds
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 TABLES = [
     [*[("hot", n % 5) for n in range(12)], ("plain", 1), ("first only", 2), (None, 3)],
@@ -60,6 +61,34 @@ def test_a_hot_key_does_not_fix_the_number_of_tasks_for_other_keys(spark, settin
     assert len({task for key, task in placed if key != 0}) == 1
 
 
+def test_hot_keys_cost_no_further_scan_or_shuffle(stored):
+    plan = final_plan(stored.merge(["key"], rows_per_cell=6))
+    assert (plan.count("FileScan"), plan.count("FullOuter"), plan.count("ShuffleQueryStage")) == (3, 2, 4)
+
+
+def test_incomplete_keys_and_an_empty_table_beside_a_hot_key(spark):
+    incomplete = [("hot", None), (None, 1), (None, None)] * 2
+    left = [*[("hot", 1, n % 2) for n in range(8)], ("", 1, None), ("hot", 2, 5), *[(*key, 6) for key in incomplete]]
+    right = [*[("hot", 1, None)] * 3, ("", 1, 7), ("", 1, 7), *[(*key, 8) for key in incomplete]]
+    tables = [
+        local_table(spark, rows, schema_of(title=STRING, year=INT, **{name: INT}))
+        for name, rows in {"left": left, "empty": [], "right": right}.items()
+    ]
+    expected = [("hot", 1, n % 2, None, None) for n in range(24)] + [("", 1, None, None, 7)] * 2
+    expected += [(*key, *values) for key in incomplete for values in [(6, None, None), (None, None, 8)]]
+    assert_same_rows(outer_merge(tables, ["title", "year"], 3), [*expected, ("hot", 2, 5, None, None)])
+
+
+@pytest.mark.parametrize("rows_per_task, tasks", [(1_000, 6), (10, 16)])
+def test_tasks_for_other_keys_and_null_keys_grow_with_the_rows(spark, settings, monkeypatch, rows_per_task, tasks):
+    settings({"spark.sql.shuffle.partitions": 8})
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", rows_per_task)
+    left = spark.range(4_000).selectExpr("CASE WHEN id < 500 THEN 0 WHEN id < 2000 THEN id END AS key", "id AS left")
+    right = spark.range(2_000).selectExpr("id AS key", "id AS right")
+    placed = outer_merge([left, right], ["key"], 100).select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key}) == len({task for key, task in placed if key is None}) == tasks
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_stored_feeds_give_every_table_from_one_copy(spark, request, folder):
     feeds = read_feeds(spark, request.getfixturevalue(folder))
