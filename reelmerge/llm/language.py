Count the n-grams of short texts by sorting them

Symptom: language identification (op4, identify_languages) spent 85% of its CPU in Python, mostly on counting n-grams.
Evidence: on 0.51 GB it took 398 CPU seconds a GB, 339 of them in Python. Every text, however short, zeroed, added and scanned tables of all 32,768 features, of which it uses about 700.
Fix: sort a text's n-grams and count the runs, unless it has more n-grams than there are features; look symbols, weights and centroids up with take.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 553 -> 415 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.43 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3514 -> 2442 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 30.27 -> 24.31 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 407 -> 302 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -36,41 +36,58 @@ MIN_BAND_TEXTS = 20
 
 _FEATURES = 1 << FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_BOUNDARY = np.uint32(1)
 
 
 class Grams:
     """Counts the n-grams of lower-cased letters, with one boundary mark for whatever lies between words."""
 
     def __init__(self) -> None:
-        points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-        self._is_letter = np.strings.isalpha(points.view("U1"))
+        # What is hashed for each code point: its number plus one for a letter, and else the boundary mark.
+        self._symbols = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+        self._symbols *= np.strings.isalpha(self._symbols.view("U1"))
+        self._symbols += _BOUNDARY
 
     def count(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
         """The features that occur, how often, and the number of letters. Without letters there are no features."""
-        points = code_points(f" {text.lower()} ")
-        is_letter = self._is_letter[points]
+        symbols = self._symbols.take(code_points(f" {text.lower()} "))
+        is_letter = symbols != _BOUNDARY
+        letters = np.count_nonzero(is_letter)
         kept = is_letter.copy()
         kept[1:] |= is_letter[:-1]
-        kept[0] = True
-        points = (points * is_letter)[kept] + np.uint32(1)
+        kept[0] = letters > 0
+        symbols = symbols[kept]
+        # Most texts have far fewer n-grams than there are features, so a table of all features would be mostly empty.
+        if len(symbols) <= min(POINTS_PER_STEP, _FEATURES // len(GRAM_LENGTHS)):
+            return *_count_by_sorting(self._features_from(symbols)), letters
         counts = np.zeros(_FEATURES, np.int64)
-        for start in range(0, len(points) if len(points) > 1 else 0, POINTS_PER_STEP):
-            counts += self._count_from(points[start : start + POINTS_PER_STEP + max(GRAM_LENGTHS) - 1])
+        for start in range(0, len(symbols), POINTS_PER_STEP):
+            step = symbols[start : start + POINTS_PER_STEP + max(GRAM_LENGTHS) - 1]
+            counts += np.bincount(self._features_from(step), minlength=_FEATURES)
         features = np.flatnonzero(counts > 0)
-        return features, counts[features], np.count_nonzero(is_letter)
+        return features, counts[features], letters
 
     @staticmethod
-    def _count_from(points: np.ndarray) -> np.ndarray:
-        hashes, found = np.zeros(len(points) + 1, np.uint32), []
-        for length in range(1, max(GRAM_LENGTHS) + 1):
-            hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ points[length - 1 :]) * _MULTIPLIER
-            if length in GRAM_LENGTHS:
-                found.append(hashes[:POINTS_PER_STEP] >> (32 - FEATURE_BITS))
-        return np.bincount(np.concatenate(found), minlength=_FEATURES)
+    def _features_from(symbols: np.ndarray) -> np.ndarray:
+        """The feature of each n-gram that starts within the first ``POINTS_PER_STEP`` symbols."""
+        hashes = [symbols * _MULTIPLIER]
+        for last in range(1, max(GRAM_LENGTHS)):
+            shorter = hashes[-1][:-1]
+            hashes.append((shorter ^ (shorter >> 15) ^ symbols[last:]) * _MULTIPLIER)
+        return np.concatenate([hashes[length - 1][:POINTS_PER_STEP] for length in GRAM_LENGTHS]) >> (32 - FEATURE_BITS)
+
+
+def _count_by_sorting(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``np.unique_counts`` gives, without its overhead, which matters on arrays this small. Sorts in place."""
+    features.sort()
+    is_bound = np.ones(len(features) + 1, bool)
+    is_bound[1:-1] = features[1:] != features[:-1]
+    (bounds,) = is_bound.nonzero()
+    return features.take(bounds[:-1]).astype(np.int64), bounds[1:] - bounds[:-1]
 
 
 def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = counts.astype(np.float32) ** COUNT_EXPONENT * idf[features]
+    weights = counts.astype(np.float32) ** COUNT_EXPONENT * idf.take(features)
     return weights / np.sqrt(weights @ weights) if len(weights) else weights
 
 
@@ -114,8 +131,9 @@ def _classify(texts: pa.Array, grams: Grams, languages, idf, centroids, owners,
     for row, text in enumerate(strings(texts)):
         features, counts, letters = grams.count(text)
         if letters and languages:
-            to_centroids = _unit_weights(features, counts, idf) @ centroids[features]
-            nearest[row], cosines[row] = owners[to_centroids.argmax()], to_centroids.max()
+            to_centroids = _unit_weights(features, counts, idf) @ centroids.take(features, axis=0)
+            best = to_centroids.argmax()
+            nearest[row], cosines[row] = owners[best], to_centroids[best]
             bands[row] = min(int(letters).bit_length(), LENGTH_BANDS - 1)
     cosines = cosines.round(6).clip(0, 1)
     return {

@@ -1,6 +1,7 @@
 """Language identification against plain TF-IDF, and by its accuracy on texts that it has not seen."""
 
 import re
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -109,6 +110,32 @@ def test_a_long_text_is_counted_the_same_in_steps(monkeypatch):
     assert whole[1].sum() == 3 * (len(text) + 2) - 3
 
 
+@pytest.mark.parametrize("text", ["", " 12 !", "a", "İΣ  Straße,\0\U00020000\U0010ffff", "ab " * 40])
+def test_odd_texts_are_counted_like_each_gram_by_itself(text):
+    def feature(gram: str) -> int:
+        state = 0
+        for symbol in gram:
+            state = (state ^ state >> 15 ^ ord(symbol) + 1) * 0x9E3779B1 % 2**32
+        return state >> 32 - language.FEATURE_BITS
+
+    words = "".join(char if char.isalpha() else " " for char in text.lower()).split()
+    marked = "\0".join(["", *words, ""]) if words else ""
+    expected = Counter(feature(marked[start : start + n]) for n in (1, 2, 3) for start in range(len(marked) - n + 1))
+    features, counts, letters = Grams().count(text)
+    assert (list(zip(features, counts)), letters) == (sorted(expected.items()), sum(map(len, words)))
+
+
+def test_a_short_text_needs_no_table_of_all_features():
+    grams, text = Grams(), prose(3, 50)
+    tracemalloc.start()
+    try:
+        grams.count(text)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 2**language.FEATURE_BITS
+
+
 def test_the_model_does_not_depend_on_the_order_of_the_rows(spark):
     docs = frame(spark, enumerate(text for text, _ in TRAINING[::9]))
     tables = frame(spark, TRAINING, LABELLED, 1), frame(spark, TRAINING[::-1], LABELLED, 5)
