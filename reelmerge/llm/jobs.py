Score each text once in language identification

Symptom: language identification (op4, identify_languages) compared every training text with the centroids twice, once for the rejection thresholds and once for its result.
Evidence: on 0.51 GB the pass for the thresholds took 44 task seconds, beside 57 for the final pass, which computed the same cosines again.
Fix: the new fit_and_identify scores all texts once, stores the scores without the texts, learns the thresholds from them, and applies these with a broadcast of 32 rows per language.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 553 -> 415 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.43 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3514 -> 2442 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 30.27 -> 24.31 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 407 -> 302 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmerge.llm.corpus import read_corpus_table
-from reelmerge.llm.language import fit_languages
+from reelmerge.llm.language import fit_and_identify
 from reelmerge.llm.lexical import rank_documents
 from reelmerge.llm.lines import remove_repeated_runs
 from reelmerge.llm.maxent import train_language_model
@@ -42,7 +42,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest language of every document, learned from the four fifths that are not held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
-    found = fit_languages(docs.where(~F.col("held_out"))).identify(docs.select("doc_id", "held_out", "text"))
+    found = fit_and_identify(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
     return found.select(
         "doc_id", "held_out", F.col("nearest_lang").alias("lang_pred"), F.col("cosine").alias("score"), "rejected"
     )

@@ -7,8 +7,8 @@ from that centroid than the language's own texts of its length do.
 """
 
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from reelmerge.llm.arrays import code_points, list_array, list_values, strings
 from reelmerge.llm.rows import with_fields
 from reelmerge.llm.sampling import lowest_draws
+from reelmerge.operators.frames import local_table
+from reelmerge.schemas import DOUBLE, INT, STRING, schema_of
+from reelmerge.workspace import materialize
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3)
@@ -33,10 +36,12 @@ COSINE_STEPS = 200
 LENGTH_BANDS = 32
 # A band with fewer texts than this says too little, and takes the threshold of the next shorter one.
 MIN_BAND_TEXTS = 20
+REJECTED_SHARE = 0.005
 
 _FEATURES = 1 << FEATURE_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BOUNDARY = np.uint32(1)
+_FLOORS = schema_of(nearest_lang=STRING, band=INT, floor=DOUBLE)
 
 
 class Grams:
@@ -101,16 +106,16 @@ class LanguageModel:
     owners: np.ndarray
     floors: np.ndarray
 
-    def identify(self, docs: DataFrame) -> DataFrame:
+    def identify(self, docs: DataFrame, with_band: bool = False) -> DataFrame:
         """``docs`` with ``nearest_lang``, its ``cosine`` from 0 to 1, ``rejected``, and ``language``.
 
         ``language`` is ``nearest_lang`` unless that is rejected, and then ``und``. A text that is
         null or has no letter is ``und`` in both, with cosine 0, as are all texts if the model knows
         no language. Equal cosines go to the first language by code point. Only the text is read,
-        all of it, and nothing is shuffled.
+        all of it, and nothing is shuffled. ``with_band`` also adds the text's length ``band``.
         """
-        found = with_fields(docs, self._nearest(docs, "nearest_lang", "cosine", "rejected"))
-        return found.withColumn("language", F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest_lang")))
+        fields = ["nearest_lang", "cosine", "rejected", *(["band"] if with_band else [])]
+        return _with_language(with_fields(docs, self._nearest(docs, *fields)))
 
     def _nearest(self, docs: DataFrame, *fields: str) -> Column:
         types = {"nearest_lang": "string", "cosine": "double", "rejected": "boolean", "band": "int"}
@@ -126,6 +131,10 @@ class LanguageModel:
         return nearest.asNondeterministic()("text")
 
 
+def _with_language(found: DataFrame) -> DataFrame:
+    return found.withColumn("language", F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest_lang")))
+
+
 def _classify(texts: pa.Array, grams: Grams, languages, idf, centroids, owners, floors) -> dict[str, pa.Array]:
     nearest, cosines, bands = np.full(len(texts), len(languages)), np.zeros(len(texts)), np.zeros(len(texts), np.int32)
     for row, text in enumerate(strings(texts)):
@@ -145,7 +154,7 @@ def _classify(texts: pa.Array, grams: Grams, languages, idf, centroids, owners,
 
 
 def fit_languages(
-    labelled: DataFrame, centroids: int = 4, sample_size: int = 2_000, rejected_share: float = 0.005
+    labelled: DataFrame, centroids: int = 4, sample_size: int = 2_000, rejected_share: float | None = REJECTED_SHARE
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have both a language and a letter.
 
@@ -153,6 +162,7 @@ def fit_languages(
     ``rejected_share`` of a language's own texts of similar length. The centroids are fitted, by one
     task per language, on at most ``sample_size`` of its distinct texts, chosen by hash. The model
     does not depend on the order of the rows. More than ``MAX_LANGUAGES`` languages are refused.
+    With a ``rejected_share`` of None all thresholds are zero, which saves a pass over the texts.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     idf = _inverse_document_frequencies(labelled)
@@ -162,7 +172,31 @@ def fit_languages(
     owners = np.array([languages.index(lang) for lang in fitted["lang"].to_pylist()], np.int64)
     matrix = list_values(fitted["centroid"].combine_chunks())[0].reshape(len(owners), _FEATURES).T.copy()
     accepting = LanguageModel(languages, idf, matrix, owners, np.zeros((len(languages), LENGTH_BANDS)))
-    return LanguageModel(languages, idf, matrix, owners, _rejection_floors(accepting, labelled, rejected_share))
+    if rejected_share is None:
+        return accepting
+    found = accepting.identify(labelled, with_band=True)
+    return replace(accepting, floors=_rejection_floors(languages, found, rejected_share))
+
+
+def fit_and_identify(
+    docs: DataFrame, is_training: Column, keep: Sequence[str], rejected_share: float = REJECTED_SHARE, **fitting: int
+) -> DataFrame:
+    """What ``fit_languages(docs.where(is_training), ...).identify(docs)`` adds, after the columns ``keep`` of ``docs``.
+
+    Those two calls compare each training text with the centroids twice: for the thresholds, and for
+    its result. Here all texts are compared once, at this call. The outcome is stored in the shared
+    folder with the columns ``keep``, and the thresholds are learned from it and then applied to it.
+    """
+    accepting = fit_languages(docs.where(is_training), rejected_share=None, **fitting)
+    rows = docs.select(F.struct(*keep).alias("kept"), F.when(is_training, F.col("lang")).alias("lang"), "text")
+    found = materialize(accepting.identify(rows, with_band=True).drop("text", "language"), "nearest-languages")
+    floors = _rejection_floors(accepting.languages, found, rejected_share)
+    floors = [(accepting.languages[owner], band, floor) for (owner, band), floor in np.ndenumerate(floors)]
+    found = found.join(F.broadcast(local_table(docs.sparkSession, floors, _FLOORS)), ["nearest_lang", "band"], "left")
+    # A text without a nearest language has no floor, and is rejected already.
+    found = _with_language(found.withColumn("rejected", F.col("rejected") | (F.col("cosine") < F.col("floor"))))
+    added = ["nearest_lang", "cosine", "rejected", "language"]
+    return found.select(*[F.col("kept")[name].alias(name) for name in keep if name not in added], *added)
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
@@ -238,14 +272,16 @@ def spherical_k_means(features: np.ndarray, weights: np.ndarray, bounds: np.ndar
     return centroids
 
 
-def _rejection_floors(model: LanguageModel, labelled: DataFrame, rejected_share: float) -> np.ndarray:
-    """Per language and length band, the cosine that all but ``rejected_share`` of its own texts reach."""
-    found = with_fields(labelled, model._nearest(labelled, "nearest_lang", "cosine", "band"))
+def _rejection_floors(languages: list[str], found: DataFrame, rejected_share: float) -> np.ndarray:
+    """Per language and length band, the cosine that all but ``rejected_share`` of its own texts reach.
+
+    ``found`` is what ``identify`` gives with bands. Rows without a ``lang`` take no part.
+    """
     own = found.where((F.col("nearest_lang") == F.col("lang")) & (F.col("band") > 0))
-    counts = np.zeros((len(model.languages), LENGTH_BANDS, COSINE_STEPS + 1), np.int64)
+    counts = np.zeros((len(languages), LENGTH_BANDS, COSINE_STEPS + 1), np.int64)
     histogram = own.groupBy("lang", "band", F.floor(F.col("cosine") * COSINE_STEPS)).count()
     for lang, band, step, texts in histogram.collect():
-        counts[model.languages.index(lang), band, step] = texts
+        counts[languages.index(lang), band, step] = texts
     totals = counts.sum(axis=2)
     floors = (counts.cumsum(axis=2) > rejected_share * totals[..., None]).argmax(axis=2) / COSINE_STEPS
     for band in range(LENGTH_BANDS):

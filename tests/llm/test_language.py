@@ -7,10 +7,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmerge.llm import jobs, language
 from reelmerge.llm.corpus import read_corpus_table
-from reelmerge.llm.language import Grams, fit_languages
+from reelmerge.llm.language import Grams, fit_and_identify, fit_languages
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, sample_data
 
@@ -142,6 +143,32 @@ def test_the_model_does_not_depend_on_the_order_of_the_rows(spark):
     assert_same_rows(*[fit_languages(table, sample_size=50).identify(docs) for table in tables])
 
 
+@pytest.mark.parametrize("training", ["doc_id % 7 != 6", "false"])
+def test_fitting_and_identifying_at_once_equals_the_two_steps_on_odd_rows(spark, training):
+    odd = [(None, "far"), ("", "far"), ("123", "digits"), ("abc", None), (None, None), (prose(1, 45, "mnop"), "und")]
+    unknown = [(prose(seed, 45, "stuvαβγδ"), None) for seed in range(3)]
+    rows = [(doc_id, *row) for doc_id, row in enumerate(odd + unknown + TRAINING)]
+    rows += [*rows[:12], (0, *TRAINING[1]), (None, *TRAINING[2])]
+    docs = with_clashing_columns(frame(spark, rows, f"doc_id bigint, {LABELLED}"), "cosine", "floor", "kept")
+    keep, settings = ["doc_id", "lang", "cosine", "band", "floor", "kept"], {"sample_size": 50, "rejected_share": 0.2}
+    found = fit_and_identify(docs, F.expr(training), keep, **settings)
+    assert sorted(found.columns) == sorted([*keep, "nearest_lang", "rejected", "language"])
+    assert_same_rows(found, fit_languages(docs.where(training), **settings).identify(docs).select(*found.columns))
+    assert found.where("rejected AND cosine > 0").isEmpty() == (training == "false")
+
+
+def test_the_job_compares_each_text_with_the_centroids_once(spark, monkeypatch):
+    compared, classify = spark.sparkContext.accumulator(0), language._classify
+
+    def counted(texts, grams, **model):
+        compared.add(len(texts))
+        return classify(texts, grams, **model)
+
+    monkeypatch.setattr(language, "_classify", counted)
+    found = jobs.identify_languages(spark, sample_data("sf0.001")).collect()
+    assert compared.value == len(found) > 0
+
+
 def test_held_out_sample_documents_are_recognised(spark):
     data_dir = sample_data("sf0.01")
     found = jobs.identify_languages(spark, data_dir).where("held_out")
