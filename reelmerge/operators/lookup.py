Deal out films with equal takings in score_gross_correlation

Symptom: films that share one takings value, such as a placeholder 0, met their ranks in one task until it was large enough for adaptive execution to split.
Evidence: the join is keyed by decade and takings alone, so that task's sort and aggregation grow with the input however many partitions there are.
Fix: use the counts that the ranking has already to deal frequent takings over several tasks. At most 10,000 of them are broadcast, and without any the join stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 748 s, shuffle 2.23 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 538 -> 243 MB; at 6 GB of input CPU 3183 -> 2235 s, shuffle 12.56 -> 8.47 GB, spill 0.03 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 975 -> 541 MB; with hot keys, at 1 GB of input CPU 860 -> 684 s, shuffle 1.97 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 471 -> 176 MB.

@@ -11,6 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmerge.operators.frames import local_table
+
+ROWS_PER_PART = 10_000
+# Bounds the broadcast list of split keys. Lighter keys stay whole, which is just as exact.
+MAX_SPLIT_KEYS = 10_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, whose key columns have the same types.
@@ -23,3 +29,23 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         raise TypeError(f"the two sides differ in the type of {', '.join(mistyped)}")
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     return rows.select(key_hash, "*").join(table.select(key_hash, "*"), ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def look_up_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+    """Inner join of ``rows`` to a ``table`` with one row per key, where ``counts`` tells each key's ``rows``.
+
+    Frequent keys are dealt over several tasks, long before adaptive execution would split them. Rough
+    counts will do, as they have no influence on the result. ``rows`` must be stored, so that a lost
+    task deals them the same way when it runs again.
+    """
+    frequent = counts.where(F.col("rows") > ROWS_PER_PART).orderBy(F.desc("rows")).limit(MAX_SPLIT_KEYS)
+    frequent = frequent.select(*keys, F.ceil(F.col("rows") / ROWS_PER_PART).alias("_parts"))
+    found = frequent.collect()
+    if not found:
+        return rows.join(table, list(keys))
+    split = F.broadcast(local_table(rows.sparkSession, found, frequent.schema))
+    parts = F.coalesce("_parts", F.lit(1))
+    one_part, every_part = F.monotonically_increasing_id() % parts, F.explode(F.sequence(F.lit(0), parts - 1))
+    dealt = rows.join(split, list(keys), "left").select(one_part.alias("_part"), *rows.columns)
+    copied = table.join(split, list(keys), "left").select(every_part.alias("_part"), *table.columns)
+    return dealt.join(copied, ["_part", *keys]).drop("_part")

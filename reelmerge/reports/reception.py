@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmerge.functions.measures import critic_pct_in_range, decade, exact, ratio, score_in_range, worldwide
+from reelmerge.operators.lookup import look_up_counted
 from reelmerge.operators.ranking import cumulate, tally, value_positions
 from reelmerge.schemas import KEY, MONEY_MEASURES
 from reelmerge.workspace import checkpoint
@@ -69,13 +70,14 @@ def takings_correlation(films: DataFrame) -> DataFrame:
 
     # Takings are ranked among the films that have a factor. With one count per factor, a film stays one row.
     takings = ["decade", "worldwide"]
-    by_takings = earners.groupBy(*takings).agg(*[F.count(name).alias(name) for name in TAKINGS_FACTORS])
-    takings_ranks = cumulate(checkpoint(by_takings), ["decade"], ["worldwide"], TAKINGS_FACTORS).select(
+    by_takings = checkpoint(earners.groupBy(*takings).agg(*[F.count(name).alias(name) for name in TAKINGS_FACTORS]))
+    takings_ranks = cumulate(by_takings, ["decade"], ["worldwide"], TAKINGS_FACTORS).select(
         *takings, *[centred_rank(name).alias(f"{name}_y") for name in TAKINGS_FACTORS]
     )
+    ties = by_takings.select(*takings, F.greatest(*TAKINGS_FACTORS).alias("rows"))
     x, y = exact(centred_rank("rows")), F.col("y")
     pairs = (
-        earners.join(takings_ranks, takings)
+        look_up_counted(earners, takings_ranks, takings, ties)
         .select("decade", F.inline(F.array(*map(factor, TAKINGS_FACTORS))))
         .where(F.col("value").isNotNull())
         .withColumn("yy", y * y)

@@ -7,6 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import DataFrame
 
+from reelmerge.operators import lookup
 from reelmerge.operators.frames import local_table
 from reelmerge.reports.reception import TAKINGS_FACTORS, takings_correlation
 from reelmerge.schemas import FILMS
@@ -24,7 +25,9 @@ def spearman(pairs: list[tuple]) -> float | None:
     return round(statistics.correlation(*ranks), 9)
 
 
-def test_each_factor_ranks_takings_among_its_own_films(spark):
+@pytest.mark.parametrize("rows_per_part", [10_000, 3])
+def test_each_factor_ranks_takings_among_its_own_films(spark, monkeypatch, rows_per_part):
+    monkeypatch.setattr(lookup, "ROWS_PER_PART", rows_per_part)
     generator = random.Random(5)
     pools = {"year": [1999, 2000, 2009], "critic_score_pct": [None, -1, 50, 300]}
     pools |= {name: SCORES for name in ("top_critic_score", "audience_avg_score")}
@@ -83,3 +86,7 @@ def test_takings_that_many_films_share_are_split_over_tasks(plans_of, settings):
         }
     )
     assert "skew=true" in plans_of("if(id % 3 = 0, 0, id)")
+
+
+def test_frequent_takings_are_dealt_out_below_the_threshold_for_skewed_joins(plans_of):
+    assert re.search(r"hashpartitioning\(_part#\w+, decade#\w+, worldwide#", plans_of("if(id % 2 = 0, 0, id)"))

@@ -13,7 +13,7 @@ from reelmerge.operators import neighbours, spelling
 from reelmerge.operators.contract import ContractError, enforce_contract
 from reelmerge.operators.frames import local_table
 from reelmerge.operators.graph import connected_components, follow_to_end
-from reelmerge.operators.lookup import look_up
+from reelmerge.operators.lookup import look_up, look_up_counted
 from reelmerge.operators.merge import find_hot_keys, outer_merge, resolve_by_priority
 from reelmerge.operators.neighbours import nearest_neighbours
 from reelmerge.operators.ranking import (
@@ -109,6 +109,15 @@ def test_looking_up_leaves_null_keys_unmatched_and_refuses_other_types(spark):
         look_up(rows, names.withColumn("key", F.col("key").cast("bigint")), ["key"])
 
 
+def test_looking_up_counted_keys_deals_out_a_frequent_one_and_drops_unmatched_rows(spark, settings, many_partitions):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(0, 200_004, 1, 4).selectExpr("CASE WHEN id > 3 THEN 0 WHEN id > 0 THEN id END AS key")
+    table = local_table(spark, [(0, "hot"), (1, None), (None, "none"), (9, "spare")], schema_of(key=LONG, name=STRING))
+    joined = look_up_counted(rows, table, ["key"], rows.groupBy("key").agg(F.count("*").alias("rows")))
+    assert_same_rows(joined.groupBy(*joined.columns).count(), [(0, "hot", 200_000), (1, None, 1)])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 200_000 / 3
+
+
 @pytest.fixture
 def amounts() -> list[tuple[int, int]]:
     generator = random.Random(3)
